@@ -16,7 +16,6 @@ from tillcast.models.per_store import fit_store_models
 from tillcast.models.registry import ModelRegistry
 from tillcast.models.settings import FULL_FIT, TWEEDIE_POWER, BoostingSettings
 from tillcast.operators.accuracy import forecast_errors
-from tillcast.operators.calendar import calendar_features
 from tillcast.operators.encoding import FeatureEncoder
 from tillcast.operators.features import BUFFERED_FEATURES
 from tillcast.operators.splits import TEST_DAYS, VALIDATION_DAYS, Cutoffs, split_cutoffs
@@ -115,7 +114,7 @@ def train_direct_forecaster(
 ) -> TrainingRun:
     """Train on ``buffered`` feature rows, for forecasts four weeks ahead that need no recursion."""
     settings = replace(settings, features=DIRECT_FEATURES)
-    return _train_trees(data._replace(rows=calendar_features(buffered)), model_folder, settings)
+    return _train_trees(data._replace(rows=buffered), model_folder, settings)
 
 
 def train_launch_forecaster(

@@ -4,6 +4,8 @@ Stored rows remember when their value arrived, and only a later arrival replaces
 therefore be repeated, split up or reordered without changing the outcome.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +68,24 @@ def upsert_prices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.prices.read()
 
 
+def _stale_series(warehouse: Warehouse) -> DataFrame:
+    """The series whose sales or prices changed after the versions that the feature table is tagged with."""
+    if versions := re.fullmatch(r"sales(\d+)-prices(\d+)", warehouse.features.newest().tag or ""):
+        sales = warehouse.sales.changes_since(int(versions[1]))
+        prices = warehouse.prices.changes_since(int(versions[2]))
+    else:
+        sales = warehouse.sales.read().where(F.col("report_id").isNotNull())
+        prices = warehouse.prices.read().where(F.col("line_id").isNotNull())
+    return sales.select(SERIES).unionByName(prices.select(SERIES))
+
+
 def daily_update(
     warehouse: Warehouse, base: InputFolder, feed: DataFrame, lines: DataFrame, forecaster: Forecaster
 ) -> DataFrame:
     """Merge a delivery of reports and price lines, refresh the features and score the days after the export.
 
     ``base`` holds the original export, calendar and price list. Nothing is refitted. Every stage can be
-    repeated, so a stopped update is finished by running it again with the same delivery.
+    repeated, and whatever a stopped update merged reaches the features in the next one.
     """
     export, calendar = base.export, base.calendar
 
@@ -86,9 +99,9 @@ def daily_update(
 
     sales, prices = side_by_side(base.spark, [update_sales, update_prices])
     reports = sales.where(F.col("report_id").isNotNull())
-    reported = feeds.accepted_reports(feed, calendar).select(SERIES)
-    touched = reported.unionByName(feeds.accepted_lines(lines).select(SERIES))
-    features = refresh_feature_table(warehouse.features, export, calendar, prices, reports, touched)
+    versions = f"sales{warehouse.sales.newest().number}-prices{warehouse.prices.newest().number}"
+    stale = _stale_series(warehouse) if warehouse.features.exists() else None
+    features = refresh_feature_table(warehouse.features, export, calendar, prices, reports, stale, versions)
 
     scored = forecaster.predict(features.where(F.col("d") > last_export_day(export)))
     return warehouse.scores.replace(

@@ -6,15 +6,17 @@ pass pays no conversion per row. Each pass sends the current model out and gets
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillcast.session import materialize
 
 BLOCK_ROWS = 50_000
+BLOCK_BATCH_BYTES = 512 << 10
 MERGE_FAN_IN = 32
 
 Block = dict[str, np.ndarray]
@@ -24,6 +26,27 @@ Layout = dict[str, np.dtype]
 _SUMS = {"sums": np.dtype(float)}
 
 
+@contextmanager
+def _batch_bytes(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Set the byte limit of Arrow batches for this thread's jobs, unless the session sets one."""
+    context, setting = spark.sparkContext, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, str(limit))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, before)
+
+
+def narrow_rows(spark: SparkSession) -> AbstractContextManager:
+    """A context for sending rows of a few numbers to Python, in batches limited by rows alone.
+
+    To limit batches by bytes, Spark measures them after every row, which for such rows takes several
+    times as long as the transfer itself.
+    """
+    return _batch_bytes(spark, 2**31 - 1)
+
+
 def _schema(layout: Layout) -> StructType:
     return StructType([StructField(name, BinaryType()) for name in layout])
 
@@ -38,13 +61,13 @@ def _from_arrow(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[B
             yield {name: np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in layout.items()}
 
 
-def large_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the batches that Spark sends into ones of about ``BLOCK_ROWS`` rows."""
+def large_batches(batches: Iterable[pa.RecordBatch], size: int = BLOCK_ROWS) -> Iterator[pa.RecordBatch]:
+    """Merge the batches that Spark sends into ones of about ``size`` rows."""
     waiting, rows = [], 0
     for batch in batches:
         waiting.append(batch)
         rows += batch.num_rows
-        if rows >= BLOCK_ROWS:
+        if rows >= size:
             yield pa.concat_batches(waiting)
             waiting, rows = [], 0
     if rows:
@@ -72,6 +95,8 @@ class Blocks:
 
         self._layout = layout
         self._frame = rows.mapInArrow(pack_all, _schema(layout)).persist()
+        with narrow_rows(rows.sparkSession):
+            self._frame.count()
         self._partitions = self._frame.rdd.getNumPartitions()
 
     def __enter__(self) -> "Blocks":
@@ -86,7 +111,8 @@ class Blocks:
         while count > MERGE_FAN_IN:
             count = math.ceil(count / MERGE_FAN_IN)
             sums = _partial_sums(sums.repartition(count), _SUMS, lambda block: block["sums"])
-        return sum(np.frombuffer(row.sums) for row in sums.collect())
+        with _batch_bytes(sums.sparkSession, BLOCK_BATCH_BYTES):
+            return sum(np.frombuffer(row.sums) for row in sums.collect())
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block, and cut the lineage with a reliable checkpoint."""
@@ -95,6 +121,7 @@ class Blocks:
         def change_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_to_arrow(change(block), layout) for block in _from_arrow(batches, layout))
 
-        changed = materialize(self._frame.mapInArrow(change_all, _schema(layout)))
+        with _batch_bytes(self._frame.sparkSession, BLOCK_BATCH_BYTES):
+            changed = materialize(self._frame.mapInArrow(change_all, _schema(layout)))
         self._frame.unpersist()
         self._frame = changed.persist()

@@ -71,12 +71,13 @@ class _Probe(NamedTuple):
         return 3, len(self.features), len(self.leaves), self.width
 
     def scores(self, block: Block, columns: Columns) -> np.ndarray:
-        stored = block["scores"].reshape(-1, len(block["sales"]))[self.slot]
+        rows = len(block["sales"])
+        stored = block["scores"].reshape(-1, rows)[self.slot] if len(block["scores"]) else np.zeros(rows)
         return sum((tree_values(tree, columns) for tree in self.new_trees), self.base_score + stored)
 
     def measure(self, block: Block, columns: Columns) -> np.ndarray:
         scores, sales, held_out = self.scores(block, columns), block["sales"], block["held_out"]
-        misses = _on_grid(np.abs(sales[held_out] - np.exp(scores[held_out])))
+        misses = np.abs(sales[held_out] - np.exp(scores[held_out]))
 
         offsets = np.full(len(self.growing), -1)
         offsets[self.leaves] = np.arange(len(self.leaves)) * self.width
@@ -167,11 +168,8 @@ def _store_scores(blocks: Blocks, features: Sequence[str], boosters: Sequence[_B
     probes = [booster.probe() for booster in boosters]
 
     def add_trees(block: Block) -> Block:
-        scores = block["scores"].reshape(-1, len(block["sales"])).copy()
         columns = _columns(block, features)
-        for probe in probes:
-            scores[probe.slot] += sum(tree_values(tree, columns) for tree in probe.new_trees)
-        return block | {"scores": scores}
+        return block | {"scores": [probe.scores(block, columns) - probe.base_score for probe in probes]}
 
     blocks.update(add_trees)
     for booster in boosters:
@@ -186,8 +184,9 @@ def boost(
     Rows under ``is_validation`` only decide when to stop. Without any, all trees are grown and kept.
     """
     features = sorted({name for settings in candidates for name in settings.split_features})
-    bins = Bins.fit(rows.where(~is_validation), features, max_bins)
-    bin_type, models = np.min_scalar_type(bins.width - 1), len(candidates)
+    needed = rows.select(*features, "sales", is_validation.alias("held_out"))
+    bins = Bins.fit(needed, features, max_bins)
+    bin_type = np.min_scalar_type(bins.width - 1)
     layout = {"bins": bin_type, "sales": np.int32, "held_out": bool, "scores": float}
 
     def pack(batch: pa.RecordBatch) -> Block:
@@ -195,15 +194,14 @@ def boost(
             "bins": np.stack([bins.encode(name, batch[name]).astype(bin_type) for name in bins.features]),
             "sales": np.asarray(batch["sales"]),
             "held_out": np.asarray(batch["held_out"]),
-            "scores": np.zeros((models, batch.num_rows)),
+            "scores": np.empty(0),
         }
 
-    needed = rows.select(*bins.features, "sales", is_validation.alias("held_out"))
     with Blocks(needed, layout, pack) as blocks:
         base_score = math.log(mean_sales(blocks))
         boosters = [_Booster(slot, settings, bins, base_score) for slot, settings in enumerate(candidates)]
         while active := [booster for booster in boosters if not booster.is_done]:
             if any(len(booster.trees) - booster.stored_trees >= TREES_PER_CHECKPOINT for booster in active):
-                _store_scores(blocks, bins.features, active)
+                _store_scores(blocks, bins.features, boosters)
             _run_pass(blocks, bins.features, active)
     return [booster.result() for booster in boosters]

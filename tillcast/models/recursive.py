@@ -11,18 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import CYCLICAL_FEATURES, FEATURE_TABLE_COLUMNS, SERIES
+from tillcast.columns import CYCLICAL_FEATURES, SERIES
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.calendar import calendar_features, cyclical_features, join_calendar
-from tillcast.operators.features import (
-    HORIZON_DAYS,
-    LAGS,
-    LOOKBACK_DAYS,
-    ROLLING_DAYS,
-    drop_incomplete,
-    featured_days,
-)
+from tillcast.operators.features import HORIZON_DAYS, LAGS, LOOKBACK_DAYS, ROLLING_DAYS
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
@@ -55,19 +48,19 @@ def recursive_forecast(
     model = forecaster.model
     if not isinstance(model, TreeEnsemble):
         raise TypeError("A recursive forecast needs a boosted-tree model")
-    coming = calendar.where(F.col("d").between(origin + 1, origin + horizon))
-    ahead = sorted(cyclical_features(calendar_features(coming)).collect(), key=lambda day: day["d"])
-    if len(ahead) != horizon:
-        raise ValueError(f"The calendar must cover the {horizon} days after d_{origin}")
-    days = [{name: day[name] for name in (*CYCLICAL_FEATURES, "year")} for day in ahead]
+    span = cyclical_features(calendar_features(calendar.where(F.col("d").between(origin, origin + horizon))))
+    span = sorted(span.collect(), key=lambda day: day["d"])
+    if len(span) != horizon + 1:
+        raise ValueError(f"The calendar must cover d_{origin} and the {horizon} days after it")
+    days = [{name: day[name] for name in (*CYCLICAL_FEATURES, "year")} for day in span[1:]]
+    price, *listed = (f"prices[{day['wm_yr_wk']}]" for day in span)
 
-    last_day = featured_days(series, calendar).where(F.col("d") == origin)
-    starts = drop_incomplete(last_day, FEATURE_TABLE_COLUMNS).select(
+    starts = series.where(f"mean_price != 0 AND array_contains(feature_days, {origin})").selectExpr(
         *SERIES,
-        "sell_price",
         "mean_price",
-        F.slice("units", F.col("position") + 2 - LOOKBACK_DAYS, LOOKBACK_DAYS).alias("recent_units"),
-        F.array(*(F.col("prices")[day["wm_yr_wk"]] for day in ahead)).alias("listed_prices"),
+        f"{price} AS sell_price",
+        f"array({', '.join(listed)}) AS listed_prices",
+        f"slice(units, {origin + 2 - LOOKBACK_DAYS} - first_d, {LOOKBACK_DAYS}) AS recent_units",
     )
 
     def roll(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

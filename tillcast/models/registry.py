@@ -32,12 +32,6 @@ def newest_run(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("run_id") == newest["run_id"])
 
 
-def newest_forecaster(runs: DataFrame, encoder: FeatureEncoder) -> Forecaster:
-    """Pair the newest model of a table of tree runs, which holds no encoders, with ``encoder``."""
-    (run,) = newest_run(runs).collect()
-    return Forecaster(TreeEnsemble.from_row(run), encoder, run["mae"])
-
-
 def load_forecaster(spark: SparkSession, bundle: str) -> Forecaster:
     """Load a forecaster from its bundle's folder alone."""
     (run,) = spark.read.schema(RUN_SCHEMA).parquet(f"{bundle}/run").collect()

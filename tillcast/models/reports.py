@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import absolute_error, tweedie_deviance
+from tillcast.models.blocks import narrow_rows
 from tillcast.models.registry import newest_run
 from tillcast.models.settings import FULL_FIT, TWEEDIE_POWER
 from tillcast.models.trees import TreeEnsemble
@@ -40,10 +41,11 @@ def split_importance(runs: DataFrame, top: int = 5) -> DataFrame:
 
 def _for_all_runs(runs: DataFrame, evaluate: Callable[[dict[int, TreeEnsemble]], DataFrame]) -> DataFrame:
     """Evaluate several models per scan, without ever holding a large registry in memory."""
-    parts = [
-        materialize(evaluate({run["run_id"]: TreeEnsemble.from_row(run) for run in group}))
-        for group in batched(runs.toLocalIterator(), MODELS_PER_PASS)
-    ]
+    with narrow_rows(runs.sparkSession):
+        parts = [
+            materialize(evaluate({run["run_id"]: TreeEnsemble.from_row(run) for run in group}))
+            for group in batched(runs.toLocalIterator(), MODELS_PER_PASS)
+        ]
     if not parts:
         raise LookupError("No model has been saved")
     return reduce(DataFrame.unionByName, parts)

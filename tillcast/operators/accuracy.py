@@ -5,15 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.columns import HISTORY_FEATURES, SERIES
+from tillcast.columns import HISTORY_FEATURES, SERIES, SERIES_DATE
 from tillcast.functions.numbers import absolute_error
 from tillcast.operators.calendar import join_events
 from tillcast.operators.encoding import attach_archetype
 from tillcast.operators.keyed import by_dimensions
+from tillcast.session import materialize
 
 # Quantile sketches misplace a value by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 2000
 
+HIERARCHY = {"state": "state_id", "store": "store_id", "cat": "cat_id", "dept": "dept_id"}
+
 
 def forecast_errors(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Row count, mean absolute error and bias of ``predicted_sales``."""
@@ -110,17 +113,59 @@ def worst_series(scored: DataFrame, per_store: int = 10) -> DataFrame:
 
 def hierarchy_totals(scored: DataFrame) -> DataFrame:
     """Daily actuals and forecasts added up for states, stores, categories, departments and the chain."""
-    levels = {"state": "state_id", "store": "store_id", "cat": "cat_id", "dept": "dept_id"}
     measures = {
         "series_count": F.lit(1),
         "units": F.col("sales"),
         "forecast_units": F.col("predicted_sales"),
         "forecast_revenue": F.col("predicted_sales") * F.col("sell_price"),
     }
-    groups = by_dimensions(scored, levels).groupBy("dimension", "member", "date")
+    groups = by_dimensions(scored, HIERARCHY).groupBy("dimension", "member", "date")
     return groups.agg(*(F.sum(value).alias(name) for name, value in measures.items()))
 
 
+def hierarchy_errors(scored: DataFrame) -> DataFrame:
+    """Per level of the hierarchy, the error of its daily totals as a share of the units sold.
+
+    Errors of single series cancel as they are added up, but a bias does not, so a model that is good
+    for shelves can be poor for a warehouse. ``naive_error`` is that of "same as last week".
+    """
+    daily = by_dimensions(scored, HIERARCHY | {"item": "item_id"}).groupBy("dimension", "member", "date")
+    totals = daily.agg(*(F.sum(name).alias(name) for name in ("sales", "predicted_sales", "lag_7")))
+    return totals.groupBy("dimension").agg(
+        F.count("*").alias("daily_totals"),
+        F.try_divide(F.sum(absolute_error("predicted_sales")), F.sum("sales")).alias("model_error"),
+        F.try_divide(F.sum(absolute_error("lag_7")), F.sum("sales")).alias("naive_error"),
+    )
+
+
+def horizon_errors(scored: DataFrame, recursive: DataFrame) -> DataFrame:
+    """Per day ahead, the error of a recursive forecast beside that of ``scored``, which saw true lags."""
+    ahead = recursive.withColumnRenamed("predicted_sales", "recursive_sales")
+    horizons = scored.join(ahead, SERIES_DATE).groupBy("horizon")
+    return horizons.agg(
+        F.count("*").alias("row_count"),
+        F.avg(absolute_error("predicted_sales")).alias("one_step_mae"),
+        F.avg(absolute_error("recursive_sales")).alias("recursive_mae"),
+        F.avg(F.col("recursive_sales") - F.col("sales")).alias("recursive_bias"),
+    )
+
+
+def forecast_intervals(calibration: DataFrame, scored: DataFrame, coverage: float = 0.9) -> DataFrame:
+    """Add ``low`` and ``high``, between which sales should fall for a ``coverage`` share of ``scored``.
+
+    The range is that of the archetype's errors on ``calibration`` rows, which the model was not fitted
+    to. Errors are measured against the square root of the forecast, as the noise of counts grows so.
+    """
+    forecast, noise = F.col("predicted_sales"), F.sqrt("predicted_sales")
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    band = F.percentile_approx((F.col("sales") - forecast) / noise, tails, QUANTILE_ACCURACY)
+    one_row_per_archetype = materialize(calibration.rollup("llm_archetype").agg(band.alias("band")))
+    overall = one_row_per_archetype.where(F.col("llm_archetype").isNull()).select("band").scalar()
+    banded = scored.join(F.broadcast(one_row_per_archetype), "llm_archetype", "left")
+    low, high = (F.greatest(forecast + F.coalesce("band", overall)[end] * noise, F.lit(0.0)) for end in (0, 1))
+    return banded.select(*scored.columns, low.alias("low"), high.alias("high"))
+
+
 def error_bands(scored: DataFrame, quantiles: Sequence[float] = (0.05, 0.5, 0.95)) -> DataFrame:
     """Per store and archetype, a ``low``, ``middle`` and ``high`` quantile of sales minus forecast."""
     residual = F.col("sales") - F.col("predicted_sales")

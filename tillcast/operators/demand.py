@@ -79,6 +79,41 @@ def smoothed_demand(export: DataFrame, weight: float = 0.1) -> DataFrame:
     )
 
 
+def stockout_suspects(export: DataFrame, chance: float = 1e-6) -> DataFrame:
+    """Spells without a sale that are too long to be luck, and so teach a model false zeros.
+
+    A spell is suspect if, at the rate at which the series sells on its other days since launch, so
+    many blank days in a row would have less than this ``chance``. ``lost_units`` is what those other
+    days suggest it would have sold. A spell that ``is_open`` on the last day may be a delisting.
+    """
+    breaks = "filter(sequence(launch, size(units)), place -> NOT get(units, place) <=> 0)"
+    spells = "transform(breaks, (place, n) -> (place + 1 AS start, get(breaks, n + 1) - place - 1 AS days))"
+    return (
+        spread_sales(export)
+        .selectExpr(*SERIES, "first_d", "units", "filter(units, sold -> sold > 0) AS sizes")
+        .selectExpr("*", "int(array_position(units, get(sizes, 0))) - 1 AS launch")
+        .selectExpr(
+            *SERIES,
+            "first_d",
+            "size(units) AS all_days",
+            "size(sizes) AS selling_days",
+            "aggregate(sizes, 0L, (total, sold) -> total + sold) AS total",
+            "size(array_compact(slice(units, launch + 1, size(units)))) AS observed_days",
+            f"{breaks} AS breaks",
+        )
+        .selectExpr("*", f"{spells} AS spells")
+        .selectExpr("*", "inline_outer(spells)")
+        .where(f"days > 0 AND pow(1 - selling_days / (observed_days - days + 1), days) < {chance!r}D")
+        .selectExpr(
+            *SERIES,
+            "first_d + start AS from_d",
+            "days",
+            "total / (observed_days - days) * days AS lost_units",
+            "start + days = all_days AS is_open",
+        )
+    )
+
+
 def event_lift(features: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per event and department, units sold against the level of the four weeks before."""
     on_events = join_events(features, calendar).where(F.col("event_name").isNotNull())

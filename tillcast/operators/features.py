@@ -5,15 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.columns import FEATURE_TABLE_COLUMNS, PANEL_COLUMNS, SERIES, SERIES_DATE
+from tillcast.columns import FEATURE_TABLE_COLUMNS, SERIES, SERIES_DATE
 from tillcast.operators.calendar import calendar_features, join_calendar
-from tillcast.operators.series import (
-    PACKED_COLUMNS,
-    pack_prices,
-    pack_weekly_units,
-    spread_sales,
-    unpivot_sales,
-)
+from tillcast.operators.series import PACKED_COLUMNS, pack_prices, pack_sales, unpivot_sales
 
 LAGS = (7, 28)
 ROLLING_DAYS = (7, 28)
@@ -22,9 +16,21 @@ HORIZON_DAYS = 28
 BUFFERED_FEATURES = ["lag_28", "lag_35", "safe_rmean_7", "safe_rmean_28"]
 
 
-def prepare_series(export: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
-    """The export as packed series with everything that the features look up."""
-    return pack_weekly_units(pack_prices(spread_sales(export), prices, calendar))
+def pack_feature_days(series: DataFrame, lookback: int = LOOKBACK_DAYS, shift: int = 1) -> DataFrame:
+    """Add ``feature_days`` to priced series, so that readers unpack only the rows that they keep.
+
+    A day needs known sales on itself and on the ``lookback`` days that end ``shift`` days before it.
+    """
+    reach = shift + lookback - 1
+    unknown = "filter(sequence(first_d, first_d + size(units) - 1), (d, place) -> units[place] IS NULL)"
+    spoiled = f"flatten(transform({unknown}, d -> array_append(sequence(d + {shift}, d + {reach}), d)))"
+    complete = f"array_except(priced_days, concat(sequence(first_d, first_d + {reach - 1}), {spoiled}))"
+    return series.withColumn("feature_days", F.expr(complete))
+
+
+def price_series(export: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """The export as packed series with their prices."""
+    return pack_prices(pack_sales(export), prices, calendar)
 
 
 def join_prices(days: DataFrame) -> DataFrame:
@@ -32,7 +38,7 @@ def join_prices(days: DataFrame) -> DataFrame:
     return days.selectExpr("*", "prices[wm_yr_wk] AS sell_price")
 
 
-def priced_days(series: DataFrame, calendar: DataFrame) -> DataFrame:
+def panel_days(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every day of every series with its date and price, the packed columns still in reach."""
     return join_prices(join_calendar(unpivot_sales(series), calendar))
 
@@ -45,17 +51,17 @@ def sales_lags(days: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
 def rolling_means(
     days: DataFrame, sizes: Sequence[int] = ROLLING_DAYS, shift: int = 1, prefix: str = "rmean"
 ) -> DataFrame:
-    """Add ``<prefix>_<k>``: mean sales of the k days ending ``shift`` days back, null unless all are known."""
-    if shift < 1:
-        raise ValueError("A rolling mean must end before the day that it describes")
+    """Add ``<prefix>_<k>``: mean sales of the k days ending ``shift`` days back, if all are known."""
+
+    def window(size: int) -> str:
+        reach = shift + size - 1
+        return f"IF(position >= {reach}, slice(units, position - {reach - 1}, {size}), NULL) AS _last_{size}"
 
     def mean(size: int) -> str:
-        weeks, spare_days = divmod(size, 7)
-        terms = [f"get(weekly_units, position - {shift - 1 + 7 * week})" for week in range(weeks)]
-        terms += [f"bigint(get(units, position - {shift + 7 * weeks + day}))" for day in range(spare_days)]
-        return f"({' + '.join(terms)}) / {size} AS {prefix}_{size}"
+        total = " + ".join(f"double(get(_last_{size}, {place}))" for place in range(size))
+        return f"({total}) / {size} AS {prefix}_{size}"
 
-    return days.selectExpr("*", *map(mean, sizes))
+    return days.selectExpr("*", *map(window, sizes)).selectExpr(*days.columns, *map(mean, sizes))
 
 
 def relative_price(days: DataFrame) -> DataFrame:
@@ -63,39 +69,32 @@ def relative_price(days: DataFrame) -> DataFrame:
     return days.selectExpr("*", "try_divide(sell_price, mean_price) AS price_rel_mean")
 
 
-def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-
-
-def featured_days(series: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every day with all features, null where they are undefined, and the packed columns in reach."""
-    days = priced_days(series, calendar)
-    return calendar_features(relative_price(rolling_means(sales_lags(days))))
-
-
-def panel_rows(series: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The long sales table with dates and prices, before any row is dropped."""
-    return priced_days(series, calendar).select(PANEL_COLUMNS)
+def complete_days(series: DataFrame, calendar: DataFrame, last: int | None = None) -> DataFrame:
+    """Unpack each series' ``feature_days``, or the ``last`` of them, with sales, price and calendar."""
+    kept = "feature_days"
+    if last is not None:
+        kept = f"slice(feature_days, greatest(size(feature_days) - {last}, 0) + 1, {last})"
+    dates = F.broadcast(calendar_features(calendar.select("d", "date", "wm_yr_wk")))
+    days = series.selectExpr("*", f"explode_outer({kept}) AS d").join(dates, "d")
+    return join_prices(days.selectExpr("*", "d - first_d AS position", "get(units, position) AS sales"))
 
 
-def feature_rows(series: DataFrame, calendar: DataFrame) -> DataFrame:
+def feature_rows(series: DataFrame, calendar: DataFrame, last: int | None = None) -> DataFrame:
     """The feature table: one row per series and day on which every feature is defined.
 
-    Rows are dropped last, so unpriced days still feed later lags. Columns that the caller added to
-    the series, such as item attributes, are carried along.
+    Days that are left out still feed later lags. With ``last``, only that many rows at the end of each
+    series are unpacked. Columns that the caller added to the series are carried along.
     """
-    complete = drop_incomplete(featured_days(series, calendar), FEATURE_TABLE_COLUMNS)
+    days = complete_days(series.where("mean_price != 0"), calendar, last)
     carried = [name for name in series.columns if name not in (*FEATURE_TABLE_COLUMNS, *PACKED_COLUMNS)]
-    return complete.select(*FEATURE_TABLE_COLUMNS, *carried)
+    return rolling_means(sales_lags(relative_price(days))).selectExpr(*FEATURE_TABLE_COLUMNS, *carried)
 
 
 def buffered_rows(series: DataFrame, calendar: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Feature rows whose lags and means are all known ``horizon`` days ahead."""
-    lags = (horizon, horizon + 7)
-    days = rolling_means(sales_lags(priced_days(series, calendar), lags), shift=horizon, prefix="safe_rmean")
-    columns = [*SERIES_DATE, "sales", "sell_price"]
-    columns += [f"lag_{lag}" for lag in lags] + [f"safe_rmean_{size}" for size in ROLLING_DAYS]
-    return drop_incomplete(days, columns).select(columns)
+    """From priced series, the complete rows of lags and means that are all known ``horizon`` days ahead."""
+    days = complete_days(pack_feature_days(series, shift=horizon), calendar)
+    featured = rolling_means(sales_lags(days, (horizon, horizon + 7)), shift=horizon, prefix="safe_rmean")
+    return featured.drop(*PACKED_COLUMNS, "position")
 
 
 def past_relative_price(series: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -103,9 +102,9 @@ def past_relative_price(series: DataFrame, calendar: DataFrame) -> DataFrame:
 
     ``price_rel_mean`` averages the whole series and so knows future prices; ``price_rel_past`` does not.
     """
-    is_kept = " AND ".join(f"{name} IS NOT NULL" for name in ("sales", "rmean_28", "price_rel_mean"))
-    priced = featured_days(series, calendar).where("sell_price IS NOT NULL")
-    priced = priced.selectExpr(*SERIES_DATE, "sell_price", "price_rel_mean", f"{is_kept} AS is_kept")
+    priced = rolling_means(relative_price(panel_days(series, calendar)).where("price_rel_mean IS NOT NULL"))
+    is_kept = "sales IS NOT NULL AND rmean_28 IS NOT NULL AS is_kept"
+    priced = priced.selectExpr(*SERIES_DATE, "sell_price", "price_rel_mean", is_kept)
     so_far = Window.partitionBy(SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     relative = F.try_divide("sell_price", F.avg("sell_price").over(so_far))
     return priced.withColumn("price_rel_past", relative).where("is_kept").drop("sell_price", "is_kept")

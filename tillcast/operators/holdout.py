@@ -13,6 +13,7 @@ from tillcast.operators.encoding import attach_archetype
 from tillcast.operators.requests import CONTEXT_DAYS
 from tillcast.operators.splits import HOLDOUT_ROWS, series_tail
 
+BACKTEST_ROWS = HOLDOUT_ROWS + CONTEXT_DAYS
 REPORT_ROWS = 90
 
 

@@ -1,12 +1,13 @@
 """Audits of the raw tables, and of what the feature table loses."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import PRICE_KEY, SERIES
-from tillcast.operators.features import LOOKBACK_DAYS, featured_days, prepare_series, priced_days
+from tillcast.operators.features import LOOKBACK_DAYS, panel_days, price_series, rolling_means
 from tillcast.session import local_table
 
 # The largest count that fits the 16-bit columns in which sales are often stored.
@@ -61,7 +62,7 @@ def input_faults(export: DataFrame, calendar: DataFrame, prices: DataFrame) -> D
         "prices_without_series": "sold IS NULL",
     }
     checks = [
-        _count_faults(priced_days(prepare_series(export, calendar, prices), calendar), cell_faults),
+        _count_faults(panel_days(price_series(export, calendar, prices), calendar), cell_faults),
         _count_faults(export.selectExpr(*SERIES, "true AS sold").join(priced, SERIES, "full"), series_faults),
     ]
     return reduce(DataFrame.unionByName, checks)
@@ -77,8 +78,25 @@ def dropped_rows(series: DataFrame, calendar: DataFrame) -> DataFrame:
         "kept": "true",
     }
     cases = " ".join(f"WHEN {condition} THEN {code}" for code, condition in enumerate(fates.values()))
-    days = featured_days(series, calendar).selectExpr(*SERIES, f"CASE {cases} END AS fate")
+    days = rolling_means(panel_days(series, calendar)).selectExpr(*SERIES, f"CASE {cases} END AS fate")
     return days.groupBy(SERIES).agg(
         F.expr("int(count(*)) AS total_days"),
         *(F.expr(f"int(count_if(fate = {code})) AS {name}") for code, name in enumerate(fates)),
     )
+
+
+def feature_drift(rows: DataFrame, features: Sequence[str], is_recent: Column) -> DataFrame:
+    """Per numeric feature, how far the recent rows' distribution has moved from that of the others.
+
+    ``stability_index`` is the population stability index over bins a quarter wide on a log scale,
+    with half a row added to each. Above 0.25 is the usual sign that a model needs retraining.
+    """
+    values = rows.select(is_recent.alias("is_recent"), *(F.col(name).cast("double") for name in features))
+    bins = (
+        values.unpivot("is_recent", list(features), "feature", "value")
+        .groupBy("feature", F.expr("floor(4 * ln(greatest(value, 0) + 0.1D))"))
+        .agg(F.expr("count_if(NOT is_recent) + 0.5D AS old"), F.expr("count_if(is_recent) + 0.5D AS new"))
+    )
+    old, new = (F.col(name) / F.sum(name).over(Window.partitionBy("feature")) for name in ("old", "new"))
+    shifts = bins.select("feature", ((new - old) * F.log(new / old)).alias("shift"))
+    return shifts.groupBy("feature").agg(F.count("*").alias("bins"), F.sum("shift").alias("stability_index"))

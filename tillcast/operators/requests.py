@@ -2,6 +2,9 @@
 
 Requests crowd on popular items. They are therefore reduced to distinct *questions* (series, date
 and length of history) before any look-up, and the answers are joined back with a salt.
+
+``features`` may be the feature table, or the packed series that it is made from. The latter is much
+faster, because only the days that the questions need are ever unpacked.
 """
 
 from datetime import date
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.functions.dates import strict_date
 from tillcast.operators.calendar import join_events
+from tillcast.operators.features import feature_rows
 from tillcast.operators.keyed import salted_lookup
 
 CONTEXT_DAYS = 7
@@ -36,9 +40,32 @@ def _status(is_found: Column) -> Column:
     return F.coalesce("fault", F.when(is_found, "ok").otherwise("not_found")).alias("status")
 
 
-def validate_requests(parsed: DataFrame, features: DataFrame) -> DataFrame:
+def _questions(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("fault").isNull()).select(QUESTION)
+
+
+def _needed_rows(questions: DataFrame, features: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Feature rows that include every question's target and the ``context_days`` rows before it."""
+    if "feature_days" not in features.columns:
+        return features.join(questions.select(SERIES).distinct(), SERIES, "left_semi")
+    targets = (
+        questions.join(F.broadcast(calendar.select("date", "d")), "date")
+        .groupBy(*SERIES, "d")
+        .agg(F.max("context_days").alias("rows"))
+        .groupBy(SERIES)
+        .agg(F.collect_list(F.struct("d", "rows")).alias("targets"))
+    )
+    placed = "transform(targets, t -> (int(array_position(feature_days, t.d)) AS place, t.rows AS rows))"
+    run = "slice(feature_days, greatest(t.place - t.rows, 1), least(t.place - 1, t.rows) + 1)"
+    needed = F.expr(f"array_distinct(flatten(transform({placed}, t -> {run})))")
+    narrowed = features.join(targets, SERIES).withColumn("feature_days", needed).drop("targets")
+    return feature_rows(narrowed, calendar)
+
+
+def validate_requests(parsed: DataFrame, features: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each request's ``status``: its fault, 'not_found' without a feature row on that very date, or 'ok'."""
-    known = features.select(*SERIES_DATE, F.lit(True).alias("found"))
+    targets = _needed_rows(_questions(parsed).withColumn("context_days", F.lit(0)), features, calendar)
+    known = targets.select(*SERIES_DATE, F.lit(True).alias("found"))
     looked_up = salted_lookup(parsed, known, SERIES_DATE, "request_id")
     return looked_up.select("request_id", "context_days", _status(F.col("found")))
 
@@ -49,13 +76,10 @@ def question_rows(parsed: DataFrame, features: DataFrame, calendar: DataFrame) -
     The history lists (date, sales, event_name) of up to ``context_days`` rows before the target,
     oldest first. It is cut from one array per requested series, which the calendar bounds.
     """
-    questions = parsed.where(F.col("fault").isNull()).select(QUESTION).distinct()
-    days = join_events(features, calendar)
-    histories = (
-        days.join(questions.select(SERIES).distinct(), SERIES, "left_semi")
-        .groupBy(SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("date", "sales", "event_name"))).alias("days"))
-    )
+    questions = _questions(parsed).distinct()
+    days = join_events(_needed_rows(_questions(parsed), features, calendar), calendar)
+    day = F.struct("date", "sales", "event_name")
+    histories = days.groupBy(SERIES).agg(F.sort_array(F.collect_list(day)).alias("days"))
     targets = days.join(questions, SERIES_DATE).join(histories, SERIES, "left")
     targets = targets.withColumn("earlier", F.expr("int(array_position(days.date, date)) - 1"))
     history = F.expr("slice(days, greatest(earlier - context_days, 0) + 1, least(earlier, context_days))")

@@ -6,37 +6,19 @@ them. A packed row is bounded by the calendar, however large the item or the sto
 
 ``first_d``       the day number of the first element of ``units``
 ``units``         units sold per day, null where unknown
-``weekly_units``  per day, the total of the seven days before it, null unless all are known
 ``prices``        a map from week code to price, without unpriced weeks
-``mean_price``    the mean price over the series' priced days
+``priced_days``   the numbers of the days in ``units`` that have a price, ascending
+``mean_price``    the mean price over those days
+``feature_days``  the priced days whose sales, lags and rolling means are all known
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import IDENTIFIERS, PRICE_KEY, SERIES
 from tillcast.sources.schemas import day_columns
 
-PACKED_COLUMNS = ["first_d", "units", "weekly_units", "prices", "mean_price", "position"]
-
-# Parquet holds a day's count in under a byte, so this much export unpacks to a few million rows.
-EXPORT_BYTES_PER_TASK = 2 << 20
-MAX_TASKS = 200_000
-
-
-def unpacking_tasks(export: DataFrame) -> int:
-    """How many tasks should share the export's series.
-
-    Spark sizes tasks by bytes and cannot know how far packed rows expand.
-    """
-    spark = export.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = int(str(export._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if not export.inputFiles():
-        return cores
-    return min(cores * math.ceil(max(size, 1) / EXPORT_BYTES_PER_TASK / cores), MAX_TASKS)
+PACKED_COLUMNS = ["first_d", "units", "prices", "priced_days", "mean_price", "feature_days"]
 
 
 def last_export_day(export: DataFrame) -> int:
@@ -56,8 +38,10 @@ def pack_sales(export: DataFrame, since: int = 0) -> DataFrame:
 
 
 def spread_sales(export: DataFrame) -> DataFrame:
-    """The packed export, partitioned by series over enough tasks for work on every day."""
-    return pack_sales(export).repartition(unpacking_tasks(export), *SERIES)
+    """The packed export for work on every day, shuffled only if it has too few files to busy all cores."""
+    cores = export.sparkSession.sparkContext.defaultParallelism
+    series = pack_sales(export)
+    return series if len(export.inputFiles()) >= cores else series.repartition(cores, *SERIES)
 
 
 def normalize_prices(prices: DataFrame) -> DataFrame:
@@ -66,39 +50,33 @@ def normalize_prices(prices: DataFrame) -> DataFrame:
 
 
 def pack_prices(series: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``prices`` and ``mean_price``.
+    """Add ``prices``, ``priced_days`` and ``mean_price``.
 
     Copies of a price row collapse before the shuffle, and weeks outside the calendar are left out,
     so a series gathers at most one price per calendar week.
     """
-    weeks = calendar.groupBy("wm_yr_wk").agg(F.collect_list("d").alias("days"))
+    weeks = calendar.coalesce(1).groupBy("wm_yr_wk").agg(F.collect_list("d").alias("days"))
     weekly = (
         prices.where(F.col("sell_price").isNotNull())
         .join(F.broadcast(weeks), "wm_yr_wk")
         .groupBy(SERIES)
         .agg(F.expr("sort_array(collect_set(struct(wm_yr_wk, sell_price, days))) AS weeks"))
     )
-    days_in_history = "size(filter(week.days, d -> d >= first_d AND d < first_d + size(units)))"
-    mean_price = f"""
-        aggregate(
-            transform(weeks, week -> named_struct('price', week.sell_price, 'days', {days_in_history})),
-            named_struct('total', 0D, 'days', 0),
-            (sum, week) -> named_struct(
-                'total', sum.total + week.price * week.days, 'days', sum.days + week.days),
-            sum -> try_divide(sum.total, sum.days))"""
-    return series.join(weekly.hint("merge"), SERIES, "left").selectExpr(
-        *series.columns,
-        "map_from_arrays(weeks.wm_yr_wk, weeks.sell_price) AS prices",
-        f"{mean_price} AS mean_price",
+    in_history = "filter(week.days, d -> d >= first_d AND d < first_d + size(units))"
+    total = "aggregate(lived, 0D, (total, week) -> total + week.price * size(week.days))"
+    return (
+        series.join(weekly.hint("merge"), SERIES, "left")
+        .selectExpr("*", f"transform(weeks, week -> (week.sell_price AS price, {in_history} AS days)) AS lived")
+        .selectExpr("*", "sort_array(flatten(lived.days)) AS priced_days")
+        .selectExpr(
+            *series.columns,
+            "map_from_arrays(weeks.wm_yr_wk, weeks.sell_price) AS prices",
+            "priced_days",
+            f"try_divide({total}, size(priced_days)) AS mean_price",
+        )
     )
 
 
-def pack_weekly_units(series: DataFrame) -> DataFrame:
-    """Add ``weekly_units``, from which a rolling total takes one look-up per week instead of seven."""
-    week = " + ".join(f"bigint(get(units, position - {back}))" for back in range(1, 8))
-    return series.withColumn("weekly_units", F.expr(f"transform(units, (_, position) -> {week})"))
-
-
 def pack_reports(reports: DataFrame) -> DataFrame:
     """Per series, its reports (one per calendar day at most) as a map from day number to units."""
     return reports.groupBy(SERIES).agg(

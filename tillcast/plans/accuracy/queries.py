@@ -1,27 +1,31 @@
 """Queries that measure the newest saved model. Recorded replies take the language model's place."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.columns import SERIES
+from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.jobs import forecasting
+from tillcast.models.recursive import recursive_forecast
 from tillcast.operators import accuracy, cold_start, holdout
 from tillcast.plans.workspace import Workspace
 from tillcast.session import stage
 
 
 def _holdout(data: Workspace) -> DataFrame:
-    return holdout.holdout_forecasts(data.features, data.calendar, data.forecaster, data.recorded_replies)
+    forecaster, rows = data.forecaster, data.recent(holdout.BACKTEST_ROWS)
+    return holdout.holdout_forecasts(rows, data.calendar, forecaster, data.recorded_replies)
 
 
 def _backtest(data: Workspace, series: DataFrame | None = None) -> DataFrame:
+    forecaster, rows = data.forecaster, data.recent(holdout.BACKTEST_ROWS)
     forecasts = forecasting.backtest(
-        data.features, data.calendar, data.forecaster, data.recorded_replies, data.output("backtest"), series
+        rows, data.calendar, forecaster, data.recorded_replies, data.output("backtest"), series
     )
     return accuracy.compare_by_series(forecasts)
 
 
 def _test_scores(data: Workspace) -> DataFrame:
-    return data.scored.where(data.cutoffs.is_test)
+    return data.forecaster.predict(data.test)
 
 
 def holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest of a seeded tenth of each archetype's series, which takes a tenth of the calls."""
     data = Workspace(spark, data_dir)
-    drawn = stage(holdout.sample_series(data.features, data.labels))
+    drawn = stage(holdout.sample_series(data.recent(1), data.labels))
     return drawn.join(_backtest(data, drawn), SERIES).drop("improvement_pct", "hybrid_wins")
 
 
@@ -56,7 +60,8 @@ def blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and bias on validation and test days, overall and by store, department and archetype."""
     data = Workspace(spark, data_dir)
-    return accuracy.errors_by_segment(data.scored.where(~data.cutoffs.is_train))
+    scored = data.forecaster.predict(data.recent().where(~data.cutoffs.is_train))
+    return accuracy.errors_by_segment(data.cutoffs.label(scored))
 
 
 def naive_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +79,26 @@ def hierarchy_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.hierarchy_totals(_test_scores(Workspace(spark, data_dir)))
 
 
+def hierarchy_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test error of daily totals at each level of the hierarchy, from items up to the chain."""
+    return accuracy.hierarchy_errors(_test_scores(Workspace(spark, data_dir)))
+
+
+def horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the error of a recursive forecast over the test days grows with each day ahead."""
+    data = Workspace(spark, data_dir)
+    origin = data.calendar.where(F.col("date") == data.cutoffs.validation_end).first()["d"]
+    recursive = recursive_forecast(data.series, data.calendar, data.forecaster, origin)
+    return accuracy.horizon_errors(_test_scores(data), recursive)
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-day forecasts with 90% intervals that are calibrated on the validation days."""
+    data = Workspace(spark, data_dir)
+    intervals = accuracy.forecast_intervals(data.forecaster.predict(data.validation), _test_scores(data))
+    return intervals.select(*SERIES_DATE, "sales", "predicted_sales", "low", "high")
+
+
 def scaled_series_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' holdout error relative to its own week-to-week change."""
     data = Workspace(spark, data_dir)
@@ -83,7 +108,7 @@ def scaled_series_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and archetype, the 5th, 50th and 95th percentile of the validation residuals."""
     data = Workspace(spark, data_dir)
-    return accuracy.error_bands(data.scored.where(data.cutoffs.is_validation))
+    return accuracy.error_bands(data.forecaster.predict(data.validation))
 
 
 def cold_start_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

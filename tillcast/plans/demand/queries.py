@@ -28,6 +28,11 @@ def smoothed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.smoothed_demand(Workspace(spark, data_dir).export)
 
 
+def stockout_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells without a sale that are too long to be chance, with the units they probably cost."""
+    return demand.stockout_suspects(Workspace(spark, data_dir).export)
+
+
 def event_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each event moves each department's sales from their recent level."""
     data = Workspace(spark, data_dir)

@@ -13,6 +13,8 @@ from tillcast.operators.requests import requested_histories
 from tillcast.plans.workspace import Workspace
 from tillcast.session import scratch_folder
 
+_MEASURED = ["sell_price", *HISTORY_FEATURES, "price_rel_mean"]
+
 
 def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored long table of every series and day, with dates and prices."""
@@ -27,12 +29,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, how many days the feature table loses and why."""
     data = Workspace(spark, data_dir)
-    return quality.dropped_rows(data.series, data.calendar)
+    return quality.dropped_rows(data.priced_series, data.calendar)
 
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and the stores that have feature rows, each numbered in order for a picker."""
-    series = Workspace(spark, data_dir).features.selectExpr("item_id AS item", "store_id AS store").distinct()
+    series = Workspace(spark, data_dir).recent(1).selectExpr("item_id AS item", "store_id AS store")
     entities = series.unpivot([], ["item", "store"], "kind", "entity").distinct()
     numbered = number_rows(entities, ["entity"], "place", within=["kind"])
     return numbered.selectExpr("kind", "entity", "place + 1 AS sort_no")
@@ -55,7 +57,7 @@ def fit_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     encoder = encoding.FeatureEncoder.fit(data.features.where(data.cutoffs.is_train))
     encoder.save(data.output("encoder"))
-    items = data.features.select("item_id").distinct()
+    items = data.recent(1).select("item_id").distinct()
     return (
         items.join(encoder.items.select("item_id", "train_rows", "item_target_enc"), "item_id", "left")
         .fillna({"train_rows": 0, "item_target_enc": encoder.global_mean})
@@ -79,7 +81,8 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 def buffered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and rolling means that are known 28 days ahead."""
     data = Workspace(spark, data_dir)
-    return features.buffered_rows(data.series, data.calendar)
+    rows = features.buffered_rows(data.priced_series, data.calendar)
+    return rows.select(*SERIES_DATE, "sales", "sell_price", *features.BUFFERED_FEATURES)
 
 
 def calendar_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +95,7 @@ def calendar_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_of_relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative price from past prices only, beside the version that averages the whole series."""
     data = Workspace(spark, data_dir)
-    series = features.prepare_series(data.export, data.calendar, data.prices)
-    return features.past_relative_price(series, data.calendar)
+    return features.past_relative_price(data.priced_series, data.calendar)
 
 
 def as_of_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +106,12 @@ def as_of_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31 edges that cut each numeric feature's train rows into bins of nearly equal size."""
     data = Workspace(spark, data_dir)
-    numeric = ["item_target_enc", "sell_price", *HISTORY_FEATURES, "price_rel_mean"]
+    numeric = ["item_target_enc", *_MEASURED]
     return quantile_edges(data.encoded.where(data.cutoffs.is_train), numeric, bins=32)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each price and sales feature has drifted between the train days and the test days."""
+    data = Workspace(spark, data_dir)
+    rows = data.features.where(~data.cutoffs.is_validation)
+    return quality.feature_drift(rows, _MEASURED, data.cutoffs.is_test)

@@ -20,7 +20,7 @@ def _parsed_requests(data: Workspace) -> DataFrame:
 
 
 def _prompts(data: Workspace) -> DataFrame:
-    return forecasting.request_prompts(_parsed_requests(data), data.features, data.calendar, data.forecaster)
+    return forecasting.request_prompts(_parsed_requests(data), data.series, data.calendar, data.forecaster)
 
 
 def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +52,13 @@ def cold_start_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast request's status, found before any model is called."""
     data = Workspace(spark, data_dir)
-    return requests.validate_requests(_parsed_requests(data), data.features)
+    return requests.validate_requests(_parsed_requests(data), data.series, data.calendar)
 
 
 def request_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent sales and events that each valid request's prompt shows."""
     data = Workspace(spark, data_dir)
-    return requests.request_context(_parsed_requests(data), data.features, data.calendar)
+    return requests.request_context(_parsed_requests(data), data.series, data.calendar)
 
 
 def forecast_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     return forecasting.predict_requests(
         data.table("forecast_requests"),
-        data.features,
+        data.series,
         data.calendar,
         data.forecaster,
         data.recorded_replies,

@@ -46,7 +46,7 @@ def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     incoming = data.stream("forecast_requests")
     return requests.serve_requests(
-        incoming, data.features, data.calendar, data.forecaster, data.recorded_replies, data.warehouse
+        incoming, data.series, data.calendar, data.forecaster, data.recorded_replies, data.warehouse
     ).wait()
 
 

@@ -23,14 +23,17 @@ def _train(data: Workspace) -> training.TrainingRun:
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the global boosted-tree model, and return its validation forecasts."""
-    forecaster, data, _ = _train(Workspace(spark, data_dir))
+    data = Workspace(spark, data_dir)
+    forecaster, training_set, _ = _train(data)
+    validation = data.recent().where(training_set.cutoffs.is_validation)
     figures = {"best_round": F.lit(len(forecaster.model.trees)), "validation_mae": F.lit(forecaster.mae)}
-    return forecaster.predict(data.validation).select(_FORECAST).withColumns(figures)
+    return forecaster.predict(validation).select(_FORECAST).withColumns(figures)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-day forecasts of a new model, before it is saved and after it is loaded back."""
-    forecaster, data, bundle = _train(Workspace(spark, data_dir))
+    data = Workspace(spark, data_dir)
+    forecaster, _, bundle = _train(data)
     before = forecaster.predict(data.test).withColumnRenamed("predicted_sales", "predicted_before")
     after = load_forecaster(spark, bundle).predict(before.select(*data.test.columns, "predicted_before"))
     kept = [*SERIES_DATE, "sales", "item_target_enc", "llm_archetype", "predicted_before"]
@@ -41,7 +44,7 @@ def tweedie_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the log-linear model, and return its validation forecasts."""
     data = Workspace(spark, data_dir)
     run = training.train_linear_forecaster(data.training_set, data.output("models"))
-    return run.forecaster.predict(run.data.validation).select(_FORECAST)
+    return run.forecaster.predict(data.validation).select(_FORECAST)
 
 
 def direct_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,7 @@ def per_store_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation forecasts from one model per store."""
     data = Workspace(spark, data_dir)
     models = training.train_store_models(data.features.where(data.cutoffs.is_train), data.output("models"))
-    forecasts = predict_by_store(data.features.where(data.cutoffs.is_validation), models)
+    forecasts = predict_by_store(data.validation, models)
     return forecasts.select(*SERIES_DATE, "sales", "train_rows", "used_fallback", "predicted_sales")
 
 
@@ -101,11 +104,11 @@ def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's validation error tree by tree, up to where training should have stopped."""
     data = Workspace(spark, data_dir)
-    validation = data.encoded.where(data.cutoffs.is_validation)
+    validation = data.encoder.transform(data.validation)
     return reports.stop_early(reports.error_curves(data.table("model_runs"), validation))
 
 
 def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's error on the same test days, to see whether the newest is the best."""
     data = Workspace(spark, data_dir)
-    return reports.compare_runs(data.table("model_runs"), data.encoded.where(data.cutoffs.is_test))
+    return reports.compare_runs(data.table("model_runs"), data.encoder.transform(data.test))

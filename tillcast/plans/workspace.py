@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from tillcast.jobs.training import TrainingSet
 from tillcast.language.backends import RecordedBackend
 from tillcast.models.forecaster import Forecaster
-from tillcast.models.registry import newest_forecaster
+from tillcast.models.registry import newest_run
+from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.calendar import cyclical_features
 from tillcast.operators.encoding import FeatureEncoder
-from tillcast.operators.features import feature_rows, prepare_series
+from tillcast.operators.features import feature_rows, pack_feature_days, price_series
 from tillcast.operators.feeds import current_reports
-from tillcast.operators.splits import Cutoffs, split_cutoffs
-from tillcast.session import materialize, scratch_folder
+from tillcast.operators.splits import TEST_DAYS, VALIDATION_DAYS, Cutoffs, split_cutoffs
+from tillcast.session import materialize, scratch_folder, side_by_side
 from tillcast.sources.inputs import InputFolder
 from tillcast.sources.warehouse import Warehouse
 
@@ -28,18 +29,34 @@ class Workspace(InputFolder):
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.output("warehouse"))
 
+    @cached_property
+    def priced_series(self) -> DataFrame:
+        return price_series(self.export, self.calendar, self.prices)
+
     @cached_property
     def series(self) -> DataFrame:
         """The packed series. Unpacking them again is cheaper than storing and rereading daily rows."""
-        return materialize(prepare_series(self.export, self.calendar, self.prices))
+        return materialize(pack_feature_days(self.priced_series))
 
     @cached_property
     def features(self) -> DataFrame:
         return feature_rows(self.series, self.calendar)
 
+    def recent(self, rows: int = VALIDATION_DAYS + TEST_DAYS) -> DataFrame:
+        """Each series' last feature rows. By default they include all its validation and test rows."""
+        return feature_rows(self.series, self.calendar, last=rows)
+
     @cached_property
     def cutoffs(self) -> Cutoffs:
-        return split_cutoffs(self.features)
+        return split_cutoffs(self.recent(VALIDATION_DAYS + TEST_DAYS + 1))
+
+    @cached_property
+    def validation(self) -> DataFrame:
+        return self.recent().where(self.cutoffs.is_validation)
+
+    @cached_property
+    def test(self) -> DataFrame:
+        return self.recent(TEST_DAYS).where(self.cutoffs.is_test)
 
     @cached_property
     def training_set(self) -> TrainingSet:
@@ -57,12 +74,10 @@ class Workspace(InputFolder):
 
     @cached_property
     def forecaster(self) -> Forecaster:
-        return newest_forecaster(self.table("model_runs"), self.encoder)
-
-    @cached_property
-    def scored(self) -> DataFrame:
-        """The encoded rows with the newest saved model's ``predicted_sales``."""
-        return self.encoded.withColumn("predicted_sales", self.forecaster.model.prediction())
+        """The newest of the saved runs, which hold no encoder, with the encoder fitted on this data."""
+        steps = [lambda: newest_run(self.table("model_runs")).first(), lambda: self.encoder]
+        run, encoder = side_by_side(self.spark, steps)
+        return Forecaster(TreeEnsemble.from_row(run), encoder, run["mae"])
 
     @cached_property
     def recorded_replies(self) -> RecordedBackend:

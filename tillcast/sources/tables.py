@@ -14,13 +14,13 @@ deleted, so readers are never disturbed. A table takes one writer at a time.
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import dropwhile
+from itertools import dropwhile, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.keyed import latest
+from tillcast.operators.keyed import latest, within_span
 from tillcast.sources import files
 
 MAX_PENDING_CHANGES = 16
@@ -38,8 +38,8 @@ class Version(NamedTuple):
 class StoredTable:
     """A zstd Parquet table under ``folder``.
 
-    ``key`` identifies a row and is needed for upserts. Files are sorted by ``cluster_by``, so
-    that a filter on those columns skips most of their pages.
+    ``key`` identifies a row, is never null and is needed for upserts.
+    Files are sorted by ``cluster_by``, so that a filter on those columns skips most of their pages.
     """
 
     def __init__(
@@ -75,8 +75,7 @@ class StoredTable:
         numbered = [self._scan(v.path).withColumn("_version", F.lit(v.number)) for v in changes]
         changed = reduce(DataFrame.unionByName, numbered)
         winners = latest(changed, self.key, ["_version"]) if len(changes) > 1 else changed
-        untouched = rows.join(changed, self.key, "left_anti")
-        return untouched.unionByName(winners.drop("_version")).select(rows.columns)
+        return self._untouched(rows, changed).unionByName(winners.drop("_version")).select(rows.columns)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -95,11 +94,24 @@ class StoredTable:
             self.replace(self.read(), tag)
         return written
 
+    def changes_since(self, number: int) -> DataFrame:
+        """All rows that were upserted after version ``number``."""
+        later = takewhile(lambda v: v.number > number, self._finished())
+        nothing = self._scan(self.newest().path).limit(0)
+        return reduce(DataFrame.unionByName, (self._scan(v.path) for v in later if v.kind == "changes"), nothing)
+
     def expired_paths(self) -> list[str]:
         """Subfolders older than the newest snapshot, which a retention policy may remove."""
         live = self._live()
         return [v.path for v in self._started() if live and v.number < live[-1].number]
 
+    def _untouched(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        """The snapshot without its changed keys. Rows outside the changes' span bypass the join."""
+        if not self.cluster_by or self.cluster_by[0] not in self.key:
+            return rows.join(changed, self.key, "left_anti")
+        is_near = within_span(changed, self.cluster_by[0])
+        return rows.where(~is_near).unionByName(rows.where(is_near).join(changed, self.key, "left_anti"))
+
     def _started(self) -> Iterator[Version]:
         for name in reversed(files.list_names(self.spark, self.folder)):
             if match := _VERSION_NAME.fullmatch(name):
