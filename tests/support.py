@@ -1,10 +1,15 @@
 """Expected results from DuckDB, and comparing tables."""
 
+import json
+from contextlib import contextmanager
+from pathlib import Path
+
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.language.backends import Client, LiveBackend
 from tillcast.plans.sql import definitions, prerequisites
 from tillcast.sources.schemas import COLUMN_TYPES
 
@@ -55,3 +60,32 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class CallLog:
+    """A backend that notes every prompt it is sent, from whichever task, before ``client`` answers."""
+
+    def __init__(self, folder: Path, client: Client):
+        path = self._path = folder / "calls.jsonl"
+
+        def note_and_answer(prompt: str) -> str:
+            with path.open("ab", buffering=0) as notes:
+                notes.write(f"{json.dumps(prompt)}\n".encode())
+            return client(prompt)
+
+        self.backend = LiveBackend.of(note_and_answer)
+
+    def prompts(self) -> list[str]:
+        return [json.loads(line) for line in self._path.read_text().splitlines()]

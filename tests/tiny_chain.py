@@ -73,6 +73,7 @@ def _histories(dice: random.Random) -> dict[tuple, dict[int, int | None]]:
         "one_value": dict.fromkeys(days) | {40: 3},
         "gap": ordinary(2) | dict.fromkeys([70, 71, 150]),
         "huge": ordinary(1) | {5: 2**31 - 1, 6: 2**31 - 1},
+        "sold_out": ordinary(9) | dict.fromkeys([*range(60, 80), *range(145, LAST_DAY + 1)], 0),
         "never_priced": ordinary(2),
         "null_priced": ordinary(2),
         "free": ordinary(2),
@@ -83,13 +84,14 @@ def _histories(dice: random.Random) -> dict[tuple, dict[int, int | None]]:
 
 def _prices(dice: random.Random, series: list[tuple]) -> list[tuple]:
     first_priced = {"never_priced": CALENDAR_DAYS + 1, "late": 148, "huge": 50}
-    fixed = {"null_priced": None, "free": 0.0}
+    fixed = {"null_priced": None, "free": 0.0, "gap": 4.0, "late": 2.5}
     rows = []
     for item, store in [*series, ("never_sold", STORES[0])]:
         usual = dice.choice([1.25, 4.0, 19.99])
         for d in range(first_priced.get(item, 1), CALENDAR_DAYS - 20, 7):
             price = dice.choice([usual] * 24 + [usual * 0.7, usual * 0.9, usual * 1.2, 0.0, None])
-            rows += [(store, item, week_of(d), fixed.get(item, price))] * dice.choice([1] * 20 + [0, 3])
+            copies = dice.choice([1] * 20 + [0, 3]) or int(item in fixed)
+            rows += [(store, item, week_of(d), fixed.get(item, price))] * copies
     return [*rows, (STORES[0], "A", 99999, 2.0)]
 
 
