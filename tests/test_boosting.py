@@ -74,6 +74,19 @@ def test_partitions_checkpoints_and_company_do_not_change_a_fit(rows, monkeypatc
     assert shared.model == alone.model and shared.curve == pytest.approx(alone.curve, rel=1e-12)
 
 
+def test_lost_blocks_are_rebuilt(spark, rows, monkeypatch):
+    (undisturbed,) = fit(rows, SMALL)
+    add_up = blocks.Blocks.sum
+
+    def lose_the_cache_first(self, measure):
+        spark.catalog.clearCache()
+        return add_up(self, measure)
+
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(blocks.Blocks, "sum", lose_the_cache_first)
+    assert fit(rows, SMALL) == [undisturbed]
+
+
 def test_training_stops_when_validation_stops_improving(rows):
     contrary = rows.withColumn("sales", F.expr("IF(held_out, int(2 / rate), sales)"))
     ((model, curve),) = fit(contrary, replace(SMALL, trees=100, patience=3))

@@ -13,7 +13,7 @@ from tillcast.jobs.features import build_feature_table
 from tillcast.operators.calendar import normalize_calendar
 from tillcast.operators.encoding import FeatureEncoder, select_features
 from tillcast.operators.features import feature_rows, pack_feature_days, price_series, rolling_means
-from tillcast.operators.series import unpivot_sales
+from tillcast.operators.series import pack_weekly_units, unpivot_sales
 from tillcast.operators.splits import Cutoffs, split_cutoffs
 from tillcast.sources.schemas import ddl, schema_of
 from tillcast.sources.warehouse import feature_store
@@ -61,7 +61,7 @@ def test_too_few_dates_cannot_be_split(spark):
 
 
 def test_rolling_means_of_any_size_and_shift(spark):
-    days = unpivot_sales(spark.sql("SELECT 1 AS first_d, array(1, 2, 6, 10, NULL, 3, 3) AS units"))
+    days = unpivot_sales(pack_weekly_units(spark.sql("SELECT 1 AS first_d, array(1, 2, 6, 10, NULL, 3, 3) AS units")))
     means = rolling_means(days, sizes=[1, 3], shift=2).select("d", "rmean_1", "rmean_3")
     assert tuples(means)[1:] == [(2, None, None), (3, 1, None), (4, 2, None), (5, 6, 3), (6, 10, 6), (7, None, None)]
 

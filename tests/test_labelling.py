@@ -56,6 +56,13 @@ def test_a_failed_call_costs_only_its_batch(spark, chain):
         assert call.failed or json.loads(call.reply) == dict(zip(given.item_id, given.answer, strict=True))
 
 
+def test_a_large_catalogue_is_labelled_in_several_jobs(data, tiny, profile, warehouse, monkeypatch):
+    monkeypatch.setattr(labelling, "TASKS_PER_JOB", 2)
+    labelling.seed_labels(warehouse.labels, data.labels)
+    added = labelling.label_items(profile, LiveBackend.of(label_by_profile), warehouse.labels, save_every=2)
+    assert_same_rows(added.drop("batch_no"), tiny.table("label_archetypes", "is_new").drop_columns("is_new"))
+
+
 def test_runs_after_a_trial_ask_only_about_the_rest(profile, warehouse, tmp_path):
     calls = CallLog(tmp_path, label_by_profile)
     trial = labelling.label_items(profile, calls.backend, warehouse.labels, trial_items=23)

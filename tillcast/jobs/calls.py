@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 
 from tillcast.language.backends import Backend
-from tillcast.operators.keyed import spread
+from tillcast.operators.keyed import within_span
 from tillcast.sources.tables import StoredTable
 
 
 def unanswered(rows: DataFrame, answers: StoredTable) -> DataFrame:
-    """The rows whose key ``answers`` does not hold yet."""
+    """The rows whose key ``answers`` does not hold yet. Of a clustered table, only their span is read."""
     if not answers.exists():
         return rows
-    return rows.join(answers.read(), answers.key, "left_anti").select(rows.columns)
+    known = answers.read()
+    if answers.cluster_by:
+        known = known.where(within_span(rows, answers.cluster_by[0]))
+    return rows.join(known, answers.key, "left_anti").select(rows.columns)
 
 
 def record_replies(calls: DataFrame, backend: Backend, log: StoredTable) -> DataFrame:
@@ -19,5 +22,5 @@ def record_replies(calls: DataFrame, backend: Backend, log: StoredTable) -> Data
 
     A failed call is logged with a null reply, so it is not tried again either.
     """
-    log.upsert(backend.answer(spread(unanswered(calls, log), log.key)))
+    log.upsert(backend.answer(unanswered(calls, log), spread_by=log.key))
     return log.read()

@@ -15,7 +15,7 @@ from tillcast.operators.accuracy import compare_forecasts
 from tillcast.operators.adjustment import adjust_forecasts, final_forecasts, forecast_prompts
 from tillcast.operators.features import HORIZON_DAYS
 from tillcast.operators.splits import HOLDOUT_ROWS, Cutoffs
-from tillcast.session import cached
+from tillcast.session import staged
 from tillcast.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def predict_requests(
     A bad request gets a status, and a failed call the rounded baseline. Requests that ask the same
     question have the same prompt, so they share one call.
     """
-    with cached(requests.parse_requests(unanswered(incoming, responses))) as parsed:
+    with staged(unanswered(requests.parse_requests(incoming), responses)) as parsed:
         scored = forecaster.predict(requests.question_rows(parsed, features, calendar))
         responses.upsert(requests.forecast_responses(parsed, adjust_forecasts(scored, backend)))
     return responses.read()

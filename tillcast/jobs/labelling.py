@@ -1,6 +1,7 @@
 """Having a language model assign demand archetypes, in a run that can be stopped and resumed."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillcast.sources.tables import StoredTable
 log = logging.getLogger(__name__)
 
 SAVE_EVERY = 5
+TASKS_PER_JOB = 10_000
 
 _PROGRESS_SCHEMA = "item_id string, batch_no bigint, llm_archetype string"
 
@@ -45,6 +47,15 @@ def _absorb_progress(table: StoredTable) -> DataFrame | None:
     return added
 
 
+def _label_and_save(calls: DataFrame, tasks: range, backend: Backend, table: StoredTable) -> DataFrame:
+    """Make the calls whose ``task`` lies in ``tasks``. Each task's file appears as soon as that task ends."""
+    place = (F.col("task") - tasks.start).cast("int")
+    calls = calls.where(place.between(0, len(tasks) - 1)).repartitionById(len(tasks), place)
+    checked = labels.validate_labels(backend.answer(calls)).select("item_id", "batch_no", "llm_archetype")
+    checked.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(_progress_folder(table))
+    return _absorb_progress(table)
+
+
 def label_items(
     items: DataFrame,
     backend: Backend,
@@ -66,16 +77,14 @@ def label_items(
         pending = labels.trial_items(pending, trial_items)
 
     batched = labels.assign_batches(pending, batch_size)
-    tasks = (batched.agg(F.max("batch_no")).first()[0] or 0) // save_every + 1
-    calls = labels.archetype_prompts(batched, description)
-    calls = calls.repartitionById(tasks, F.expr(f"int(batch_no DIV {save_every})"))
-    checked = labels.validate_labels(backend.answer(calls)).select("item_id", "batch_no", "llm_archetype")
-    publish_per_task = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-    checked.write.options(**publish_per_task).parquet(_progress_folder(table))
-
-    added = _absorb_progress(table)
+    tasks = range((batched.agg(F.max("batch_no")).first()[0] or 0) // save_every + 1)
+    calls = labels.archetype_prompts(batched, description).selectExpr("*", f"batch_no DIV {save_every} AS task")
+    added = [
+        _label_and_save(calls, tasks[first : first + TASKS_PER_JOB], backend, table)
+        for first in tasks[::TASKS_PER_JOB]
+    ]
     log.info("Items per archetype: %s", dict(table.read().groupBy("llm_archetype").count().collect()))
-    return added
+    return reduce(DataFrame.unionByName, added)
 
 
 def merge_labels(replies: DataFrame, table: StoredTable) -> DataFrame:

@@ -16,7 +16,7 @@ from tillcast.models.forecaster import Forecaster
 from tillcast.operators import feeds
 from tillcast.operators.keyed import newer_rows, within_span
 from tillcast.operators.series import last_export_day, normalize_prices, spread_sales, unpivot_sales
-from tillcast.session import cached, side_by_side
+from tillcast.session import side_by_side, staged
 from tillcast.sources.inputs import InputFolder
 from tillcast.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def merge_sales_feed(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame)
     one. Only the stored days within the reports' span are read, and only changed rows written.
     """
     quarantine_reports(feed, calendar, warehouse)
-    with cached(feeds.current_reports(feed, calendar)) as current:
+    with staged(feeds.current_reports(feed, calendar)) as current:
         stored = warehouse.sales.read().where(within_span(current, "d"))
         origin = F.when(F.col("stored.origin") != "added", "replaced").otherwise("added")
         changes = newer_rows(current, stored, SERIES_DAY, feeds.REPORT_ORDER).withColumn("origin", origin)
@@ -56,7 +56,7 @@ def upsert_prices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     ``outcome`` tells what a key's winning line did: 'inserted', 'updated' or left it 'unchanged'.
     """
     quarantine_lines(lines, warehouse)
-    with cached(feeds.current_prices(lines)) as current:
+    with staged(feeds.current_prices(lines)) as current:
         stored = warehouse.prices.read().where(within_span(current, "wm_yr_wk"))
         outcome = (
             F.when(F.col("stored").isNull(), "inserted")

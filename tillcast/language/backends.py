@@ -1,7 +1,7 @@
 """The replaceable step that turns a table of prompts into a table of replies."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -16,13 +16,16 @@ Client = Callable[[str], str]
 
 
 class Backend(Protocol):
-    def answer(self, calls: DataFrame) -> DataFrame:
-        """Add ``reply`` to rows that have a ``prompt``. It is null where the call failed."""
+    def answer(self, calls: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``reply`` to rows that have a ``prompt``. It is null where the call failed.
+
+        The backend may repartition the calls by ``spread_by``; without it, it keeps their partitions.
+        """
 
 
 @dataclass(frozen=True)
 class LiveBackend:
-    """Makes one call per row from the executors, with as many calls in flight as there are tasks.
+    """Makes one call per row from the executors, spread over ``tasks`` tasks, by default one per core.
 
     ``connect`` runs once per task and returns a client: a function from a prompt to a reply. An error
     in ``connect`` fails the job; an error in a call is logged, costs only its row and is not retried.
@@ -30,14 +33,17 @@ class LiveBackend:
     """
 
     connect: Callable[[], Client]
+    tasks: int | None = None
 
     @classmethod
-    def of(cls, client: Client) -> "LiveBackend":
+    def of(cls, client: Client, tasks: int | None = None) -> "LiveBackend":
         """A backend for a client that needs no setting up."""
-        return cls(lambda: client)
+        return cls(lambda: client, tasks)
 
-    def answer(self, calls: DataFrame) -> DataFrame:
+    def answer(self, calls: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         connect = self.connect
+        if spread_by:
+            calls = calls.repartition(self.tasks or calls.sparkSession.sparkContext.defaultParallelism, *spread_by)
 
         @F.arrow_udf("string")
         def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -68,6 +74,6 @@ class RecordedBackend:
 
     replies: DataFrame
 
-    def answer(self, calls: DataFrame) -> DataFrame:
+    def answer(self, calls: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         newest = newest_forecast_replies(self.replies).selectExpr(*SERIES, "target_date AS date", "reply")
         return calls.join(newest, SERIES_DATE, "left")

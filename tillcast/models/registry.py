@@ -75,9 +75,8 @@ class ModelRegistry:
 
     def tree_runs(self) -> DataFrame:
         """The registered boosted-tree models, as the table of runs that the model reports take."""
-        entries = self.entries()
-        runs = self.spark.read.schema(RUN_SCHEMA).parquet(f"{self.folder}/run-*/run")
-        return runs.join(entries, "run_id", "left_semi").where(F.col("nodes").isNotNull())
+        paths = [f"{self.folder}/{entry['name']}/run" for entry in self.entries().select("name").collect()]
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*paths).where(F.col("nodes").isNotNull())
 
     def load_newest(self) -> Forecaster:
         return load_forecaster(self.spark, f"{self.folder}/{newest_run(self.entries()).first()['name']}")

@@ -8,7 +8,6 @@ from tillcast.functions.numbers import whole_units
 from tillcast.functions.prompts import forecast_prompt, history_text
 from tillcast.functions.replies import reply_units
 from tillcast.language.backends import Backend
-from tillcast.operators.keyed import spread
 
 
 def forecast_prompts(scored: DataFrame, with_rolling_means: bool = True) -> DataFrame:
@@ -26,5 +25,4 @@ def final_forecasts(answered: DataFrame) -> DataFrame:
 
 def adjust_forecasts(scored: DataFrame, backend: Backend, with_rolling_means: bool = True) -> DataFrame:
     """Prompt the backend once per scored row, with the calls spread evenly over the cluster."""
-    calls = forecast_prompts(spread(scored, SERIES_DATE), with_rolling_means)
-    return final_forecasts(backend.answer(calls))
+    return final_forecasts(backend.answer(forecast_prompts(scored, with_rolling_means), spread_by=SERIES_DATE))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import FEATURE_TABLE_COLUMNS, SERIES, SERIES_DATE
 from tillcast.operators.calendar import calendar_features, join_calendar
-from tillcast.operators.series import PACKED_COLUMNS, pack_prices, pack_sales, unpivot_sales
+from tillcast.operators.series import PACKED_COLUMNS, pack_prices, pack_sales, pack_weekly_units, unpivot_sales
 
 LAGS = (7, 28)
 ROLLING_DAYS = (7, 28)
@@ -16,33 +16,40 @@ HORIZON_DAYS = 28
 BUFFERED_FEATURES = ["lag_28", "lag_35", "safe_rmean_7", "safe_rmean_28"]
 
 
-def pack_feature_days(series: DataFrame, lookback: int = LOOKBACK_DAYS, shift: int = 1) -> DataFrame:
+def price_series(export: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """The export as packed series with their prices."""
+    return pack_prices(pack_sales(export), prices, calendar)
+
+
+def pack_feature_days(series: DataFrame, shift: int = 1) -> DataFrame:
     """Add ``feature_days`` to priced series, so that readers unpack only the rows that they keep.
 
-    A day needs known sales on itself and on the ``lookback`` days that end ``shift`` days before it.
+    A day needs known sales on itself and on the four weeks that end ``shift`` days before it.
     """
-    reach = shift + lookback - 1
+    reach = shift + LOOKBACK_DAYS - 1
     unknown = "filter(sequence(first_d, first_d + size(units) - 1), (d, place) -> units[place] IS NULL)"
     spoiled = f"flatten(transform({unknown}, d -> array_append(sequence(d + {shift}, d + {reach}), d)))"
     complete = f"array_except(priced_days, concat(sequence(first_d, first_d + {reach - 1}), {spoiled}))"
     return series.withColumn("feature_days", F.expr(complete))
 
 
-def price_series(export: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
-    """The export as packed series with their prices."""
-    return pack_prices(pack_sales(export), prices, calendar)
-
-
 def join_prices(days: DataFrame) -> DataFrame:
     """Add the ``sell_price`` of each day's week. A missing week stays null; nothing is carried forward."""
     return days.selectExpr("*", "prices[wm_yr_wk] AS sell_price")
 
 
 def panel_days(series: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every day of every series with its date and price, the packed columns still in reach."""
+    """Every day of every priced series with its date and price, the packed columns still in reach."""
     return join_prices(join_calendar(unpivot_sales(series), calendar))
 
 
+def _unpack_days(series: DataFrame, calendar: DataFrame, day_numbers: str) -> DataFrame:
+    """The days listed in one of the packed columns, with their sales, price and calendar features."""
+    dates = F.broadcast(calendar_features(calendar.selectExpr("d", "date", "wm_yr_wk")))
+    days = series.selectExpr("*", f"explode_outer({day_numbers}) AS d").join(dates, "d")
+    return join_prices(days.selectExpr("*", "d - first_d AS position", "get(units, d - first_d) AS sales"))
+
+
 def sales_lags(days: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Add ``lag_<k>``: the series' sales k days earlier."""
     return days.selectExpr("*", *(f"get(units, position - {lag}) AS lag_{lag}" for lag in lags))
@@ -51,17 +58,17 @@ def sales_lags(days: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
 def rolling_means(
     days: DataFrame, sizes: Sequence[int] = ROLLING_DAYS, shift: int = 1, prefix: str = "rmean"
 ) -> DataFrame:
-    """Add ``<prefix>_<k>``: mean sales of the k days ending ``shift`` days back, if all are known."""
-
-    def window(size: int) -> str:
-        reach = shift + size - 1
-        return f"IF(position >= {reach}, slice(units, position - {reach - 1}, {size}), NULL) AS _last_{size}"
+    """Add ``<prefix>_<k>``: mean sales of the k days ending ``shift`` days back, null unless all are known."""
+    if shift < 1:
+        raise ValueError("A rolling mean must end before the day that it describes")
 
     def mean(size: int) -> str:
-        total = " + ".join(f"double(get(_last_{size}, {place}))" for place in range(size))
-        return f"({total}) / {size} AS {prefix}_{size}"
+        weeks, spare_days = divmod(size, 7)
+        terms = [f"get(weekly_units, position - {shift - 1 + 7 * week})" for week in range(weeks)]
+        terms += [f"double(get(units, position - {shift + 7 * weeks + day}))" for day in range(spare_days)]
+        return f"({' + '.join(terms)}) / {size} AS {prefix}_{size}"
 
-    return days.selectExpr("*", *map(window, sizes)).selectExpr(*days.columns, *map(mean, sizes))
+    return days.selectExpr("*", *map(mean, sizes))
 
 
 def relative_price(days: DataFrame) -> DataFrame:
@@ -69,14 +76,14 @@ def relative_price(days: DataFrame) -> DataFrame:
     return days.selectExpr("*", "try_divide(sell_price, mean_price) AS price_rel_mean")
 
 
-def complete_days(series: DataFrame, calendar: DataFrame, last: int | None = None) -> DataFrame:
-    """Unpack each series' ``feature_days``, or the ``last`` of them, with sales, price and calendar."""
-    kept = "feature_days"
+def _trim_history(series: DataFrame, last: int | None) -> DataFrame:
+    """Keep the ``last`` feature days, or all, and only the sales that their features look back on."""
     if last is not None:
-        kept = f"slice(feature_days, greatest(size(feature_days) - {last}, 0) + 1, {last})"
-    dates = F.broadcast(calendar_features(calendar.select("d", "date", "wm_yr_wk")))
-    days = series.selectExpr("*", f"explode_outer({kept}) AS d").join(dates, "d")
-    return join_prices(days.selectExpr("*", "d - first_d AS position", "get(units, position) AS sales"))
+        tail = f"slice(feature_days, greatest(size(feature_days) - {last}, 0) + 1, {last})"
+        series = series.withColumn("feature_days", F.expr(tail))
+    since = f"array_min(feature_days) - {LOOKBACK_DAYS}"
+    units = f"slice(units, {since} - first_d + 1, size(units))"
+    return series.withColumns({"units": F.expr(units), "first_d": F.expr(since)})
 
 
 def feature_rows(series: DataFrame, calendar: DataFrame, last: int | None = None) -> DataFrame:
@@ -85,26 +92,29 @@ def feature_rows(series: DataFrame, calendar: DataFrame, last: int | None = None
     Days that are left out still feed later lags. With ``last``, only that many rows at the end of each
     series are unpacked. Columns that the caller added to the series are carried along.
     """
-    days = complete_days(series.where("mean_price != 0"), calendar, last)
+    needed = pack_weekly_units(_trim_history(series.where("mean_price != 0"), last))
+    days = _unpack_days(needed, calendar, "feature_days")
     carried = [name for name in series.columns if name not in (*FEATURE_TABLE_COLUMNS, *PACKED_COLUMNS)]
     return rolling_means(sales_lags(relative_price(days))).selectExpr(*FEATURE_TABLE_COLUMNS, *carried)
 
 
 def buffered_rows(series: DataFrame, calendar: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """From priced series, the complete rows of lags and means that are all known ``horizon`` days ahead."""
-    days = complete_days(pack_feature_days(series, shift=horizon), calendar)
+    days = _unpack_days(pack_weekly_units(pack_feature_days(series, shift=horizon)), calendar, "feature_days")
     featured = rolling_means(sales_lags(days, (horizon, horizon + 7)), shift=horizon, prefix="safe_rmean")
     return featured.drop(*PACKED_COLUMNS, "position")
 
 
 def past_relative_price(series: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per feature row, the price over the mean of the prices so far, beside ``price_rel_mean``.
+    """Per feature row of priced series, the price over the mean of the prices so far.
 
     ``price_rel_mean`` averages the whole series and so knows future prices; ``price_rel_past`` does not.
+    The running mean uses the partitions that the series already have.
     """
-    priced = rolling_means(relative_price(panel_days(series, calendar)).where("price_rel_mean IS NOT NULL"))
-    is_kept = "sales IS NOT NULL AND rmean_28 IS NOT NULL AS is_kept"
-    priced = priced.selectExpr(*SERIES_DATE, "sell_price", "price_rel_mean", is_kept)
+    series = pack_feature_days(series).selectExpr("*", "array_except(priced_days, feature_days) AS dropped")
+    priced = relative_price(_unpack_days(series, calendar, "priced_days")).selectExpr(
+        *SERIES_DATE, "sell_price", "price_rel_mean", "mean_price != 0 AND NOT array_contains(dropped, d) AS is_kept"
+    )
     so_far = Window.partitionBy(SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     relative = F.try_divide("sell_price", F.avg("sell_price").over(so_far))
     return priced.withColumn("price_rel_past", relative).where("is_kept").drop("sell_price", "is_kept")

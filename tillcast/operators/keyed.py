@@ -36,13 +36,6 @@ def within_span(rows: DataFrame, column: str) -> Column:
     return F.lit(False) if low is None else F.col(column).between(low, high)
 
 
-def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Partition rows that are small but slow to process, which Spark would merge into a few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *key)
-
-
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``lookup`` (one row per key) with each key of ``rows`` spread over many tasks.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import PRICE_KEY, SERIES
-from tillcast.operators.features import LOOKBACK_DAYS, panel_days, price_series, rolling_means
+from tillcast.operators.features import LOOKBACK_DAYS, pack_feature_days, panel_days, price_series
 from tillcast.session import local_table
 
 # The largest count that fits the 16-bit columns in which sales are often stored.
@@ -68,20 +68,24 @@ def input_faults(export: DataFrame, calendar: DataFrame, prices: DataFrame) -> D
     return reduce(DataFrame.unionByName, checks)
 
 
-def dropped_rows(series: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per series, its days by the first reason that keeps them out of the feature table."""
-    fates = {
-        "warm_up": f"position < {LOOKBACK_DAYS}",
-        "unpriced": "sell_price IS NULL",
-        "null_sales": "sales IS NULL OR rmean_28 IS NULL",
-        "zero_mean_price": "mean_price = 0",
-        "kept": "true",
-    }
-    cases = " ".join(f"WHEN {condition} THEN {code}" for code, condition in enumerate(fates.values()))
-    days = rolling_means(panel_days(series, calendar)).selectExpr(*SERIES, f"CASE {cases} END AS fate")
-    return days.groupBy(SERIES).agg(
-        F.expr("int(count(*)) AS total_days"),
-        *(F.expr(f"int(count_if(fate = {code})) AS {name}") for code, name in enumerate(fates)),
+def dropped_rows(series: DataFrame) -> DataFrame:
+    """Per priced series, its days by the first reason that keeps them out of the feature table."""
+    counts = pack_feature_days(series).selectExpr(
+        *SERIES,
+        "mean_price",
+        "size(units) AS total_days",
+        f"least(size(units), {LOOKBACK_DAYS}) AS warm_up",
+        f"coalesce(array_size(filter(priced_days, d -> d >= first_d + {LOOKBACK_DAYS})), 0) AS priced",
+        "coalesce(array_size(feature_days), 0) AS complete",
+    )
+    return counts.selectExpr(
+        *SERIES,
+        "total_days",
+        "warm_up",
+        "total_days - warm_up - priced AS unpriced",
+        "priced - complete AS null_sales",
+        "IF(mean_price = 0, complete, 0) AS zero_mean_price",
+        "IF(mean_price = 0, 0, complete) AS kept",
     )
 
 

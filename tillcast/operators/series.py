@@ -2,10 +2,12 @@
 
 Daily rows are hundreds of times more numerous than series and repeat every identifier. So all
 joins and shuffles happen on packed rows, and days are unpacked last, inside the task that uses
-them. A packed row is bounded by the calendar, however large the item or the store. Its columns:
+them. A packed row is bounded by the calendar, however large the item or the store. Its columns,
+which the ``pack_`` functions add as they are needed:
 
 ``first_d``       the day number of the first element of ``units``
 ``units``         units sold per day, null where unknown
+``weekly_units``  per day, the total of the seven days before it, null unless all are known
 ``prices``        a map from week code to price, without unpriced weeks
 ``priced_days``   the numbers of the days in ``units`` that have a price, ascending
 ``mean_price``    the mean price over those days
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import IDENTIFIERS, PRICE_KEY, SERIES
 from tillcast.sources.schemas import day_columns
 
-PACKED_COLUMNS = ["first_d", "units", "prices", "priced_days", "mean_price", "feature_days"]
+PACKED_COLUMNS = ["first_d", "units", "weekly_units", "prices", "priced_days", "mean_price", "feature_days"]
 
 
 def last_export_day(export: DataFrame) -> int:
@@ -77,6 +79,12 @@ def pack_prices(series: DataFrame, prices: DataFrame, calendar: DataFrame) -> Da
     )
 
 
+def pack_weekly_units(series: DataFrame) -> DataFrame:
+    """Add ``weekly_units``, from which a rolling total takes one look-up per week instead of seven."""
+    week = " + ".join(f"double(get(units, place - {back}))" for back in range(1, 8))
+    return series.selectExpr("*", f"transform(units, (_, place) -> {week}) AS weekly_units")
+
+
 def pack_reports(reports: DataFrame) -> DataFrame:
     """Per series, its reports (one per calendar day at most) as a map from day number to units."""
     return reports.groupBy(SERIES).agg(

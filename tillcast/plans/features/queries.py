@@ -28,8 +28,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, how many days the feature table loses and why."""
-    data = Workspace(spark, data_dir)
-    return quality.dropped_rows(data.priced_series, data.calendar)
+    return quality.dropped_rows(Workspace(spark, data_dir).priced_series)
 
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:

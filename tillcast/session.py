@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillcast.sources import files
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -64,26 +66,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder.
 
     Unlike a checkpoint, the files tell the planner the true size of the result. Joins then
     broadcast it only while it is under Spark's threshold, and shuffle it beyond.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in Spark's cache for a block of work. Counting them tells the planner their size."""
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage` for one block of work, after which the folder made for it is removed."""
+    own_folder = scratch_folder(rows.sparkSession, "stage")
     try:
-        rows.count()
-        yield rows
+        yield _write_and_read(rows, own_folder)
     finally:
-        rows.unpersist()
+        file_system, location = files.resolve(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
 
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable]) -> list:

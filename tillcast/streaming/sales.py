@@ -8,7 +8,14 @@ from tillcast.jobs.ingest import quarantine_reports
 from tillcast.operators.features import LOOKBACK_DAYS, rolling_means, sales_lags
 from tillcast.operators.feeds import REPORT_ORDER, accepted_reports, current_reports
 from tillcast.operators.keyed import within_span
-from tillcast.operators.series import apply_reports, normalize_prices, pack_reports, pack_sales, unpivot_sales
+from tillcast.operators.series import (
+    apply_reports,
+    normalize_prices,
+    pack_reports,
+    pack_sales,
+    pack_weekly_units,
+    unpivot_sales,
+)
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import LiveTable, resummarize, start
 
@@ -40,7 +47,7 @@ def _revised_features(changes: DataFrame, reports: DataFrame, export: DataFrame)
     nearby = reports.where(F.col("d").between(since - LOOKBACK_DAYS, until))
     touched = pack_reports(nearby).join(changes.groupBy(SERIES).agg(*reach), SERIES)
     series = apply_reports(touched.join(pack_sales(export, since - LOOKBACK_DAYS), SERIES, "left"))
-    days = rolling_means(sales_lags(unpivot_sales(series)))
+    days = rolling_means(sales_lags(unpivot_sales(pack_weekly_units(series))))
     revised = days.where("d BETWEEN since AND until AND reported[d] IS NOT NULL")
     return revised.select(*SERIES_DAY, "sales", *HISTORY_FEATURES)
 
