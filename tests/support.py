@@ -13,6 +13,12 @@ from tillcast.language.backends import Client, LiveBackend
 from tillcast.plans.sql import definitions, prerequisites
 from tillcast.sources.schemas import COLUMN_TYPES
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "12",
+}
+
 
 class Expected:
     """The results of the library's SQL statements on one folder of input tables, each computed once."""

@@ -40,6 +40,7 @@ def test_from_features_to_forecasts(spark, tiny, warehouse, tmp_path, capsys):
         run(f"{command} {inputs} {stored} --stand-in")
         assert warehouse.responses.read().count() == len(tiny.table("validate_requests"))
     assert run(f"update {inputs} {stored}") and rows("scores") == len(tiny.table("daily_update"))
+    assert "unpriced_units" in run(f"follow store-totals {inputs} {stored}")
     run(f"query time_split {inputs} --output {tmp_path}/split")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/split"), tiny.table("time_split"))
 

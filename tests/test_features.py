@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import AS_IF_LARGE, settings, tuples
 from tillcast.columns import IDENTIFIERS, SERIES_DATE
 from tillcast.jobs.features import build_feature_table
 from tillcast.operators.calendar import normalize_calendar
@@ -82,10 +82,11 @@ def test_encoding_is_smoothed_and_covers_unseen_items(spark):
 
 def test_the_stored_table_is_sorted_zstd_and_its_size_is_logged(spark, sample, tmp_path, caplog):
     caplog.set_level("INFO", "tillcast")
-    build_feature_table(spark, sample.folder, str(tmp_path))
+    with settings(spark, AS_IF_LARGE):
+        build_feature_table(spark, sample.folder, str(tmp_path))
     parts = sorted(Path(feature_store(spark, str(tmp_path)).newest().path).glob("*.parquet"))
     keys = [tuple(row.values()) for part in parts for row in pq.read_table(part, columns=SERIES_DATE).to_pylist()]
-    assert keys == sorted(keys)
+    assert len(parts) > 1 and keys == sorted(keys)
     assert pq.read_metadata(parts[0]).row_group(0).column(0).compression == "ZSTD"
     assert f"Wrote {len(keys)} feature rows" in caplog.text
 

@@ -47,3 +47,11 @@ def test_a_rerun_skips_finished_tables_and_redoes_the_failed_one(convert):
 def test_a_missing_column_fails(convert):
     with pytest.raises(ValueError, match="sell_price"):
         convert(sell_prices="store_id,item_id,wm_yr_wk\nS,A,1\n")
+
+
+def test_exports_are_found_under_their_other_names(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sales_wide.csv"):
+        ingest_csv(spark, str(tmp_path), f"{tmp_path}/out")
+    for name, text in zip(["sales_train_validation", "calendar", "sell_prices"], EXPORTS.values(), strict=True):
+        (tmp_path / f"{name}.csv").write_text(text, "utf-8")
+    assert ingest_csv(spark, str(tmp_path), f"{tmp_path}/out").export.count() == 1

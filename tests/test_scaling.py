@@ -5,19 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of, settings, tuples
-from tillcast.operators import features, splits
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, plan_of, settings, tuples
+from tillcast.operators import features, keyed, splits
 from tillcast.operators.keyed import latest, salted_lookup
 from tillcast.operators.ordering import number_rows
 from tillcast.operators.requests import series_history
 from tillcast.plans import catalog
 
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "12",
-}
-
 
 def test_daily_rows_are_never_shuffled_or_sorted(spark, data):
     with settings(spark, AS_IF_LARGE):
@@ -37,7 +31,7 @@ def test_a_series_lookup_reaches_the_scan(spark, tiny):
 
 
 @pytest.mark.parametrize(
-    "name", ["model_input", "price_response", "dropped_rows_audit", "as_of_relative_price", "forecast_prompts"]
+    "name", ["model_input", "price_response", "buffered_features", "as_of_relative_price", "forecast_prompts"]
 )
 def test_unpacking_is_compiled_into_methods_that_the_jvm_will_optimize(spark, tiny, name, capsys):
     """Outside generated code every day would copy its series' arrays; above 8,000 bytes it is interpreted."""
@@ -50,7 +44,8 @@ def test_unpacking_is_compiled_into_methods_that_the_jvm_will_optimize(spark, ti
 
 
 @pytest.mark.parametrize("name", ["predict_requests", "encode_categoricals", "backtest", "merge_sales_feed"])
-def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, tiny, name):
+def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, tiny, name, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
     with settings(spark, AS_IF_LARGE):
         assert_same_rows(catalog.queries()[name](spark, tiny.folder), tiny.table(name))
 

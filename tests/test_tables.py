@@ -31,6 +31,14 @@ def test_later_upserts_win(spark, table):
     assert tuples(table.read()) == [(0, "a"), (1, "a"), (2, "c"), (3, "b"), (4, "c")]
 
 
+def test_an_upsert_with_other_columns_is_refused(spark, table):
+    table.upsert(rows(spark, range(1), "'a'"))
+    table.upsert(rows(spark, range(1), "'b'").select("v", "k"))
+    with pytest.raises(ValueError, match="holds struct<k:bigint,v:string>"):
+        table.upsert(rows(spark, range(1), "1"))
+    assert tuples(table.read()) == [(0, "b")]
+
+
 def test_a_failed_write_leaves_the_table_whole(spark, table):
     table.replace(rows(spark, range(2), "'old'"))
     for write in (table.replace, table.upsert):

@@ -25,8 +25,20 @@ from tillcast.plans import catalog
 from tillcast.plans.workspace import Workspace
 from tillcast.session import build_session, local_table
 from tillcast.sources.warehouse import Warehouse
+from tillcast.streaming import monitoring, prices, sales
 from tillcast.streaming.requests import serve_requests
 
+# Per table that can be followed: its job, the streams that the job reads and the inputs that stand still.
+LIVE_TABLES = {
+    "sales": (sales.follow_daily_sales, ["sales_feed"], ["calendar"]),
+    "lags": (sales.follow_lag_features, ["sales_feed"], ["export", "calendar"]),
+    "profiles": (sales.follow_item_profiles, ["sales_feed"], ["calendar"]),
+    "store-totals": (sales.follow_store_totals, ["sales_feed"], ["calendar", "prices"]),
+    "prices": (prices.follow_prices, ["price_lines"], ["prices"]),
+    "reply-health": (monitoring.follow_reply_health, ["forecast_replies"], []),
+    "forecast-errors": (monitoring.follow_forecast_errors, ["forecast_replies", "sales_feed"], ["calendar"]),
+}
+
 
 class Commands:
     """The commands, working on the folders that the options name. A returned table is printed."""
@@ -76,8 +88,9 @@ class Commands:
 
     def score(self) -> DataFrame:
         """Store the newest model's prediction for every feature row."""
-        rows, output = self.warehouse.features.read(), f"{self.warehouse.folder}/scored_panel"
-        return forecasting.score_panel(rows, self.models.load_newest(), split_cutoffs(rows), output)
+        rows, forecaster = self.warehouse.features.read(), self.models.load_newest()
+        encoded = split_cutoffs(rows).label(forecaster.encoder.transform(rows))
+        return forecasting.score_panel(encoded, forecaster.model, f"{self.warehouse.folder}/scored_panel")
 
     def forecast(self) -> DataFrame:
         """Store the forecast of the 28 days after the export."""
@@ -95,6 +108,12 @@ class Commands:
         requests = self.inputs.stream("forecast_requests")
         return serve_requests(requests, *self._serving(), self.warehouse, self.options.interval).wait()
 
+    def follow(self) -> DataFrame:
+        """Keep a table current as files of reports, price lines or replies arrive in the input folder."""
+        job, streams, still = LIVE_TABLES[self.options.table]
+        sources = [*map(self.inputs.stream, streams), *(getattr(self.inputs, name) for name in still)]
+        return job(*sources, self.warehouse, self.options.interval).wait()
+
     def backtest(self) -> DataFrame:
         """Compare the plain and the adjusted forecast over the last 28 rows of all series, or of some."""
         named = [{"item_id": item, "store_id": store} for item, store in self.options.series]
@@ -136,7 +155,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
         "inputs": "folder with the input tables",
         "warehouse": "folder for stored tables and models",
     }
-    shared = {name: argparse.ArgumentParser(add_help=False) for name in (*folders, "language", "fit")}
+    shared = {name: argparse.ArgumentParser(add_help=False) for name in (*folders, "language", "fit", "trigger")}
     for name, meaning in folders.items():
         shared[name].add_argument(f"--{name}", required=True, help=meaning)
     language = shared["language"].add_mutually_exclusive_group(required=True)
@@ -145,6 +164,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     language.add_argument("--stand-in", action="store_true", help="rehearse with fixed rules")
     quick = {"dest": "settings", "action": "store_const", "const": QUICK_FIT, "default": FULL_FIT}
     shared["fit"].add_argument("--quick", help="fit a few small trees", **quick)
+    shared["trigger"].add_argument("--interval", help="keep running with this trigger, such as '1 minute'")
     return shared
 
 
@@ -167,8 +187,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("score", "warehouse")
     command("forecast", "inputs", "warehouse")
     command("predict", "inputs", "warehouse", "language")
-    serve = command("serve", "inputs", "warehouse", "language")
-    serve.add_argument("--interval", help="keep running with this trigger, such as '1 minute'")
+    command("serve", "inputs", "warehouse", "language", "trigger")
+    command("follow", "inputs", "warehouse", "trigger").add_argument("table", choices=LIVE_TABLES)
     backtest = command("backtest", "inputs", "warehouse", "language")
     backtest.add_argument("--series", nargs=2, action="append", default=[], metavar=("ITEM", "STORE"))
     command("report", "warehouse")

@@ -8,26 +8,23 @@ from pyspark.sql import functions as F
 from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.jobs.calls import record_replies, unanswered
 from tillcast.language.backends import Backend
-from tillcast.models.forecaster import Forecaster
+from tillcast.models.forecaster import Forecaster, Model
 from tillcast.models.recursive import recursive_forecast
 from tillcast.operators import holdout, requests
 from tillcast.operators.accuracy import compare_forecasts
 from tillcast.operators.adjustment import adjust_forecasts, final_forecasts, forecast_prompts
 from tillcast.operators.features import HORIZON_DAYS
-from tillcast.operators.splits import HOLDOUT_ROWS, Cutoffs
+from tillcast.operators.splits import HOLDOUT_ROWS
 from tillcast.session import staged
 from tillcast.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-def score_panel(
-    features: DataFrame, forecaster: Forecaster, cutoffs: Cutoffs, output_folder: str
-) -> DataFrame:
-    """Store the prediction for every feature row, beside its split and actual sales."""
-    scored = cutoffs.label(forecaster.predict(features))
-    table = StoredTable(features.sparkSession, output_folder)
-    return table.replace(scored.select(*SERIES_DATE, "split", "sales", "predicted_sales"))
+def score_panel(encoded: DataFrame, model: Model, output_folder: str) -> DataFrame:
+    """Store any saved model's prediction for every encoded row, beside its ``split`` and actual sales."""
+    scored = encoded.select(*SERIES_DATE, "split", "sales", model.prediction().alias("predicted_sales"))
+    return StoredTable(encoded.sparkSession, output_folder).replace(scored)
 
 
 def forecast_ahead(

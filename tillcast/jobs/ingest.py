@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import feeds
 from tillcast.session import side_by_side
-from tillcast.sources.csv_exports import read_export
+from tillcast.sources.csv_exports import find_export, read_export
 from tillcast.sources.inputs import InputFolder
 from tillcast.sources.schemas import RAW_TABLES
 from tillcast.sources.tables import StoredTable
@@ -29,7 +29,7 @@ def ingest_csv(
         if target.exists():
             log.info("Skipped %s, which is already converted", name)
         else:
-            target.replace(read_export(spark, f"{raw_folder}/{name}.csv", name, multi_line))
+            target.replace(read_export(spark, find_export(spark, raw_folder, name), name, multi_line))
             log.info("Converted %s", name)
 
     side_by_side(spark, [partial(convert, name) for name in RAW_TABLES])

@@ -55,7 +55,11 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
 
 
 class _Probe(NamedTuple):
-    """What one model needs from a pass: its validation error and the histograms of some leaves."""
+    """What one model needs from a pass: its validation error and the histograms of some leaves.
+
+    ``slot`` is the model's row in a block's stored scores, and ``new_trees`` are not yet part of them.
+    ``leaves`` belong to the ``growing`` tree, and ``width`` is the number of bins per feature.
+    """
 
     slot: int
     power: float
@@ -71,11 +75,13 @@ class _Probe(NamedTuple):
         return 3, len(self.features), len(self.leaves), self.width
 
     def scores(self, block: Block, columns: Columns) -> np.ndarray:
+        """The log of each row's prediction so far. Blocks hold no scores before the first checkpoint."""
         rows = len(block["sales"])
         stored = block["scores"].reshape(-1, rows)[self.slot] if len(block["scores"]) else np.zeros(rows)
         return sum((tree_values(tree, columns) for tree in self.new_trees), self.base_score + stored)
 
     def measure(self, block: Block, columns: Columns) -> np.ndarray:
+        """The block's summed validation error, its validation rows, and then the flattened histograms."""
         scores, sales, held_out = self.scores(block, columns), block["sales"], block["held_out"]
         misses = np.abs(sales[held_out] - np.exp(scores[held_out]))
 
@@ -130,6 +136,7 @@ class _Booster:
         )
 
     def learn(self, probe: _Probe, sums: np.ndarray) -> None:
+        """Take in a pass: note the error of the last whole tree, then stop or grow by one level."""
         missed, validation_rows = sums[:2]
         if validation_rows and len(self.curve) < len(self.trees):
             self.curve.append(float(missed / validation_rows))

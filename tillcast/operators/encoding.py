@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import MODEL_FEATURES, UNKNOWN
 from tillcast.functions.numbers import smoothed_mean
 from tillcast.operators.calendar import cyclical_features
+from tillcast.operators.keyed import sized
 from tillcast.operators.ordering import number_rows
 from tillcast.session import materialize, stage
 
@@ -29,12 +30,13 @@ class FeatureEncoder:
     """What training learned about each item. One instance serves training and all later scoring.
 
     ``items`` has ``item_id``, ``train_rows``, ``train_units``, ``llm_archetype`` and
-    ``item_target_enc``. It grows with the catalogue, so it lies in Parquet, and Spark chooses between
-    a broadcast and a skew-aware shuffle join by its size.
+    ``item_target_enc``. It grows with the catalogue, so it lies in Parquet and is broadcast only
+    while ``item_count`` is small.
     """
 
     items: DataFrame
     global_mean: float
+    item_count: int
 
     @classmethod
     def fit(cls, train: DataFrame, labels: DataFrame | None = None) -> "FeatureEncoder":
@@ -47,15 +49,16 @@ class FeatureEncoder:
         else:
             items = totals.join(labels.select("item_id", "llm_archetype"), "item_id", "full")
         items = stage(items.fillna({"train_rows": 0, "train_units": 0, "llm_archetype": UNKNOWN}))
-        rows, units = items.agg(F.sum("train_rows"), F.sum("train_units")).first()
+        count, rows, units = items.selectExpr("count(*)", "sum(train_rows)", "sum(train_units)").first()
         if not rows:
             raise ValueError("There are no training rows to fit the encoder on")
         encoding = smoothed_mean(F.col("train_units"), F.col("train_rows"), units / rows)
-        return cls(items.withColumn("item_target_enc", encoding), units / rows)
+        return cls(items.withColumn("item_target_enc", encoding), units / rows, count)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``item_target_enc`` and ``llm_archetype``; unseen items get the global mean and 'Unknown'."""
-        known = rows.join(self.items.select("item_id", "item_target_enc", "llm_archetype"), "item_id", "left")
+        items = self.items.select("item_id", "item_target_enc", "llm_archetype")
+        known = rows.join(sized(items, self.item_count), "item_id", "left")
         return known.fillna({"item_target_enc": self.global_mean, "llm_archetype": UNKNOWN})
 
     def transform(self, features: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ class FeatureEncoder:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
         items = spark.read.parquet(folder)
-        return cls(items.drop("global_mean"), items.select("global_mean").first()[0])
+        return cls(items.drop("global_mean"), *items.selectExpr("max(global_mean)", "count(*)").first())
 
 
 def past_target_encoding(features: DataFrame) -> DataFrame:

@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
+BROADCAST_ROWS = 1_000_000
+
+
+def sized(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Have a narrow table broadcast if it has few enough rows, and shuffled otherwise.
+
+    Spark's own rule goes by bytes on disk, and sorted ids compress to almost nothing.
+    """
+    return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup.hint("merge")
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,7 +36,7 @@ def newer_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order
     """
     previous = stored.select(*key, F.struct(*stored.drop(*key).columns).alias("stored"))
     is_later = F.struct(*order) > F.struct(*(F.col(f"stored.{name}").alias(name) for name in order))
-    return incoming.join(previous, list(key), "left").where(F.col("stored").isNull() | is_later)
+    return incoming.join(previous.hint("merge"), list(key), "left").where(F.col("stored").isNull() | is_later)
 
 
 def within_span(rows: DataFrame, column: str) -> Column:

@@ -96,9 +96,10 @@ def feature_drift(rows: DataFrame, features: Sequence[str], is_recent: Column) -
     with half a row added to each. Above 0.25 is the usual sign that a model needs retraining.
     """
     values = rows.select(is_recent.alias("is_recent"), *(F.col(name).cast("double") for name in features))
+    # Rounding to the nearest step keeps bin edges off round values, such as a price cut of a tenth.
     bins = (
         values.unpivot("is_recent", list(features), "feature", "value")
-        .groupBy("feature", F.expr("floor(4 * ln(greatest(value, 0) + 0.1D))"))
+        .groupBy("feature", F.expr("rint(4 * ln(greatest(value, 0) + 0.1D))"))
         .agg(F.expr("count_if(NOT is_recent) + 0.5D AS old"), F.expr("count_if(is_recent) + 0.5D AS new"))
     )
     old, new = (F.col(name) / F.sum(name).over(Window.partitionBy("feature")) for name in ("old", "new"))

@@ -4,7 +4,7 @@ WITH bins AS (
            count(*) FILTER (split = 'test') + 0.5::DOUBLE AS later
     FROM split_rows UNPIVOT (x FOR feature IN (sell_price, lag_7, lag_28, rmean_7, rmean_28, price_rel_mean))
     WHERE split <> 'validation'
-    GROUP BY feature, floor(4 * ln(greatest(x, 0) + 0.1))
+    GROUP BY feature, round(4 * ln(greatest(x, 0) + 0.1))
 ), shares AS (
     SELECT feature, earlier / sum(earlier) OVER same AS p, later / sum(later) OVER same AS q
     FROM bins

@@ -26,7 +26,7 @@ def _prompts(data: Workspace) -> DataFrame:
 def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved model's stored prediction for every series and day."""
     data = Workspace(spark, data_dir)
-    return forecasting.score_panel(data.features, data.forecaster, data.cutoffs, data.output("scores"))
+    return forecasting.score_panel(data.encoded, data.forecaster.model, data.output("scores"))
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

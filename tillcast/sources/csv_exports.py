@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.sources import files
 from tillcast.sources.schemas import ddl, expected_types
 
 # RFC 4180: a quote inside a quoted field is doubled, and white space is part of the value.
@@ -14,6 +15,17 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The names that these exports have in the public M5 competition data.
+OTHER_NAMES = {"sales_wide": ["sales_train_validation", "sales_train_evaluation"], "retail_calendar": ["calendar"]}
+
+
+def find_export(spark: SparkSession, folder: str, table: str) -> str:
+    """The path of ``<table>.csv`` in ``folder``, or else of the same export under another usual name."""
+    for name in (table, *OTHER_NAMES.get(table, ())):
+        if files.exists(spark, path := f"{folder}/{name}.csv"):
+            return path
+    raise FileNotFoundError(f"{folder} has no {table}.csv")
+
 
 def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of them, with the declared types of ``table``.

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.keyed import latest, within_span
+from tillcast.operators.keyed import latest, sized
 from tillcast.sources import files
 
 MAX_PENDING_CHANGES = 16
@@ -42,9 +42,7 @@ class StoredTable:
     Files are sorted by ``cluster_by``, so that a filter on those columns skips most of their pages.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), cluster_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), cluster_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = list(key)
@@ -88,9 +86,14 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError("An upsert needs the table's key")
-        versions = len(self._live())
-        written = self._write(rows, "changes" if versions else "snapshot", tag)
-        if versions >= MAX_PENDING_CHANGES:
+        live = self._live()
+        if not live:
+            return self.replace(rows, tag)
+        schema = self._scan(live[-1].path).schema
+        if sorted(rows.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in schema):
+            raise ValueError(f"The table in {self.folder} holds {schema.simpleString()}, not {rows.dtypes}")
+        written = self._write(rows.select(schema.names), "changes", tag)
+        if len(live) >= MAX_PENDING_CHANGES:
             self.replace(self.read(), tag)
         return written
 
@@ -107,10 +110,13 @@ class StoredTable:
 
     def _untouched(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         """The snapshot without its changed keys. Rows outside the changes' span bypass the join."""
-        if not self.cluster_by or self.cluster_by[0] not in self.key:
-            return rows.join(changed, self.key, "left_anti")
-        is_near = within_span(changed, self.cluster_by[0])
-        return rows.where(~is_near).unionByName(rows.where(is_near).join(changed, self.key, "left_anti"))
+        along = next((name for name in self.cluster_by if name in self.key), self.key[0])
+        count, low, high = changed.agg(F.count("*"), F.min(along), F.max(along)).first()
+        keys = sized(changed.select(self.key), count)
+        if not count or along not in self.cluster_by:
+            return rows.join(keys, self.key, "left_anti")
+        is_near = F.col(along).between(low, high)
+        return rows.where(~is_near).unionByName(rows.where(is_near).join(keys, self.key, "left_anti"))
 
     def _started(self) -> Iterator[Version]:
         for name in reversed(files.list_names(self.spark, self.folder)):

@@ -46,7 +46,7 @@ def _revised_features(changes: DataFrame, reports: DataFrame, export: DataFrame)
     since, until = changes.agg(*reach).fillna(0).first()
     nearby = reports.where(F.col("d").between(since - LOOKBACK_DAYS, until))
     touched = pack_reports(nearby).join(changes.groupBy(SERIES).agg(*reach), SERIES)
-    series = apply_reports(touched.join(pack_sales(export, since - LOOKBACK_DAYS), SERIES, "left"))
+    series = apply_reports(touched.join(pack_sales(export, since - LOOKBACK_DAYS).hint("merge"), SERIES, "left"))
     days = rolling_means(sales_lags(unpivot_sales(pack_weekly_units(series))))
     revised = days.where("d BETWEEN since AND until AND reported[d] IS NOT NULL")
     return revised.select(*SERIES_DAY, "sales", *HISTORY_FEATURES)
@@ -121,7 +121,7 @@ def follow_store_totals(
     def summarize(period: Column) -> DataFrame:
         days = reports.read().where(period)
         weeks = days.groupBy(PRICE_KEY).agg(F.count("*").alias("days"), F.sum("sales").alias("units"))
-        priced = weeks.join(normalize_prices(prices.where(period)), PRICE_KEY, "left")
+        priced = weeks.join(normalize_prices(prices.where(period)).hint("merge"), PRICE_KEY, "left")
         return priced.groupBy(table.key).agg(
             F.sum("days").alias("series_days"),
             F.sum("units").alias("units"),
