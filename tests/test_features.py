@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, settings, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, settings, tuples
 from tillcast.columns import IDENTIFIERS, SERIES_DATE
-from tillcast.jobs.features import build_feature_table
+from tillcast.jobs.features import build_feature_table, build_sales_panel
 from tillcast.operators.calendar import normalize_calendar
 from tillcast.operators.encoding import FeatureEncoder, select_features
 from tillcast.operators.features import feature_rows, pack_feature_days, price_series, rolling_means
-from tillcast.operators.series import pack_weekly_units, unpivot_sales
+from tillcast.operators.profiles import profile_days
+from tillcast.operators.series import pack_days, pack_prices, pack_weekly_units, unpivot_sales
 from tillcast.operators.splits import Cutoffs, split_cutoffs
 from tillcast.sources.schemas import ddl, schema_of
 from tillcast.sources.warehouse import feature_store
@@ -80,6 +81,14 @@ def test_encoding_is_smoothed_and_covers_unseen_items(spark):
     assert select_features(train, ["lag_7", "item_id"]).columns == ["item_id", "sales"]
 
 
+def test_the_stored_panel_can_stand_in_for_the_export(spark, data, tiny, tmp_path):
+    panel = build_sales_panel(spark, data.folder, str(tmp_path))
+    with_gaps = panel.where("sales IS NOT NULL")
+    series = pack_feature_days(pack_prices(pack_days(with_gaps), data.prices, data.calendar))
+    assert_same_rows(feature_rows(series, data.calendar), tiny.table("feature_table"))
+    assert_same_rows(profile_days(panel, data.prices), tiny.table("item_profile"))
+
+
 def test_the_stored_table_is_sorted_zstd_and_its_size_is_logged(spark, sample, tmp_path, caplog):
     caplog.set_level("INFO", "tillcast")
     with settings(spark, AS_IF_LARGE):

@@ -40,10 +40,12 @@ def forecast_ahead(
     return StoredTable(series.sparkSession, output_folder).replace(forecasts)
 
 
-def write_forecast_report(features: DataFrame, forecaster: Forecaster, output_folder: str) -> DataFrame:
+def write_forecast_report(
+    features: DataFrame, forecaster: Forecaster, output_folder: str, recent: DataFrame | None = None
+) -> DataFrame:
     """Store the dashboard's table, sorted so that looking up one item and store reads little of it."""
     table = StoredTable(features.sparkSession, output_folder, cluster_by=SERIES_DATE)
-    return table.replace(holdout.forecast_report(features, forecaster))
+    return table.replace(holdout.forecast_report(features, forecaster, recent=recent))
 
 
 def predict_requests(

@@ -70,15 +70,18 @@ def sample_series(features: DataFrame, labels: DataFrame, share: float = 0.1, se
     return drawn.select(*SERIES, "llm_archetype", "archetype_series")
 
 
-def scaled_errors(features: DataFrame, forecaster: Forecaster, rows: int = HOLDOUT_ROWS) -> DataFrame:
+def scaled_errors(
+    features: DataFrame, forecaster: Forecaster, rows: int = HOLDOUT_ROWS, recent: DataFrame | None = None
+) -> DataFrame:
     """Per series, its holdout error over the error that "same as last week" made before the holdout.
 
     The history's totals are those of the whole series less the holdout's, so only tails are shuffled.
+    They are taken from ``recent`` if that is a cheaper way to the last rows of every series.
     """
     change = F.sum(F.abs(F.col("sales").cast("bigint") - F.col("lag_7")))
     whole = features.groupBy(SERIES).agg(F.count("*").alias("all_rows"), change.alias("all_change"))
     holdout = (
-        forecaster.predict(series_tail(features, rows))
+        forecaster.predict(series_tail(features if recent is None else recent, rows))
         .groupBy(SERIES)
         .agg(
             F.count("*").alias("holdout_rows"),
@@ -96,9 +99,18 @@ def scaled_errors(features: DataFrame, forecaster: Forecaster, rows: int = HOLDO
 
 
 def forecast_report(
-    features: DataFrame, forecaster: Forecaster, rows: int = REPORT_ROWS, holdout_rows: int = HOLDOUT_ROWS
+    features: DataFrame,
+    forecaster: Forecaster,
+    rows: int = REPORT_ROWS,
+    holdout_rows: int = HOLDOUT_ROWS,
+    recent: DataFrame | None = None,
 ) -> DataFrame:
-    """What a dashboard shows per series: recent actuals, holdout forecasts and headline figures."""
+    """What a dashboard shows per series: recent actuals, holdout forecasts and headline figures.
+
+    The rows are taken from ``recent`` if that is a cheaper way to the last rows of every series.
+    """
+    if holdout_rows > rows:
+        raise ValueError("The holdout must fit within the rows of the report")
     whole = features.groupBy(SERIES).agg(F.count("*").alias("all_rows"), F.sum("sales").alias("all_units"))
     is_holdout = F.col("rows_from_end") <= holdout_rows
     series = Window.partitionBy(SERIES)
@@ -111,8 +123,8 @@ def forecast_report(
         "history_avg": F.rint(F.try_divide(history_units * 100, history_rows)) / 100,
         "validation_mae": F.bround(F.lit(forecaster.mae).cast("double"), 4),
     }
-    recent = series_tail(features, rows).join(whole, SERIES).withColumns(figures)
-    return forecaster.predict(recent, where=F.col("is_holdout")).select(
+    shown = series_tail(features if recent is None else recent, rows).join(whole, SERIES).withColumns(figures)
+    return forecaster.predict(shown, where=F.col("is_holdout")).select(
         *SERIES_DATE,
         "sales",
         "is_holdout",

@@ -17,6 +17,15 @@ def sized(lookup: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup.hint("merge")
 
 
+def spread_small(scan: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition a file scan by ``key`` if it is too small to keep most cores busy.
+
+    A few megabytes of sales or prices unpack to millions of values. Larger inputs are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.select(*key).rdd.getNumPartitions() > cores // 2 else scan.repartition(cores, *key)
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that sorts last by ``order``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import PROFILE_STATISTICS
-from tillcast.operators.series import normalize_prices, pack_sales, unpivot_sales
+from tillcast.operators.series import normalize_prices, spread_sales, unpivot_sales
 
 
 def item_sales_stats(days: DataFrame) -> DataFrame:
@@ -23,20 +23,21 @@ def item_price_stats(prices: DataFrame) -> DataFrame:
     return normalize_prices(prices).groupBy("item_id").agg(F.avg("sell_price").alias("avg_price"))
 
 
-def _profile(days: DataFrame, prices: DataFrame) -> DataFrame:
+def profile_days(days: DataFrame, prices: DataFrame) -> DataFrame:
+    """The item profile from a long table of daily sales, such as the stored sales panel."""
     return item_sales_stats(days).join(item_price_stats(prices), "item_id").fillna(0.0, PROFILE_STATISTICS)
 
 
 def item_profile(export: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per item that is both sold and on the price list. Undefined statistics are 0."""
-    return _profile(unpivot_sales(pack_sales(export)), prices)
+    return profile_days(unpivot_sales(spread_sales(export)), prices)
 
 
 def item_profile_as_of(export: DataFrame, prices: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
     """The profile from the days up to ``as_of`` and the weeks begun by then, so no later sale leaks in."""
     known = F.broadcast(calendar.where(F.col("date") <= as_of))
-    days = unpivot_sales(pack_sales(export)).join(known, "d", "left_semi")
-    profile = _profile(days, prices.join(known, "wm_yr_wk", "left_semi"))
+    days = unpivot_sales(spread_sales(export)).join(known, "d", "left_semi")
+    profile = profile_days(days, prices.join(known, "wm_yr_wk", "left_semi"))
     return profile.select("item_id", F.lit(as_of).alias("as_of"), *PROFILE_STATISTICS)
 
 

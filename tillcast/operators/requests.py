@@ -120,8 +120,9 @@ def _numbered_history(rows: DataFrame) -> DataFrame:
 
 def requested_histories(requests: DataFrame, features: DataFrame) -> DataFrame:
     """The history of every requested series, up to the latest date that any request names for it."""
-    cutoffs = requests.groupBy(SERIES).agg(F.max(strict_date(F.col("target_date"))).alias("until"))
-    return _numbered_history(features.join(cutoffs, SERIES).where(F.col("date") <= F.col("until")))
+    cutoffs = requests.groupBy(SERIES).agg(F.max(strict_date(F.col("target_date")))).toDF("item", "store", "until")
+    is_wanted = F.expr("item_id = item AND store_id = store AND date <= until")
+    return _numbered_history(features.join(cutoffs, is_wanted, "left_semi"))
 
 
 def series_history(features: DataFrame, item_id: str, store_id: str, until: date | None = None) -> DataFrame:

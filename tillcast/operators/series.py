@@ -14,10 +14,13 @@ which the ``pack_`` functions add as they are needed:
 ``feature_days``  the priced days whose sales, lags and rolling means are all known
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import IDENTIFIERS, PRICE_KEY, SERIES
+from tillcast.operators.keyed import spread_small
 from tillcast.sources.schemas import day_columns
 
 PACKED_COLUMNS = ["first_d", "units", "weekly_units", "prices", "priced_days", "mean_price", "feature_days"]
@@ -40,10 +43,8 @@ def pack_sales(export: DataFrame, since: int = 0) -> DataFrame:
 
 
 def spread_sales(export: DataFrame) -> DataFrame:
-    """The packed export for work on every day, shuffled only if it has too few files to busy all cores."""
-    cores = export.sparkSession.sparkContext.defaultParallelism
-    series = pack_sales(export)
-    return series if len(export.inputFiles()) >= cores else series.repartition(cores, *SERIES)
+    """The packed export, in enough partitions for work on every day."""
+    return spread_small(pack_sales(export), SERIES)
 
 
 def normalize_prices(prices: DataFrame) -> DataFrame:
@@ -85,13 +86,20 @@ def pack_weekly_units(series: DataFrame) -> DataFrame:
     return series.selectExpr("*", f"transform(units, (_, place) -> {week}) AS weekly_units")
 
 
+def pack_days(days: DataFrame, by: Sequence[str] = tuple(IDENTIFIERS)) -> DataFrame:
+    """Pack a long table, such as the stored sales panel, with one row per series and day number at most.
+
+    Days that it skips are unknown.
+    """
+    skipped = "coalesce(day.d - get(days, place - 1).d - 1, 0)"
+    units = f"flatten(transform(days, (day, place) -> array_append(array_repeat(int(NULL), {skipped}), day.sales)))"
+    series = days.groupBy(*by).agg(F.expr("sort_array(collect_list(struct(d, sales))) AS days"))
+    return series.selectExpr(*by, "days[0].d AS first_d", f"{units} AS units")
+
+
 def pack_reports(reports: DataFrame) -> DataFrame:
-    """Per series, its reports (one per calendar day at most) as a map from day number to units."""
-    return reports.groupBy(SERIES).agg(
-        F.expr("map_from_entries(collect_list(struct(d, sales))) AS reported"),
-        F.min("d").alias("first_reported"),
-        F.max("d").alias("last_reported"),
-    )
+    """Per series, its current reports as ``reported`` units from day ``first_reported`` on."""
+    return pack_days(reports, SERIES).withColumnsRenamed({"first_d": "first_reported", "units": "reported"})
 
 
 def apply_reports(series: DataFrame) -> DataFrame:
@@ -102,13 +110,13 @@ def apply_reports(series: DataFrame) -> DataFrame:
     """
     kept = "least(greatest(first_reported - first_d, 0), coalesce(array_size(units), 0))"
     first = "least(first_d, first_reported)"
-    last = "greatest(first_d + array_size(units) - 1, last_reported)"
+    last = "greatest(first_d + array_size(units), first_reported + size(reported)) - 1"
     units = f"""
         IF(reported IS NULL, units, concat(
             slice(coalesce(units, array()), 1, {kept}),
             transform(
                 sequence({first} + {kept}, {last}),
-                d -> coalesce(reported[d], get(units, d - first_d)))))"""
+                d -> coalesce(get(reported, d - first_reported), get(units, d - first_d)))))"""
     return series.withColumns({"units": F.expr(units), "first_d": F.expr(first)})
 
 

@@ -102,7 +102,7 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_series_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' holdout error relative to its own week-to-week change."""
     data = Workspace(spark, data_dir)
-    return holdout.scaled_errors(data.features, data.forecaster)
+    return holdout.scaled_errors(data.features, data.forecaster, recent=data.recent(holdout.HOLDOUT_ROWS))
 
 
 def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:

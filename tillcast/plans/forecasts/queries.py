@@ -10,6 +10,7 @@ from tillcast.language import stand_ins
 from tillcast.language.backends import LiveBackend, newest_forecast_replies
 from tillcast.operators import requests
 from tillcast.operators.cold_start import archetype_baselines
+from tillcast.operators.holdout import REPORT_ROWS
 from tillcast.operators.series import last_export_day
 from tillcast.plans.workspace import Workspace
 from tillcast.session import stage
@@ -40,7 +41,8 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dashboard table: each series' recent actuals, holdout forecasts and headline figures."""
     data = Workspace(spark, data_dir)
-    return forecasting.write_forecast_report(data.features, data.forecaster, data.output("report"))
+    recent = data.recent(REPORT_ROWS)
+    return forecasting.write_forecast_report(data.features, data.forecaster, data.output("report"), recent)
 
 
 def cold_start_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

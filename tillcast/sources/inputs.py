@@ -4,7 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.columns import SERIES
 from tillcast.operators.calendar import normalize_calendar
+from tillcast.operators.keyed import spread_small
 from tillcast.sources import files
 from tillcast.sources.schemas import check_schema, schema_of
 from tillcast.sources.tables import StoredTable
@@ -46,7 +48,7 @@ class InputFolder:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return self.table("sell_prices")
+        return spread_small(self.table("sell_prices"), SERIES)
 
     @cached_property
     def labels(self) -> DataFrame:

@@ -48,7 +48,7 @@ def _revised_features(changes: DataFrame, reports: DataFrame, export: DataFrame)
     touched = pack_reports(nearby).join(changes.groupBy(SERIES).agg(*reach), SERIES)
     series = apply_reports(touched.join(pack_sales(export, since - LOOKBACK_DAYS).hint("merge"), SERIES, "left"))
     days = rolling_means(sales_lags(unpivot_sales(pack_weekly_units(series))))
-    revised = days.where("d BETWEEN since AND until AND reported[d] IS NOT NULL")
+    revised = days.where("d BETWEEN since AND until AND get(reported, d - first_reported) IS NOT NULL")
     return revised.select(*SERIES_DAY, "sales", *HISTORY_FEATURES)
 
 
