@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster, and the helpers that keep hot keys apart."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,18 @@ def test_daily_rows_are_never_shuffled_or_sorted(spark, data):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_packed_arrays_do_not_travel_with_daily_rows(data):
+    """If a look-up were inlined into a Python function or a sketch, every day would carry its whole series."""
+    buffered = features.buffered_rows(data.series, data.calendar)
+    consumers = [
+        data.encoded.select(data.forecaster.model.prediction()),
+        data.features.groupBy("store_id").agg(F.percentile_approx("rmean_28", 0.5)),
+        buffered.groupBy("store_id").agg(F.percentile_approx("lag_35", 0.5)),
+    ]
+    for rows in consumers:
+        assert not re.search(r"(ArrowEvalPython|ObjectHashAggregate).*(units|prices)#", plan_of(rows))
+
+
 def test_tails_are_cut_before_the_shuffle(data):
     assert re.search("WindowGroupLimit.*Partial", plan_of(splits.series_tail(data.features, 28)))
 
@@ -43,6 +56,16 @@ def test_unpacking_is_compiled_into_methods_that_the_jvm_will_optimize(spark, ti
     assert not re.search(r"- Generate|CartesianProduct|NestedLoop", explained)
 
 
+@pytest.mark.parametrize("name", ["validate_requests", "forecast_prompts", "holdout_forecasts", "horizon_errors"])
+def test_series_and_their_days_are_never_broadcast(spark, tiny, name):
+    lines = plan_of(catalog.queries()[name](spark, tiny.folder)).splitlines()
+    steps = [(re.search(r"\w", line).start(), line) for line in lines]
+    for place, (depth, line) in enumerate(steps):
+        if "BroadcastExchange" in line:
+            below = takewhile(lambda step, depth=depth: step[0] > depth, steps[place + 1 :])
+            assert not any("Scan ExistingRDD" in source for _, source in below)
+
+
 @pytest.mark.parametrize("name", ["predict_requests", "encode_categoricals", "backtest", "merge_sales_feed"])
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, tiny, name, monkeypatch):
     monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)

@@ -141,7 +141,7 @@ def hierarchy_errors(scored: DataFrame) -> DataFrame:
 def horizon_errors(scored: DataFrame, recursive: DataFrame) -> DataFrame:
     """Per day ahead, the error of a recursive forecast beside that of ``scored``, which saw true lags."""
     ahead = recursive.withColumnRenamed("predicted_sales", "recursive_sales")
-    horizons = scored.join(ahead, SERIES_DATE).groupBy("horizon")
+    horizons = scored.join(ahead.hint("merge"), SERIES_DATE).groupBy("horizon")
     return horizons.agg(
         F.count("*").alias("row_count"),
         F.avg(absolute_error("predicted_sales")).alias("one_step_mae"),

@@ -44,12 +44,22 @@ def panel_days(series: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _unpack_days(series: DataFrame, calendar: DataFrame, day_numbers: str) -> DataFrame:
-    """The days listed in one of the packed columns, with their sales, price and calendar features."""
-    dates = F.broadcast(calendar_features(calendar.selectExpr("d", "date", "wm_yr_wk")))
-    days = series.selectExpr("*", f"explode_outer({day_numbers}) AS d").join(dates, "d")
+    """The days listed in one of the packed columns, with their sales and price."""
+    weeks = F.broadcast(calendar.selectExpr("d", "wm_yr_wk"))
+    days = series.selectExpr("*", f"explode_outer({day_numbers}) AS d").join(weeks, "d")
     return join_prices(days.selectExpr("*", "d - first_d AS position", "get(units, d - first_d) AS sales"))
 
 
+def _finish_days(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Drop the packed columns, and only then add the date and its features.
+
+    The order matters. The optimizer does not move expressions across a join; without one, it would
+    inline the look-ups into later Python functions or sketches, copying a series' arrays for every day.
+    """
+    dates = F.broadcast(calendar_features(calendar.selectExpr("d", "date")))
+    return days.drop(*PACKED_COLUMNS, "position").join(dates, "d")
+
+
 def sales_lags(days: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Add ``lag_<k>``: the series' sales k days earlier."""
     return days.selectExpr("*", *(f"get(units, position - {lag}) AS lag_{lag}" for lag in lags))
@@ -95,14 +105,15 @@ def feature_rows(series: DataFrame, calendar: DataFrame, last: int | None = None
     needed = pack_weekly_units(_trim_history(series.where("mean_price != 0"), last))
     days = _unpack_days(needed, calendar, "feature_days")
     carried = [name for name in series.columns if name not in (*FEATURE_TABLE_COLUMNS, *PACKED_COLUMNS)]
-    return rolling_means(sales_lags(relative_price(days))).selectExpr(*FEATURE_TABLE_COLUMNS, *carried)
+    featured = rolling_means(sales_lags(relative_price(days)))
+    return _finish_days(featured, calendar).selectExpr(*FEATURE_TABLE_COLUMNS, *carried)
 
 
 def buffered_rows(series: DataFrame, calendar: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """From priced series, the complete rows of lags and means that are all known ``horizon`` days ahead."""
     days = _unpack_days(pack_weekly_units(pack_feature_days(series, shift=horizon)), calendar, "feature_days")
     featured = rolling_means(sales_lags(days, (horizon, horizon + 7)), shift=horizon, prefix="safe_rmean")
-    return featured.drop(*PACKED_COLUMNS, "position")
+    return _finish_days(featured, calendar)
 
 
 def past_relative_price(series: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -112,9 +123,9 @@ def past_relative_price(series: DataFrame, calendar: DataFrame) -> DataFrame:
     The running mean uses the partitions that the series already have.
     """
     series = pack_feature_days(series).selectExpr("*", "array_except(priced_days, feature_days) AS dropped")
-    priced = relative_price(_unpack_days(series, calendar, "priced_days")).selectExpr(
-        *SERIES_DATE, "sell_price", "price_rel_mean", "mean_price != 0 AND NOT array_contains(dropped, d) AS is_kept"
-    )
+    is_kept = "mean_price != 0 AND NOT array_contains(dropped, d) AS is_kept"
+    days = relative_price(_unpack_days(series, calendar, "priced_days")).selectExpr("*", is_kept)
+    priced = _finish_days(days, calendar).select(*SERIES_DATE, "sell_price", "price_rel_mean", "is_kept")
     so_far = Window.partitionBy(SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     relative = F.try_divide("sell_price", F.avg("sell_price").over(so_far))
     return priced.withColumn("price_rel_past", relative).where("is_kept").drop("sell_price", "is_kept")

@@ -58,11 +58,11 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread
     """Left-join ``lookup`` (one row per key) with each key of ``rows`` spread over many tasks.
 
     A lookup row is copied only for the salts that occur with its key, so quiet keys cost nothing
-    extra and a hot one at most ``SALTS`` copies.
+    extra and a hot one at most ``SALTS`` copies. Neither side is ever broadcast.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+    copies = salted.select(*key, "_salt").distinct().join(lookup.hint("merge"), list(key))
+    return salted.join(copies.hint("merge"), [*key, "_salt"], "left").drop("_salt")
 
 
 def by_dimensions(rows: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:

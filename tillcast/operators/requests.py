@@ -44,10 +44,12 @@ def _questions(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("fault").isNull()).select(QUESTION)
 
 
-def _needed_rows(questions: DataFrame, features: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Feature rows that include every question's target and the ``context_days`` rows before it."""
+def _needed_rows(questions: DataFrame, features: DataFrame, calendar: DataFrame, with_history: bool) -> DataFrame:
+    """Feature rows that include every question's target and, if wanted, the ``context_days`` rows before it."""
     if "feature_days" not in features.columns:
-        return features.join(questions.select(SERIES).distinct(), SERIES, "left_semi")
+        key = SERIES if with_history else SERIES_DATE
+        rows = features.join(questions.select(key).distinct(), key, "left_semi")
+        return join_events(rows, calendar)
     targets = (
         questions.join(F.broadcast(calendar.select("date", "d")), "date")
         .groupBy(*SERIES, "d")
@@ -55,16 +57,18 @@ def _needed_rows(questions: DataFrame, features: DataFrame, calendar: DataFrame)
         .groupBy(SERIES)
         .agg(F.collect_list(F.struct("d", "rows")).alias("targets"))
     )
-    placed = "transform(targets, t -> (int(array_position(feature_days, t.d)) AS place, t.rows AS rows))"
-    run = "slice(feature_days, greatest(t.place - t.rows, 1), least(t.place - 1, t.rows) + 1)"
-    needed = F.expr(f"array_distinct(flatten(transform({placed}, t -> {run})))")
-    narrowed = features.join(targets, SERIES).withColumn("feature_days", needed).drop("targets")
-    return feature_rows(narrowed, calendar)
+    needed = "array_intersect(feature_days, targets.d)"
+    if with_history:
+        placed = "transform(targets, t -> (int(array_position(feature_days, t.d)) AS place, t.rows AS rows))"
+        run = "slice(feature_days, greatest(t.place - t.rows, 1), least(t.place - 1, t.rows) + 1)"
+        needed = f"array_distinct(flatten(transform({placed}, t -> {run})))"
+    narrowed = features.join(targets, SERIES, "left").withColumn("feature_days", F.expr(needed))
+    return join_events(feature_rows(narrowed.drop("targets"), calendar), calendar)
 
 
 def validate_requests(parsed: DataFrame, features: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each request's ``status``: its fault, 'not_found' without a feature row on that very date, or 'ok'."""
-    targets = _needed_rows(_questions(parsed).withColumn("context_days", F.lit(0)), features, calendar)
+    targets = _needed_rows(_questions(parsed), features, calendar, with_history=False)
     known = targets.select(*SERIES_DATE, F.lit(True).alias("found"))
     looked_up = salted_lookup(parsed, known, SERIES_DATE, "request_id")
     return looked_up.select("request_id", "context_days", _status(F.col("found")))
@@ -76,11 +80,15 @@ def question_rows(parsed: DataFrame, features: DataFrame, calendar: DataFrame) -
     The history lists (date, sales, event_name) of up to ``context_days`` rows before the target,
     oldest first. It is cut from one array per requested series, which the calendar bounds.
     """
-    questions = _questions(parsed).distinct()
-    days = join_events(_needed_rows(_questions(parsed), features, calendar), calendar)
-    day = F.struct("date", "sales", "event_name")
-    histories = days.groupBy(SERIES).agg(F.sort_array(F.collect_list(day)).alias("days"))
-    targets = days.join(questions, SERIES_DATE).join(histories, SERIES, "left")
+    questions = _questions(parsed)
+    histories = (
+        _needed_rows(questions, features, calendar, with_history=True)
+        .groupBy(SERIES)
+        .agg(F.sort_array(F.collect_list(F.struct("date", "sales", "event_name"))).alias("days"))
+    )
+    # Spark underestimates rows that were unpacked, and would broadcast them.
+    targets = _needed_rows(questions, features, calendar, with_history=False).hint("merge")
+    targets = targets.join(questions.distinct(), SERIES_DATE).join(histories.hint("merge"), SERIES, "left")
     targets = targets.withColumn("earlier", F.expr("int(array_position(days.date, date)) - 1"))
     history = F.expr("slice(days, greatest(earlier - context_days, 0) + 1, least(earlier, context_days))")
     return targets.withColumn("history", history).drop("days", "earlier")

@@ -123,8 +123,8 @@ def apply_reports(series: DataFrame) -> DataFrame:
 def unpivot_sales(series: DataFrame) -> DataFrame:
     """One row per series and day, zeros and nulls included, with ``position``, ``sales`` and ``d``.
 
-    The packed columns stay in reach for look-ups. Spark shares them among a series' rows rather
-    than copying them, as long as they are dropped before the next shuffle.
+    The packed columns stay in reach for look-ups. Generated code shares them among a series' rows;
+    drop them before anything that stores rows, such as a shuffle, a sort or a Python function.
     """
     days = series.selectExpr("*", "posexplode_outer(units) AS (position, sales)")
     return days.selectExpr("*", "first_d + position AS d")

@@ -45,7 +45,7 @@ def _revised_features(changes: DataFrame, reports: DataFrame, export: DataFrame)
     reach = [F.min("d").alias("since"), (F.max("d") + LOOKBACK_DAYS).alias("until")]
     since, until = changes.agg(*reach).fillna(0).first()
     nearby = reports.where(F.col("d").between(since - LOOKBACK_DAYS, until))
-    touched = pack_reports(nearby).join(changes.groupBy(SERIES).agg(*reach), SERIES)
+    touched = pack_reports(nearby).hint("merge").join(changes.groupBy(SERIES).agg(*reach), SERIES)
     series = apply_reports(touched.join(pack_sales(export, since - LOOKBACK_DAYS).hint("merge"), SERIES, "left"))
     days = rolling_means(sales_lags(unpivot_sales(pack_weekly_units(series))))
     revised = days.where("d BETWEEN since AND until AND get(reported, d - first_reported) IS NOT NULL")
