@@ -36,21 +36,19 @@ LAUNCH_FEATURES = ("llm_archetype", "store_id", "dept_id", "sell_price", "wday",
 
 
 class TrainingSet(NamedTuple):
-    """Feature rows with their date split, and the encoder fitted on the train part."""
+    """Feature rows with their date split, the encoder fitted on the train part, and the rows it encoded."""
 
     rows: DataFrame
     cutoffs: Cutoffs
     encoder: FeatureEncoder
+    encoded: DataFrame
 
     @classmethod
     def prepare(cls, features: DataFrame, labels: DataFrame, cutoffs: Cutoffs) -> "TrainingSet":
         if labels is None:
             raise ValueError("Training needs the table of item archetypes")
-        return cls(features, cutoffs, FeatureEncoder.fit(features.where(cutoffs.is_train), labels))
-
-    @property
-    def train(self) -> DataFrame:
-        return self.rows.where(self.cutoffs.is_train)
+        encoder = FeatureEncoder.fit(features.where(cutoffs.is_train), labels)
+        return cls(features, cutoffs, encoder, encoder.transform(features))
 
     @property
     def validation(self) -> DataFrame:
@@ -74,7 +72,7 @@ def fit_forecasters(data: TrainingSet, candidates: Sequence[BoostingSettings]) -
 
     Test rows are not read. Listed features that the rows lack are skipped.
     """
-    encoded = data.encoder.transform(data.rows.where(~data.cutoffs.is_test))
+    encoded = data.encoded.where(~data.cutoffs.is_test)
     usable = [replace(c, features=tuple(f for f in c.features if f in encoded.columns)) for c in candidates]
     return [
         Forecaster(fit.model, data.encoder, min(fit.curve, default=None), fit.curve, settings.power)
@@ -113,8 +111,8 @@ def train_direct_forecaster(
     data: TrainingSet, buffered: DataFrame, model_folder: str, settings: BoostingSettings = FULL_FIT
 ) -> TrainingRun:
     """Train on ``buffered`` feature rows, for forecasts four weeks ahead that need no recursion."""
-    settings = replace(settings, features=DIRECT_FEATURES)
-    return _train_trees(data._replace(rows=buffered), model_folder, settings)
+    data = data._replace(rows=buffered, encoded=data.encoder.transform(buffered))
+    return _train_trees(data, model_folder, replace(settings, features=DIRECT_FEATURES))
 
 
 def train_launch_forecaster(
@@ -128,7 +126,7 @@ def train_linear_forecaster(
     data: TrainingSet, model_folder: str, power: float = TWEEDIE_POWER
 ) -> TrainingRun:
     """Train and register the log-linear model, whose few coefficients can be read and explained."""
-    model = LinearModel.fit(data.encoder.transform(data.train), power=power)
+    model = LinearModel.fit(data.encoded.where(data.cutoffs.is_train), power=power)
     forecaster = Forecaster(model, data.encoder, power=power)
     mae = forecast_errors(forecaster.predict(data.validation)).first()["mae"]
     return register(replace(forecaster, mae=mae), data, model_folder)

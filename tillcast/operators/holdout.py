@@ -89,7 +89,7 @@ def scaled_errors(
             F.avg(absolute_error("predicted_sales")).alias("holdout_mae"),
         )
     )
-    errors = holdout.join(whole, SERIES).selectExpr(
+    errors = holdout.join(whole.hint("merge"), SERIES).selectExpr(
         *SERIES,
         "int(all_rows - holdout_rows) AS history_rows",
         "holdout_mae",
@@ -123,7 +123,8 @@ def forecast_report(
         "history_avg": F.rint(F.try_divide(history_units * 100, history_rows)) / 100,
         "validation_mae": F.bround(F.lit(forecaster.mae).cast("double"), 4),
     }
-    shown = series_tail(features if recent is None else recent, rows).join(whole, SERIES).withColumns(figures)
+    tail = series_tail(features if recent is None else recent, rows)
+    shown = tail.join(whole.hint("merge"), SERIES).withColumns(figures)
     return forecaster.predict(shown, where=F.col("is_holdout")).select(
         *SERIES_DATE,
         "sales",

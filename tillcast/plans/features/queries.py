@@ -54,7 +54,7 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's smoothed mean sales over the train days, from an encoder that is saved for scoring."""
     data = Workspace(spark, data_dir)
-    encoder = encoding.FeatureEncoder.fit(data.features.where(data.cutoffs.is_train))
+    encoder = encoding.FeatureEncoder.fit(data.train)
     encoder.save(data.output("encoder"))
     items = data.recent(1).select("item_id").distinct()
     return (

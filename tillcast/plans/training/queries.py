@@ -58,7 +58,7 @@ def direct_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_store_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation forecasts from one model per store."""
     data = Workspace(spark, data_dir)
-    models = training.train_store_models(data.features.where(data.cutoffs.is_train), data.output("models"))
+    models = training.train_store_models(data.train, data.output("models"))
     forecasts = predict_by_store(data.validation, models)
     return forecasts.select(*SERIES_DATE, "sales", "train_rows", "used_fallback", "predicted_sales")
 
@@ -67,7 +67,7 @@ def cold_start_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of each new listing's first four weeks from a model without history, beside the actuals."""
     data = Workspace(spark, data_dir)
     run = training.train_launch_forecaster(data.training_set, data.output("models"), QUICK_FIT)
-    prices = stage(cold_start.typical_prices(run.data.train))
+    prices = stage(cold_start.typical_prices(data.train))
     days = cold_start.launch_days(data.table("new_listings"), prices)
     forecasts = cold_start.attach_actuals(run.forecaster.predict(days), data.current_reports)
     return forecasts.select("listing_id", "date", "llm_archetype", "predicted_sales", "actual_sales")

@@ -50,6 +50,10 @@ class Workspace(InputFolder):
     def cutoffs(self) -> Cutoffs:
         return split_cutoffs(self.recent(VALIDATION_DAYS + TEST_DAYS + 1))
 
+    @cached_property
+    def train(self) -> DataFrame:
+        return self.features.where(self.cutoffs.is_train)
+
     @cached_property
     def validation(self) -> DataFrame:
         return self.recent().where(self.cutoffs.is_validation)
@@ -59,12 +63,8 @@ class Workspace(InputFolder):
         return self.recent(TEST_DAYS).where(self.cutoffs.is_test)
 
     @cached_property
-    def training_set(self) -> TrainingSet:
-        return TrainingSet.prepare(self.features, self.labels, self.cutoffs)
-
-    @property
     def encoder(self) -> FeatureEncoder:
-        return self.training_set.encoder
+        return FeatureEncoder.fit(self.train, self.labels)
 
     @cached_property
     def encoded(self) -> DataFrame:
@@ -72,6 +72,10 @@ class Workspace(InputFolder):
         rows = feature_rows(self.encoder.attach(self.series), self.calendar)
         return self.cutoffs.label(cyclical_features(rows))
 
+    @cached_property
+    def training_set(self) -> TrainingSet:
+        return TrainingSet(self.features, self.cutoffs, self.encoder, self.encoded)
+
     @cached_property
     def forecaster(self) -> Forecaster:
         """The newest of the saved runs, which hold no encoder, with the encoder fitted on this data."""

@@ -21,10 +21,11 @@ class LiveTable:
     queries: Sequence[StreamingQuery]
 
     def wait(self) -> DataFrame:
-        """Wait for the queries to end, raising their error if one fails, and read the table."""
+        """Wait for the queries to end and read the table. If any fails, all stop and its error is raised."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.table.read()
