@@ -57,5 +57,5 @@ def test_a_restarted_chain_ends_like_an_undisturbed_one(spark, data, warehouse,
     made = len(calls.prompts())
     folders = f"{tmp_path}/gone", f"{tmp_path}/second"
     restarted = end_to_end.raw_to_forecast(spark, *folders, calls.backend, settings=QUICK_FIT)
-    assert_same_rows(restarted, warehouse.scores.read())
+    assert_same_rows(restarted, warehouse.test_forecasts.read())
     assert len(calls.prompts()) == made > 0

@@ -73,6 +73,17 @@ def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, tiny, nam
         assert_same_rows(catalog.queries()[name](spark, tiny.folder), tiny.table(name))
 
 
+@pytest.mark.parametrize("name", ["distinct_entities", "early_stopping"])
+def test_results_survive_the_loss_of_all_cached_and_shuffled_data(spark, tiny, name):
+    rows = catalog.queries()[name](spark, tiny.folder)
+    rows.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(rows, tiny.table(name))
+
+
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 500, 7)) AS k")
     lookup = spark.range(400).selectExpr("id AS k", "id * 2 AS v")

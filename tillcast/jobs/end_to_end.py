@@ -38,4 +38,4 @@ def raw_to_forecast(
 
     run = train_forecaster(features, warehouse.labels.read(), f"{work_folder}/models", settings=settings)
     scored = load_forecaster(spark, run.bundle).predict(run.data.test)
-    return warehouse.scores.replace(scored.select(*SERIES_DATE, "sales", "llm_archetype", "predicted_sales"))
+    return warehouse.test_forecasts.replace(scored.select(*SERIES_DATE, "sales", "llm_archetype", "predicted_sales"))

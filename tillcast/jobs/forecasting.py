@@ -67,9 +67,7 @@ def predict_requests(
     return responses.read()
 
 
-def request_prompts(
-    parsed: DataFrame, features: DataFrame, calendar: DataFrame, forecaster: Forecaster
-) -> DataFrame:
+def request_prompts(parsed: DataFrame, features: DataFrame, calendar: DataFrame, forecaster: Forecaster) -> DataFrame:
     """Per valid request, its ``prompt``, with the history, event and baseline that went into it."""
     prompts = forecast_prompts(forecaster.predict(requests.question_rows(parsed, features, calendar)))
     details = ["history_text", "event_name", "predicted_sales", "prompt"]
@@ -81,9 +79,7 @@ def adjust_requests(prompts: DataFrame, backend: Backend, reply_log: StoredTable
     """Make and log one call per row of :func:`request_prompts`, and read the forecasts from the log."""
     outcome = F.when(F.col("reply").isNull(), "failed").when(F.col("used_fallback"), "no_number")
     adjusted = final_forecasts(record_replies(prompts.drop("history_text"), backend, reply_log))
-    return adjusted.select(
-        "request_id", outcome.otherwise("adjusted").alias("outcome"), "reply", "final_prediction"
-    )
+    return adjusted.select("request_id", outcome.otherwise("adjusted").alias("outcome"), "reply", "final_prediction")
 
 
 def backtest(

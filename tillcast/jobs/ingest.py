@@ -16,9 +16,7 @@ from tillcast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def ingest_csv(
-    spark: SparkSession, raw_folder: str, output_folder: str, multi_line: bool = False
-) -> InputFolder:
+def ingest_csv(spark: SparkSession, raw_folder: str, output_folder: str, multi_line: bool = False) -> InputFolder:
     """Convert ``sales_wide.csv``, ``retail_calendar.csv`` and ``sell_prices.csv`` to typed Parquet.
 
     A table that was converted before is skipped; a conversion that stopped midway is done again.

@@ -115,16 +115,12 @@ def train_direct_forecaster(
     return _train_trees(data, model_folder, replace(settings, features=DIRECT_FEATURES))
 
 
-def train_launch_forecaster(
-    data: TrainingSet, model_folder: str, settings: BoostingSettings = FULL_FIT
-) -> TrainingRun:
+def train_launch_forecaster(data: TrainingSet, model_folder: str, settings: BoostingSettings = FULL_FIT) -> TrainingRun:
     """Train on only what is known of an item before its first sale."""
     return _train_trees(data, model_folder, replace(settings, features=LAUNCH_FEATURES))
 
 
-def train_linear_forecaster(
-    data: TrainingSet, model_folder: str, power: float = TWEEDIE_POWER
-) -> TrainingRun:
+def train_linear_forecaster(data: TrainingSet, model_folder: str, power: float = TWEEDIE_POWER) -> TrainingRun:
     """Train and register the log-linear model, whose few coefficients can be read and explained."""
     model = LinearModel.fit(data.encoded.where(data.cutoffs.is_train), power=power)
     forecaster = Forecaster(model, data.encoder, power=power)

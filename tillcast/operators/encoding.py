@@ -41,9 +41,7 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, train: DataFrame, labels: DataFrame | None = None) -> "FeatureEncoder":
         """Encode each item by its mean sales in ``train``, smoothed towards the mean of all items."""
-        totals = train.groupBy("item_id").agg(
-            F.count("*").alias("train_rows"), F.sum("sales").alias("train_units")
-        )
+        totals = train.groupBy("item_id").agg(F.count("*").alias("train_rows"), F.sum("sales").alias("train_units"))
         if labels is None:
             items = totals.withColumn("llm_archetype", F.lit(UNKNOWN))
         else:

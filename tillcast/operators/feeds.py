@@ -40,9 +40,7 @@ def accepted_reports(feed: DataFrame, calendar: DataFrame) -> DataFrame:
 def rejected_reports(feed: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rejected reports as they were sent, with the ``reason``. Copies are not yet merged."""
     rejected = check_reports(feed, calendar).where(F.col("rejection").isNotNull())
-    return rejected.selectExpr(
-        "report_id", "reported_at", *SERIES, "day_name AS d", "sales", "rejection AS reason"
-    )
+    return rejected.selectExpr("report_id", "reported_at", *SERIES, "day_name AS d", "sales", "rejection AS reason")
 
 
 def current_reports(feed: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -17,9 +17,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: Sequen
     """
     keys = [*within, *order]
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranged = materialize(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     pieces = ranged.groupBy("_range", *within).agg(F.min("_id").alias("_shift"), F.count("*").alias("_rows"))
 
     shifts, numbered = [], Counter()

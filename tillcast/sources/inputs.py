@@ -11,6 +11,9 @@ from tillcast.sources import files
 from tillcast.sources.schemas import check_schema, schema_of
 from tillcast.sources.tables import StoredTable
 
+# A backlog is worked off in batches of about this size, which also bounds what one hot key can send to a task.
+STREAM_BATCH_BYTES = 4 << 30
+
 
 class InputFolder:
     """Finds each table as ``<name>.parquet`` (a file or a folder), or as a stored table ``<name>``."""
@@ -29,13 +32,13 @@ class InputFolder:
             raise FileNotFoundError(f"{self.folder} has no table {name}")
         return check_schema(name, stored.read())
 
-    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """Follow ``<name>.parquet`` as a stream with its declared schema, picking up new files."""
         path = f"{self.folder}/{name}.parquet"
         if files.is_file(self.spark, path):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(path)
 
     @cached_property

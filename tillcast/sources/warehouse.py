@@ -25,6 +25,7 @@ class Warehouse:
         self.labels = StoredTable(spark, f"{folder}/labels", ["item_id"])
         self.category_codes = StoredTable(spark, f"{folder}/category_codes")
         self.scores = StoredTable(spark, f"{folder}/scores")
+        self.test_forecasts = StoredTable(spark, f"{folder}/test_forecasts")
         self.responses = StoredTable(spark, f"{folder}/responses", ["request_id"], cluster_by=["request_id"])
         self.label_calls = StoredTable(spark, f"{folder}/calls/labels", ["prompt"])
         self.forecast_calls = StoredTable(spark, f"{folder}/calls/forecasts", ["request_id"])

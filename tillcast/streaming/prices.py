@@ -7,9 +7,7 @@ from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import LiveTable, start
 
 
-def follow_prices(
-    lines: DataFrame, prices: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> LiveTable:
+def follow_prices(lines: DataFrame, prices: DataFrame, warehouse: Warehouse, interval: str | None = None) -> LiveTable:
     """Apply lines to the warehouse's price list, which starts from ``prices``, and quarantine bad ones.
 
     The list itself records when each price arrived, so the stream needs no state of its own.

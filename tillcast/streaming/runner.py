@@ -52,9 +52,7 @@ def start(stream: DataFrame, table: StoredTable, handle: BatchHandler, interval:
     return LiveTable(table, [query])
 
 
-def resummarize(
-    detail: StoredTable, totals: StoredTable, summarize: Callable[[Column], DataFrame]
-) -> BatchHandler:
+def resummarize(detail: StoredTable, totals: StoredTable, summarize: Callable[[Column], DataFrame]) -> BatchHandler:
     """A handler that upserts changed rows into ``detail`` and recomputes the ``totals`` of their periods.
 
     Spark cannot aggregate a stream whose rows are later revised, so totals are taken from the stored
