@@ -1,6 +1,6 @@
 """The replaceable step that turns a table of prompts into a table of replies."""
 
-import logging
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -25,10 +25,11 @@ class Backend(Protocol):
 
 @dataclass(frozen=True)
 class LiveBackend:
-    """Makes one call per row from the executors, spread over ``tasks`` tasks, by default one per core.
+    """Makes one call per row from the executors.
 
     ``connect`` runs once per task and returns a client: a function from a prompt to a reply. An error
-    in ``connect`` fails the job; an error in a call is logged, costs only its row and is not retried.
+    in ``connect`` fails the job; an error in a call leaves a warning in the executor's log, costs only
+    its row and is not retried. Calls that may be spread go to ``tasks`` tasks, by default one per core.
     Every evaluation of the result calls again, so jobs store it before using it.
     """
 
@@ -59,7 +60,7 @@ def _attempt(client: Client, prompt: str) -> bytes | None:
     try:
         return client(prompt).encode(errors="replace")
     except Exception as error:
-        logging.getLogger("tillcast.language").info("A language-model call failed: %s", error)
+        warnings.warn(f"A language-model call failed: {error!r}", RuntimeWarning, stacklevel=1)
         return None
 
 
