@@ -1,21 +1,102 @@
 """Ready-made corpus queries. Each applies one operator, with its default settings, to a folder's ``documents``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from importlib.resources import files
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.llm.credentials import STRONG_KINDS, find_secrets
+from tillcast.llm.line_dedup import remove_repeated_lines
+from tillcast.llm.mixing import mix_sources
+from tillcast.llm.near_dedup import near_duplicate_groups
+from tillcast.llm.quality import REPORTED, fit_quality_model, score_quality
 from tillcast.llm.segmentation import sample_segmentations
+from tillcast.llm.surrogates import replace_personal_data
 from tillcast.llm.token_counts import count_tokens
+from tillcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from tillcast.llm.vocabulary import load_vocabulary
 
+NEAR_DUPLICATES_SQL = files(__package__).joinpath("near_duplicates.sql").read_text("utf-8")
+
+SURROGATE_KEY_SETTING = "spark.tillcast.surrogates.secret"
+REHEARSAL_KEY = "public key for rehearsals only"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Three distinct SentencePiece encodings of every document, with inclusion scores and a decoding check."""
     return sample_segmentations(read_documents(spark, folder), load_vocabulary())
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(read_documents(spark, folder))
+
+
+def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with its personal data replaced by look-alikes.
+
+    The key comes from the setting ``SURROGATE_KEY_SETTING``. Without it a public key is used, with which
+    anyone could test guesses about the originals.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, REHEARSAL_KEY)
+    replaced = replace_personal_data(read_documents(spark, folder).select("doc_id", "text"), key)
+    return replaced.withColumn("n_replaced", F.size("replacements").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability for each category of toxicity, and whether it may stay."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return score_toxicity(docs, fit_toxicity_model(docs, read_labels(spark, folder))).drop("text")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the default mix takes from every document, beside its source's size and target."""
+    docs = read_documents(spark, folder).select("doc_id", "text", "source", F.monotonically_increasing_id().alias("nth"))
+    copies = mix_sources(docs, keep_unused=True).groupBy("nth", "doc_id", "size", "source_size", "target", "source")
+    counted = copies.agg(F.count("copy").alias("copies")).withColumn("taken", F.col("size") * F.col("copies"))
+    return counted.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its strong findings counted by kind and hashed, and all spans, weak linked ones included."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda part: part["kind"].isin(*kinds))
+
+    def listed(parts: Column) -> Column:
+        return F.array_join(F.transform(parts, lambda part: F.concat_ws(":", part.kind, part.start, part.end)), ",")
+
+    return find_secrets(read_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
+        F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(F.array_compact("secrets.partner")).cast("long").alias("n_linked"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics, whether it fails the fixed rules, and the trees' verdict."""
+    docs = read_documents(spark, folder)
+    scored = score_quality(docs, fit_quality_model(docs, read_labels(spark, folder)))
+    return scored.select("doc_id", *REPORTED, "base_failed", "kept", "quality_score")
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the runs of lines that an earlier place in the corpus has, and those runs."""
+    cleaned = remove_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+    removed = F.aggregate("removed_runs", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return cleaned.withColumn("n_removed_lines", removed)
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of unigram tokens in every document, and their log-probability."""
     counted = count_tokens(read_documents(spark, folder), load_vocabulary())

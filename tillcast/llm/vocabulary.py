@@ -41,6 +41,10 @@ class Vocabulary:
         return Texts(tokens.data, tokens.offsets[offsets])
 
 
+def default_model_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a SentencePiece model; by default ``MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names.
 
@@ -48,7 +52,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     are log-probabilities already. A BPE model has only merge ranks, which fall with frequency, so its
     pieces get the probabilities that Zipf's law gives to those ranks. Nothing is trained.
     """
-    model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    model = SentencePieceProcessor(model_file=path or default_model_path())
     ids = range(model.get_piece_size())
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     probe = "Ａ  a"
