@@ -48,7 +48,7 @@ def _later_copies(suffixes: DataFrame, min_lines: int, keep: Store) -> DataFrame
     """
     here = F.struct(*DOCUMENT, "offset")
     intervals = lcp_intervals(suffixes, sorted({1, min_lines})).where((F.col("depth") == min_lines) | F.col("long"))
-    length = F.greatest("depth", F.when(F.col("previous") < here, F.col("common")))
+    length = F.greatest("depth", F.when((F.col("previous") < here) & (F.col("common") >= min_lines), F.col("common")))
     members = keep(intervals.select("depth", "interval", *DOCUMENT, "offset", (F.col("offset") + length).alias("end")))
     originals = members.groupBy("depth", "interval").agg(F.min(here).alias("original"), F.count("*").alias("copies"))
     later = members.join(keep(originals.where("copies > 1")), ["depth", "interval"]).where(here > F.col("original"))

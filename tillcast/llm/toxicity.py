@@ -43,7 +43,7 @@ class ToxicityModel:
     held_out_accuracy: dict[str, float]
 
 
-def _terms(column: pa.Array, stems: Sequence[int] = STEM_BYTES) -> tuple[np.ndarray, np.ndarray]:
+def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and hash of every lower-cased word and word beginning. Beginnings carry over to inflected forms."""
     texts = Texts.of(pc.utf8_lower(column))
     inside = np.append(texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 0x80), False)
@@ -54,7 +54,7 @@ def _terms(column: pa.Array, stems: Sequence[int] = STEM_BYTES) -> tuple[np.ndar
 
     owner = owners(words.offsets)
     rows, hashes = [owner], [texts.hashes(words.starts, words.ends)]
-    for size in stems:
+    for size in STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts >= size)
         rows.append(owner[longer])
         hashes.append(texts.hashes(words.starts[longer], words.starts[longer] + size) + GOLDEN)
@@ -173,7 +173,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     schema = ", ".join([*(f"{name} double" for name in names), "kept boolean"])
 
     def judge(column: pa.Array) -> pa.Array:
-        probabilities = predict_chain(model.links, _presence(*_terms(column), len(column), model.terms))
+        probabilities = predict_chain(model.links, _presence(column, model.terms))
         return as_struct(dict(zip(names, probabilities.T), kept=probabilities[:, -1] < threshold))
 
     return with_fields(docs, per_text(F.make_valid_utf8("text"), judge, schema), schema)
