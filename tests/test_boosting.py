@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -68,10 +69,14 @@ def test_boosting_learns_the_signal_and_reports_its_true_error(rows):
 
 def test_partitions_checkpoints_and_company_do_not_change_a_fit(rows, monkeypatch):
     (alone,) = fit(rows.coalesce(1), SMALL)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    checkpoint = Mock(wraps=materialize)
+    monkeypatch.setattr(blocks, "materialize", checkpoint)
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting, "CHAINED_UPDATES", 2)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
     _, shared = fit(rows.repartition(5), replace(SMALL, power=1.7, trees=1), SMALL)
     assert shared.model == alone.model and shared.curve == pytest.approx(alone.curve, rel=1e-12)
+    assert checkpoint.call_count == 1
 
 
 def test_lost_blocks_are_rebuilt(spark, rows, monkeypatch):
@@ -82,7 +87,7 @@ def test_lost_blocks_are_rebuilt(spark, rows, monkeypatch):
         spark.catalog.clearCache()
         return add_up(self, measure)
 
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 2)
     monkeypatch.setattr(blocks.Blocks, "sum", lose_the_cache_first)
     assert fit(rows, SMALL) == [undisturbed]
 
@@ -114,12 +119,21 @@ def test_senseless_settings_are_rejected(wrong):
         BoostingSettings(**wrong)
 
 
-def test_bins_are_even_and_rare_categories_share_one(spark):
+def test_bins_are_even_and_every_category_has_its_own(spark):
     columns = ["id - 300.5D AS x", "string(IF(id < 900, id % 4, id)) AS kind", "id >= 1000 AS held_out"]
     bins = Bins.fit(spark.range(1500).selectExpr(*columns), ["x", "kind"], max_bins=4)
     assert list(bins.edges["x"]) == [-51.5, 198.5, 448.5, 698.5]
     assert list(bins.encode("x", pa.array([-51.5, -51.4, None, 9999]))) == [0, 1, 4, 4]
-    assert list(bins.encode("kind", pa.array(["3", "950", None]))) == [3, 4, 4]
+    assert list(bins.encode("kind", pa.array(["3", "950", "1200", None]))) == [3, 54, 104, 104]
+
+
+@pytest.mark.parametrize("feature, count", [("store_id", 600), ("item_id", 70_000)])
+def test_the_level_of_every_category_is_recovered(spark, feature, count):
+    columns = [f"string(id % {count}) AS {feature}", f"IF(hash(id % {count}) > 0, 20, 1) AS sales"]
+    rows = spark.range(140_000).selectExpr(*columns, "false AS held_out")
+    settings = BoostingSettings((feature,), trees=2, learning_rate=1, leaves=2, split_on_item=True)
+    ((model, _),) = fit(rows, settings)
+    assert rows.agg(F.max(F.abs(F.col("sales") - model.prediction()))).first()[0] < 1e-3
 
 
 def test_the_linear_fit_agrees_with_mllib(rows):

@@ -86,14 +86,16 @@ def _partial_sums(frame: DataFrame, layout: Layout, measure: Callable[[Block], n
 class Blocks:
     """Cached blocks, made by ``pack`` from batches of ``rows``. Use it in a ``with`` statement.
 
-    Blocks on a lost executor are rebuilt from ``rows`` or from the last checkpoint.
+    Blocks on a lost executor are rebuilt from ``rows``, or from their one checkpoint and the updates since.
     """
 
     def __init__(self, rows: DataFrame, layout: Layout, pack: Callable[[pa.RecordBatch], Block]):
         def pack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_to_arrow(pack(batch), layout) for batch in large_batches(batches))
 
+        self.updates = 0
         self._layout = layout
+        self._original = None
         self._frame = rows.mapInArrow(pack_all, _schema(layout)).persist()
         with narrow_rows(rows.sparkSession):
             self._frame.count()
@@ -115,13 +117,22 @@ class Blocks:
             return sum(np.frombuffer(row.sums) for row in sums.collect())
 
     def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block, and cut the lineage with a reliable checkpoint."""
+        """Replace every cached block. The blocks as first packed are checkpointed once, and nothing else ever is."""
         layout = self._layout
 
         def change_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_to_arrow(change(block), layout) for block in _from_arrow(batches, layout))
 
         with _batch_bytes(self._frame.sparkSession, BLOCK_BATCH_BYTES):
-            changed = materialize(self._frame.mapInArrow(change_all, _schema(layout)))
+            if self._original is None:
+                self._original = materialize(self._frame)
+                self.reset()
+            changed = self._frame.mapInArrow(change_all, _schema(layout)).persist()
+            changed.count()
         self._frame.unpersist()
-        self._frame = changed.persist()
+        self._frame, self.updates = changed, self.updates + 1
+
+    def reset(self) -> None:
+        """Undo all updates."""
+        self._frame.unpersist()
+        self._frame, self.updates = self._original, 0

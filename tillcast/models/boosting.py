@@ -18,12 +18,15 @@ from tillcast.models.binning import MAX_BINS, Bins
 from tillcast.models.blocks import Block, Blocks
 from tillcast.models.growth import TreeGrower
 from tillcast.models.settings import BoostingSettings
-from tillcast.models.trees import Columns, Tree, TreeEnsemble, reached_leaves, tree_values
+from tillcast.models.trees import Tree, TreeEnsemble, reached_leaves, tree_values
 
 log = logging.getLogger(__name__)
 
-# Tasks re-apply the newest trees on every pass; after this many, they are added to the stored scores.
-TREES_PER_CHECKPOINT = 12
+# Tasks re-apply the newest trees on every pass; after this many, they are added to the cached scores.
+TREES_PER_UPDATE = 8
+# Scores follow from the bins and the trees, so they are never written. Instead, after this many updates
+# they are worked out anew, which bounds the chain of updates that a lost block has to repeat.
+CHAINED_UPDATES = 8
 LOG_EVERY = 100
 
 
@@ -58,7 +61,7 @@ class _Probe(NamedTuple):
     """What one model needs from a pass: its validation error and the histograms of some leaves.
 
     ``slot`` is the model's row in a block's stored scores, and ``new_trees`` are not yet part of them.
-    ``leaves`` belong to the ``growing`` tree, and ``width`` is the number of bins per feature.
+    ``leaves`` belong to the ``growing`` tree, and ``widths`` holds the number of bins of each feature to measure.
     """
 
     slot: int
@@ -67,37 +70,38 @@ class _Probe(NamedTuple):
     new_trees: Sequence[Tree]
     growing: Tree
     leaves: Sequence[int]
-    features: Sequence[str]
-    width: int
+    widths: dict[str, int]
 
     @property
     def shape(self) -> tuple[int, ...]:
-        return 3, len(self.features), len(self.leaves), self.width
+        return len(self.leaves), 3, sum(self.widths.values())
 
-    def scores(self, block: Block, columns: Columns) -> np.ndarray:
-        """The log of each row's prediction so far. Blocks hold no scores before the first checkpoint."""
+    def scores(self, block: Block) -> np.ndarray:
+        """The log of each row's prediction so far. Blocks hold no scores before the first update."""
         rows = len(block["sales"])
         stored = block["scores"].reshape(-1, rows)[self.slot] if len(block["scores"]) else np.zeros(rows)
-        return sum((tree_values(tree, columns) for tree in self.new_trees), self.base_score + stored)
+        return sum((tree_values(tree, block) for tree in self.new_trees), self.base_score + stored)
 
-    def measure(self, block: Block, columns: Columns) -> np.ndarray:
+    def measure(self, block: Block) -> np.ndarray:
         """The block's summed validation error, its validation rows, and then the flattened histograms."""
-        scores, sales, held_out = self.scores(block, columns), block["sales"], block["held_out"]
+        scores, sales, held_out = self.scores(block), block["sales"], block["held_out"]
         misses = np.abs(sales[held_out] - np.exp(scores[held_out]))
 
-        offsets = np.full(len(self.growing), -1)
-        offsets[self.leaves] = np.arange(len(self.leaves)) * self.width
-        offsets = np.broadcast_to(offsets.take(reached_leaves(self.growing, columns)), sales.shape)
-        rows = np.flatnonzero((offsets >= 0) & ~held_out)
-        offsets, scores = offsets[rows], scores[rows]
+        places = np.full(len(self.growing), -1)
+        places[self.leaves] = np.arange(len(self.leaves))
+        places = np.broadcast_to(places.take(reached_leaves(self.growing, block)), sales.shape)
+        rows = np.flatnonzero((places >= 0) & ~held_out)
+        places, scores = places[rows], scores[rows]
         observed = _on_grid(sales[rows] * np.exp((1 - self.power) * scores))
         expected = _on_grid(np.exp((2 - self.power) * scores))
 
-        histograms = np.empty((3, len(self.features), len(self.leaves) * self.width))
-        for place, feature in enumerate(self.features):
-            cells = offsets + columns[feature].take(rows)
+        histograms, first = np.empty(self.shape), 0
+        for feature, width in self.widths.items():
+            cells = places * width + block[feature].take(rows)
             for layer, weights in enumerate((observed, expected, None)):
-                histograms[layer, place] = np.bincount(cells, weights, histograms.shape[-1])
+                sums = np.bincount(cells, weights, len(self.leaves) * width)
+                histograms[:, layer, first : first + width] = sums.reshape(-1, width)
+            first += width
         return np.concatenate([[misses.sum(), len(misses)], histograms.ravel()])
 
 
@@ -131,8 +135,7 @@ class _Booster:
             new_trees=self.trees[self.stored_trees :],
             growing=self._grower.nodes,
             leaves=self._grower.wanted if len(self.trees) < self.settings.trees else [],
-            features=self._grower.features,
-            width=self.bins.width,
+            widths={name: self.bins.width(name) for name in self._grower.features},
         )
 
     def learn(self, probe: _Probe, sums: np.ndarray) -> None:
@@ -145,7 +148,7 @@ class _Booster:
         if not probe.leaves or len(self.trees) - self.best_round >= self.settings.patience:
             self.is_done = True
             return
-        self._grower.advance(np.moveaxis(sums[2:].reshape(probe.shape), 2, 0))
+        self._grower.advance(sums[2:].reshape(probe.shape))
         if not self._grower.wanted:
             self.trees.append(self._grower.nodes)
             self._grower = self._plant()
@@ -155,28 +158,26 @@ class _Booster:
         return Fit(TreeEnsemble(list(self.settings.features), self.base_score, trees), tuple(self.curve))
 
 
-def _columns(block: Block, features: Sequence[str]) -> Columns:
-    return dict(zip(features, block["bins"].reshape(len(features), -1), strict=True))
-
-
-def _run_pass(blocks: Blocks, features: Sequence[str], boosters: Sequence[_Booster]) -> None:
+def _run_pass(blocks: Blocks, boosters: Sequence[_Booster]) -> None:
     probes = [booster.probe() for booster in boosters]
 
     def measure(block: Block) -> np.ndarray:
-        columns = _columns(block, features)
-        return np.concatenate([probe.measure(block, columns) for probe in probes])
+        return np.concatenate([probe.measure(block) for probe in probes])
 
     ends = np.cumsum([2 + math.prod(probe.shape) for probe in probes])
     for booster, probe, sums in zip(boosters, probes, np.split(blocks.sum(measure), ends[:-1]), strict=True):
         booster.learn(probe, sums)
 
 
-def _store_scores(blocks: Blocks, features: Sequence[str], boosters: Sequence[_Booster]) -> None:
+def _store_scores(blocks: Blocks, boosters: Sequence[_Booster]) -> None:
+    if blocks.updates >= CHAINED_UPDATES:
+        blocks.reset()
+        for booster in boosters:
+            booster.stored_trees = 0
     probes = [booster.probe() for booster in boosters]
 
     def add_trees(block: Block) -> Block:
-        columns = _columns(block, features)
-        return block | {"scores": [probe.scores(block, columns) - probe.base_score for probe in probes]}
+        return block | {"scores": [probe.scores(block) - probe.base_score for probe in probes]}
 
     blocks.update(add_trees)
     for booster in boosters:
@@ -193,22 +194,18 @@ def boost(
     features = sorted({name for settings in candidates for name in settings.split_features})
     needed = rows.select(*features, "sales", is_validation.alias("held_out"))
     bins = Bins.fit(needed, features, max_bins)
-    bin_type = np.min_scalar_type(bins.width - 1)
-    layout = {"bins": bin_type, "sales": np.int32, "held_out": bool, "scores": float}
+    layout = {name: np.min_scalar_type(bins.width(name) - 1) for name in features}
+    layout |= {"sales": np.int32, "held_out": bool, "scores": float}
 
     def pack(batch: pa.RecordBatch) -> Block:
-        return {
-            "bins": np.stack([bins.encode(name, batch[name]).astype(bin_type) for name in bins.features]),
-            "sales": np.asarray(batch["sales"]),
-            "held_out": np.asarray(batch["held_out"]),
-            "scores": np.empty(0),
-        }
+        binned = {name: bins.encode(name, batch[name]) for name in features}
+        return binned | {"sales": batch["sales"], "held_out": batch["held_out"], "scores": np.empty(0)}
 
     with Blocks(needed, layout, pack) as blocks:
         base_score = math.log(mean_sales(blocks))
         boosters = [_Booster(slot, settings, bins, base_score) for slot, settings in enumerate(candidates)]
         while active := [booster for booster in boosters if not booster.is_done]:
-            if any(len(booster.trees) - booster.stored_trees >= TREES_PER_CHECKPOINT for booster in active):
-                _store_scores(blocks, bins.features, boosters)
-            _run_pass(blocks, bins.features, active)
+            if any(len(booster.trees) - booster.stored_trees >= TREES_PER_UPDATE for booster in active):
+                _store_scores(blocks, boosters)
+            _run_pass(blocks, active)
     return [booster.result() for booster in boosters]

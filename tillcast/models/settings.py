@@ -12,8 +12,8 @@ class BoostingSettings:
     """The defaults are for a production fit on a cluster.
 
     ``feature_share`` of the features are drawn for each tree. Training stops once ``patience``
-    rounds have passed without a lower validation error. A catalogue has too many items to split on
-    one by one, so ``item_id`` acts through ``item_target_enc`` unless ``split_on_item`` is set.
+    rounds have passed without a lower validation error. ``item_id`` acts through ``item_target_enc``,
+    unless ``split_on_item`` makes each item a category; histograms and model then grow with the catalogue.
     """
 
     features: tuple[str, ...] = MODEL_FEATURES
@@ -43,5 +43,5 @@ class BoostingSettings:
 
 
 FULL_FIT = BoostingSettings()
-# A few small trees at a high rate: most of the accuracy in seconds, for reports and experiments.
-QUICK_FIT = BoostingSettings(trees=6, learning_rate=0.7, leaves=8)
+# Small trees at a high rate, until validation stops them: most of the accuracy in seconds.
+QUICK_FIT = BoostingSettings(learning_rate=0.7, leaves=8, patience=3)
