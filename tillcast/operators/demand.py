@@ -10,6 +10,7 @@ from tillcast.operators.series import spread_sales, unpivot_sales
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
+DELISTED_AFTER_DAYS = 28
 
 
 def intermittency(export: DataFrame) -> DataFrame:
@@ -83,11 +84,13 @@ def stockout_suspects(export: DataFrame, chance: float = 1e-6) -> DataFrame:
     """Spells without a sale that are too long to be luck, and so teach a model false zeros.
 
     A spell is suspect if, at the rate at which the series sells on its other days since launch, so
-    many blank days in a row would have less than this ``chance``. ``lost_units`` is what those other
-    days suggest it would have sold. A spell that ``is_open`` on the last day may be a delisting.
+    many blank days in a row would have less than this ``chance``. A spell that ``is_open`` on the last day
+    and has lasted ``DELISTED_AFTER_DAYS`` probably ``is_delisting``, and costs nothing. For the others,
+    ``lost_units`` is what the series sells in as many days outside all of its suspect spells.
     """
     breaks = "filter(sequence(launch, size(units)), place -> NOT get(units, place) <=> 0)"
     spells = "transform(breaks, (place, n) -> (place + 1 AS start, get(breaks, n + 1) - place - 1 AS days))"
+    luck = "pow(1 - selling_days / (observed_days - spell.days + 1), spell.days)"
     return (
         spread_sales(export)
         .selectExpr(*SERIES, "first_d", "units", "filter(units, sold -> sold > 0) AS sizes")
@@ -101,15 +104,19 @@ def stockout_suspects(export: DataFrame, chance: float = 1e-6) -> DataFrame:
             "size(array_compact(slice(units, launch + 1, size(units)))) AS observed_days",
             f"{breaks} AS breaks",
         )
-        .selectExpr("*", f"{spells} AS spells")
+        .selectExpr("*", f"filter({spells}, spell -> spell.days > 0 AND {luck} < {chance!r}D) AS spells")
+        .selectExpr("*", "observed_days - aggregate(spells.days, 0, (total, days) -> total + days) AS usual_days")
         .selectExpr("*", "inline_outer(spells)")
-        .where(f"days > 0 AND pow(1 - selling_days / (observed_days - days + 1), days) < {chance!r}D")
+        .where("days IS NOT NULL")
+        .selectExpr("*", "start + days = all_days AS is_open")
+        .selectExpr("*", f"is_open AND days >= {DELISTED_AFTER_DAYS} AS is_delisting")
         .selectExpr(
             *SERIES,
             "first_d + start AS from_d",
             "days",
-            "total / (observed_days - days) * days AS lost_units",
-            "start + days = all_days AS is_open",
+            "IF(is_delisting, 0D, total / usual_days * days) AS lost_units",
+            "is_open",
+            "is_delisting",
         )
     )
 

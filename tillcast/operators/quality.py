@@ -92,16 +92,24 @@ def dropped_rows(series: DataFrame) -> DataFrame:
 def feature_drift(rows: DataFrame, features: Sequence[str], is_recent: Column) -> DataFrame:
     """Per numeric feature, how far the recent rows' distribution has moved from that of the others.
 
-    ``stability_index`` is the population stability index over bins a quarter wide on a log scale,
-    with half a row added to each. Above 0.25 is the usual sign that a model needs retraining.
+    ``stability_index`` is the population stability index over the deciles of the other rows, with half a
+    row added to each bin. A value that lies across a decile's border, such as the usual price, is a bin
+    of its own, so a move away from it shows in either direction. Above 0.25 is the usual sign that a
+    model needs retraining. Values are counted on a grid of half a percent, which bounds the windows' rows.
     """
     values = rows.select(is_recent.alias("is_recent"), *(F.col(name).cast("double") for name in features))
-    # Rounding to the nearest step keeps bin edges off round values, such as a price cut of a tenth.
-    bins = (
+    counts = (
         values.unpivot("is_recent", list(features), "feature", "value")
-        .groupBy("feature", F.expr("rint(4 * ln(greatest(value, 0) + 0.1D))"))
-        .agg(F.expr("count_if(NOT is_recent) + 0.5D AS old"), F.expr("count_if(is_recent) + 0.5D AS new"))
+        .groupBy("feature", F.expr("rint(200 * asinh(100 * value))").alias("step"))
+        .agg(F.expr("count_if(NOT is_recent) AS old"), F.expr("count_if(is_recent) AS new"))
     )
+
+    def decile(rank: Column) -> Column:
+        return F.least(F.floor(F.try_divide(10 * rank, F.sum("old").over(Window.partitionBy("feature")))), F.lit(9))
+
+    so_far = F.sum("old").over(Window.partitionBy("feature").orderBy("step"))
+    binned = counts.withColumn("bin", decile(so_far - F.col("old")) + decile(so_far))
+    bins = binned.groupBy("feature", "bin").agg(F.expr("sum(old) + 0.5D AS old"), F.expr("sum(new) + 0.5D AS new"))
     old, new = (F.col(name) / F.sum(name).over(Window.partitionBy("feature")) for name in ("old", "new"))
     shifts = bins.select("feature", ((new - old) * F.log(new / old)).alias("shift"))
     return shifts.groupBy("feature").agg(F.count("*").alias("bins"), F.sum("shift").alias("stability_index"))
