@@ -6,6 +6,7 @@ from tests.support import Expected
 from tests.tiny_chain import write_tiny_chain
 from tillcast.plans.workspace import Workspace
 from tillcast.session import build_session
+from tillcast.sources import files
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -52,3 +53,19 @@ def data(spark, tiny):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def expire(monkeypatch):
+    """A retention policy: makes the expired paths of some tables invisible, and returns all that are."""
+    hidden, list_names = set(), files.list_names
+
+    def visible_names(spark, folder):
+        return [name for name in list_names(spark, folder) if f"{folder}/{name}" not in hidden]
+
+    def hide(*tables):
+        hidden.update(path for table in tables for path in table.expired_paths())
+        return hidden
+
+    monkeypatch.setattr(files, "list_names", visible_names)
+    return hide

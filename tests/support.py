@@ -80,10 +80,10 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
-class CallLog:
+class SpyBackend:
     """A backend that notes every prompt it is sent, from whichever task, before ``client`` answers."""
 
-    def __init__(self, folder: Path, client: Client):
+    def __init__(self, folder: Path, client: Client, **options):
         path = self._path = folder / "calls.jsonl"
 
         def note_and_answer(prompt: str) -> str:
@@ -91,7 +91,7 @@ class CallLog:
                 notes.write(f"{json.dumps(prompt)}\n".encode())
             return client(prompt)
 
-        self.backend = LiveBackend.of(note_and_answer)
+        self.backend = LiveBackend.of(note_and_answer, **options)
 
     def prompts(self) -> list[str]:
         return [json.loads(line) for line in self._path.read_text().splitlines()]

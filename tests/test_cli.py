@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from tests.support import CallLog, assert_same_rows
+from tests.support import SpyBackend, assert_same_rows
 from tillcast.cli import main
 from tillcast.jobs import end_to_end
 from tillcast.language.stand_ins import label_by_profile
@@ -39,7 +39,13 @@ def test_from_features_to_forecasts(spark, tiny, warehouse, tmp_path, capsys):
     for command in ("predict", "serve"):
         run(f"{command} {inputs} {stored} --stand-in")
         assert warehouse.responses.read().count() == len(tiny.table("validate_requests"))
-    assert run(f"update {inputs} {stored}") and rows("scores") == len(tiny.table("daily_update"))
+    assert run(f"update {inputs} {stored}") and warehouse.scores.read().count() == len(tiny.table("daily_update"))
+    assert "hybrid_forecast" in run(f"lookup {inputs} {stored} --stand-in A N_1")
+    assert "base_forecast" in run(f"explain {stored}")
+    assert "promoted" in run(f"retrain {stored} --quick")
+    run(f"launch {inputs} {stored} --stand-in")
+    assert rows("listing_forecasts") == len(tiny.table("forecast_new_listings"))
+    assert run(f"assortment {inputs} {stored} --stand-in") and rows("assortment_forecast") > rows("forecast")
     assert "unpriced_units" in run(f"follow store-totals {inputs} {stored}")
     run(f"query time_split {inputs} --output {tmp_path}/split")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/split"), tiny.table("time_split"))
@@ -50,7 +56,7 @@ def test_a_restarted_chain_ends_like_an_undisturbed_one(spark, data, warehouse,
         data.table(name).write.options(**CSV_DIALECT).csv(f"{tmp_path}/raw/{name}.csv")
     main(["chain", "--raw", f"{tmp_path}/raw", "--warehouse", warehouse.folder, "--stand-in", "--quick"])
 
-    calls = CallLog(tmp_path, label_by_profile)
+    calls = SpyBackend(tmp_path, label_by_profile)
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(end_to_end, "train_forecaster", None)
         end_to_end.raw_to_forecast(spark, f"{tmp_path}/raw", f"{tmp_path}/second", calls.backend)
@@ -58,4 +64,8 @@ def test_a_restarted_chain_ends_like_an_undisturbed_one(spark, data, warehouse,
     folders = f"{tmp_path}/gone", f"{tmp_path}/second"
     restarted = end_to_end.raw_to_forecast(spark, *folders, calls.backend, settings=QUICK_FIT)
     assert_same_rows(restarted, warehouse.test_forecasts.read())
+
+    for finished_stage in ("build_feature_table", "train_forecaster"):
+        monkeypatch.setattr(end_to_end, finished_stage, None)
+    assert_same_rows(end_to_end.raw_to_forecast(spark, *folders, calls.backend, settings=QUICK_FIT), restarted)
     assert len(calls.prompts()) == made > 0

@@ -16,8 +16,8 @@ from tillcast.operators.features import feature_rows, pack_feature_days, price_s
 from tillcast.operators.profiles import profile_days
 from tillcast.operators.series import pack_days, pack_prices, pack_weekly_units, unpivot_sales
 from tillcast.operators.splits import Cutoffs, split_cutoffs
+from tillcast.sources.feature_store import FeatureStore
 from tillcast.sources.schemas import ddl, schema_of
-from tillcast.sources.warehouse import feature_store
 
 
 def one_series(spark, days=100, unknown=(), unpriced_weeks=()):
@@ -93,7 +93,7 @@ def test_the_stored_table_is_sorted_zstd_and_its_size_is_logged(spark, sample, t
     caplog.set_level("INFO", "tillcast")
     with settings(spark, AS_IF_LARGE):
         build_feature_table(spark, sample.folder, str(tmp_path))
-    parts = sorted(Path(feature_store(spark, str(tmp_path)).newest().path).glob("*.parquet"))
+    parts = sorted(Path(FeatureStore(spark, str(tmp_path)).rows.newest().path).glob("*.parquet"))
     keys = [tuple(row.values()) for part in parts for row in pq.read_table(part, columns=SERIES_DATE).to_pylist()]
     assert len(parts) > 1 and keys == sorted(keys)
     assert pq.read_metadata(parts[0]).row_group(0).column(0).compression == "ZSTD"
@@ -109,4 +109,4 @@ def test_a_malformed_calendar_fails_and_keeps_the_earlier_table(spark, data, tmp
     before = build_feature_table(spark, data.folder, f"{tmp_path}/features").count()
     with pytest.raises(Exception, match="Malformed calendar"):
         build_feature_table(spark, str(tmp_path), f"{tmp_path}/features")
-    assert feature_store(spark, f"{tmp_path}/features").read().count() == before
+    assert FeatureStore(spark, f"{tmp_path}/features").read().count() == before

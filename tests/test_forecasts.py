@@ -1,21 +1,31 @@
 """Prompts, adjusted forecasts, samples and the recursive forecast, against plain-Python versions."""
 
 import math
+import os
 import re
+from collections import Counter
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import CallLog, assert_same_rows, frame
+from tests.support import AS_IF_LARGE, SpyBackend, assert_same_rows, frame, plan_of, settings
 from tests.tiny_chain import LAST_DAY, date_of, week_of
 from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.jobs import forecasting
+from tillcast.jobs.calls import CallLog
+from tillcast.jobs.features import build_feature_table
+from tillcast.language.backends import LiveBackend
 from tillcast.language.stand_ins import forecast_by_lags
+from tillcast.models.recursive import recursive_forecast
 from tillcast.operators import requests
 from tillcast.operators.holdout import sample_series
 from tillcast.plans.accuracy.queries import backtest_sample, horizon_errors
 from tillcast.plans.forecasts import queries
+from tillcast.plans.training.queries import explain_forecasts
 
 
 def valid_requests(chain):
@@ -52,21 +62,62 @@ def test_context_is_the_same_from_the_feature_table(data, tiny):
     assert_same_rows(requests.request_context(parsed, data.features, data.calendar), tiny.table("request_context"))
 
 
-def test_logged_calls_are_never_made_again(data, warehouse, tmp_path):
-    calls = CallLog(tmp_path, forecast_by_lags)
+def test_logged_calls_are_never_made_again(data, tmp_path):
+    calls = SpyBackend(tmp_path, forecast_by_lags)
     parsed = requests.parse_requests(data.table("forecast_requests"))
     prompts = forecasting.request_prompts(parsed, data.series, data.calendar, data.forecaster)
-    first, second = (forecasting.adjust_requests(prompts, calls.backend, warehouse.forecast_calls) for _ in "12")
+    first, second = (forecasting.adjust_requests(prompts, calls.backend, f"{tmp_path}/log") for _ in "12")
     assert_same_rows(first, second)
     assert len(calls.prompts()) == first.count()
 
 
-def test_equal_questions_share_a_call(data, tiny, warehouse, tmp_path):
-    calls = CallLog(tmp_path, forecast_by_lags)
+def test_requests_with_equal_histories_share_a_call(data, tiny, warehouse, tmp_path):
+    calls = SpyBackend(tmp_path, forecast_by_lags)
     arguments = data.series, data.calendar, data.forecaster, calls.backend, warehouse.responses
-    for _ in range(2):
-        forecasting.predict_requests(data.table("forecast_requests"), *arguments).collect()
-    assert len(calls.prompts()) == len(valid_requests(tiny).drop_duplicates(requests.QUESTION))
+    for shift in (0, 0, 10**6):
+        incoming = data.table("forecast_requests").withColumn("request_id", F.col("request_id") + shift)
+        forecasting.predict_requests(incoming, *arguments).collect()
+    assert len(calls.prompts()) == len(valid_requests(tiny).drop_duplicates([*SERIES_DATE, "lines"]))
+
+
+def test_recorded_replies_are_logged_with_their_prompts(data, tiny, tmp_path):
+    forecasting.backtest(data.features, data.calendar, data.forecaster, data.recorded_replies, str(tmp_path))
+    logged = frame(CallLog(data.spark, f"{tmp_path}/calls", SERIES).table.read())
+    assert len(logged) == len(tiny.table("holdout_forecasts")) and logged.reply.notna().any()
+    assert all(str(call.date) in call.prompt for call in logged.itertuples())
+
+
+def test_a_crash_repeats_only_the_calls_of_the_unfinished_task(spark, tmp_path):
+    def crash_on_the_last(prompt: str) -> str:
+        return os._exit(1) if prompt == "199" else prompt
+
+    calls, log = spark.range(200).selectExpr("id", "string(id) AS prompt"), CallLog(spark, f"{tmp_path}/log", ["id"])
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        log.ask(calls, LiveBackend.of(crash_on_the_last, calls_per_task=20, tasks_per_job=9), F.col("id"))
+    again = SpyBackend(tmp_path, str, calls_per_task=20)
+    assert log.ask(calls, again.backend).where("reply = prompt").count() == 200
+    assert sorted(map(int, again.prompts())) == list(range(180, 200))
+    assert log.ask(calls, LiveBackend.of(lambda _: "other", name="another model")).where("reply = 'other'").count() == 200
+
+
+def test_a_few_requests_read_only_their_items_and_only_once(spark, data, tmp_path):
+    stored = build_feature_table(spark, data.folder, str(tmp_path))
+    parsed = requests.parse_requests(data.table("forecast_requests").where("item_id = 'A'"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for rows in (requests.question_rows(parsed, stored, data.calendar), requests.only_series(stored, parsed)):
+            (scan,) = (step for step in plan_of(rows).splitlines() if "FileScan" in step and "rmean_28" in step)
+            assert "EqualTo(item_id,A)" in scan
+
+
+def test_a_hot_series_has_few_questions_and_they_are_spread_over_tasks(spark, data, tiny):
+    days = sorted(tiny.frame("feature_table", "item_id = 'A' AND store_id = 'N_1'").date)
+    date = F.get(F.lit([str(day) for day in days]), F.col("id") % len(days)).alias("target_date")
+    incoming = spark.range(60_000).select(F.col("id").alias("request_id"), date, F.col("id").cast("int").alias("context_days"))
+    parsed = requests.parse_requests(incoming.selectExpr("*", "'A' AS item_id", "'N_1' AS store_id"))
+    with settings(spark, AS_IF_LARGE):
+        questions = requests.question_rows(parsed, data.series, data.calendar)
+        found = frame(questions.select("date", F.size("history").alias("rows"), F.spark_partition_id().alias("task")))
+    assert list(found.sort_values("date").rows) == list(range(len(days))) and found.task.nunique() >= 10
 
 
 def test_a_sampled_backtest_equals_the_full_one_on_its_series(spark, sample):
@@ -82,7 +133,7 @@ def test_a_sampled_backtest_equals_the_full_one_on_its_series(spark, sample):
 def test_only_drawn_series_are_asked_about(data, tmp_path):
     drawn = sample_series(data.features, data.labels)
     assert_same_rows(drawn, sample_series(data.features.repartition(7), data.labels))
-    calls = CallLog(tmp_path, forecast_by_lags)
+    calls = SpyBackend(tmp_path, forecast_by_lags)
     rows = forecasting.backtest(data.features, data.calendar, data.forecaster, calls.backend, f"{tmp_path}/out", drawn)
     assert_same_rows(rows.select(SERIES).distinct(), drawn.select(SERIES))
     shown = [",".join(re.findall(r"(?m)^[\d-]{10}: (\d+)", prompt)) for prompt in calls.prompts()]
@@ -95,29 +146,35 @@ def test_one_series_history_up_to_a_date(data, tiny):
     assert list(rows.date) == sorted(expected.date) and list(rows.row_no) == list(range(1, len(rows) + 1))
 
 
-def walk_trees(run: dict, inputs: dict) -> float:
-    nodes = {(node["tree"], node["node"]): node for node in run["nodes"]}
-    score = run["base_score"]
-    for tree in {tree for tree, _ in nodes}:
-        node = nodes[tree, 0]
-        while node["feature"]:
+def newest_run(tiny) -> dict:
+    (run,) = tiny.query("SELECT * FROM model_runs ORDER BY trained_at DESC, run_id DESC LIMIT 1").to_pylist()
+    return run | {"nodes": {(node["tree"], node["node"]): node for node in run["nodes"]}}
+
+
+def tree_paths(run: dict, inputs: dict) -> list[list[tuple]]:
+    paths = [[(tree, number)] for tree, number in run["nodes"] if number == 0]
+    for path in paths:
+        while (node := run["nodes"][path[-1]])["feature"]:
             value = inputs[node["feature"]]
             left = value <= node["threshold"] if node["categories"] is None else value in node["categories"]
-            node = nodes[tree, node["left_node" if left else "right_node"]]
-        score += node["leaf_value"]
-    return math.exp(score)
+            path.append((node["tree"], node["left_node" if left else "right_node"]))
+    return paths
+
+
+def walk_trees(run: dict, inputs: dict) -> float:
+    return math.exp(run["base_score"] + sum(run["nodes"][path[-1]]["leaf_value"] for path in tree_paths(run, inputs)))
 
 
 def forecast_day_by_day(tiny, origin: int) -> dict[tuple, float]:
-    (run,) = tiny.query("SELECT * FROM model_runs ORDER BY trained_at DESC, run_id DESC LIMIT 1").to_pylist()
+    run = newest_run(tiny)
     panel = tiny.frame("sales_panel").sort_values("d").groupby(SERIES)
     prices = tiny.frame("weekly_prices").dropna().set_index([*SERIES, "wm_yr_wk"]).sell_price.to_dict()
     cycles = tiny.frame("calendar_cycles").set_index("date").to_dict("index")
     expected = {}
     for inputs in tiny.table("model_input", f"date = '{date_of(origin)}'").to_pylist():
         series = inputs["item_id"], inputs["store_id"]
-        history = panel.get_group(series)
-        units, mean_price = list(history.sales[history.d <= origin]), history.sell_price.mean()
+        history = panel.get_group(series).query(f"d <= {origin}")
+        units, mean_price = list(history.sales), history.sell_price.mean()
         for d in range(origin + 1, origin + 29):
             price = prices.get((*series, week_of(d)), inputs["sell_price"])
             inputs |= cycles[date_of(d)] | {"year": date_of(d).year, "lag_7": units[-7], "lag_28": units[-28]}
@@ -142,3 +199,58 @@ def test_errors_by_horizon_match_a_day_by_day_loop(spark, tiny):
     expected = pd.DataFrame(misses).abs().groupby(rows.horizon).mean()
     found = frame(horizon_errors(spark, tiny.folder)).sort_values("horizon")
     np.testing.assert_allclose(found[list(misses)], expected)
+
+
+def test_a_forecast_refuses_series_that_run_past_its_origin(data):
+    with pytest.raises(Exception, match="past the origin"):
+        recursive_forecast(data.series, data.calendar, data.forecaster, LAST_DAY - 28).collect()
+
+
+def test_the_assortment_takes_the_first_method_that_applies(spark, tiny):
+    modelled, expected = forecast_day_by_day(tiny, LAST_DAY), {}
+    listed = tiny.frame("forecast_new_listings").set_index(SERIES).to_dict("index")
+    smoothed = tiny.frame("smoothed_baseline").set_index(SERIES).daily_forecast.to_dict()
+    weeks = tuple({week_of(LAST_DAY + horizon) for horizon in range(1, 29)})
+    on_sale = set(tiny.frame("weekly_prices", f"wm_yr_wk IN {weeks}").dropna().set_index(SERIES).index)
+    for series in {*listed, *smoothed}:
+        for key in ((*series, horizon, date_of(LAST_DAY + horizon)) for horizon in range(1, 29)):
+            if key in modelled:
+                expected[*key, "model"] = modelled[key]
+            elif series in listed:
+                expected[*key, "new_listing"] = listed[series]["daily_forecast"] * (key[3] >= listed[series]["launch_date"])
+            elif series in on_sale:
+                expected[*key, "smoothed"] = smoothed[series]
+            else:
+                expected[*key, "not_on_sale"] = 0
+    found = queries.assortment_forecast(spark, tiny.folder).collect()
+    assert {row[:5]: row.forecast for row in found} == pytest.approx(expected)
+    assert len(found) == len(expected) and len({row.method for row in found}) == 4
+
+
+def test_factors_match_a_walk_along_each_path_and_multiply_to_the_forecast(spark, tiny):
+    run, expected = newest_run(tiny), {}
+    train, test = (tiny.table("model_input", f"split = '{split}'").to_pylist() for split in ("train", "test"))
+    reached = Counter(node for row in train for path in tree_paths(run, row) for node in path)
+
+    @cache
+    def value(key: tuple) -> float:
+        node = run["nodes"][key]
+        if not node["feature"]:
+            return node["leaf_value"]
+        children = [(key[0], node[side]) for side in ("left_node", "right_node")]
+        return np.average(list(map(value, children)), weights=[reached[child] or not reached[key] for child in children])
+
+    for row in test:
+        key = tuple(row[name] for name in SERIES_DATE)
+        expected |= {(*key, feature): 1.0 for feature in run["features"]}
+        for parent, child in (step for path in tree_paths(run, row) for step in pairwise(path)):
+            expected[*key, run["nodes"][parent]["feature"]] *= math.exp(value(child) - value(parent))
+    found = frame(explain_forecasts(spark, tiny.folder))
+    assert found.set_index([*SERIES_DATE, "feature"]).factor.to_dict() == pytest.approx(expected)
+    products = found.groupby([*SERIES_DATE, "base_forecast"]).factor.prod().reset_index().merge(tiny.frame("score_panel"))
+    np.testing.assert_allclose(products.base_forecast * products.factor, products.predicted_sales)
+
+
+def test_looking_up_an_unknown_series_gives_no_rows(data, tmp_path):
+    arguments = data.features, data.calendar, data.forecaster, LiveBackend.of(forecast_by_lags), str(tmp_path)
+    assert forecasting.look_up_series("A", "nowhere", *arguments).isEmpty()

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import CallLog, assert_same_rows, frame, tuples
+from tests.support import SpyBackend, assert_same_rows, frame, tuples
 from tillcast.columns import ARCHETYPES, PROFILE_STATISTICS
 from tillcast.jobs import labelling
 from tillcast.language.backends import LiveBackend
@@ -26,7 +26,7 @@ def profile(data):
     return materialize(item_profile(data.export, data.prices))
 
 
-def asked_items(calls: CallLog) -> list[str]:
+def asked_items(calls: SpyBackend) -> list[str]:
     return sorted(item for prompt in calls.prompts() for item in re.findall(r"- item (.*?) \| mean", prompt))
 
 
@@ -56,15 +56,15 @@ def test_a_failed_call_costs_only_its_batch(spark, chain):
         assert call.failed or json.loads(call.reply) == dict(zip(given.item_id, given.answer, strict=True))
 
 
-def test_a_large_catalogue_is_labelled_in_several_jobs(data, tiny, profile, warehouse, monkeypatch):
-    monkeypatch.setattr(labelling, "TASKS_PER_JOB", 2)
+def test_a_large_catalogue_is_labelled_in_several_jobs(data, tiny, profile, warehouse):
+    backend = LiveBackend.of(label_by_profile, tasks_per_job=2)
     labelling.seed_labels(warehouse.labels, data.labels)
-    added = labelling.label_items(profile, LiveBackend.of(label_by_profile), warehouse.labels, save_every=2)
+    added = labelling.label_items(profile, backend, warehouse.labels, save_every=2)
     assert_same_rows(added.drop("batch_no"), tiny.table("label_archetypes", "is_new").drop_columns("is_new"))
 
 
 def test_runs_after_a_trial_ask_only_about_the_rest(profile, warehouse, tmp_path):
-    calls = CallLog(tmp_path, label_by_profile)
+    calls = SpyBackend(tmp_path, label_by_profile)
     trial = labelling.label_items(profile, calls.backend, warehouse.labels, trial_items=23)
     assert tuples(trial.groupBy("batch_no").count()) == [(0, 10), (1, 10), (2, 3)]
     assert labelling.label_items(profile, calls.backend, warehouse.labels).count() == profile.count() - 23
@@ -79,7 +79,7 @@ def test_items_of_a_failed_batch_are_saved_as_unknown(profile, warehouse):
 
 
 def test_a_stopped_run_keeps_finished_batches_and_resumes(data, tiny, profile, warehouse, tmp_path):
-    progress = Path(warehouse.labels.folder, "progress")
+    progress = Path(warehouse.labels.folder, "calls", "progress")
 
     def crash_on_the_sixth_batch(prompt: str) -> str:
         if prompt.startswith("Batch 5"):
@@ -93,7 +93,7 @@ def test_a_stopped_run_keeps_finished_batches_and_resumes(data, tiny, profile, w
     with pytest.raises(Exception, match="exited unexpectedly"):
         labelling.label_items(profile, LiveBackend.of(crash_on_the_sixth_batch), warehouse.labels)
 
-    calls = CallLog(tmp_path, label_by_profile)
+    calls = SpyBackend(tmp_path, label_by_profile)
     labelling.label_items(profile, calls.backend, warehouse.labels)
     assert asked_items(calls) == sorted(tiny.frame("rehearsed_labels", "batch_no = 5").item_id)
     assert_same_rows(warehouse.labels.read().drop("reply_id"), tiny.table("label_archetypes").drop_columns("is_new"))

@@ -1,12 +1,14 @@
 """Streams fed out of order and with repeats, and stopped between writing a batch and recording it."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
+from tillcast.columns import SERIES_DAY
 from tillcast.sources.inputs import InputFolder
 from tillcast.sources.tables import StoredTable
 from tillcast.streaming import monitoring, prices, requests, sales
@@ -56,6 +58,7 @@ def test_batches_repeats_and_stops_change_nothing(name, data, tiny, warehouse, d
     deliver(0, 0.4)
     first = start()
     first.wait()
+    assert not first.query.lastProgress["stateOperators"]
 
     upsert = StoredTable.upsert
 
@@ -88,10 +91,18 @@ def test_an_empty_batch_is_harmless(name, data, warehouse, deliver, tmp_path):
 def test_a_running_stream_quarantines_rejected_reports(data, tiny, warehouse):
     live = sales.follow_daily_sales(data.stream(FEED), data.calendar, warehouse, interval="1 second")
     try:
-        for query in live.queries:
-            query.processAllAvailable()
-        assert all(query.isActive for query in live.queries)
+        live.query.processAllAvailable()
+        assert live.query.isActive
     finally:
-        live.stop()
+        live.query.stop()
     rejected = tiny.table("validate_sales_feed", "delay_days IS NULL").drop_columns("delay_days")
     assert_same_rows(warehouse.rejected_reports.read().selectExpr("report_id", "reason AS status"), rejected)
+
+
+def test_revising_lags_shuffles_only_the_touched_series(data, warehouse):
+    reports = warehouse.table("reports", SERIES_DAY, "d")
+    changes = reports.upsert(data.current_reports.where("item_id = 'gap'").select(*SERIES_DAY, "sales"))
+    steps = plan_of(sales._revised_features(changes, reports, data.export)).splitlines()
+    scan = next(place for place, step in enumerate(steps) if re.search(r"FileScan parquet \[.*d_\d+#", step))
+    above = next(step for step in reversed(steps[:scan]) if re.search("Exchange|Join", step))
+    assert "BroadcastHashJoin" in above and "LeftSemi" in above

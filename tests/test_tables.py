@@ -1,22 +1,23 @@
 """Stored tables, input folders and the shared folder."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import plan_of, tuples
 from tillcast.session import materialize, scratch_folder, shared_folder
-from tillcast.sources import tables
 from tillcast.sources.inputs import InputFolder
 from tillcast.sources.schemas import check_schema, day_columns
-from tillcast.sources.tables import StoredTable
+from tillcast.sources.tables import MAX_LAYERS, StoredTable
 
 
-@pytest.fixture(params=[(), ("k",)], ids=["plain", "clustered"])
+@pytest.fixture(params=[(), (["k"],), (["k"], 3)], ids=["plain", "clustered", "partitioned"])
 def table(spark, tmp_path, request):
-    return StoredTable(spark, str(tmp_path / "new" / "table"), ["k"], request.param)
+    return StoredTable(spark, str(tmp_path / "new" / "table"), ["k"], *request.param)
 
 
 def rows(spark, keys: range, value: str):
@@ -49,14 +50,40 @@ def test_a_failed_write_leaves_the_table_whole(spark, table):
     assert tuples(table.read()) == [(0, "new")]
 
 
-def test_changes_are_folded_and_earlier_states_stay_readable(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
+def test_changes_are_merged_and_earlier_states_stay_readable(spark, table, monkeypatch, expire):
+    monkeypatch.setattr("tillcast.sources.tables.MAX_LAYERS", 2)
     for batch in range(3):
         table.upsert(rows(spark, range(batch, batch + 2), str(batch)), f"batch{batch}")
-    assert table.newest().kind == "snapshot"
+    assert table.newest().kind == "merged"
+    assert tuples(table.changes_since(2)) == [(2, 2), (3, 2)]
+    expire(table)
     assert tuples(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 2)]
     assert tuples(table.read(before="batch2")) == [(0, 0), (1, 1), (2, 1)]
-    assert [Path(path).is_dir() for path in table.expired_paths()] == [True] * 3
+
+    table.upsert(rows(spark, range(9, 10), "3"), "batch3")
+    assert len(expire(table)) >= 1
+    assert tuples(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 2), (9, 3)]
+    assert set(tuples(table.changes_since(1))) >= {(1, 1), (2, 2), (3, 2), (9, 3)}
+
+
+def test_an_empty_table_keeps_its_columns(spark, table):
+    table.upsert(rows(spark, range(0), "'none'"))
+    assert StoredTable(spark, table.folder).read().dtypes == [("k", "bigint"), ("v", "string")]
+
+
+def test_small_upserts_leave_other_periods_and_the_bulk_of_their_own_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["k"], ["k"], period_length=10_000)
+    table.replace(rows(spark, range(30_000), "md5(string(id))"))
+    for key in range(25_000, 25_020):
+        table.upsert(rows(spark, range(key, key + 1), "'new'"))
+    later = [path for path in tmp_path.glob("*/*/*.parquet") if "snapshot" not in path.parts[-3]]
+    assert {path.parent.name for path in later} == {"period=2"}
+    assert spark.read.parquet(*map(str, later)).count() < 60
+    assert len(table.read().inputFiles()) <= 4 + MAX_LAYERS
+    assert tuples(table.read().groupBy(F.col("v") == "new").count()) == [(False, 29_980), (True, 20)]
+
+    near = table.read_near(rows(spark, range(10_005, 10_008), "''"))
+    assert re.search(r"PartitionFilters: \[[^]]*period#\d+ = 1", plan_of(near)) and near.count() == 3
 
 
 def test_missing_tables_are_errors(spark, tmp_path):

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Expected, assert_same_rows, frame
+from tests.support import AS_IF_LARGE, Expected, assert_same_rows, frame, plan_of, settings
 from tillcast.columns import SERIES_DATE
-from tillcast.jobs import training
+from tillcast.jobs import promotion, training
 from tillcast.models import registry, reports
 from tillcast.models.linear import LINEAR_FEATURES, LOGGED_FEATURES
 from tillcast.models.settings import QUICK_FIT
+from tillcast.operators.features import buffered_rows
 from tillcast.plans.training import queries
 from tillcast.session import local_table
 
@@ -36,11 +37,42 @@ def mean(splits):
     return splits["train"].sales.mean()
 
 
-def test_global_model(spark, sample, splits, mean):
+def test_global_model_ends_by_patience(spark, sample, splits, mean, monkeypatch):
+    monkeypatch.setattr(training, "register", Mock(wraps=training.register))
     rows = frame(queries.train_forecaster(spark, sample.folder))
     assert_beats_the_mean(rows, splits["validation"], mean, 0.8)
     np.testing.assert_allclose(rows.validation_mae, (rows.sales - rows.predicted_sales).abs().mean(), 1e-9)
-    assert rows.best_round.between(1, QUICK_FIT.trees).all()
+    curve = training.register.call_args.args[0].curve
+    assert set(rows.best_round) == {np.argmin(curve) + 1} == {len(curve) - QUICK_FIT.patience}
+    assert len(curve) < QUICK_FIT.trees
+
+
+def test_packed_training_rows_are_not_shuffled_when_items_are_too_many_to_broadcast(spark, data, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.keyed.BROADCAST_ROWS", 0)
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(training.TrainingSet.prepare(data.packed, data.labels, data.cutoffs).encoded)
+    after_unpacking, before = plan.split("Generate")
+    assert "SortMergeJoin" in before and "Exchange" not in after_unpacking
+
+
+def test_items_as_categories_also_serve_rare_items(spark, sample, splits, mean):
+    rows, counts = frame(queries.item_identity_model(spark, sample.folder)), splits["train"].item_id.value_counts()
+    assert_beats_the_mean(rows, splits["validation"], mean, 0.75)
+    assert (rows.train_rows == rows.item_id.map(counts).fillna(0)).all()
+    rare = rows[rows.train_rows.between(1, counts.median())]
+    assert_beats_the_mean(rare, rare, mean, 0.75)
+
+
+def test_retraining_on_the_refreshed_history(spark, sample):
+    refreshed, rows = sample.frame("refresh_feature_table"), frame(queries.retrain_and_promote(spark, sample.folder))
+    dates = np.unique(refreshed.date)
+    past = refreshed[refreshed.date < dates[-56]]
+    assert_beats_the_mean(rows, refreshed[refreshed.date >= dates[-28]], past.sales.mean(), 0.8, "candidate_forecast")
+    items = past.groupby("item_id").sales
+    encoding = (items.sum() + 10 * past.sales.mean()) / (items.size() + 10)
+    np.testing.assert_allclose(rows.item_target_enc, rows.item_id.map(encoding).fillna(past.sales.mean()))
+    candidate, serving = ((rows.sales - rows[f"{side}_forecast"]).abs().mean() for side in ("candidate", "serving"))
+    assert set(rows.promoted) == {candidate < serving}
 
 
 def test_a_loaded_bundle_predicts_the_same(spark, sample, splits, mean):
@@ -140,7 +172,9 @@ def test_the_registry_keeps_runs_and_ignores_half_saved_ones(spark, data, run, t
     with pytest.raises(LookupError):
         models.load_newest()
     linear = training.train_linear_forecaster(data.training_set, models.folder).forecaster
-    assert models.load_newest().model == linear.model
+    assert models.load_newest("linear").model == linear.model
+    with pytest.raises(LookupError):
+        models.load_newest()
     models.save(run.forecaster)
 
     def stop_at_the_entry(spark, records, schema):
@@ -160,6 +194,29 @@ def test_the_registry_keeps_runs_and_ignores_half_saved_ones(spark, data, run, t
     assert curve.validation_mae.min() == pytest.approx(run.forecaster.mae)
 
 
+def test_a_model_of_another_kind_never_serves(spark, data, run, tmp_path):
+    models = registry.ModelRegistry(spark, str(tmp_path))
+    models.save(run.forecaster)
+    buffered = buffered_rows(data.series, data.calendar)
+    direct = training.train_direct_forecaster(data.training_set, buffered, models.folder, TWO_TREES)
+    assert models.load_newest().model == run.forecaster.model
+    assert models.load_newest("direct").model == direct.forecaster.model
+
+
+@pytest.mark.parametrize("handicap, wins", [(0.0, False), (3.0, True)])
+def test_a_candidate_serves_only_if_it_is_strictly_better(spark, data, run, tmp_path, monkeypatch, handicap, wins):
+    models, trees = registry.ModelRegistry(spark, str(tmp_path)), run.forecaster.model
+    serving = models.save(replace(run.forecaster, model=replace(trees, base_score=trees.base_score + handicap)))
+    first = promotion.retrain_and_promote(data.features, data.labels, models.folder, TWO_TREES)
+    assert set(frame(first).promoted) == {wins}
+    assert (models.bundle(models.newest_entry()["name"]) != serving) == wins
+
+    monkeypatch.setattr(promotion, "fit_forecasters", None)
+    again = promotion.retrain_and_promote(data.features.repartition(3), data.labels, models.folder, TWO_TREES)
+    assert_same_rows(again, first)
+    assert models.entries().count() == 2
+
+
 def test_an_empty_table_of_runs_has_no_newest(data):
     with pytest.raises(LookupError):
         registry.newest_run(data.table("model_runs").limit(0))

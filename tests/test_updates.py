@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tillcast.columns import PRICE_KEY, SERIES
 from tillcast.jobs import updates
-from tillcast.jobs.features import build_feature_table, refresh_feature_table
+from tillcast.jobs.features import build_feature_table, days_of_prices, refresh_feature_table
 from tillcast.jobs.ingest import ingest_price_lines
+from tillcast.operators.features import feature_rows, pack_feature_days, price_series
+from tillcast.operators.series import last_export_day
+from tillcast.plans.workspace import Workspace
 
 
 def piece(rows, id_column: str, number: int):
@@ -31,6 +34,7 @@ def test_prices_merged_in_pieces(data, tiny, warehouse):
         updates.seed_prices(warehouse, data.prices)
         merged = updates.upsert_prices(warehouse, piece(data.table("price_lines"), "line_id", number))
     assert_same_rows(merged.select(*PRICE_KEY, "sell_price", "line_id"), tiny.table("stream_price_upsert"))
+    assert_same_rows(merged.select(*PRICE_KEY, "sell_price", "outcome"), tiny.table("upsert_prices"))
 
 
 def test_price_lines_are_stored_or_quarantined(data, tiny, warehouse):
@@ -47,27 +51,61 @@ def test_a_small_refresh_writes_only_what_changed(spark, data, tiny, warehouse):
 
     def refresh(reports):
         rows = refresh_feature_table(table, data.export, data.calendar, data.prices, reports)
-        return rows, spark.read.parquet(table.newest().path)
+        return rows, spark.read.parquet(table.rows.newest().path)
 
     few = data.current_reports.where("item_id = 'gap'")
     rows, written = refresh(few)
     assert_same_rows(rows.where("item_id = 'gap'"), tiny.table("refresh_feature_table", "item_id = 'gap'"))
     assert_same_rows(rows.where("item_id != 'gap'"), tiny.table("feature_table", "item_id != 'gap'"))
-    assert written.count() == 11
+    assert 0 < written.count() <= 11
     assert refresh(few)[1].isEmpty()
     assert_same_rows(refresh(data.current_reports)[0], tiny.table("refresh_feature_table"))
 
 
-def test_a_series_whose_prices_fall_to_zero_leaves_the_table(spark, data, tiny, warehouse):
-    build_feature_table(spark, data.folder, warehouse.features.folder)
-    prices = data.prices.withColumn("sell_price", F.expr("IF(item_id = 'late', 0, sell_price)"))
-    touched = data.export.where("item_id = 'late'").select(SERIES)
-    no_reports = data.current_reports.limit(0)
-    rows = refresh_feature_table(warehouse.features, data.export, data.calendar, prices, no_reports, touched)
-    assert_same_rows(rows, tiny.table("feature_table", "item_id != 'late'"))
+def test_a_series_is_in_the_table_only_while_its_mean_price_is_not_zero(spark, data, tiny, warehouse, tmp_path):
+    free = data.prices.withColumn("sell_price", F.expr("IF(item_id = 'late', 0 * sell_price, sell_price)"))
+    for name, rows in {"sell_prices": free, "sales_wide": data.export, "retail_calendar": data.table("retail_calendar")}.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    build_feature_table(spark, str(tmp_path), warehouse.features.folder)
+
+    def refresh(prices, repriced):
+        stale = days_of_prices(repriced, data.calendar)
+        return refresh_feature_table(warehouse.features, data.export, data.calendar, prices, data.current_reports.limit(0), stale)
+
+    own = data.prices.where("item_id = 'late'")
+    assert_same_rows(refresh(data.prices, own.orderBy("wm_yr_wk").limit(1)), tiny.table("feature_table"))
+    assert_same_rows(refresh(free, own), tiny.table("feature_table", "item_id != 'late'"))
 
 
-def test_daily_updates_in_pieces_with_a_stop(data, tiny, warehouse, monkeypatch):
+def test_a_refresh_that_stops_after_the_mean_prices_changes_nothing(spark, data, tiny, warehouse, monkeypatch):
+    arguments = warehouse.features, data.export, data.calendar, data.prices
+    build_feature_table(spark, data.folder, warehouse.features.folder)
+    refresh_feature_table(*arguments, data.current_reports.limit(0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.features.rows, "upsert", Mock(side_effect=InterruptedError))
+        refresh_feature_table(*arguments, data.current_reports)
+    assert_same_rows(warehouse.features.read(), tiny.table("feature_table"))
+    assert_same_rows(refresh_feature_table(*arguments, data.current_reports), tiny.table("refresh_feature_table"))
+
+
+def test_a_day_of_reports_for_all_series_writes_only_that_day(spark, sample, warehouse):
+    data = Workspace(spark, sample.folder)
+    last, n_series = last_export_day(data.export), data.export.count()
+    for d in (last + 1, last + 2):
+        feed = data.export.selectExpr(
+            f"xxhash64(id, {d}) AS report_id", "timestamp_ntz'2024-04-01' AS reported_at", *SERIES, f"'d_{d}' AS d", "3 AS sales"
+        )
+        scores = updates.daily_update(warehouse, data, feed, data.table("price_lines").limit(0), data.forecaster)
+    for table in (warehouse.sales, warehouse.features.rows, warehouse.scores):
+        assert 0.5 * n_series < table.changes_since(table.newest().number - 1).count() <= 1.1 * n_series
+
+    longer = data.export.withColumns({f"d_{d}": F.lit(3) for d in (last + 1, last + 2)})
+    rebuilt = feature_rows(pack_feature_days(price_series(longer, data.calendar, data.prices)), data.calendar)
+    assert_same_rows(warehouse.features.read(), rebuilt)
+    assert_same_rows(scores, data.forecaster.predict(rebuilt.where(F.col("d") > last)).select(scores.columns))
+
+
+def test_daily_updates_in_pieces_with_stops_and_a_retention_policy(data, tiny, warehouse, monkeypatch, expire):
     def update(number: int):
         feed = piece(data.table("sales_feed"), "report_id", number)
         lines = piece(data.table("price_lines"), "line_id", number)
@@ -75,7 +113,9 @@ def test_daily_updates_in_pieces_with_a_stop(data, tiny, warehouse, monkeypatch)
 
     update(1)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("tillcast.sources.tables.MAX_LAYERS", 1)
         patch.setattr(updates, "refresh_feature_table", Mock(side_effect=InterruptedError))
         update(0)
+    assert any(path.endswith("3-changes") for path in expire(warehouse.sales, warehouse.prices))
     assert_same_rows(update(1), tiny.table("daily_update"))
     assert_same_rows(update(0), tiny.table("daily_update"))

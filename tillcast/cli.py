@@ -4,14 +4,16 @@ import argparse
 import logging
 import shlex
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillcast.jobs import end_to_end, features, forecasting, ingest, labelling, training, updates
+from tillcast.jobs import assortment, end_to_end, features, forecasting, ingest, labelling, promotion, training, updates
 from tillcast.language import stand_ins
 from tillcast.language.backends import Client, LiveBackend
 from tillcast.language.clients import ChatClient, CommandClient
+from tillcast.models.explanations import explain_forecasts
 from tillcast.models.registry import ModelRegistry, newest_run
 from tillcast.models.reports import split_importance
 from tillcast.models.settings import FULL_FIT, QUICK_FIT
@@ -50,19 +52,23 @@ class Commands:
             self.inputs = Workspace(self.spark, options.inputs)
         if "warehouse" in options:
             self.warehouse = Warehouse(self.spark, options.warehouse)
-            self.models = ModelRegistry(self.spark, f"{options.warehouse}/models")
+            self.models = ModelRegistry(self.spark, self.warehouse.model_folder)
 
     def _backend(self, stand_in: Client, json_mode: bool = False) -> LiveBackend:
         if self.options.chat:
-            return LiveBackend.of(ChatClient(*self.options.chat, json_mode))
+            return LiveBackend.of(ChatClient(*self.options.chat, json_mode), name=" ".join(self.options.chat))
         if self.options.program:
-            return LiveBackend.of(CommandClient(shlex.split(self.options.program)))
-        return LiveBackend.of(stand_in)
+            return LiveBackend.of(CommandClient(shlex.split(self.options.program)), name=self.options.program)
+        return LiveBackend.of(stand_in, name="stand-in", calls_per_task=stand_ins.CALLS_PER_TASK)
 
     def _serving(self) -> tuple:
         backend = self._backend(stand_ins.forecast_by_lags)
         return self.warehouse.features.read(), self.inputs.calendar, self.models.load_newest(), backend
 
+    def _launching(self) -> tuple:
+        backend = self._backend(stand_ins.label_by_listing, json_mode=True)
+        return self.models.bundle(self.models.newest_entry()["name"]), backend, self.warehouse
+
     def ingest(self) -> None:
         """Convert the raw CSV exports to Parquet tables in the input folder."""
         ingest.ingest_csv(self.spark, self.options.raw, self.inputs.folder)
@@ -83,9 +89,22 @@ class Commands:
         """Train and register a forecaster, and show the splits per feature."""
         rows, labels = self.warehouse.features.read(), self.warehouse.labels.read()
         days = self.options.validation_days, self.options.test_days
-        training.train_forecaster(rows, labels, self.models.folder, *days, self.options.settings)
+        settings = replace(self.options.settings, split_on_item=self.options.split_on_item)
+        training.train_forecaster(rows, labels, self.models.folder, *days, settings)
         return split_importance(newest_run(self.models.tree_runs())).orderBy("rank_no")
 
+    def retrain(self) -> DataFrame:
+        """Train a candidate, and let it serve only if it beats the serving model on the test days."""
+        rows, labels = self.warehouse.features.read(), self.warehouse.labels.read()
+        return promotion.retrain_and_promote(rows, labels, self.models.folder, self.options.settings)
+
+    def explain(self) -> DataFrame:
+        """Store the factor by which each feature moved each forecast of the test days."""
+        rows, forecaster = self.warehouse.features.read(), self.models.load_newest()
+        cutoffs, encoded = split_cutoffs(rows), forecaster.encoder.transform(rows)
+        factors = explain_forecasts(forecaster.model, encoded.where(cutoffs.is_train), encoded.where(cutoffs.is_test))
+        return self.warehouse.table("explanations").replace(factors)
+
     def score(self) -> DataFrame:
         """Store the newest model's prediction for every feature row."""
         rows, forecaster = self.warehouse.features.read(), self.models.load_newest()
@@ -98,6 +117,15 @@ class Commands:
         forecaster, origin = self.models.load_newest(), last_export_day(data.export)
         return forecasting.forecast_ahead(data.series, data.calendar, forecaster, origin, output)
 
+    def launch(self) -> DataFrame:
+        """Label the input folder's new listings and store their first forecasts, without retraining."""
+        listings, labels = self.inputs.table("new_listings"), self.warehouse.labels.read()
+        return assortment.forecast_new_listings(listings, labels, *self._launching())
+
+    def assortment(self) -> DataFrame:
+        """Store a 28-day forecast for every series, also those that the model cannot score."""
+        return assortment.forecast_assortment(self.inputs, self.warehouse.labels.read(), *self._launching())
+
     def predict(self) -> DataFrame:
         """Answer the input folder's forecast requests."""
         requests = self.inputs.table("forecast_requests")
@@ -132,6 +160,11 @@ class Commands:
         rows = series_history(self.warehouse.features.read(), options.item, options.store, options.until)
         return rows.orderBy("row_no", ascending=False)
 
+    def lookup(self) -> DataFrame:
+        """Show one series' report and backtest."""
+        series, calls = (self.options.item, self.options.store), f"{self.warehouse.folder}/lookup_calls"
+        return forecasting.look_up_series(*series, *self._serving(), calls).orderBy("date", ascending=False)
+
     def update(self) -> DataFrame:
         """Merge the input folder's reports and price lines, refresh the features and score the new days."""
         feed, lines = self.inputs.table("sales_feed"), self.inputs.table("price_lines")
@@ -184,8 +217,13 @@ def build_parser() -> argparse.ArgumentParser:
     train = command("train", "warehouse", "fit")
     train.add_argument("--validation-days", type=int, default=VALIDATION_DAYS)
     train.add_argument("--test-days", type=int, default=TEST_DAYS)
+    train.add_argument("--split-on-item", action="store_true", help="make every item a category of its own")
+    command("retrain", "warehouse", "fit")
+    command("explain", "warehouse")
     command("score", "warehouse")
     command("forecast", "inputs", "warehouse")
+    command("launch", "inputs", "warehouse", "language")
+    command("assortment", "inputs", "warehouse", "language")
     command("predict", "inputs", "warehouse", "language")
     command("serve", "inputs", "warehouse", "language", "trigger")
     command("follow", "inputs", "warehouse", "trigger").add_argument("table", choices=LIVE_TABLES)
@@ -196,6 +234,9 @@ def build_parser() -> argparse.ArgumentParser:
     history.add_argument("item")
     history.add_argument("store")
     history.add_argument("--until", type=date.fromisoformat)
+    lookup = command("lookup", "inputs", "warehouse", "language")
+    lookup.add_argument("item")
+    lookup.add_argument("store")
     command("update", "inputs", "warehouse")
     command("chain", "raw", "warehouse", "language", "fit")
     query = command("query", "inputs")

@@ -1,6 +1,7 @@
 """The text of the prompts, assembled from columns."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -31,8 +32,9 @@ def _profile_line() -> Column:
     )
 
 
-def _listing_line() -> Column:
-    price = F.when(F.col("launch_price").isNotNull(), fixed_places(F.col("launch_price"), 2))
+def _listing_line(rounded: bool = True) -> Column:
+    exact = F.col("launch_price")
+    price = F.when(exact.isNotNull(), fixed_places(exact, 2) if rounded else exact.cast("string"))
     details = [F.coalesce(detail, F.lit("not given")) for detail in (F.col("dept_id"), F.col("cat_id"), price)]
     return F.format_string("- item %s | department %s | category %s | launch price %s", "item_id", *details)
 
@@ -46,6 +48,7 @@ BY_LISTING = ItemDescription(
     "The items are new and have not sold yet. Each line gives an item's id, department, category and price.",
     _listing_line,
 )
+BY_EXACT_PRICE = BY_LISTING._replace(line=partial(_listing_line, rounded=False))
 
 
 def archetype_prompt(batch_no: Column, lines: Column, legend: str) -> Column:

@@ -1,26 +1,73 @@
-"""Keeping a language model's answers, so that nothing is asked twice."""
+"""The log that every language-model call goes through, so that nothing is asked or paid for twice."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.language.backends import Backend
-from tillcast.operators.keyed import within_span
+from tillcast.session import stage
+from tillcast.sources import files
 from tillcast.sources.tables import StoredTable
 
 
 def unanswered(rows: DataFrame, answers: StoredTable) -> DataFrame:
-    """The rows whose key ``answers`` does not hold yet. Of a clustered table, only their span is read."""
+    """The rows whose key ``answers`` does not hold yet. Of a clustered table, only the part near them is read."""
     if not answers.exists():
         return rows
-    known = answers.read()
-    if answers.cluster_by:
-        known = known.where(within_span(rows, answers.cluster_by[0]))
-    return rows.join(known, answers.key, "left_anti").select(rows.columns)
+    return rows.join(answers.read_near(rows), answers.key, "left_anti").select(rows.columns)
 
 
-def record_replies(calls: DataFrame, backend: Backend, log: StoredTable) -> DataFrame:
-    """Send each call that is not in ``log`` to the backend, and return the log with the new replies.
+class CallLog:
+    """Calls with their prompts and raw replies, under ``folder``.
 
-    A failed call is logged with a null reply, so it is not tried again either.
+    A call is identified by its backend's name, its prompt and the columns that say what it is ``about``.
     """
-    log.upsert(backend.answer(unanswered(calls, log), spread_by=log.key))
-    return log.read()
+
+    def __init__(self, spark: SparkSession, folder: str, about: list[str]):
+        self.table = StoredTable(spark, folder, ["call_id"], about)
+
+    def ask(self, calls: DataFrame, backend: Backend, number: Column | None = None) -> DataFrame:
+        """Add the ``reply`` to distinct ``calls``, sending to the backend only those that are not logged yet.
+
+        Each task makes about ``backend.calls_per_task`` calls, consecutive ones if they have a ``number``,
+        and publishes the replies the moment it ends. So the whole cluster works at once, yet a stopped run
+        loses only the calls of unfinished tasks. A failed call is logged with a null reply and not tried again.
+        """
+        identity = F.to_json(F.struct(F.lit(backend.name).alias("backend"), *self.table.cluster_by))
+        calls = calls.withColumn("call_id", F.sha2(F.concat(identity, "prompt"), 256))
+        if not self.recover():
+            self._send(calls, backend, number)
+            return self.table.read()
+        calls = stage(calls)
+        self._send(unanswered(calls, self.table), backend, number)
+        return calls.join(self.table.read_near(calls).select("call_id", "reply").hint("merge"), "call_id")
+
+    def recover(self) -> bool:
+        """Add to the table what finished tasks have published, and tell whether it now exists."""
+        spark, folder = self.table.spark, self._progress_folder()
+        if any(name.startswith("part-") for name in files.list_names(spark, folder)):
+            self.table.upsert(spark.read.parquet(folder).dropDuplicates(["call_id"]))
+        return self.table.exists()
+
+    def _progress_folder(self) -> str:
+        """Where replies gather until they join the table. Joining it moves on to a new, empty folder."""
+        newest = self.table.newest()
+        return f"{self.table.folder}/progress/{newest.number if newest else 0:08d}"
+
+    def _send(self, calls: DataFrame, backend: Backend, number: Column | None) -> None:
+        if backend.calls_per_task is None:
+            self.table.upsert(backend.answer(calls))
+            return
+        calls = stage(calls)
+        tasks = max(1, math.ceil(calls.count() / backend.calls_per_task))
+        group = F.hash("call_id") if number is None else F.floor(number / backend.calls_per_task)
+        calls = calls.withColumn("task", F.pmod(group, F.lit(tasks)).cast("int"))
+        if tasks > backend.tasks_per_job:
+            calls = stage(calls.repartitionByRange("task").sortWithinPartitions("task"))
+        for first in range(0, tasks, backend.tasks_per_job):
+            count = min(backend.tasks_per_job, tasks - first)
+            wave = calls.where(F.col("task").between(first, first + count - 1)).repartitionById(count, F.col("task") - first)
+            writer = backend.answer(wave.drop("task")).write.mode("append")
+            writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(self._progress_folder())
+            self.recover()

@@ -6,11 +6,12 @@ from tillcast.columns import SERIES_DATE
 from tillcast.jobs.features import build_feature_table
 from tillcast.jobs.ingest import ingest_csv
 from tillcast.jobs.labelling import label_items, seed_labels
-from tillcast.jobs.training import train_forecaster
-from tillcast.language.backends import Backend
-from tillcast.models.registry import load_forecaster
+from tillcast.jobs.training import train_forecaster, training_digest
+from tillcast.language.backends import LiveBackend
+from tillcast.models.registry import ModelRegistry, load_forecaster
 from tillcast.models.settings import FULL_FIT, BoostingSettings
 from tillcast.operators.profiles import item_profile
+from tillcast.operators.splits import split_cutoffs
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -18,24 +19,31 @@ def raw_to_forecast(
     spark: SparkSession,
     raw_folder: str,
     work_folder: str,
-    backend: Backend,
+    backend: LiveBackend,
     saved_labels: DataFrame | None = None,
     settings: BoostingSettings = FULL_FIT,
     multi_line: bool = False,
 ) -> DataFrame:
     """Ingest, build features, label, train and forecast, each stage reading what the earlier ones wrote.
 
-    A failed stage stops the chain. A restart keeps the converted tables and the saved labels, and,
-    as training is seeded, ends with the same forecasts.
+    A failed stage stops the chain. A restart reuses every stage that finished: the converted tables, the
+    feature table, the saved labels and the model that was trained on them with the same settings.
     """
     warehouse = Warehouse(spark, work_folder)
     inputs = ingest_csv(spark, raw_folder, f"{work_folder}/raw", multi_line)
-    features = build_feature_table(spark, inputs.folder, warehouse.features.folder)
+    if not warehouse.features.exists():
+        build_feature_table(spark, inputs.folder, warehouse.features.folder)
 
     if saved_labels is not None:
         seed_labels(warehouse.labels, saved_labels)
     label_items(item_profile(inputs.export, inputs.prices), backend, warehouse.labels)
 
-    run = train_forecaster(features, warehouse.labels.read(), f"{work_folder}/models", settings=settings)
-    scored = load_forecaster(spark, run.bundle).predict(run.data.test)
+    features, labels = warehouse.features.read(), warehouse.labels.read()
+    models, digest = ModelRegistry(spark, warehouse.model_folder), training_digest(features, labels, settings)
+    if finished := models.trained_on(digest):
+        bundle, test = models.bundle(finished["name"]), features.where(split_cutoffs(features).is_test)
+    else:
+        run = train_forecaster(features, labels, models.folder, settings=settings, trained_on=digest)
+        bundle, test = run.bundle, run.data.test
+    scored = load_forecaster(spark, bundle).predict(test)
     return warehouse.test_forecasts.replace(scored.select(*SERIES_DATE, "sales", "llm_archetype", "predicted_sales"))

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import SERIES, SERIES_DATE
-from tillcast.jobs.calls import record_replies, unanswered
+from tillcast.jobs.calls import CallLog, unanswered
 from tillcast.language.backends import Backend
 from tillcast.models.forecaster import Forecaster, Model
 from tillcast.models.recursive import recursive_forecast
 from tillcast.operators import holdout, requests
-from tillcast.operators.accuracy import compare_forecasts
-from tillcast.operators.adjustment import adjust_forecasts, final_forecasts, forecast_prompts
+from tillcast.operators.accuracy import compare_by_series, compare_forecasts
+from tillcast.operators.adjustment import final_forecasts, forecast_prompts
 from tillcast.operators.features import HORIZON_DAYS
 from tillcast.operators.splits import HOLDOUT_ROWS
-from tillcast.session import staged
+from tillcast.session import stage, staged
 from tillcast.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -59,11 +59,13 @@ def predict_requests(
     """Answer the requests that ``responses`` lacks, and return all responses.
 
     A bad request gets a status, and a failed call the rounded baseline. Requests that ask the same
-    question have the same prompt, so they share one call.
+    question, now or later, share one call. Calls are logged in the folder ``calls`` of the responses.
     """
     with staged(unanswered(requests.parse_requests(incoming), responses)) as parsed:
-        scored = forecaster.predict(requests.question_rows(parsed, features, calendar))
-        responses.upsert(requests.forecast_responses(parsed, adjust_forecasts(scored, backend)))
+        prompts = forecast_prompts(forecaster.predict(requests.question_rows(parsed, features, calendar)))
+        calls = prompts.select(*SERIES_DATE, "asked", "sales", "predicted_sales", "prompt")
+        answered = CallLog(responses.spark, f"{responses.folder}/calls", SERIES).ask(calls, backend)
+        responses.upsert(requests.forecast_responses(parsed, final_forecasts(answered), calendar))
     return responses.read()
 
 
@@ -71,14 +73,15 @@ def request_prompts(parsed: DataFrame, features: DataFrame, calendar: DataFrame,
     """Per valid request, its ``prompt``, with the history, event and baseline that went into it."""
     prompts = forecast_prompts(forecaster.predict(requests.question_rows(parsed, features, calendar)))
     details = ["history_text", "event_name", "predicted_sales", "prompt"]
-    answered = requests.attach_answers(parsed, prompts.select(*requests.QUESTION, *details))
+    answered = requests.attach_answers(parsed, prompts.select(*SERIES_DATE, "asked", *details), calendar)
     return answered.where("status = 'ok'").select("request_id", *SERIES_DATE, *details)
 
 
-def adjust_requests(prompts: DataFrame, backend: Backend, reply_log: StoredTable) -> DataFrame:
+def adjust_requests(prompts: DataFrame, backend: Backend, log_folder: str) -> DataFrame:
     """Make and log one call per row of :func:`request_prompts`, and read the forecasts from the log."""
     outcome = F.when(F.col("reply").isNull(), "failed").when(F.col("used_fallback"), "no_number")
-    adjusted = final_forecasts(record_replies(prompts.drop("history_text"), backend, reply_log))
+    calls = CallLog(prompts.sparkSession, log_folder, ["request_id"])
+    adjusted = final_forecasts(calls.ask(prompts.drop("history_text"), backend))
     return adjusted.select("request_id", outcome.otherwise("adjusted").alias("outcome"), "reply", "final_prediction")
 
 
@@ -93,11 +96,38 @@ def backtest(
 ) -> DataFrame:
     """Store the plain and the adjusted forecast of each series' last rows, and log which did better.
 
-    With ``series``, only those are tested, and the language model is asked about no others.
+    With ``series``, only those are read and tested. Calls are logged in the folder ``calls`` of the output.
     """
+    spark = features.sparkSession
     if series is not None:
-        features = features.join(series, SERIES, "left_semi")
-    forecasts = holdout.holdout_forecasts(features, calendar, forecaster, backend, holdout_rows)
-    stored = StoredTable(features.sparkSession, output_folder).replace(forecasts)
-    log.info("Backtest: %s", compare_forecasts(stored).first().asDict())
+        features = requests.only_series(features, series)
+    prompts = holdout.holdout_prompts(features, calendar, forecaster, holdout_rows)
+    answered = CallLog(spark, f"{output_folder}/calls", SERIES).ask(prompts, backend)
+    stored = StoredTable(spark, output_folder).replace(holdout.holdout_forecasts(answered))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Backtest: %s", compare_forecasts(stored).first().asDict())
     return stored
+
+
+def look_up_series(
+    item_id: str,
+    store_id: str,
+    features: DataFrame,
+    calendar: DataFrame,
+    forecaster: Forecaster,
+    backend: Backend,
+    log_folder: str,
+) -> DataFrame:
+    """One series' report and backtest, from the few pages of the sorted feature table that can hold it.
+
+    A series without feature rows gives no rows.
+    """
+    rows = stage(features.where((F.col("item_id") == item_id) & (F.col("store_id") == store_id)))
+    prompts = holdout.holdout_prompts(rows, calendar, forecaster)
+    tested = holdout.holdout_forecasts(CallLog(rows.sparkSession, log_folder, SERIES).ask(prompts, backend))
+    report = holdout.forecast_report(rows, forecaster).join(compare_by_series(tested), SERIES)
+    return report.join(tested.select(*SERIES_DATE, "hybrid_forecast"), SERIES_DATE, "left").select(
+        *SERIES_DATE,
+        *("sales", "is_holdout", "predicted_sales", "hybrid_forecast"),
+        *("history_avg", "llm_archetype", "validation_mae", "base_mae", "hybrid_mae"),
+    )

@@ -1,24 +1,20 @@
 """Having a language model assign demand archetypes, in a run that can be stopped and resumed."""
 
 import logging
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.prompts import BY_PROFILE, ItemDescription
-from tillcast.jobs.calls import unanswered
-from tillcast.language.backends import Backend
+from tillcast.jobs.calls import CallLog, unanswered
+from tillcast.language.backends import LiveBackend
 from tillcast.operators import labels
-from tillcast.sources import files
 from tillcast.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 SAVE_EVERY = 5
-TASKS_PER_JOB = 10_000
-
-_PROGRESS_SCHEMA = "item_id string, batch_no bigint, llm_archetype string"
 
 
 def _without_reply(rows: DataFrame) -> DataFrame:
@@ -31,34 +27,18 @@ def seed_labels(table: StoredTable, saved: DataFrame) -> None:
         table.replace(_without_reply(saved))
 
 
-def _progress_folder(table: StoredTable) -> str:
-    """Where labels gather until they join the table. Joining it moves on to a new, empty folder."""
-    newest = table.newest()
-    return f"{table.folder}/progress/{newest.number if newest else 0:08d}"
-
-
-def _absorb_progress(table: StoredTable) -> DataFrame | None:
-    """Add to the table, and return, the labels that a finished or a stopped run has published."""
-    folder = _progress_folder(table)
-    if not files.exists(table.spark, folder):
-        return None
-    added = table.spark.read.schema(_PROGRESS_SCHEMA).parquet(folder)
-    table.upsert(_without_reply(added).dropDuplicates(["item_id"]))
-    return added
-
-
-def _label_and_save(calls: DataFrame, tasks: range, backend: Backend, table: StoredTable) -> DataFrame:
-    """Make the calls whose ``task`` lies in ``tasks``. Each task's file appears as soon as that task ends."""
-    place = (F.col("task") - tasks.start).cast("int")
-    calls = calls.where(place.between(0, len(tasks) - 1)).repartitionById(len(tasks), place)
-    checked = labels.validate_labels(backend.answer(calls)).select("item_id", "batch_no", "llm_archetype")
-    checked.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(_progress_folder(table))
-    return _absorb_progress(table)
+def _resume(table: StoredTable) -> CallLog:
+    """The table's log of calls, after saving any labels that a stopped run left in it."""
+    calls = CallLog(table.spark, f"{table.folder}/calls", ["batch_no"])
+    if calls.recover():
+        logged = _without_reply(labels.validate_labels(calls.table.read()))
+        table.upsert(unanswered(logged, table).dropDuplicates(["item_id"]))
+    return calls
 
 
 def label_items(
     items: DataFrame,
-    backend: Backend,
+    backend: LiveBackend,
     table: StoredTable,
     description: ItemDescription = BY_PROFILE,
     trial_items: int | None = None,
@@ -67,28 +47,25 @@ def label_items(
 ) -> DataFrame:
     """Label the ``items`` that ``table`` lacks, add them to it, and return them with their ``batch_no``.
 
-    Each task makes ``save_every`` calls and publishes its labels the moment it ends. So the whole
-    cluster works at once, yet a stopped run loses only the calls of unfinished tasks, and the next
-    run picks up the rest. With ``trial_items``, only that many pending items are labelled.
+    Replies are logged after every ``save_every`` calls, and the next run picks up where a stopped one
+    left off. With ``trial_items``, only that many pending items are labelled.
     """
-    _absorb_progress(table)
+    calls = _resume(table)
     pending = unanswered(items, table)
     if trial_items is not None:
         pending = labels.trial_items(pending, trial_items)
 
-    batched = labels.assign_batches(pending, batch_size)
-    tasks = range((batched.agg(F.max("batch_no")).first()[0] or 0) // save_every + 1)
-    calls = labels.archetype_prompts(batched, description).selectExpr("*", f"batch_no DIV {save_every} AS task")
-    added = [
-        _label_and_save(calls, tasks[first : first + TASKS_PER_JOB], backend, table)
-        for first in tasks[::TASKS_PER_JOB]
-    ]
-    log.info("Items per archetype: %s", dict(table.read().groupBy("llm_archetype").count().collect()))
-    return reduce(DataFrame.unionByName, added)
+    prompts = labels.archetype_prompts(labels.assign_batches(pending, batch_size), description)
+    answered = calls.ask(prompts, replace(backend, calls_per_task=save_every), F.col("batch_no"))
+    added = labels.validate_labels(answered).select("item_id", "batch_no", "llm_archetype")
+    table.upsert(_without_reply(added))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Items per archetype: %s", dict(table.read().groupBy("llm_archetype").count().collect()))
+    return added
 
 
 def merge_labels(replies: DataFrame, table: StoredTable) -> DataFrame:
     """Recover labels from a log of calls: items that ``table`` lacks get their first recorded answer."""
-    _absorb_progress(table)
+    _resume(table)
     table.upsert(unanswered(labels.first_labels(labels.recorded_labels(replies)), table))
     return table.read()

@@ -1,5 +1,6 @@
 """Training forecasters on a date split and registering them."""
 
+import hashlib
 import logging
 from collections import Counter
 from collections.abc import Sequence
@@ -7,17 +8,19 @@ from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.columns import CYCLICAL_FEATURES
 from tillcast.models.boosting import boost
 from tillcast.models.forecaster import Forecaster
 from tillcast.models.linear import LinearModel
 from tillcast.models.per_store import fit_store_models
-from tillcast.models.registry import ModelRegistry
+from tillcast.models.registry import SERVING_KIND, ModelRegistry
 from tillcast.models.settings import FULL_FIT, TWEEDIE_POWER, BoostingSettings
 from tillcast.operators.accuracy import forecast_errors
+from tillcast.operators.calendar import cyclical_features
 from tillcast.operators.encoding import FeatureEncoder
-from tillcast.operators.features import BUFFERED_FEATURES
+from tillcast.operators.features import BUFFERED_FEATURES, PackedFeatures
 from tillcast.operators.splits import TEST_DAYS, VALIDATION_DAYS, Cutoffs, split_cutoffs
 from tillcast.sources.tables import StoredTable
 
@@ -33,6 +36,21 @@ DIRECT_FEATURES = (
     *CYCLICAL_FEATURES,
 )
 LAUNCH_FEATURES = ("llm_archetype", "store_id", "dept_id", "sell_price", "wday", "month")
+IDENTITY_FEATURES = ("item_id", "store_id", "price_rel_mean", *CYCLICAL_FEATURES)
+
+Features = DataFrame | PackedFeatures
+
+
+def last_rows(features: Features, count: int) -> DataFrame:
+    """Feature rows that include the last ``count`` of every series, and so the ``count`` latest dates."""
+    return features.rows(count) if isinstance(features, PackedFeatures) else features
+
+
+def training_digest(features: DataFrame, labels: DataFrame, settings: BoostingSettings) -> str:
+    """A name for the content of a fit's inputs, whatever the order of their rows."""
+    tables = features, labels.select("item_id", "llm_archetype")
+    checksums = [tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()) for rows in tables]
+    return hashlib.sha256(repr((checksums, settings)).encode()).hexdigest()
 
 
 class TrainingSet(NamedTuple):
@@ -44,11 +62,15 @@ class TrainingSet(NamedTuple):
     encoded: DataFrame
 
     @classmethod
-    def prepare(cls, features: DataFrame, labels: DataFrame, cutoffs: Cutoffs) -> "TrainingSet":
+    def prepare(cls, features: Features, labels: DataFrame, cutoffs: Cutoffs) -> "TrainingSet":
+        """Packed series are encoded before their days are unpacked, so no size of catalogue shuffles daily rows."""
         if labels is None:
             raise ValueError("Training needs the table of item archetypes")
-        encoder = FeatureEncoder.fit(features.where(cutoffs.is_train), labels)
-        return cls(features, cutoffs, encoder, encoder.transform(features))
+        is_packed = isinstance(features, PackedFeatures)
+        rows = features.rows() if is_packed else features
+        encoder = FeatureEncoder.fit(rows.where(cutoffs.is_train), labels)
+        with_items = features._replace(series=encoder.attach(features.series)).rows() if is_packed else encoder.attach(rows)
+        return cls(rows, cutoffs, encoder, cyclical_features(with_items))
 
     @property
     def validation(self) -> DataFrame:
@@ -80,31 +102,33 @@ def fit_forecasters(data: TrainingSet, candidates: Sequence[BoostingSettings]) -
     ]
 
 
-def register(forecaster: Forecaster, data: TrainingSet, model_folder: str) -> TrainingRun:
-    bundle = ModelRegistry(data.rows.sparkSession, model_folder).save(forecaster)
+def register(forecaster: Forecaster, data: TrainingSet, model_folder: str, **entry: str | None) -> TrainingRun:
+    bundle = ModelRegistry(data.rows.sparkSession, model_folder).save(forecaster, **entry)
     log.info("Saved %s with validation MAE %s", bundle, forecaster.mae)
     return TrainingRun(forecaster, data, bundle)
 
 
-def _train_trees(data: TrainingSet, model_folder: str, settings: BoostingSettings) -> TrainingRun:
+def _train_trees(data: TrainingSet, model_folder: str, settings: BoostingSettings, **entry: str | None) -> TrainingRun:
     (forecaster,) = fit_forecasters(data, [settings])
     splits = Counter(dict.fromkeys(forecaster.model.features, 0))
     splits.update(node.feature for tree in forecaster.model.trees for node in tree if node.feature)
     log.info("Splits per feature: %s", dict(splits.most_common()))
-    return register(forecaster, data, model_folder)
+    return register(forecaster, data, model_folder, **entry)
 
 
 def train_forecaster(
-    features: DataFrame,
+    features: Features,
     labels: DataFrame,
     model_folder: str,
     validation_days: int = VALIDATION_DAYS,
     test_days: int = TEST_DAYS,
     settings: BoostingSettings = FULL_FIT,
+    trained_on: str | None = None,
 ) -> TrainingRun:
     """Split the feature table by date, encode it, train the global boosted-tree model and register it."""
-    data = TrainingSet.prepare(features, labels, split_cutoffs(features, validation_days, test_days))
-    return _train_trees(data, model_folder, settings)
+    cutoffs = split_cutoffs(last_rows(features, validation_days + test_days + 1), validation_days, test_days)
+    data = TrainingSet.prepare(features, labels, cutoffs)
+    return _train_trees(data, model_folder, settings, kind=SERVING_KIND, trained_on=trained_on)
 
 
 def train_direct_forecaster(
@@ -112,12 +136,20 @@ def train_direct_forecaster(
 ) -> TrainingRun:
     """Train on ``buffered`` feature rows, for forecasts four weeks ahead that need no recursion."""
     data = data._replace(rows=buffered, encoded=data.encoder.transform(buffered))
-    return _train_trees(data, model_folder, replace(settings, features=DIRECT_FEATURES))
+    return _train_trees(data, model_folder, replace(settings, features=DIRECT_FEATURES), kind="direct")
 
 
 def train_launch_forecaster(data: TrainingSet, model_folder: str, settings: BoostingSettings = FULL_FIT) -> TrainingRun:
     """Train on only what is known of an item before its first sale."""
-    return _train_trees(data, model_folder, replace(settings, features=LAUNCH_FEATURES))
+    return _train_trees(data, model_folder, replace(settings, features=LAUNCH_FEATURES), kind="launch")
+
+
+def train_identity_forecaster(
+    data: TrainingSet, model_folder: str, settings: BoostingSettings = FULL_FIT
+) -> TrainingRun:
+    """Train on every item and store as a category of its own, without lags or target encoding."""
+    settings = replace(settings, features=IDENTITY_FEATURES, split_on_item=True)
+    return _train_trees(data, model_folder, settings, kind="identity")
 
 
 def train_linear_forecaster(data: TrainingSet, model_folder: str, power: float = TWEEDIE_POWER) -> TrainingRun:
@@ -125,7 +157,7 @@ def train_linear_forecaster(data: TrainingSet, model_folder: str, power: float =
     model = LinearModel.fit(data.encoded.where(data.cutoffs.is_train), power=power)
     forecaster = Forecaster(model, data.encoder, power=power)
     mae = forecast_errors(forecaster.predict(data.validation)).first()["mae"]
-    return register(replace(forecaster, mae=mae), data, model_folder)
+    return register(replace(forecaster, mae=mae), data, model_folder, kind="linear")
 
 
 def train_store_models(train: DataFrame, model_folder: str, power: float = TWEEDIE_POWER) -> DataFrame:

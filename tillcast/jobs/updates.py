@@ -9,12 +9,12 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import PRICE_KEY, SERIES, SERIES_DATE, SERIES_DAY
-from tillcast.jobs.features import refresh_feature_table
+from tillcast.columns import PRICE_KEY, SERIES_DATE, SERIES_DAY
+from tillcast.jobs.features import build_feature_table, days_after_sales, days_of_prices, refresh_feature_table
 from tillcast.jobs.ingest import quarantine_lines, quarantine_reports
 from tillcast.models.forecaster import Forecaster
 from tillcast.operators import feeds
-from tillcast.operators.keyed import newer_rows, within_span
+from tillcast.operators.keyed import narrow, newer_rows
 from tillcast.operators.series import last_export_day, normalize_prices, spread_sales, unpivot_sales
 from tillcast.session import side_by_side, staged
 from tillcast.sources.inputs import InputFolder
@@ -32,18 +32,18 @@ def seed_prices(warehouse: Warehouse, prices: DataFrame) -> None:
     """Start the stored price list from ``prices``, unless there is one already."""
     if not warehouse.prices.exists():
         source = ["'unchanged' AS outcome", "NULL::timestamp_ntz AS received_at", "NULL::bigint AS line_id"]
-        warehouse.prices.replace(normalize_prices(prices).selectExpr("*", *source))
+        warehouse.prices.replace(normalize_prices(prices).selectExpr("*", "sell_price AS seeded_price", *source))
 
 
 def merge_sales_feed(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame) -> DataFrame:
     """Upsert reports into the seeded sales history and return it.
 
     ``origin`` tells whether a day is as in the 'export', was 'replaced' by a report or was 'added' by
-    one. Only the stored days within the reports' span are read, and only changed rows written.
+    one. Only the periods that the reports touch are read, and only changed rows written.
     """
     quarantine_reports(feed, calendar, warehouse)
     with staged(feeds.current_reports(feed, calendar)) as current:
-        stored = warehouse.sales.read().where(within_span(current, "d"))
+        stored = narrow(warehouse.sales.read_near(current), current.select(SERIES_DAY))
         origin = F.when(F.col("stored.origin") != "added", "replaced").otherwise("added")
         changes = newer_rows(current, stored, SERIES_DAY, feeds.REPORT_ORDER).withColumn("origin", origin)
         warehouse.sales.upsert(changes.select(stored.columns))
@@ -53,30 +53,38 @@ def merge_sales_feed(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame)
 def upsert_prices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Upsert raw price lines into the seeded price list and return it.
 
-    ``outcome`` tells what a key's winning line did: 'inserted', 'updated' or left it 'unchanged'.
+    ``outcome`` compares a key's winning line with the seeded list: 'inserted', 'updated' or 'unchanged'.
     """
     quarantine_lines(lines, warehouse)
     with staged(feeds.current_prices(lines)) as current:
-        stored = warehouse.prices.read().where(within_span(current, "wm_yr_wk"))
+        stored = narrow(warehouse.prices.read_near(current), current.select(PRICE_KEY))
         outcome = (
-            F.when(F.col("stored").isNull(), "inserted")
-            .when(F.col("sell_price") == F.col("stored.sell_price"), "unchanged")
+            F.when(F.col("stored").isNull() | (F.col("stored.outcome") == "inserted"), "inserted")
+            .when(F.col("sell_price") == F.col("stored.seeded_price"), "unchanged")
             .otherwise("updated")
         )
         changes = newer_rows(current, stored, PRICE_KEY, feeds.LINE_ORDER).withColumn("outcome", outcome)
-        warehouse.prices.upsert(changes.select(stored.columns))
+        warehouse.prices.upsert(changes.withColumn("seeded_price", F.col("stored.seeded_price")).select(stored.columns))
     return warehouse.prices.read()
 
 
-def _stale_series(warehouse: Warehouse) -> DataFrame:
-    """The series whose sales or prices changed after the versions that the feature table is tagged with."""
-    if versions := re.fullmatch(r"sales(\d+)-prices(\d+)", warehouse.features.newest().tag or ""):
-        sales = warehouse.sales.changes_since(int(versions[1]))
-        prices = warehouse.prices.changes_since(int(versions[2]))
+def _stale_days(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
+    """The days whose features depend on sales or prices that changed after the versions the table is marked with."""
+    if versions := re.fullmatch(r"sales(\d+)-prices(\d+)", warehouse.features.mark()):
+        sales, prices = warehouse.sales.changes_since(int(versions[1])), warehouse.prices.changes_since(int(versions[2]))
     else:
-        sales = warehouse.sales.read().where(F.col("report_id").isNotNull())
-        prices = warehouse.prices.read().where(F.col("line_id").isNotNull())
-    return sales.select(SERIES).unionByName(prices.select(SERIES))
+        sales, prices = warehouse.sales.read(), warehouse.prices.read()
+    reported, repriced = sales.where(F.col("report_id").isNotNull()), prices.where(F.col("line_id").isNotNull())
+    return days_after_sales(reported).unionByName(days_of_prices(repriced, calendar))
+
+
+def _store_scores(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
+    scores = scored.select(*SERIES_DATE, "sales", "sell_price", "price_rel_mean", "predicted_sales")
+    if warehouse.scores.exists():
+        stored = warehouse.scores.read().drop("price_rel_mean")
+        scores = scores.join(stored.hint("merge"), stored.columns, "left_anti")
+    warehouse.scores.upsert(scores)
+    return warehouse.features.with_current_prices(warehouse.scores.read())
 
 
 def daily_update(
@@ -86,6 +94,9 @@ def daily_update(
 
     ``base`` holds the original export, calendar and price list. Nothing is refitted. Every stage can be
     repeated, and whatever a stopped update merged reaches the features in the next one.
+
+    What is written grows with the delivery, not with the history. Earlier days are scored again, because
+    their relative prices move with each new day, but only scores that have changed are stored.
     """
     export, calendar = base.export, base.calendar
 
@@ -97,13 +108,10 @@ def daily_update(
         seed_prices(warehouse, base.prices)
         return upsert_prices(warehouse, lines)
 
+    if not warehouse.features.exists():
+        build_feature_table(base.spark, base.folder, warehouse.features.folder)
     sales, prices = side_by_side(base.spark, [update_sales, update_prices])
-    reports = sales.where(F.col("report_id").isNotNull())
+    reports, stale = sales.where(F.col("report_id").isNotNull()), _stale_days(warehouse, calendar)
     versions = f"sales{warehouse.sales.newest().number}-prices{warehouse.prices.newest().number}"
-    stale = _stale_series(warehouse) if warehouse.features.exists() else None
     features = refresh_feature_table(warehouse.features, export, calendar, prices, reports, stale, versions)
-
-    scored = forecaster.predict(features.where(F.col("d") > last_export_day(export)))
-    return warehouse.scores.replace(
-        scored.select(*SERIES_DATE, "sales", "sell_price", "price_rel_mean", "predicted_sales")
-    )
+    return _store_scores(warehouse, forecaster.predict(features.where(F.col("d") > last_export_day(export))))

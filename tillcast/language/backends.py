@@ -1,8 +1,9 @@
 """The replaceable step that turns a table of prompts into a table of replies."""
 
 import warnings
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 import pyarrow as pa
@@ -11,40 +12,44 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.operators.keyed import latest
+from tillcast.session import stage
 
 Client = Callable[[str], str]
 
 
 class Backend(Protocol):
-    def answer(self, calls: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``reply`` to rows that have a ``prompt``. It is null where the call failed.
+    """``name`` tells a call log whose replies it holds. Calls that cost nothing have no ``calls_per_task``."""
 
-        The backend may repartition the calls by ``spread_by``; without it, it keeps their partitions.
-        """
+    name: str
+    calls_per_task: int | None
+    tasks_per_job: int | None
+
+    def answer(self, calls: DataFrame) -> DataFrame:
+        """Add ``reply`` to rows that have a ``prompt``. It is null where the call failed."""
 
 
 @dataclass(frozen=True)
 class LiveBackend:
-    """Makes one call per row from the executors.
+    """Makes one call per row from the executors. Every evaluation calls again, so jobs use it through a call log.
 
     ``connect`` runs once per task and returns a client: a function from a prompt to a reply. An error
     in ``connect`` fails the job; an error in a call leaves a warning in the executor's log, costs only
-    its row and is not retried. Calls that may be spread go to ``tasks`` tasks, by default one per core.
-    Every evaluation of the result calls again, so jobs store it before using it.
+    its row and is not retried. A stop costs at most ``calls_per_task`` calls per running task, and
+    ``tasks_per_job`` limits how many tasks call at once.
     """
 
     connect: Callable[[], Client]
-    tasks: int | None = None
+    name: str = "live"
+    calls_per_task: int = 100
+    tasks_per_job: int = 10_000
 
     @classmethod
-    def of(cls, client: Client, tasks: int | None = None) -> "LiveBackend":
+    def of(cls, client: Client, **options) -> "LiveBackend":
         """A backend for a client that needs no setting up."""
-        return cls(lambda: client, tasks)
+        return cls(lambda: client, **options)
 
-    def answer(self, calls: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    def answer(self, calls: DataFrame) -> DataFrame:
         connect = self.connect
-        if spread_by:
-            calls = calls.repartition(self.tasks or calls.sparkSession.sparkContext.defaultParallelism, *spread_by)
 
         @F.arrow_udf("string")
         def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -74,7 +79,13 @@ class RecordedBackend:
     """Replays recorded forecast replies by series and date. A day without one counts as a failed call."""
 
     replies: DataFrame
+    name = "recorded"
+    calls_per_task = tasks_per_job = None
+
+    @cached_property
+    def newest(self) -> DataFrame:
+        """One reply per series and date, worked out once however many batches ask."""
+        return stage(newest_forecast_replies(self.replies).selectExpr(*SERIES, "target_date AS date", "reply"))
 
-    def answer(self, calls: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
-        newest = newest_forecast_replies(self.replies).selectExpr(*SERIES, "target_date AS date", "reply")
-        return calls.join(newest, SERIES_DATE, "left")
+    def answer(self, calls: DataFrame) -> DataFrame:
+        return calls.join(self.newest, SERIES_DATE, "left")

@@ -12,6 +12,9 @@ from tillcast.functions.prompts import NO_EVENT, NO_HISTORY
 
 STAPLE, HIGH_TICKET, VOLATILE, SLOW_MOVING = ARCHETYPES
 
+# A stand-in answers in microseconds, so a task can take many more calls than with a real model.
+CALLS_PER_TASK = 5_000
+
 _PROFILE_LINE = re.compile(
     r"^- item (.*?) \| mean (\S+) \| deviation (\S+) \| zero days \S+ \| price (\S+)$", re.MULTILINE | re.DOTALL
 )

@@ -38,12 +38,13 @@ def _roll_forward(model: TreeEnsemble, batch: pa.RecordBatch, days: list[dict])
     return units[:, LOOKBACK_DAYS:]
 
 
-def recursive_forecast(
+def recursive_paths(
     series: DataFrame, calendar: DataFrame, forecaster: Forecaster, origin: int, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Forecast the ``horizon`` days after day ``origin`` for each packed series with a feature row on it.
+    """The ``path`` of forecasts for the days after day ``origin``, per packed series with a feature row on it.
 
-    A day whose week has no listed price keeps the price of the day before.
+    A day whose week has no listed price keeps the price of the day before. A series that runs past the
+    origin fails the job, because its mean price would know the future; cut it with ``export_until``.
     """
     model = forecaster.model
     if not isinstance(model, TreeEnsemble):
@@ -57,7 +58,7 @@ def recursive_forecast(
 
     starts = series.where(f"mean_price != 0 AND array_contains(feature_days, {origin})").selectExpr(
         *SERIES,
-        "mean_price",
+        f"IF(first_d + size(units) - 1 > {origin}, raise_error('A series runs past the origin'), mean_price) AS mean_price",
         f"{price} AS sell_price",
         f"array({', '.join(listed)}) AS listed_prices",
         f"slice(units, {origin + 2 - LOOKBACK_DAYS} - first_d, {LOOKBACK_DAYS}) AS recent_units",
@@ -69,7 +70,14 @@ def recursive_forecast(
             yield batch.select(SERIES).append_column("path", paths)
 
     schema = "item_id string, store_id string, path array<double>"
-    paths = forecaster.encoder.attach(starts).mapInArrow(roll, schema)
+    return forecaster.encoder.attach(starts).mapInArrow(roll, schema)
+
+
+def recursive_forecast(
+    series: DataFrame, calendar: DataFrame, forecaster: Forecaster, origin: int, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """The forecasts of :func:`recursive_paths`, with a row per series and day."""
+    paths = recursive_paths(series, calendar, forecaster, origin, horizon)
     steps = paths.selectExpr(*SERIES, "posexplode(path) AS (step, predicted_sales)")
     dated = join_calendar(steps.withColumn("d", F.col("step") + origin + 1), calendar)
     return dated.selectExpr(*SERIES, "step + 1 AS horizon", "date", "predicted_sales")

@@ -8,8 +8,9 @@ Everything is Parquet, so a bundle holds no pickled code and can be read with pl
 """
 
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.forecaster import Forecaster
@@ -21,7 +22,21 @@ from tillcast.sources import files
 from tillcast.sources.schemas import schema_of
 
 RUN_SCHEMA = f"{schema_of('model_runs')}, coefficients array<double>, power double, curve array<double>"
-ENTRY_SCHEMA = "run_id bigint, name string, trained_at timestamp_ntz, mae double, features array<string>"
+ENTRY_SCHEMA = (
+    "run_id bigint, name string, trained_at timestamp_ntz, mae double, features array<string>, "
+    "kind string, trained_on string, may_serve boolean, rival string, rival_test_mae double, test_mae double"
+)
+
+# The kind of model that scores feature rows for reports, requests and the recursive forecast.
+SERVING_KIND = "global"
+
+
+class Trial(NamedTuple):
+    """How a candidate did on the test days against ``rival``, the run that was serving."""
+
+    rival: str
+    rival_test_mae: float
+    test_mae: float
 
 
 def newest_run(runs: DataFrame) -> DataFrame:
@@ -50,8 +65,17 @@ class ModelRegistry:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def save(self, forecaster: Forecaster) -> str:
-        """Save a bundle and return its folder. It is registered last, so a half-saved one is never found."""
+    def bundle(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def save(
+        self, forecaster: Forecaster, kind: str = SERVING_KIND, trained_on: str | None = None, trial: Trial | None = None
+    ) -> str:
+        """Save a bundle and return its folder. It is registered last, so a half-saved one is never found.
+
+        It succeeds only runs of its own ``kind``, and after a ``trial`` only if it won. ``trained_on`` names
+        its inputs, so that a rerun can find it.
+        """
         now = datetime.now(UTC)
         record = forecaster.model.to_record() | {
             "run_id": round(now.timestamp() * 1e6),
@@ -60,8 +84,12 @@ class ModelRegistry:
             "mae": forecaster.mae,
             "power": forecaster.power,
             "curve": forecaster.curve,
+            "kind": kind,
+            "trained_on": trained_on,
+            "may_serve": trial is None or trial.test_mae < trial.rival_test_mae,
+            **(trial._asdict() if trial else {}),
         }
-        bundle = f"{self.folder}/{record['name']}"
+        bundle = self.bundle(record["name"])
         forecaster.encoder.save(f"{bundle}/encoder")
         local_table(self.spark, [record], RUN_SCHEMA).write.parquet(f"{bundle}/run")
         local_table(self.spark, [record], ENTRY_SCHEMA).write.parquet(f"{self.folder}/registry", "append")
@@ -75,8 +103,18 @@ class ModelRegistry:
 
     def tree_runs(self) -> DataFrame:
         """The registered boosted-tree models, as the table of runs that the model reports take."""
-        paths = [f"{self.folder}/{entry['name']}/run" for entry in self.entries().select("name").collect()]
+        paths = [f"{self.bundle(entry['name'])}/run" for entry in self.entries().select("name").collect()]
         return self.spark.read.schema(RUN_SCHEMA).parquet(*paths).where(F.col("nodes").isNotNull())
 
-    def load_newest(self) -> Forecaster:
-        return load_forecaster(self.spark, f"{self.folder}/{newest_run(self.entries()).first()['name']}")
+    def trained_on(self, inputs: str) -> Row | None:
+        """The entry of the first run that was saved for these inputs, if any."""
+        if not files.exists(self.spark, f"{self.folder}/registry"):
+            return None
+        return self.entries().where(F.col("trained_on") == inputs).orderBy("run_id").first()
+
+    def newest_entry(self, kind: str = SERVING_KIND) -> Row:
+        """The entry of the newest run of a kind, leaving out candidates that lost their trial."""
+        return newest_run(self.entries().where((F.col("kind") == kind) & F.col("may_serve"))).first()
+
+    def load_newest(self, kind: str = SERVING_KIND) -> Forecaster:
+        return load_forecaster(self.spark, self.bundle(self.newest_entry(kind)["name"]))

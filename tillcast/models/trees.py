@@ -125,6 +125,10 @@ class TreeEnsemble:
             if name in batch.schema.names
         }
 
+    def leaves(self, columns: Columns, rows: int) -> Iterator[np.ndarray]:
+        """Per tree, the leaf that each row ends in."""
+        return (np.broadcast_to(reached_leaves(tree, columns), rows) for tree in self._coded_trees)
+
     def staged_predictions(self, columns: Columns, rows: int) -> Iterator[np.ndarray]:
         """The predictions of the first tree, the first two, and so on."""
         scores = np.full(rows, self.base_score)

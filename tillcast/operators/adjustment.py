@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import SERIES_DATE
 from tillcast.functions.numbers import whole_units
 from tillcast.functions.prompts import forecast_prompt, history_text
 from tillcast.functions.replies import reply_units
-from tillcast.language.backends import Backend
 
 
 def forecast_prompts(scored: DataFrame, with_rolling_means: bool = True) -> DataFrame:
@@ -21,8 +19,3 @@ def final_forecasts(answered: DataFrame) -> DataFrame:
     units = reply_units(F.col("reply"))
     final = F.coalesce(units, whole_units(F.col("predicted_sales")))
     return answered.withColumns({"final_prediction": final, "used_fallback": units.isNull()})
-
-
-def adjust_forecasts(scored: DataFrame, backend: Backend, with_rolling_means: bool = True) -> DataFrame:
-    """Prompt the backend once per scored row, with the calls spread evenly over the cluster."""
-    return final_forecasts(backend.answer(forecast_prompts(scored, with_rolling_means), spread_by=SERIES_DATE))

@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.functions.numbers import absolute_error, smoothed_mean
 from tillcast.operators.calendar import calendar_features
-from tillcast.operators.encoding import FeatureEncoder
+from tillcast.operators.encoding import FeatureEncoder, attach_archetype
 
 LAUNCH_DAYS = 28
 
 
-def archetype_baselines(listings: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """Add ``llm_archetype``, its ``train_rows`` and ``baseline``: its smoothed mean daily sales."""
+def archetype_baselines(listings: DataFrame, encoder: FeatureEncoder, labels: DataFrame | None = None) -> DataFrame:
+    """Add ``llm_archetype``, its ``train_rows`` and ``baseline``: its smoothed mean daily sales in training.
+
+    Archetypes come from the current ``labels``, or else from those that the encoder was fitted with.
+    """
+    labelled = encoder.attach(listings) if labels is None else attach_archetype(listings, labels)
     one_row_per_archetype = encoder.items.groupBy("llm_archetype").agg(
         F.sum("train_rows").alias("train_rows"), F.sum("train_units").alias("train_units")
     )
-    rows = encoder.attach(listings).join(F.broadcast(one_row_per_archetype), "llm_archetype", "left")
+    rows = labelled.join(F.broadcast(one_row_per_archetype), "llm_archetype", "left")
     baseline = smoothed_mean(F.col("train_units"), F.col("train_rows"), encoder.global_mean)
     return rows.fillna(0, ["train_rows", "train_units"]).select(
         *listings.columns, "llm_archetype", "train_rows", baseline.alias("baseline")

@@ -1,6 +1,7 @@
 """Daily feature rows, unpacked from packed series without a shuffle or a sort."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,6 +110,16 @@ def feature_rows(series: DataFrame, calendar: DataFrame, last: int | None = None
     return _finish_days(featured, calendar).selectExpr(*FEATURE_TABLE_COLUMNS, *carried)
 
 
+class PackedFeatures(NamedTuple):
+    """The feature table, not yet unpacked from its series."""
+
+    series: DataFrame
+    calendar: DataFrame
+
+    def rows(self, last: int | None = None) -> DataFrame:
+        return feature_rows(self.series, self.calendar, last)
+
+
 def buffered_rows(series: DataFrame, calendar: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """From priced series, the complete rows of lags and means that are all known ``horizon`` days ahead."""
     days = _unpack_days(pack_weekly_units(pack_feature_days(series, shift=horizon)), calendar, "feature_days")

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.functions.numbers import absolute_error
-from tillcast.language.backends import Backend
 from tillcast.models.forecaster import Forecaster
-from tillcast.operators.adjustment import adjust_forecasts
+from tillcast.operators.adjustment import final_forecasts, forecast_prompts
 from tillcast.operators.calendar import join_events
 from tillcast.operators.encoding import attach_archetype
 from tillcast.operators.requests import CONTEXT_DAYS
@@ -33,21 +32,28 @@ def series_holdout(
     return tail.where(F.col("rows_from_end") <= rows).withColumn("step_no", step_no)
 
 
-def holdout_forecasts(
+def holdout_prompts(
     features: DataFrame,
     calendar: DataFrame,
     forecaster: Forecaster,
-    backend: Backend,
     rows: int = HOLDOUT_ROWS,
     context_rows: int = CONTEXT_DAYS,
 ) -> DataFrame:
-    """Per holdout row, the model's forecast and the one adjusted by the language model."""
+    """Per holdout row, the model's forecast and the prompt that asks a language model to adjust it."""
     scored = forecaster.predict(series_holdout(features, calendar, rows, context_rows))
-    return adjust_forecasts(scored, backend, with_rolling_means=False).selectExpr(
+    history_units = "array_join(CAST(history.sales AS array<string>), ',') AS history_units"
+    return forecast_prompts(scored, with_rolling_means=False).selectExpr(
+        *SERIES_DATE, "step_no", "sales", history_units, "predicted_sales", "prompt"
+    )
+
+
+def holdout_forecasts(answered: DataFrame) -> DataFrame:
+    """The plain and the adjusted forecast for rows of :func:`holdout_prompts` that have their ``reply``."""
+    return final_forecasts(answered).selectExpr(
         *SERIES_DATE,
         "step_no",
         "sales",
-        "array_join(CAST(history.sales AS array<string>), ',') AS history_units",
+        "history_units",
         "predicted_sales AS base_forecast",
         "final_prediction AS hybrid_forecast",
         "used_fallback",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SALTS = 1024
 BROADCAST_ROWS = 1_000_000
+LISTED_VALUES = 200
 
 
 def sized(lookup: DataFrame, row_count: int) -> DataFrame:
@@ -29,8 +30,7 @@ def spread_small(scan: DataFrame, key: Sequence[str]) -> DataFrame:
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that sorts last by ``order``.
 
-    An aggregate rather than a window: each task reduces its share of a key to one row before the
-    shuffle, and it works on streams too.
+    An aggregate rather than a window: each task reduces its share of a key to one row before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*key, *order)]
     newest = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("newest"))
@@ -48,10 +48,22 @@ def newer_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order
     return incoming.join(previous.hint("merge"), list(key), "left").where(F.col("stored").isNull() | is_later)
 
 
-def within_span(rows: DataFrame, column: str) -> Column:
-    """A filter for the range that ``column`` covers in ``rows``, in a form that reaches Parquet scans."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return F.lit(False) if low is None else F.col(column).between(low, high)
+def among(rows: DataFrame, column: str) -> Column:
+    """A filter that passes every value of ``column`` in ``rows``, in a form that reaches Parquet scans.
+
+    Up to ``LISTED_VALUES`` values are listed, and more are described by their span.
+    """
+    low, high, estimate = rows.agg(F.min(column), F.max(column), F.approx_count_distinct(column)).first()
+    if low is None:
+        return F.lit(False)
+    if estimate > LISTED_VALUES:
+        return F.col(column).between(low, high)
+    return F.col(column).isin([low] if low == high else [row[0] for row in rows.select(column).distinct().collect()])
+
+
+def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the stored or cheap ``keys``. Unless those are very many, no row is shuffled."""
+    return rows.join(sized(keys, keys.count()), keys.columns, "left_semi").select(rows.columns)
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:

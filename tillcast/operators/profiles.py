@@ -1,5 +1,6 @@
 """Each item's demand and price in four numbers, over all stores and days."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,3 +49,12 @@ def listing_profile(listings: DataFrame) -> DataFrame:
         F.min("cat_id").alias("cat_id"),
         F.avg("sell_price").alias("launch_price"),
     )
+
+
+def dearest_listing_profile(listings: DataFrame) -> DataFrame:
+    """Like :func:`listing_profile`, with the item's highest finite price as its ``launch_price``."""
+    return listings.groupBy("item_id").agg(
+        F.min("dept_id").alias("dept_id"),
+        F.min("cat_id").alias("cat_id"),
+        F.max(F.when(F.abs("sell_price") < math.inf, F.col("sell_price"))).alias("launch_price"),
+    )

@@ -1,7 +1,8 @@
 """Checking forecast requests and looking up what they ask about.
 
 Requests crowd on popular items. They are therefore reduced to distinct *questions* (series, date
-and length of history) before any look-up, and the answers are joined back with a salt.
+and length of history) before any look-up, and the answers are joined back with a salt. The requested
+items are pushed into the one scan of the features, so a few requests read little of a sorted table.
 
 ``features`` may be the feature table, or the packed series that it is made from. The latter is much
 faster, because only the days that the questions need are ever unpacked.
@@ -16,10 +17,10 @@ from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.functions.dates import strict_date
 from tillcast.operators.calendar import join_events
 from tillcast.operators.features import feature_rows
-from tillcast.operators.keyed import salted_lookup
+from tillcast.operators.keyed import among, narrow, salted_lookup
 
 CONTEXT_DAYS = 7
-QUESTION = [*SERIES_DATE, "context_days"]
+QUESTION = [*SERIES_DATE, "context_rows"]
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -40,35 +41,41 @@ def _status(is_found: Column) -> Column:
     return F.coalesce("fault", F.when(is_found, "ok").otherwise("not_found")).alias("status")
 
 
-def _questions(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("fault").isNull()).select(QUESTION)
+def only_series(features: DataFrame, series: DataFrame) -> DataFrame:
+    """The rows of some series, with a filter on their items that reaches the scan."""
+    return narrow(features.where(among(series, "item_id")), series.select(SERIES).distinct())
 
 
-def _needed_rows(questions: DataFrame, features: DataFrame, calendar: DataFrame, with_history: bool) -> DataFrame:
-    """Feature rows that include every question's target and, if wanted, the ``context_days`` rows before it."""
+def _with_context_rows(parsed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """No history is longer than the calendar, so wishes for more are alike. That bounds a series' questions."""
+    return parsed.withColumn("context_rows", F.least("context_days", calendar.agg(F.count("*").cast("int")).scalar()))
+
+
+def _targets(parsed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per requested series, its ``targets``: each day with the numbers of history rows ``asked`` for it."""
+    valid = _with_context_rows(parsed, calendar).where(F.col("fault").isNull())
+    days = valid.join(F.broadcast(calendar.select("date", "d")), "date").groupBy(*SERIES, "d")
+    asked = days.agg(F.collect_set("context_rows").alias("asked"))
+    return asked.groupBy(SERIES).agg(F.collect_list(F.struct("d", "asked")).alias("targets"))
+
+
+def _needed_rows(parsed: DataFrame, features: DataFrame, calendar: DataFrame, with_history: bool) -> DataFrame:
+    """Feature rows that include every question's target and, if wanted, the history that it asks for."""
+    features = only_series(features, parsed.where(F.col("fault").isNull()))
     if "feature_days" not in features.columns:
-        key = SERIES if with_history else SERIES_DATE
-        rows = features.join(questions.select(key).distinct(), key, "left_semi")
-        return join_events(rows, calendar)
-    targets = (
-        questions.join(F.broadcast(calendar.select("date", "d")), "date")
-        .groupBy(*SERIES, "d")
-        .agg(F.max("context_days").alias("rows"))
-        .groupBy(SERIES)
-        .agg(F.collect_list(F.struct("d", "rows")).alias("targets"))
-    )
+        return features
     needed = "array_intersect(feature_days, targets.d)"
     if with_history:
-        placed = "transform(targets, t -> (int(array_position(feature_days, t.d)) AS place, t.rows AS rows))"
+        placed = "transform(targets, t -> (int(array_position(feature_days, t.d)) AS place, array_max(t.asked) AS rows))"
         run = "slice(feature_days, greatest(t.place - t.rows, 1), least(t.place - 1, t.rows) + 1)"
         needed = f"array_distinct(flatten(transform({placed}, t -> {run})))"
-    narrowed = features.join(targets, SERIES, "left").withColumn("feature_days", F.expr(needed))
-    return join_events(feature_rows(narrowed.drop("targets"), calendar), calendar)
+    narrowed = features.join(_targets(parsed, calendar).hint("merge"), SERIES).withColumn("feature_days", F.expr(needed))
+    return feature_rows(narrowed.drop("targets"), calendar)
 
 
 def validate_requests(parsed: DataFrame, features: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each request's ``status``: its fault, 'not_found' without a feature row on that very date, or 'ok'."""
-    targets = _needed_rows(_questions(parsed), features, calendar, with_history=False)
+    targets = _needed_rows(parsed, features, calendar, with_history=False)
     known = targets.select(*SERIES_DATE, F.lit(True).alias("found"))
     looked_up = salted_lookup(parsed, known, SERIES_DATE, "request_id")
     return looked_up.select("request_id", "context_days", _status(F.col("found")))
@@ -77,37 +84,57 @@ def validate_requests(parsed: DataFrame, features: DataFrame, calendar: DataFram
 def question_rows(parsed: DataFrame, features: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per answerable question, the target's feature row with its ``event_name`` and ``history``.
 
-    The history lists (date, sales, event_name) of up to ``context_days`` rows before the target,
-    oldest first. It is cut from one array per requested series, which the calendar bounds.
+    The history lists (date, sales, event_name) of up to ``context_days`` rows before the target, oldest
+    first. Wishes that give the same history are one question, which lists them as ``asked``. Histories are
+    cut from one array per series, which the calendar bounds. The targets are then spread over all tasks,
+    so a hot series is not scored in one.
     """
-    questions = _questions(parsed)
-    histories = (
-        _needed_rows(questions, features, calendar, with_history=True)
-        .groupBy(SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("date", "sales", "event_name"))).alias("days"))
+    rows = join_events(_needed_rows(parsed, features, calendar, with_history=True), calendar)
+    days = F.sort_array(F.collect_list(F.struct("d", *rows.drop("d", *SERIES).columns)))
+    series = rows.groupBy(SERIES).agg(days.alias("days")).join(_targets(parsed, calendar).hint("merge"), SERIES)
+    longest = "least(earlier, array_max(asked))"
+    line = "day -> (day.date AS date, day.sales AS sales, day.event_name AS event_name)"
+    targets = (
+        series.selectExpr(*SERIES, "days", "days.d AS numbers", "targets")
+        .selectExpr("*", "inline_outer(targets)")
+        .selectExpr("*", "int(array_position(numbers, d)) - 1 AS earlier")
+        .where("earlier >= 0")
+        .selectExpr(
+            *SERIES,
+            "days[earlier] AS target",
+            "asked",
+            f"transform(slice(days, earlier - {longest} + 1, {longest}), {line}) AS history",
+        )
+    )
+    lengths = "explode_outer(array_distinct(transform(asked, wish -> least(wish, size(history))))) AS length"
+    return (
+        targets.repartition(*SERIES, "target.d")
+        .selectExpr("*", lengths)
+        .selectExpr(
+            *SERIES,
+            "target.*",
+            "filter(asked, wish -> least(wish, size(history)) = length) AS asked",
+            "slice(history, size(history) - length + 1, length) AS history",
+        )
     )
-    # Spark underestimates rows that were unpacked, and would broadcast them.
-    targets = _needed_rows(questions, features, calendar, with_history=False).hint("merge")
-    targets = targets.join(questions.distinct(), SERIES_DATE).join(histories.hint("merge"), SERIES, "left")
-    targets = targets.withColumn("earlier", F.expr("int(array_position(days.date, date)) - 1"))
-    history = F.expr("slice(days, greatest(earlier - context_days, 0) + 1, least(earlier, context_days))")
-    return targets.withColumn("history", history).drop("days", "earlier")
 
 
-def attach_answers(parsed: DataFrame, answers: DataFrame) -> DataFrame:
-    """Give every request the columns of its question in ``answers``, and its ``status``."""
-    looked_up = salted_lookup(parsed, answers.withColumn("found", F.lit(True)), QUESTION, "request_id")
-    return looked_up.select("*", _status(F.col("found"))).drop("fault", "found")
+def attach_answers(parsed: DataFrame, answers: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Give every request the columns of its row of :func:`question_rows` in ``answers``, and its ``status``."""
+    per_wish = answers.withColumns({"context_rows": F.explode_outer("asked"), "found": F.lit(True)}).drop("asked")
+    looked_up = salted_lookup(_with_context_rows(parsed, calendar), per_wish, QUESTION, "request_id")
+    return looked_up.select("*", _status(F.col("found"))).drop("fault", "found", "context_rows")
 
 
 def request_context(parsed: DataFrame, features: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per valid request and line of its history."""
-    histories = question_rows(parsed, features, calendar).select(*QUESTION, "history")
-    lines = attach_answers(parsed, histories).selectExpr("request_id", "posexplode(history) AS (place, day)")
+    histories = question_rows(parsed, features, calendar).select(*SERIES_DATE, "asked", "history")
+    answered = attach_answers(parsed, histories, calendar)
+    lines = answered.selectExpr("request_id", "posexplode(history) AS (place, day)")
     return lines.selectExpr("request_id", "place + 1 AS line_no", "day.*")
 
 
-def forecast_responses(parsed: DataFrame, adjusted: DataFrame) -> DataFrame:
+def forecast_responses(parsed: DataFrame, adjusted: DataFrame, calendar: DataFrame) -> DataFrame:
     """The response to every request. All figures are null unless its status is 'ok'."""
     final = F.col("final_prediction")
     figures = {
@@ -117,8 +144,8 @@ def forecast_responses(parsed: DataFrame, adjusted: DataFrame) -> DataFrame:
         "adjustment_made": F.bround(F.abs(final - F.col("predicted_sales")), 2),
         "error": F.abs(final - F.col("sales")),
     }
-    answers = adjusted.withColumns(figures).select(*QUESTION, *figures)
-    return attach_answers(parsed, answers).select("request_id", *SERIES, "target_date", "status", *figures)
+    answers = adjusted.withColumns(figures).select(*SERIES_DATE, "asked", *figures)
+    return attach_answers(parsed, answers, calendar).select("request_id", *SERIES, "target_date", "status", *figures)
 
 
 def _numbered_history(rows: DataFrame) -> DataFrame:
@@ -148,3 +175,10 @@ def hot_series(requests: DataFrame, min_share: float = 0.005) -> DataFrame:
     counts = named.groupBy(SERIES).agg(F.count("*").alias("requests"))
     counts = counts.withColumn("total_requests", named.agg(F.count("*")).scalar())
     return counts.where(F.col("requests") / F.col("total_requests") >= min_share)
+
+
+def most_requested(requests: DataFrame, export: DataFrame) -> tuple[str | None, str | None]:
+    """The item and store of the exported series that the most distinct requests name; ties go to the first."""
+    counts = requests.groupBy(SERIES).agg(F.count_distinct("request_id").alias("requests"))
+    ranked = export.select(SERIES).join(counts, SERIES, "left").orderBy(F.desc_nulls_last("requests"), *SERIES)
+    return tuple(ranked.select(SERIES).first() or (None, None))

@@ -30,6 +30,11 @@ def last_export_day(export: DataFrame) -> int:
     return max(day_columns(export.columns))
 
 
+def export_until(export: DataFrame, last_day: int) -> DataFrame:
+    """The export as it would have been on day ``last_day``."""
+    return export.drop(*(name for d, name in day_columns(export.columns).items() if d > last_day))
+
+
 def pack_sales(export: DataFrame, since: int = 0) -> DataFrame:
     """Gather the export's day columns, whatever their number and order, into ``units``.
 

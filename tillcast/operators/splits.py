@@ -38,9 +38,9 @@ class Cutoffs:
         return rows.withColumn("split", split)
 
 
-def latest_dates(rows: DataFrame, count: int) -> list[date]:
-    """The ``count`` latest dates that have rows, newest first. Fails if there are fewer."""
-    found = rows.select("date").distinct().orderBy(F.desc("date")).limit(count).collect()
+def latest_dates(rows: DataFrame, count: int, spare: int = 0) -> list[date]:
+    """The ``count`` latest dates that have rows and up to ``spare`` more, newest first. Fails if there are fewer."""
+    found = rows.select("date").distinct().orderBy(F.desc("date")).limit(count + spare).collect()
     if len(found) < count:
         raise ValueError(f"The split needs at least {count} distinct dates, but there are {len(found)}")
     return [row.date for row in found]

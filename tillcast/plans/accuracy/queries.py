@@ -7,21 +7,21 @@ from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.jobs import forecasting
 from tillcast.models.recursive import recursive_forecast
 from tillcast.operators import accuracy, cold_start, holdout
+from tillcast.operators.features import pack_feature_days, price_series
+from tillcast.operators.series import export_until
 from tillcast.plans.workspace import Workspace
-from tillcast.session import stage
+from tillcast.session import side_by_side, stage
 
 
-def _holdout(data: Workspace) -> DataFrame:
-    forecaster, rows = data.forecaster, data.recent(holdout.BACKTEST_ROWS)
-    return holdout.holdout_forecasts(rows, data.calendar, forecaster, data.recorded_replies)
+def _holdout(data: Workspace, series: DataFrame | None = None) -> DataFrame:
+    backend = data.recorded_replies
+    forecaster, _ = side_by_side(data.spark, [lambda: data.forecaster, lambda: backend.newest])
+    rows = data.recent(holdout.BACKTEST_ROWS)
+    return forecasting.backtest(rows, data.calendar, forecaster, backend, data.output("backtest"), series)
 
 
 def _backtest(data: Workspace, series: DataFrame | None = None) -> DataFrame:
-    forecaster, rows = data.forecaster, data.recent(holdout.BACKTEST_ROWS)
-    forecasts = forecasting.backtest(
-        rows, data.calendar, forecaster, data.recorded_replies, data.output("backtest"), series
-    )
-    return accuracy.compare_by_series(forecasts)
+    return accuracy.compare_by_series(_holdout(data, series))
 
 
 def _test_scores(data: Workspace) -> DataFrame:
@@ -85,10 +85,14 @@ def hierarchy_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the error of a recursive forecast over the test days grows with each day ahead."""
+    """How the error of a recursive forecast over the test days grows with each day ahead.
+
+    The forecast starts from the export as it stood before those days, so it knows only their listed prices.
+    """
     data = Workspace(spark, data_dir)
     origin = data.calendar.where(F.col("date") == data.cutoffs.validation_end).first()["d"]
-    recursive = recursive_forecast(data.series, data.calendar, data.forecaster, origin)
+    known = pack_feature_days(price_series(export_until(data.export, origin), data.calendar, data.prices))
+    recursive = recursive_forecast(known, data.calendar, data.forecaster, origin)
     return accuracy.horizon_errors(_test_scores(data), recursive)
 
 

@@ -36,12 +36,12 @@ def stockout_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each event moves each department's sales from their recent level."""
     data = Workspace(spark, data_dir)
-    return demand.event_lift(data.features, data.calendar)
+    return demand.event_lift(data.features_in_one_pass(), data.calendar)
 
 
 def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each department's sales respond to prices below or above the usual."""
-    return demand.price_response(Workspace(spark, data_dir).features)
+    return demand.price_response(Workspace(spark, data_dir).features_in_one_pass())
 
 
 def approx_selling_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def buffered_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row's sales with the day's event, if any."""
     data = Workspace(spark, data_dir)
-    rows = join_events(data.features, data.calendar)
+    rows = join_events(data.features_in_one_pass(), data.calendar)
     return rows.selectExpr(*SERIES_DATE, "sales", "event_name", "event_name IS NOT NULL AS has_event")
 
 

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import SERIES
 from tillcast.functions.replies import reply_outcome, reply_units
-from tillcast.jobs import forecasting
+from tillcast.jobs import assortment, features, forecasting, training
 from tillcast.language import stand_ins
 from tillcast.language.backends import LiveBackend, newest_forecast_replies
+from tillcast.models.registry import load_forecaster
+from tillcast.models.settings import QUICK_FIT
 from tillcast.operators import requests
 from tillcast.operators.cold_start import archetype_baselines
 from tillcast.operators.holdout import REPORT_ROWS
 from tillcast.operators.series import last_export_day
 from tillcast.plans.workspace import Workspace
-from tillcast.session import stage
+from tillcast.session import side_by_side, stage
 
 
 def _parsed_requests(data: Workspace) -> DataFrame:
@@ -51,6 +53,36 @@ def cold_start_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return archetype_baselines(data.table("new_listings").select("listing_id", *SERIES), data.encoder)
 
 
+def forecast_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first daily forecast for each listed series from a saved model, with new items labelled after its training."""
+    data = Workspace(spark, data_dir)
+    run = training.train_forecaster(data.packed, data.labels, data.warehouse.model_folder, settings=QUICK_FIT)
+    backend = LiveBackend.of(stand_ins.label_by_listing)
+    return assortment.forecast_new_listings(data.table("new_listings"), data.labels, run.bundle, backend, data.warehouse)
+
+
+def assortment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored 28-day forecast of every exported or listed series, each by the best method open to it."""
+    data = Workspace(spark, data_dir)
+    backend = LiveBackend.of(stand_ins.label_by_listing)
+    return assortment.forecast_assortment(data, data.labels, data.bundle, backend, data.warehouse)
+
+
+def series_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report and backtest of the most requested series, looked up in the stored feature table."""
+    data = Workspace(spark, data_dir)
+    folder = data.warehouse.features.folder
+    steps = [
+        lambda: requests.most_requested(data.table("forecast_requests"), data.export),
+        lambda: features.build_feature_table(spark, data_dir, folder),
+        lambda: load_forecaster(spark, data.bundle),
+    ]
+    series, stored, forecaster = side_by_side(spark, steps)
+    return forecasting.look_up_series(
+        *series, stored, data.calendar, forecaster, data.recorded_replies, data.output("calls")
+    )
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast request's status, found before any model is called."""
     data = Workspace(spark, data_dir)
@@ -72,8 +104,8 @@ def forecast_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def llm_adjust_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged reply of a rule-based stand-in to each prompt, and the forecast that follows from it."""
     data = Workspace(spark, data_dir)
-    backend = LiveBackend.of(stand_ins.forecast_by_lags)
-    return forecasting.adjust_requests(_prompts(data), backend, data.warehouse.forecast_calls)
+    backend = LiveBackend.of(stand_ins.forecast_by_lags, calls_per_task=stand_ins.CALLS_PER_TASK)
+    return forecasting.adjust_requests(_prompts(data), backend, data.output("calls"))
 
 
 def parse_forecast_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +118,10 @@ def parse_forecast_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored response to every request, with recorded replies in the language model's place."""
     data = Workspace(spark, data_dir)
+    backend = data.recorded_replies
+    forecaster, _ = side_by_side(spark, [lambda: data.forecaster, lambda: backend.newest])
     return forecasting.predict_requests(
-        data.table("forecast_requests"),
-        data.series,
-        data.calendar,
-        data.forecaster,
-        data.recorded_replies,
-        data.warehouse.responses,
+        data.table("forecast_requests"), data.series, data.calendar, forecaster, backend, data.warehouse.responses
     )
 
 

@@ -52,7 +52,8 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for the days after the export, once new sales and prices are merged."""
+    """Predictions for the days after the export, once new sales and prices are merged into the stored tables."""
     data = Workspace(spark, data_dir)
+    features.build_feature_table(spark, data_dir, data.warehouse.features.folder)
     feed, lines = data.table("sales_feed"), data.table("price_lines")
     return updates.daily_update(data.warehouse, data, feed, lines, data.forecaster)

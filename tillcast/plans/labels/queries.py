@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.prompts import BY_LISTING
 from tillcast.jobs import labelling
-from tillcast.jobs.calls import record_replies
+from tillcast.jobs.calls import CallLog
 from tillcast.language import stand_ins
 from tillcast.language.backends import LiveBackend
 from tillcast.models import segments
@@ -40,7 +40,7 @@ def llm_label_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged reply to every labelling prompt, in a rehearsal where every fifth call fails."""
     data = Workspace(spark, data_dir)
     backend = LiveBackend.of(stand_ins.label_with_outages)
-    calls = record_replies(_prompts(data), backend, data.warehouse.label_calls)
+    calls = CallLog(spark, data.output("calls"), ["batch_no"]).ask(_prompts(data), backend, F.col("batch_no"))
     return labels.parse_label_replies(calls).selectExpr(
         "batch_no",
         "size(item_ids) AS item_count",

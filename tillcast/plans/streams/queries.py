@@ -10,7 +10,7 @@ from tillcast.streaming import monitoring, prices, requests, sales
 def stream_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current sales of every reported series and day."""
     data = Workspace(spark, data_dir)
-    return sales.follow_daily_sales(data.stream("sales_feed"), data.calendar, data.warehouse).wait()
+    return sales.follow_daily_sales(data.stream("sales_feed"), data.calendar, data.warehouse).wait().drop("reported_at")
 
 
 def stream_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import SERIES_DATE
-from tillcast.jobs import experiments, training
-from tillcast.models import reports
+from tillcast.jobs import experiments, features, promotion, training
+from tillcast.models import explanations, reports
 from tillcast.models.per_store import predict_by_store
 from tillcast.models.registry import load_forecaster, newest_run
 from tillcast.models.settings import QUICK_FIT
 from tillcast.operators import cold_start
 from tillcast.operators.features import buffered_rows
+from tillcast.operators.keyed import sized
 from tillcast.plans.workspace import Workspace
-from tillcast.session import stage
+from tillcast.session import side_by_side, stage
 
 _FORECAST = [*SERIES_DATE, "sales", "predicted_sales"]
 
 
 def _train(data: Workspace) -> training.TrainingRun:
-    return training.train_forecaster(data.features, data.labels, data.output("models"), settings=QUICK_FIT)
+    return training.train_forecaster(data.packed, data.labels, data.output("models"), settings=QUICK_FIT)
 
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,28 @@ def cold_start_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select("listing_id", "date", "llm_archetype", "predicted_sales", "actual_sales")
 
 
+def item_identity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation forecasts of trees that tell every item and store apart, beside each item's train rows."""
+    data = Workspace(spark, data_dir)
+    run = training.train_identity_forecaster(data.training_set, data.output("models"), QUICK_FIT)
+    items = sized(data.encoder.items.select("item_id", "train_rows"), data.encoder.item_count)
+    forecasts = run.forecaster.predict(data.validation).join(items, "item_id", "left").fillna({"train_rows": 0})
+    return forecasts.select(*SERIES_DATE, "sales", "train_rows", "predicted_sales")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the newest days by the serving model and by one retrained after the feed, and which won."""
+    data = Workspace(spark, data_dir)
+    table = data.warehouse.features
+
+    def refresh() -> DataFrame:
+        features.build_feature_table(spark, data_dir, table.folder)
+        return features.refresh_feature_table(table, data.export, data.calendar, data.prices, data.current_reports)
+
+    refreshed, _ = side_by_side(spark, [refresh, lambda: data.bundle])
+    return promotion.retrain_and_promote(refreshed, data.labels, data.warehouse.model_folder, QUICK_FIT)
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation errors of models trained with and without the archetype and the item's history."""
     return experiments.feature_ablation(Workspace(spark, data_dir).training_set, QUICK_FIT)
@@ -88,7 +111,7 @@ def tune_tweedie_power(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the last three four-week periods, each from a model trained on all that came before."""
     data = Workspace(spark, data_dir)
-    return experiments.rolling_origin_backtest(data.features, data.labels, settings=QUICK_FIT)
+    return experiments.rolling_origin_backtest(data.packed, data.labels, settings=QUICK_FIT)
 
 
 def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +124,13 @@ def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.split_importance(Workspace(spark, data_dir).table("model_runs"))
 
 
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test-day forecast of the newest saved model, as a common base times one factor per feature."""
+    data = Workspace(spark, data_dir)
+    model, train = data.forecaster.model, data.encoded.where(data.cutoffs.is_train)
+    return explanations.explain_forecasts(model, train, data.encoder.transform(data.test))
+
+
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's validation error tree by tree, up to where training should have stopped."""
     data = Workspace(spark, data_dir)

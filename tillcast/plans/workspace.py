@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from tillcast.jobs.training import TrainingSet
 from tillcast.language.backends import RecordedBackend
 from tillcast.models.forecaster import Forecaster
-from tillcast.models.registry import newest_run
+from tillcast.models.registry import ModelRegistry, newest_run
 from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.calendar import cyclical_features
 from tillcast.operators.encoding import FeatureEncoder
-from tillcast.operators.features import feature_rows, pack_feature_days, price_series
+from tillcast.operators.features import PackedFeatures, feature_rows, pack_feature_days, price_series
 from tillcast.operators.feeds import current_reports
 from tillcast.operators.splits import TEST_DAYS, VALIDATION_DAYS, Cutoffs, split_cutoffs
 from tillcast.session import materialize, scratch_folder, side_by_side
@@ -38,13 +38,21 @@ class Workspace(InputFolder):
         """The packed series. Unpacking them again is cheaper than storing and rereading daily rows."""
         return materialize(pack_feature_days(self.priced_series))
 
+    @cached_property
+    def packed(self) -> PackedFeatures:
+        return PackedFeatures(self.series, self.calendar)
+
     @cached_property
     def features(self) -> DataFrame:
-        return feature_rows(self.series, self.calendar)
+        return self.packed.rows()
+
+    def features_in_one_pass(self) -> DataFrame:
+        """The feature rows without a checkpoint, for a query that reads them only once."""
+        return feature_rows(pack_feature_days(self.priced_series), self.calendar)
 
     def recent(self, rows: int = VALIDATION_DAYS + TEST_DAYS) -> DataFrame:
         """Each series' last feature rows. By default they include all its validation and test rows."""
-        return feature_rows(self.series, self.calendar, last=rows)
+        return self.packed.rows(rows)
 
     @cached_property
     def cutoffs(self) -> Cutoffs:
@@ -83,6 +91,11 @@ class Workspace(InputFolder):
         run, encoder = side_by_side(self.spark, steps)
         return Forecaster(TreeEnsemble.from_row(run), encoder, run["mae"])
 
+    @cached_property
+    def bundle(self) -> str:
+        """The folder of :attr:`forecaster`, once it is saved as the serving model of the warehouse."""
+        return ModelRegistry(self.spark, self.warehouse.model_folder).save(self.forecaster)
+
     @cached_property
     def recorded_replies(self) -> RecordedBackend:
         return RecordedBackend(self.table("forecast_replies"))

@@ -25,3 +25,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.isDirectory(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()

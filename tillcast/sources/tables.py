@@ -3,117 +3,169 @@
 Spark's own overwrite deletes a table before writing its successor. Here every write goes to a
 new numbered subfolder instead, which counts only once Spark has put ``_SUCCESS`` in it::
 
-    prices/00000001-snapshot/
-    prices/00000002-changes/
-    prices/00000003-changes-batch7/
+    sales/00000001-snapshot/period=0/
+    sales/00000001-snapshot/period=1/
+    sales/00000002-changes-batch7/period=1/
+    sales/00000010-merged2-batch14/period=1/     stands for versions 2 to 9 of that period
 
-The table is its newest snapshot with the later changes laid over it by key. Nothing is ever
-deleted, so readers are never disturbed. A table takes one writer at a time.
+A period is its oldest layer with the later ones laid over it by key. Nothing is ever deleted,
+so readers are never disturbed. A table takes one writer at a time.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import dropwhile, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.keyed import latest, sized
+from tillcast.operators import keyed
 from tillcast.sources import files
 
-MAX_PENDING_CHANGES = 16
+MAX_LAYERS = 8
+PERIOD_DAYS = 91
+PERIOD_WEEKS = 13
 
-_VERSION_NAME = re.compile(r"([0-9]{8})-(snapshot|changes)(?:-(.+))?")
+_VERSION_NAME = re.compile(r"([0-9]{8})-(snapshot|changes|merged)([0-9]*)(?:-(.+))?")
 
 
 class Version(NamedTuple):
+    """A write. In the periods that it holds, it stands for all versions from ``since`` on."""
+
     number: int
     kind: str
+    since: int
     tag: str | None
     path: str
 
 
+# Per period, the versions that make it up, newest first. A table without periods has the one period None.
+Layers = dict[int | None, list[Version]]
+
+
 class StoredTable:
     """A zstd Parquet table under ``folder``.
 
-    ``key`` identifies a row, is never null and is needed for upserts.
-    Files are sorted by ``cluster_by``, so that a filter on those columns skips most of their pages.
+    ``key`` identifies a row, is never null and is needed for upserts. Files are sorted by ``cluster_by``,
+    so that a filter on those columns skips most of their pages. Changes tend to lie close together
+    ``along`` one column, by default the first of those. With a ``period_length``, the table is partitioned
+    into periods of that many days or numbers along it, and a change leaves all other periods alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), cluster_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        period_length: int | None = None,
+        along: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = list(key)
         self.cluster_by = list(cluster_by)
+        self.period_length = period_length
+        self.along = along or next(iter(cluster_by), None)
         self._schema = None
+        self._periods: dict[Version, list[int | None]] = {}
 
     def newest(self) -> Version | None:
         """The last write that finished, if any."""
         return next(self._finished(), None)
 
     def exists(self, before: str | None = None) -> bool:
-        return bool(self._live(before))
+        return bool(self._layers(before))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows; with ``before``, as they were before the latest writes with that tag.
 
         A step that reads before its own tag can be repeated after a stop and sees the same rows.
         """
-        live = self._live(before)
-        if not live:
-            raise FileNotFoundError(f"No finished table in {self.folder}")
-        *changes, snapshot = live
-        rows = self._scan(snapshot.path)
-        if not changes:
-            return rows
-        if not self.key:
-            raise ValueError(f"The table in {self.folder} has upserts, so reading it needs its key")
-        numbered = [self._scan(v.path).withColumn("_version", F.lit(v.number)) for v in changes]
-        changed = reduce(DataFrame.unionByName, numbered)
-        winners = latest(changed, self.key, ["_version"]) if len(changes) > 1 else changed
-        return self._untouched(rows, changed).unionByName(winners.drop("_version")).select(rows.columns)
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "snapshot", tag)
+        return self._overlay(self._existing_layers(before))
+
+    def read_near(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the periods and the span that ``rows`` touch along the table."""
+        if not self.period_length:
+            return self.read(before).where(keyed.among(rows, self.along)) if self.along else self.read(before)
+        layers, period = self._existing_layers(before), self._period(rows)
+        stored = F.collect_set(F.when(period.isin(list(layers)), period))
+        low, high, touched = rows.agg(F.min(self.along), F.max(self.along), stored).first()
+        near = self._overlay({period: layers[period] for period in touched})
+        return near.where(F.col(self.along).between(low, high))
+
+    def replace(self, rows: DataFrame, tag: str | None = None, in_order: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. Rows that are ``in_order`` are not sorted again."""
+        return self._write(rows, "snapshot", tag, in_order)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Insert or overwrite ``rows``, one per key, and return them as stored.
+        """Insert or overwrite ``rows``, one per key, and return them as stored. Only these rows are written.
 
-        Only these rows are written. Changes are folded into a new snapshot once they pile up.
+        When a period has over ``MAX_LAYERS`` layers, its newest ones are merged, but only down to a layer
+        that is far larger than they are together. So small upserts never cause a large rewrite, and a row
+        is rewritten a logarithmic number of times.
         """
         if not self.key:
             raise ValueError("An upsert needs the table's key")
-        live = self._live()
-        if not live:
+        if not self.exists():
             return self.replace(rows, tag)
-        schema = self._scan(live[-1].path).schema
-        if sorted(rows.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in schema):
-            raise ValueError(f"The table in {self.folder} holds {schema.simpleString()}, not {rows.dtypes}")
-        written = self._write(rows.select(schema.names), "changes", tag)
-        if len(live) >= MAX_PENDING_CHANGES:
-            self.replace(self.read(), tag)
+        stored = self._overlay({})
+        if sorted(rows.dtypes) != sorted(stored.dtypes):
+            raise ValueError(f"The table in {self.folder} holds {stored.schema.simpleString()}, not {rows.dtypes}")
+        written = self._write(rows.select(stored.columns), "changes", tag)
+        for period, versions in self._layers().items():
+            if len(versions) > MAX_LAYERS:
+                self._merge_newest(period, versions, tag)
         return written
 
     def changes_since(self, number: int) -> DataFrame:
-        """All rows that were upserted after version ``number``."""
-        later = takewhile(lambda v: v.number > number, self._finished())
-        nothing = self._scan(self.newest().path).limit(0)
-        return reduce(DataFrame.unionByName, (self._scan(v.path) for v in later if v.kind == "changes"), nothing)
+        """All rows that were written after version ``number``.
+
+        If some of those writes are gone, the layers that took them in stand for them, and add older rows.
+        """
+        later = list(takewhile(lambda version: version.number > number, self._finished()))
+        if len(later) == self.newest().number - number:
+            parts = [(version, period) for version in later if version.kind != "merged" for period in self._periods[version]]
+        else:
+            parts = [(version, period) for period, own in self._layers().items() for version in own if version in later]
+        return self._scan(parts).drop("_version")
 
     def expired_paths(self) -> list[str]:
-        """Subfolders older than the newest snapshot, which a retention policy may remove."""
-        live = self._live()
-        return [v.path for v in self._started() if live and v.number < live[-1].number]
+        """Subfolders that a retention policy may remove: neither the table nor a repeat of its last step needs them."""
+        if not (newest := self.newest()):
+            return []
+        needed = {version for tag in (None, newest.tag) for own in self._layers(tag).values() for version in own}
+        # The newest snapshot also marks where the table begins, as long as anything older is left.
+        needed.add(next((version for version in self._finished() if version.kind == "snapshot"), newest))
+        return [version.path for version in self._started() if version.number < newest.number and version not in needed]
+
+    def _merge_newest(self, period: int | None, versions: list[Version], tag: str | None) -> None:
+        sizes = [files.size(self.spark, v.path if period is None else f"{v.path}/period={period}") for v in versions]
+        count = next((place for place in range(1, len(sizes)) if sizes[place] > 2 * sum(sizes[:place])), len(sizes))
+        if count > 1:
+            self._write(self._overlay({period: versions[:count]}), f"merged{versions[count - 1].since}", tag)
+
+    def _overlay(self, layers: Layers) -> DataFrame:
+        quiet = self._scan([(own[0], period) for period, own in layers.items() if len(own) == 1])
+        busy = {period: own for period, own in layers.items() if len(own) > 1}
+        if not busy:
+            return quiet.drop("_version")
+        if not self.key:
+            raise ValueError(f"The table in {self.folder} has upserts, so reading it needs its key")
+        changed = self._scan([(version, period) for period, own in busy.items() for version in own[:-1]])
+        winners = keyed.latest(changed, self.key, ["_version"]) if max(map(len, busy.values())) > 2 else changed
+        oldest = self._scan([(own[-1], period) for period, own in busy.items()])
+        return quiet.unionByName(self._untouched(oldest, changed)).unionByName(winners).drop("_version")
 
     def _untouched(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        """The snapshot without its changed keys. Rows outside the changes' span bypass the join."""
-        along = next((name for name in self.cluster_by if name in self.key), self.key[0])
+        """``rows`` without the changed keys. If that takes a shuffle, rows outside the changes' span bypass it."""
+        along = self.along if self.along in self.key else self.key[0]
         count, low, high = changed.agg(F.count("*"), F.min(along), F.max(along)).first()
-        keys = sized(changed.select(self.key), count)
-        if not count or along not in self.cluster_by:
+        keys = keyed.sized(changed.select(self.key), count)
+        if count <= keyed.BROADCAST_ROWS:
             return rows.join(keys, self.key, "left_anti")
         is_near = F.col(along).between(low, high)
         return rows.where(~is_near).unionByName(rows.where(is_near).join(keys, self.key, "left_anti"))
@@ -121,31 +173,65 @@ class StoredTable:
     def _started(self) -> Iterator[Version]:
         for name in reversed(files.list_names(self.spark, self.folder)):
             if match := _VERSION_NAME.fullmatch(name):
-                yield Version(int(match[1]), match[2], match[3], f"{self.folder}/{name}")
+                number, kind, since, tag = match.groups()
+                yield Version(int(number), kind, 0 if kind == "snapshot" else int(since or number), tag, f"{self.folder}/{name}")
 
     def _finished(self) -> Iterator[Version]:
-        return (v for v in self._started() if files.exists(self.spark, f"{v.path}/_SUCCESS"))
-
-    def _live(self, before: str | None = None) -> list[Version]:
-        live = []
-        for version in dropwhile(lambda v: before is not None and v.tag == before, self._finished()):
-            live.append(version)
+        for version in self._started():
+            if version not in self._periods:
+                names = files.list_names(self.spark, version.path)
+                if "_SUCCESS" not in names:
+                    continue
+                periods = [int(name.removeprefix("period=")) for name in names if name.startswith("period=")]
+                self._periods[version] = [None] if any(name.startswith("part-") for name in names) else periods
+            yield version
+
+    def _layers(self, before: str | None = None) -> Layers:
+        layers = defaultdict(list)
+        for version in dropwhile(lambda version: before is not None and version.tag == before, self._finished()):
+            for own in (layers[period] for period in self._periods[version]):
+                if not own or version.number < own[-1].since:
+                    own.append(version)
             if version.kind == "snapshot":
                 break
-        return live
-
-    def _scan(self, path: str) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(path)
-        self._schema = rows.schema
-        return rows
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
-        number = 1 + next((v.number for v in self._started()), 0)
+        return dict(layers)
+
+    def _existing_layers(self, before: str | None = None) -> Layers:
+        if layers := self._layers(before):
+            return layers
+        raise FileNotFoundError(f"No finished table in {self.folder}")
+
+    def _period(self, rows: DataFrame) -> Column:
+        is_date = dict(rows.dtypes)[self.along] == "date"
+        return F.floor((F.unix_date(self.along) if is_date else F.col(self.along)) / self.period_length)
+
+    def _scan(self, parts: Sequence[tuple[Version, int | None]]) -> DataFrame:
+        """The rows of some periods of some versions, with the number of their ``_version``."""
+        if self._schema is None:
+            ((some_version, *_), *_) = self._existing_layers().values()
+            stored = self.spark.read.parquet(some_version.path)
+            self._schema = (stored if self._periods[some_version] == [None] else stored.drop("period")).schema
+        scans = []
+        for version in dict(parts):
+            periods = [period for own, period in parts if own == version]
+            rows = self.spark.read.schema(self._schema).parquet(version.path).withColumn("_version", F.lit(version.number))
+            scans.append(rows if periods == [None] else rows.where(F.col("period").isin(periods)).drop("period"))
+        if scans:
+            return reduce(DataFrame.unionByName, scans)
+        nothing = self.spark.range(0).limit(0).select(F.lit(None).cast(self._schema).alias("row"))
+        return nothing.select("row.*", F.lit(0).alias("_version"))
+
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, in_order: bool = False) -> DataFrame:
+        number = 1 + next((version.number for version in self._started()), 0)
         path = f"{self.folder}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
-        if self.cluster_by:
-            rows = rows.sortWithinPartitions(self.cluster_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, compression="zstd")
-        self._schema = rows.schema
-        return self._scan(path)
+        periods = {"period": self._period(rows)} if self.period_length else {}
+        arranged = rows.withColumns(periods)
+        if self.cluster_by and not in_order:
+            arranged = arranged.sortWithinPartitions(*periods, *self.cluster_by)
+        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, partitionBy=list(periods) or None, compression="zstd")
+        if kind == "snapshot" and files.list_names(self.spark, path) == ["_SUCCESS"]:
+            # A partitioned write of no rows leaves no file, and so no schema.
+            rows.limit(0).write.parquet(f"{path}/period=0")
+        self._schema, written = rows.schema, self.newest()
+        return self._scan([(written, period) for period in self._periods[written]]).drop("_version")

@@ -4,34 +4,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tillcast.columns import PRICE_KEY, SERIES_DAY
-from tillcast.sources.tables import StoredTable
+from tillcast.columns import PRICE_KEY, SERIES_DATE, SERIES_DAY
+from tillcast.sources.feature_store import FeatureStore
+from tillcast.sources.tables import PERIOD_DAYS, PERIOD_WEEKS, StoredTable
 
-
-def feature_store(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, SERIES_DAY)
+# The length of a period for each column that tells time.
+PERIOD_LENGTHS = {"d": PERIOD_DAYS, "date": PERIOD_DAYS, "wm_yr_wk": PERIOD_WEEKS}
 
 
 class Warehouse:
-    """One folder with sales, prices, features, labels, forecasts, call logs and quarantined input."""
+    """One folder with sales, prices, features, labels, models, forecasts and quarantined input."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.sales = StoredTable(spark, f"{folder}/sales", SERIES_DAY, cluster_by=["d"])
-        self.prices = StoredTable(spark, f"{folder}/prices", PRICE_KEY, cluster_by=["wm_yr_wk"])
-        self.price_changes = StoredTable(spark, f"{folder}/price_changes", ["line_id"])
-        self.features = feature_store(spark, f"{folder}/features")
-        self.labels = StoredTable(spark, f"{folder}/labels", ["item_id"])
-        self.category_codes = StoredTable(spark, f"{folder}/category_codes")
-        self.scores = StoredTable(spark, f"{folder}/scores")
-        self.test_forecasts = StoredTable(spark, f"{folder}/test_forecasts")
-        self.responses = StoredTable(spark, f"{folder}/responses", ["request_id"], cluster_by=["request_id"])
-        self.label_calls = StoredTable(spark, f"{folder}/calls/labels", ["prompt"])
-        self.forecast_calls = StoredTable(spark, f"{folder}/calls/forecasts", ["request_id"])
-        self.rejected_reports = StoredTable(spark, f"{folder}/quarantine/reports", ["report_id"])
-        self.malformed_lines = StoredTable(spark, f"{folder}/quarantine/price_lines", ["line_id"])
-
-    def live_table(self, name: str, key: Sequence[str], cluster_by: str) -> StoredTable:
-        """A table that belongs to one streaming job."""
-        return StoredTable(self.spark, f"{self.folder}/live/{name}", key, [cluster_by])
+        self.model_folder = f"{folder}/models"
+        self.sales = self.table("sales", SERIES_DAY, "d")
+        self.prices = self.table("prices", PRICE_KEY, "wm_yr_wk")
+        self.price_changes = self.table("price_changes", ["line_id"])
+        self.features = FeatureStore(spark, f"{folder}/features")
+        self.labels = self.table("labels", ["item_id"])
+        self.category_codes = self.table("category_codes")
+        self.scores = self.table("scores", SERIES_DATE, "date")
+        self.test_forecasts = self.table("test_forecasts")
+        self.listing_forecasts = self.table("listing_forecasts")
+        self.assortment_forecast = self.table("assortment_forecast")
+        self.responses = self.table("responses", ["request_id"], "request_id")
+        self.rejected_reports = self.table("quarantine/reports", ["report_id"])
+        self.malformed_lines = self.table("quarantine/price_lines", ["line_id"])
+
+    def table(self, name: str, key: Sequence[str] = (), along: str | None = None) -> StoredTable:
+        """A table that is sorted ``along`` a column and, if that tells time, partitioned by period."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", key, [along] if along else [], PERIOD_LENGTHS.get(along))

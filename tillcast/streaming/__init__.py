@@ -1,5 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Reports come weeks late and must still count, so no stream has a watermark. Each job ends with the
-same table whatever the order of arrival and however the input is cut into batches.
+Reports come weeks late and must still count, so no stream has a watermark. Nor has any a state store,
+which would grow for ever: each batch is reduced by key and then merged against the periods that it
+touches in a stored table. Each job ends with the same table whatever the order of arrival and
+however the input is cut into batches.
 """

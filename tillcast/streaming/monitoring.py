@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.functions.replies import reply_outcome, reply_units
 from tillcast.operators.feeds import REPORT_ORDER, accepted_reports
+from tillcast.operators.keyed import narrow
+from tillcast.session import staged
 from tillcast.sources.warehouse import Warehouse
-from tillcast.streaming.runner import LiveTable, resummarize, start
+from tillcast.streaming.runner import LiveTable, resummarize, start, store_newer, with_stored
 
 
 def follow_reply_health(
@@ -17,21 +19,26 @@ def follow_reply_health(
     length: str = "6 hours",
     slide: str = "1 hour",
 ) -> LiveTable:
-    """Keep, per sliding window, the calls that failed or gave no usable number."""
-    table = warehouse.live_table("reply_health", ["window_start"], "window_start")
-    windows = (
-        replies.select("reply_id", "replied_at", reply_outcome(F.col("reply")).alias("outcome"))
-        .dropDuplicates(["reply_id"])
-        .groupBy(F.window("replied_at", length, slide))
-        .agg(
+    """Keep, per sliding window, the calls that failed or gave no usable number.
+
+    A batch adds to its windows only the calls that the stored list of calls lacks.
+    """
+    calls = warehouse.table("live/reply_calls", ["date", "reply_id"], "date")
+    table = warehouse.table("live/reply_health", ["window_start"], "window_start")
+
+    def count(batch: DataFrame, tag: str) -> None:
+        windows = store_newer(calls, batch, ["replied_at"], tag).groupBy(F.window("replied_at", length, slide))
+        added = windows.agg(
             F.count("*").alias("calls"),
             F.count_if(F.col("outcome") == "failed").alias("failed"),
             F.count_if(F.col("outcome").isin("no_number", "overflow")).alias("unusable"),
-        )
-        .selectExpr("window.start AS window_start", "calls", "failed", "unusable")
-        .withColumn("fallback_share", F.expr("(failed + unusable) / calls"))
-    )
-    return start(windows, table, table.upsert, interval)
+        ).selectExpr("window.start AS window_start", "calls", "failed", "unusable")
+        sums = [F.sum(name).alias(name) for name in ("calls", "failed", "unusable")]
+        totals = with_stored(added, table, tag).groupBy("window_start").agg(*sums)
+        table.upsert(totals.withColumn("fallback_share", F.expr("(failed + unusable) / calls")), tag)
+
+    outcomes = {"date": F.col("replied_at").cast("date"), "outcome": reply_outcome(F.col("reply"))}
+    return start(replies.withColumns(outcomes).select("reply_id", "replied_at", *outcomes), table, count, interval)
 
 
 def follow_forecast_errors(
@@ -43,30 +50,31 @@ def follow_forecast_errors(
 ) -> LiveTable:
     """Keep the error of the language model's forecasts per store and day, as replies and actuals arrive.
 
-    A join of the two streams would keep and pair every version of both sides. Their union is
-    aggregated instead, which holds just the newest reply and report of each series and day.
+    A join of the two streams would keep and pair every version of both sides. Their union is merged
+    into a table instead, which holds just the newest reply and report of each series and day.
     """
-    pairs = warehouse.live_table("forecast_pairs", SERIES_DATE, "date")
-    table = warehouse.live_table("forecast_errors", ["store_id", "date"], "date")
+    pairs = warehouse.table("live/forecast_pairs", SERIES_DATE, "date")
+    table = warehouse.table("live/forecast_errors", ["store_id", "date"], "date")
     reply = F.struct("replied_at", "reply_id", reply_units(F.col("reply")).alias("units"))
     forecasts = replies.select(*SERIES, F.col("target_date").alias("date"), reply.alias("reply"))
     report = F.struct(*REPORT_ORDER, "sales")
     actuals = accepted_reports(feed, calendar).select(*SERIES_DATE, report.alias("report"))
-    paired = (
-        forecasts.unionByName(actuals, allowMissingColumns=True)
-        .groupBy("date", *SERIES)
-        .agg(F.max("reply").alias("reply"), F.max("report").alias("report"))
-        .where("reply IS NOT NULL AND report IS NOT NULL")
-        .selectExpr(*SERIES_DATE, "reply.units - report.sales AS miss")
-    )
 
-    def summarize(period: Column) -> DataFrame:
-        days = pairs.read().where(period).groupBy(table.key)
-        return days.agg(
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date", *SERIES).agg(F.max("reply").alias("reply"), F.max("report").alias("report"))
+
+    def summarize(days: DataFrame, _: Column) -> DataFrame:
+        paired = days.dropna().withColumn("miss", F.expr("reply.units - report.sales"))
+        return paired.groupBy(table.key).agg(
             F.count("*").alias("pairs"),
             F.count("miss").alias("scored"),
             F.avg(F.abs("miss")).alias("mae"),
             F.avg("miss").alias("bias"),
         )
 
-    return start(paired, table, resummarize(pairs, table, summarize), interval)
+    def pair(batch: DataFrame, tag: str) -> None:
+        with staged(newest(batch)) as arrived:
+            changes = pairs.upsert(newest(with_stored(arrived, pairs, tag)), tag)
+        resummarize(changes, pairs, table, summarize, tag)
+
+    return start(forecasts.unionByName(actuals, allowMissingColumns=True), table, pair, interval)

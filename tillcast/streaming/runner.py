@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.operators.keyed import latest, narrow, newer_rows
+from tillcast.session import staged
 from tillcast.sources.tables import StoredTable
 
 # Takes a micro-batch and a tag that names it. After a stop it may be given the last batch again.
@@ -15,54 +17,67 @@ BatchHandler = Callable[[DataFrame, str], object]
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table and the running queries that keep it current."""
+    """A stored table and the running query that keeps it current."""
 
     table: StoredTable
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
 
     def wait(self) -> DataFrame:
-        """Wait for the queries to end and read the table. If any fails, all stop and its error is raised."""
+        """Wait for the query to end and read the table. If it fails, its error is raised."""
         try:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
+            self.query.awaitTermination()
         finally:
-            self.stop()
+            self.query.stop()
         return self.table.read()
 
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
 
 def start(stream: DataFrame, table: StoredTable, handle: BatchHandler, interval: str | None) -> LiveTable:
-    """Hand each batch's new or changed rows to ``handle``, resuming from a checkpoint kept with ``table``.
+    """Hand each batch to ``handle``, resuming from a checkpoint kept with ``table``.
 
     With an ``interval`` such as '1 minute' the query runs until stopped. Without one it works off
     what has arrived and ends, which suits a scheduler.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.folder}/checkpoint")
+        stream.writeStream.option("checkpointLocation", f"{table.folder}/checkpoint")
         .foreachBatch(lambda batch, batch_id: handle(batch, f"batch{batch_id}"))
         .trigger(**trigger)
         .start()
     )
-    return LiveTable(table, [query])
+    return LiveTable(table, query)
 
 
-def resummarize(detail: StoredTable, totals: StoredTable, summarize: Callable[[Column], DataFrame]) -> BatchHandler:
-    """A handler that upserts changed rows into ``detail`` and recomputes the ``totals`` of their periods.
+def store_newer(table: StoredTable, batch: DataFrame, order: Sequence[str], tag: str) -> DataFrame:
+    """Upsert and return the batch's last row per key, where it is later by ``order`` than the stored one.
 
-    Spark cannot aggregate a stream whose rows are later revised, so totals are taken from the stored
-    rows. ``summarize`` gets a filter for the days or weeks that the batch touched, which the calendar
-    bounds and by which ``detail`` is clustered. Repeating a batch does no harm.
+    The comparison is with the table as it was before the batch, so a replay returns the same rows.
     """
-    (period,) = detail.cluster_by
-
-    def handle(changes: DataFrame, tag: str) -> None:
-        touched = detail.upsert(changes, tag).select(period).distinct().collect()
-        totals.upsert(summarize(F.col(period).isin([row[period] for row in touched])), tag)
-
-    return handle
+    newest = latest(batch, sorted(table.key, key=lambda name: name != table.along), order)
+    if not table.exists(before=tag):
+        return table.upsert(newest, tag)
+    with staged(newest) as arrived:
+        stored = narrow(table.read_near(arrived, before=tag), arrived.select(table.key))
+        return table.upsert(newer_rows(arrived, stored, table.key, order).drop("stored"), tag)
+
+
+def with_stored(rows: DataFrame, table: StoredTable, tag: str) -> DataFrame:
+    """``rows`` together with what ``table`` held for their keys before the batch, ready to be added up."""
+    if not table.exists(before=tag):
+        return rows
+    stored = narrow(table.read_near(rows, before=tag), rows.select(table.key))
+    return rows.unionByName(stored.select(rows.columns))
+
+
+def resummarize(
+    changes: DataFrame,
+    detail: StoredTable,
+    totals: StoredTable,
+    summarize: Callable[[DataFrame, Column], DataFrame],
+    tag: str,
+) -> None:
+    """Recompute the ``totals`` of the days or weeks that ``changes`` touched in ``detail``, which the calendar bounds.
+
+    ``summarize`` gets their stored rows, and the filter that selects them. Repeating this does no harm.
+    """
+    is_touched = F.col(detail.along).isin([row[0] for row in changes.select(detail.along).distinct().collect()])
+    totals.upsert(summarize(detail.read_near(changes).where(is_touched), is_touched), tag)

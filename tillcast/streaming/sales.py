@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillcast.columns import HISTORY_FEATURES, PRICE_KEY, SERIES, SERIES_DATE, SERIES_DAY
 from tillcast.jobs.ingest import quarantine_reports
 from tillcast.operators.features import LOOKBACK_DAYS, rolling_means, sales_lags
-from tillcast.operators.feeds import REPORT_ORDER, accepted_reports, current_reports
-from tillcast.operators.keyed import within_span
+from tillcast.operators.feeds import REPORT_ORDER, accepted_reports
+from tillcast.operators.keyed import narrow
 from tillcast.operators.series import (
     apply_reports,
     normalize_prices,
@@ -16,37 +16,44 @@ from tillcast.operators.series import (
     pack_weekly_units,
     unpivot_sales,
 )
+from tillcast.session import side_by_side
+from tillcast.sources.tables import StoredTable
 from tillcast.sources.warehouse import Warehouse
-from tillcast.streaming.runner import LiveTable, resummarize, start
+from tillcast.streaming.runner import LiveTable, resummarize, start, store_newer, with_stored
 
 
 def follow_daily_sales(
     feed: DataFrame, calendar: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> LiveTable:
     """Keep each series and day's current sales and its number of reports, and quarantine the rejected."""
-    table = warehouse.live_table("daily_sales", SERIES_DATE, "date")
-    days = accepted_reports(feed, calendar).dropDuplicates(["report_id"]).groupBy("date", *SERIES)
-    current = days.agg(F.max(F.struct(*REPORT_ORDER, "sales")).alias("last"), F.count("*").alias("reports"))
-    rows = current.select(*SERIES_DATE, "last.sales", "last.report_id", "reports")
+    reports = warehouse.table("live/sales_reports", ["date", "report_id"], "date")
+    table = warehouse.table("live/daily_sales", SERIES_DATE, "date")
 
-    def set_aside(batch: DataFrame, tag: str) -> None:
-        quarantine_reports(batch, calendar, warehouse)
+    def count(batch: DataFrame, tag: str) -> None:
+        unseen = store_newer(reports, accepted_reports(batch, calendar).drop("d", "wm_yr_wk"), ["reported_at"], tag)
+        days = with_stored(unseen.selectExpr("*", "1L AS reports"), table, tag).groupBy("date", *SERIES)
+        current = days.agg(F.max(F.struct(*REPORT_ORDER, "sales")).alias("last"), F.sum("reports").alias("reports"))
+        table.upsert(current.select(*SERIES_DATE, "last.sales", "last.report_id", "reports", "last.reported_at"), tag)
 
-    sales = start(rows, table, table.upsert, interval)
-    rejects = start(feed, warehouse.rejected_reports, set_aside, interval)
-    return LiveTable(table, [*sales.queries, *rejects.queries])
+    def handle(batch: DataFrame, tag: str) -> None:
+        side_by_side(warehouse.spark, [lambda: count(batch, tag), lambda: quarantine_reports(batch, calendar, warehouse)])
 
+    return start(feed, table, handle, interval)
 
-def _revised_features(changes: DataFrame, reports: DataFrame, export: DataFrame) -> DataFrame:
+
+def _revised_features(changes: DataFrame, reports: StoredTable, export: DataFrame) -> DataFrame:
     """Lags and means of the reported days that ``changes`` can affect: themselves and the 28 days after.
 
-    Only the export's columns and the reports within reach of the changes are read.
+    Only the export's columns and the reports within reach of the changes are read, and only the touched
+    series are shuffled.
     """
     reach = [F.min("d").alias("since"), (F.max("d") + LOOKBACK_DAYS).alias("until")]
     since, until = changes.agg(*reach).fillna(0).first()
-    nearby = reports.where(F.col("d").between(since - LOOKBACK_DAYS, until))
+    keys = changes.select(SERIES).distinct()
+    nearby = narrow(reports.read_near(changes.sparkSession.range(since - LOOKBACK_DAYS, until + 1, 1, 1).toDF("d")), keys)
+    exported = narrow(pack_sales(export, since - LOOKBACK_DAYS), keys)
     touched = pack_reports(nearby).hint("merge").join(changes.groupBy(SERIES).agg(*reach), SERIES)
-    series = apply_reports(touched.join(pack_sales(export, since - LOOKBACK_DAYS).hint("merge"), SERIES, "left"))
+    series = apply_reports(touched.join(exported.hint("merge"), SERIES, "left"))
     days = rolling_means(sales_lags(unpivot_sales(pack_weekly_units(series))))
     revised = days.where("d BETWEEN since AND until AND get(reported, d - first_reported) IS NOT NULL")
     return revised.select(*SERIES_DAY, "sales", *HISTORY_FEATURES)
@@ -56,14 +63,13 @@ def follow_lag_features(
     feed: DataFrame, export: DataFrame, calendar: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> LiveTable:
     """Keep the lags and rolling means of every reported day, revising them after late reports."""
-    reports = warehouse.live_table("lag_reports", SERIES_DAY, "d")
-    table = warehouse.live_table("lag_features", SERIES_DAY, "d")
+    reports = warehouse.table("live/lag_reports", SERIES_DAY, "d")
+    table = warehouse.table("live/lag_features", SERIES_DAY, "d")
 
-    def revise(changes: DataFrame, tag: str) -> None:
-        changed = reports.upsert(changes, tag)
-        table.upsert(_revised_features(changed, reports.read(), export), tag)
+    def revise(batch: DataFrame, tag: str) -> None:
+        table.upsert(_revised_features(store_newer(reports, batch, REPORT_ORDER, tag), reports, export), tag)
 
-    return start(current_reports(feed, calendar).select(*SERIES_DAY, "sales"), table, revise, interval)
+    return start(accepted_reports(feed, calendar).drop("date", "wm_yr_wk"), table, revise, interval)
 
 
 def _running_sums(days: DataFrame, sign: int) -> DataFrame:
@@ -95,33 +101,30 @@ def follow_item_profiles(
     The table holds exact running sums. A batch adds its days and takes out the values they correct.
     It starts from the tables as they were before it, so a replay after a stop counts nothing twice.
     """
-    reports = warehouse.live_table("profile_reports", SERIES_DAY, "d")
-    table = warehouse.live_table("item_profiles", ["item_id"], "item_id")
+    reports = warehouse.table("live/profile_reports", SERIES_DAY, "d")
+    table = warehouse.table("live/item_profiles", ["item_id"], "item_id")
 
     def update(batch: DataFrame, tag: str) -> None:
-        changes = reports.upsert(batch, tag)
+        changes = store_newer(reports, batch, REPORT_ORDER, tag)
         sums = _running_sums(changes, 1)
-        if table.exists(before=tag):
-            earlier = reports.read(before=tag).where(within_span(changes, "d"))
-            corrected = _running_sums(earlier.join(changes, SERIES_DAY, "left_semi"), -1)
-            so_far = table.read(before=tag).join(changes.select("item_id").distinct(), "item_id", "left_semi")
-            sums = sums.unionByName(corrected).unionByName(so_far.select(sums.columns))
-        table.upsert(_profiles(sums), tag)
+        if reports.exists(before=tag):
+            corrected = narrow(reports.read_near(changes, before=tag), changes.select(SERIES_DAY))
+            sums = sums.unionByName(_running_sums(corrected, -1))
+        table.upsert(_profiles(with_stored(sums, table, tag)), tag)
 
-    return start(current_reports(feed, calendar).select(*SERIES_DAY, "sales"), table, update, interval)
+    return start(accepted_reports(feed, calendar).drop("date", "wm_yr_wk"), table, update, interval)
 
 
 def follow_store_totals(
     feed: DataFrame, calendar: DataFrame, prices: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> LiveTable:
     """Keep units and revenue per store and week. A late report counts in the week of its sales day."""
-    reports = warehouse.live_table("store_reports", [*PRICE_KEY, "d"], "wm_yr_wk")
-    table = warehouse.live_table("store_totals", ["store_id", "wm_yr_wk"], "wm_yr_wk")
+    reports = warehouse.table("live/store_reports", [*PRICE_KEY, "d"], "wm_yr_wk")
+    table = warehouse.table("live/store_totals", ["store_id", "wm_yr_wk"], "wm_yr_wk")
 
-    def summarize(period: Column) -> DataFrame:
-        days = reports.read().where(period)
+    def summarize(days: DataFrame, is_touched: Column) -> DataFrame:
         weeks = days.groupBy(PRICE_KEY).agg(F.count("*").alias("days"), F.sum("sales").alias("units"))
-        priced = weeks.join(normalize_prices(prices.where(period)).hint("merge"), PRICE_KEY, "left")
+        priced = weeks.join(normalize_prices(prices.where(is_touched)).hint("merge"), PRICE_KEY, "left")
         return priced.groupBy(table.key).agg(
             F.sum("days").alias("series_days"),
             F.sum("units").alias("units"),
@@ -129,5 +132,7 @@ def follow_store_totals(
             F.expr("sum(IF(sell_price IS NULL, units, 0)) AS unpriced_units"),
         )
 
-    current = current_reports(feed, calendar).select(*reports.key, "sales")
-    return start(current, table, resummarize(reports, table, summarize), interval)
+    def update(batch: DataFrame, tag: str) -> None:
+        resummarize(store_newer(reports, batch, REPORT_ORDER, tag), reports, table, summarize, tag)
+
+    return start(accepted_reports(feed, calendar).drop("date"), table, update, interval)
