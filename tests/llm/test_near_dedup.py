@@ -74,12 +74,23 @@ def test_the_join_reports_each_pair_within_the_radius_once(spark, monkeypatch):
     with scratch_tables() as keep:
         signed = keep(local_table(spark, records, "doc_id long, n_shingles long, signature binary"))
         connected = local_table(spark, [{"high": node, "low": 0} for node in range(1, 80)], "high long, low long")
-        found = hamming_join.HammingJoin(signed, index, 0.75, keep).remaining_pairs(connected).collect()
+        join = hamming_join.HammingJoin(signed, index, 0.75, keep)
+        found = join.remaining_pairs(connected, lambda ids: ids.selectExpr("doc_id", "9L AS shareable")).collect()
     close = [(a, b) for a, b in combinations(range(200), 2) if (signatures[a] != signatures[b]).sum() <= index.radius]
     pairs = sorted(tuple(sorted((row.doc_id, partner))) for row in found for partner in row.partners)
     assert pairs == [(a, b) for a, b in close if b >= 80]
 
 
+def test_documents_that_only_quote_a_passage_are_not_compared(spark, monkeypatch):
+    def fail(*_):
+        raise AssertionError("compared")
+
+    monkeypatch.setattr(hamming_join, "GROUP_DOCUMENTS", 0.5)
+    monkeypatch.setattr(hamming_join, "_close_pairs", fail)
+    quoting = documents(spark, [f"{prose(0, 100)} {prose(seed, 50)}" for seed in range(1, 300)])
+    assert near_duplicate_groups(quoting).where("kept").count() == 299
+
+
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(8, 6, 2, 4), MultiIndex(10, 3, 0, 1)])
 def test_signatures_within_the_radius_always_share_a_key(index):
     chance = np.random.default_rng(1)

@@ -14,20 +14,17 @@ def connected_components(links: DataFrame, keep: Store) -> DataFrame:
     logarithm of a component's size. Minima are pre-aggregated and the joins' hot keys can be split, so a
     component may hold any share of the nodes.
     """
-    links = keep(links)
     while True:
-        parents = keep(links.groupBy("high").agg(F.min("low").alias("parent")))
-        grandparents = parents.select(F.col("high").alias("low"), F.col("parent").alias("above"))
-        joined = links.join(parents, "high").join(grandparents, "low", "left")
+        links = keep(links)
+        parents = keep(links.groupBy("high").agg(F.min("low").alias("parent"), F.max("low").alias("last")))
+        grandparents = parents.selectExpr("high AS low", "parent AS above")
+        stars = parents.selectExpr("high", "parent AS low")
+        if not parents.where("parent < last").count() and not stars.join(grandparents, "low").count():
+            return stars
 
-        to_parent = F.col("low") == F.col("parent")
-        ends = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("above", "low")
-        moved = joined.groupBy(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).agg(
-            F.bool_or(~to_parent | F.col("above").isNotNull()).alias("moved")
-        )
-        links = keep(moved.where("high > low"))
-        if not links.where("moved").count():
-            return links.drop("moved")
+        joined = links.join(parents, "high").join(grandparents, "low", "left")
+        ends = F.expr("IF(low = parent, high, parent)"), F.coalesce("above", "low")
+        links = joined.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low").distinct()
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:

@@ -3,11 +3,11 @@
 A bucket, the documents that share an index key, can hold a third of a corpus, so its pairs are never listed.
 :meth:`HammingJoin.anchor_pairs` compares each document with the smallest id of its buckets, which is enough
 to connect groups of near copies. :meth:`HammingJoin.remaining_pairs` then finds every pair within the radius
-that is still in two components. Both give ``group``, ``doc_id`` and its ``partners``, where a group is a
-bounded set of documents that are best confirmed together.
+that is still in two components. Both give ``group``, ``doc_id``, ``n_shingles`` and ``partners``, where a
+group is a bounded set of documents that are best confirmed together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,8 @@ from tillcast.llm.frames import Store
 from tillcast.llm.minhash import MultiIndex
 from tillcast.llm.texts import mix, offsets_of, owners, places
 
+CANDIDATES = "group long, doc_id long, n_shingles long, partners array<long>"
+
 KEYS_PER_SHARD = 1 << 17
 SIGNATURES_PER_SHARD = 1 << 13
 PAIRS_PER_STEP = 1 << 15
@@ -66,16 +68,16 @@ def _shared_entries(shard: pa.Table) -> pa.Table:
 
 
 def _close_pairs(shard: pa.Table, index: MultiIndex, similarity: float) -> pa.Table:
-    """Within each tile, the pairs from different components whose sizes and signatures are close enough.
+    """Within each tile, the pairs from different components whose signatures are close and that could share enough.
 
     A pair that shares several keys is reported only by the tile of the first.
     """
     shard = shard.sort_by([(name, "ascending") for name in ("key", "row", "column", "block")]).combine_chunks()
     (batch,) = shard.to_batches()
     signatures, slots = index.unpack(batch["signature"]), index.slots
-    group, key, row, column, block, ids, component, size = (
+    group, key, row, column, block, ids, component, size, shareable = (
         batch[name].to_numpy()
-        for name in ("group", "key", "row", "column", "block", "doc_id", "component_id", "n_shingles")
+        for name in ("group", "key", "row", "column", "block", "doc_id", "component_id", "n_shingles", "shareable")
     )
     tiles = np.flatnonzero(np.r_[True, (np.diff(key) != 0) | (np.diff(row) != 0) | (np.diff(column) != 0), True])
     tile = owners(tiles)
@@ -89,9 +91,8 @@ def _close_pairs(shard: pa.Table, index: MultiIndex, similarity: float) -> pa.Ta
         offsets = offsets_of(n_others[low:high])
         own = low + owners(offsets)
         pairs = np.stack([own, begin[own] + places(offsets)])
-        sizes = size[pairs]
-        apart = component[pairs[0]] != component[pairs[1]]
-        pairs = pairs[:, apart & (sizes.min(axis=0) / sizes.max(axis=0) >= similarity)]
+        apart, most = component[pairs[0]] != component[pairs[1]], shareable[pairs].min(axis=0)
+        pairs = pairs[:, apart & (most / (size[pairs].sum(axis=0) - most) >= similarity)]
         agree = signatures[pairs[0]] == signatures[pairs[1]]
         close = index.size - agree.sum(axis=1, dtype=np.int32) <= index.radius
         pairs, first_slot = pairs[:, close], agree[close][:, slots].all(axis=2).argmax(axis=1)
@@ -100,7 +101,18 @@ def _close_pairs(shard: pa.Table, index: MultiIndex, similarity: float) -> pa.Ta
     own, other = np.concatenate(found, axis=1)
     own, firsts = np.unique(own, return_index=True)
     partners = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(other)), pa.int32()), ids[other])
-    return pa.table({"group": group[own], "doc_id": ids[own], "partners": partners})
+    return pa.table({"group": group[own], "doc_id": ids[own], "n_shingles": size[own], "partners": partners})
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components, and how many blocks the ``largest`` and all the others need."""
+    shares = members.groupBy("key", "component_id").agg(F.sum(group_share()).alias("share"))
+    buckets = shares.groupBy("key").agg(
+        F.max_by("component_id", "share").alias("largest"),
+        F.ceil(F.max("share")).alias("inner_blocks"),
+        F.ceil(F.sum("share") - F.max("share")).alias("outer_blocks"),
+    )
+    return buckets.where("outer_blocks > 0")
 
 
 class HammingJoin:
@@ -134,38 +146,41 @@ class HammingJoin:
 
         salts = F.min_by(F.ceil(F.col("members") * group_share()), "anchor")
         group = F.xxhash64(F.min("anchor"), F.pmod(F.xxhash64("doc_id"), salts))
-        return close.groupBy("doc_id").agg(group.alias("group"), F.collect_set("anchor").alias("partners"))
+        return close.groupBy("doc_id").agg(
+            group.alias("group"), F.max("n_shingles").alias("n_shingles"), F.collect_set("anchor").alias("partners")
+        )
 
-    def remaining_pairs(self, components: DataFrame) -> DataFrame:
-        """All pairs within the radius that ``components`` does not connect, unless their sizes rule them out.
+    def remaining_pairs(self, components: DataFrame, count_shareable: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """All pairs within the radius that ``components`` does not connect, unless they provably share too little.
 
         A bucket is cut into blocks of bounded size, and a tile compares two blocks. The bucket's largest
         component has blocks of its own, which need no comparing with each other.
+
+        A passage that many unrelated documents quote would still crowd a bucket. So for the ids in buckets
+        with several components, ``count_shareable`` bounds how many shingles any other of them also has.
+        A document with too few to be linked leaves first, and such a passage costs linear time.
         """
         index, similarity, keep = self._index, self._similarity, self._keep
-        documents = with_component(self._signed, components)
-        members = keep(self._entries.join(documents.drop("signature"), "doc_id"))
-        shares = members.groupBy("key", "component_id").agg(F.sum(group_share()).alias("share"))
-        buckets = shares.groupBy("key").agg(
-            F.max_by("component_id", "share").alias("largest"),
-            F.ceil(F.max("share")).alias("inner_blocks"),
-            F.ceil(F.sum("share") - F.max("share")).alias("outer_blocks"),
-        )
-        mixed = members.join(keep(buckets.where("outer_blocks > 0")), "key")
+        members = keep(self._entries.join(with_component(self._signed.drop("signature"), components), "doc_id"))
+        undecided = members.groupBy("key").agg((F.min("component_id") < F.max("component_id")).alias("is_mixed"))
+        suspects = keep(members.join(keep(undecided.where("is_mixed")), "key", "left_semi"))
+        bounds = count_shareable(keep(suspects.select("doc_id").distinct()))
+        hopeful = keep(suspects.join(bounds, "doc_id").where(F.col("shareable") / F.col("n_shingles") >= similarity))
+        mixed = hopeful.join(keep(_mixed_buckets(hopeful)), "key")
 
         outer, inner, spread = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("doc_id")
         is_inner = F.col("component_id") == F.col("largest")
         block = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
         met = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-        tiled = keep(mixed.select("key", "doc_id", "component_id", block.alias("block"), F.explode(met).alias("met")))
+        carried = ["key", "doc_id", "component_id", "shareable"]
+        tiled = keep(mixed.select(*carried, block.alias("block"), F.explode(met).alias("met")))
 
         tiles = tiled.withColumns({"row": F.least("block", "met"), "column": F.greatest("block", "met")})
         tiles = tiles.join(self._signed, "doc_id").withColumn("group", F.xxhash64("key", "row", "column"))
+        tiles = tiles.withColumn("shareable", F.least("shareable", "n_shingles"))
         shards = shard_count(tiled, tiled.count() / SIGNATURES_PER_SHARD)
         return (
             tiles.withColumn("shard", F.pmod("group", F.lit(shards)))
             .groupBy("shard")
-            .applyInArrow(
-                lambda shard: _close_pairs(shard, index, similarity), "group long, doc_id long, partners array<long>"
-            )
+            .applyInArrow(lambda shard: _close_pairs(shard, index, similarity), CANDIDATES)
         )

@@ -20,6 +20,7 @@ from tillcast.session import stage
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 INDEX = MultiIndex()
+GROUPS_PER_SHARD = 4
 
 
 def _sign(docs: DataFrame, width: int, index: MultiIndex) -> DataFrame:
@@ -64,23 +65,49 @@ def _confirm_shard(shard: pa.Table, width: int, similarity: float) -> pa.Table:
     return pa.table({"high": pa.array(linked, pa.int64()), "low": pa.array(map(root, linked), pa.int64())})
 
 
-def _confirm(
-    candidates: DataFrame, texts: DataFrame, signed: DataFrame, width: int, similarity: float, keep: Store
-) -> DataFrame:
-    """Links for the candidates that are similar enough. A text travels once per group, not once per pair."""
-    involved = candidates.select("group", "partners", F.posexplode(F.concat(F.array("doc_id"), "partners")))
-    asking = F.flatten(F.collect_list(F.when(F.col("pos") == 0, F.col("partners"))))
-    needed = keep(involved.groupBy("group", F.col("col").alias("doc_id")).agg(asking.alias("partners")))
-    rows, load = needed.join(signed.drop("signature"), "doc_id").agg(F.count("*"), F.sum(group_share())).first()
-
-    wanted = texts.join(sized(needed.select("doc_id"), rows), "doc_id", "left_semi")
-    shard = F.pmod("group", F.lit(shard_count(needed, load or 0)))
-    return (
-        wanted.distinct()
-        .join(needed.select("doc_id", "partners", shard.alias("shard")).hint("shuffle_hash"), "doc_id")
-        .groupBy("shard")
-        .applyInArrow(lambda documents: _confirm_shard(documents, width, similarity), "high long, low long")
-    )
+class _FullSets:
+    """The steps that go back to the texts of a few documents."""
+
+    def __init__(self, texts: DataFrame, width: int, similarity: float, keep: Store):
+        self._texts, self._width, self._similarity, self._keep = texts, width, similarity, keep
+
+    def _texts_of(self, ids: DataFrame) -> DataFrame:
+        return self._texts.join(sized(ids.select("doc_id"), ids.count()), "doc_id", "left_semi")
+
+    def count_shareable(self, ids: DataFrame) -> DataFrame:
+        """Per id, its shingles less those that no other text of these ids has."""
+        width = self._width
+
+        def shingle_lists(column: pa.Array) -> pa.Array:
+            hashes, offsets = shingle_sets(column, width)
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), hashes.view(np.int64))
+
+        sets = self._texts_of(ids).select("doc_id", per_text("text", shingle_lists, "array<long>").alias("set"))
+        # A first entry per text carries its size through the same aggregation that finds the lone shingles.
+        entries = sets.selectExpr("doc_id", "size(set) AS size", "posexplode(array_prepend(set, xxhash64(doc_id)))")
+        totals = entries.groupBy("col").agg(F.max("doc_id").alias("doc_id"), F.expr("sum(IF(pos = 0, size, -1)) AS total"))
+        return totals.where("total >= -1").groupBy("doc_id").agg(F.sum("total").alias("shareable"))
+
+    def confirm(self, candidates: DataFrame) -> DataFrame:
+        """Links for the candidates that are similar enough. A text travels once per group, not once per pair."""
+        width, similarity = self._width, self._similarity
+        groups = candidates.groupBy("group").agg(
+            F.collect_list(F.struct("doc_id", "partners")).alias("asking"), F.avg(group_share()).alias("share")
+        )
+        asked = F.transform(
+            F.array_except(F.flatten("asking.partners"), "asking.doc_id"),
+            lambda doc_id: F.struct(doc_id.alias("doc_id"), F.array().cast("array<long>").alias("partners")),
+        )
+        needed = self._keep(groups.select("group", "share", F.inline(F.concat("asking", asked))))
+        load = needed.agg(F.sum("share")).first()[0] or 0
+        shard = F.pmod("group", F.lit(shard_count(needed, load / GROUPS_PER_SHARD)))
+        return (
+            self._texts_of(needed)
+            .distinct()
+            .join(needed.select("doc_id", "partners", shard.alias("shard")).hint("shuffle_hash"), "doc_id")
+            .groupBy("shard")
+            .applyInArrow(lambda documents: _confirm_shard(documents, width, similarity), "high long, low long")
+        )
 
 
 def near_duplicate_groups(
@@ -104,16 +131,17 @@ def near_duplicate_groups(
     with scratch_tables() as keep:
         summaries = keep(_sign(texts, width, index))
         linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        distinct = keep(linkable.groupBy("digest").agg(F.min("doc_id").alias("low")))
-        classed = linkable.join(distinct, "digest")
-        copies = classed.where("doc_id > low").select(F.col("doc_id").alias("high"), "low")
-        signed = keep(classed.where("doc_id = low").select("doc_id", "n_shingles", "signature").distinct())
-
-        join = HammingJoin(signed, index, similarity, keep)
-        links = _confirm(join.anchor_pairs(), texts, signed, width, similarity, keep)
-        components = connected_components(links.unionByName(copies), keep)
-        links = _confirm(join.remaining_pairs(components), texts, signed, width, similarity, keep)
-        components = connected_components(links.unionByName(components), keep)
+        classes = keep(
+            linkable.groupBy("digest").agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature")))
+        )
+        firsts = classes.selectExpr("digest", "doc_id AS low")
+        copies = linkable.join(firsts, "digest").where("doc_id > low").selectExpr("doc_id AS high", "low")
+
+        join = HammingJoin(classes.drop("digest"), index, similarity, keep)
+        sets = _FullSets(texts, width, similarity, keep)
+        anchored = connected_components(sets.confirm(join.anchor_pairs()), keep)
+        remaining = sets.confirm(join.remaining_pairs(anchored, sets.count_shareable))
+        components = connected_components(anchored.unionByName(remaining).unionByName(copies), keep)
 
         grouped = with_component(summaries.select("doc_id", "n_shingles"), components)
         return stage(grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
