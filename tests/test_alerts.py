@@ -30,7 +30,7 @@ def test_planted_stockouts_are_found_and_priced_at_the_usual_rate(spark):
         "not counted": [4] * 50 + [None] * 30 + [4] * 40,
     }
     days = [f"d_{d}" for d in range(1, 121)]
-    records = [dict.fromkeys(IDENTIFIERS, name) | dict(zip(days, units, strict=True)) for name, units in histories.items()]
+    records = [dict.fromkeys(IDENTIFIERS, name) | dict(zip(days, units)) for name, units in histories.items()]
     schema = ", ".join([*(f"{name} string" for name in IDENTIFIERS), *(f"{day} int" for day in days)])
     assert tuples(stockout_suspects(local_table(spark, records, schema)).drop("store_id")) == [
         ("delisted", 61, 60, 0, True, True),

@@ -97,7 +97,8 @@ def test_a_crash_repeats_only_the_calls_of_the_unfinished_task(spark, tmp_path):
     again = SpyBackend(tmp_path, str, calls_per_task=20)
     assert log.ask(calls, again.backend).where("reply = prompt").count() == 200
     assert sorted(map(int, again.prompts())) == list(range(180, 200))
-    assert log.ask(calls, LiveBackend.of(lambda _: "other", name="another model")).where("reply = 'other'").count() == 200
+    another_model = LiveBackend.of(lambda _: "other", name="another model")
+    assert log.ask(calls, another_model).where("reply = 'other'").count() == 200
 
 
 def test_a_few_requests_read_only_their_items_and_only_once(spark, data, tmp_path):
@@ -112,7 +113,7 @@ def test_a_few_requests_read_only_their_items_and_only_once(spark, data, tmp_pat
 def test_a_hot_series_has_few_questions_and_they_are_spread_over_tasks(spark, data, tiny):
     days = sorted(tiny.frame("feature_table", "item_id = 'A' AND store_id = 'N_1'").date)
     date = F.get(F.lit([str(day) for day in days]), F.col("id") % len(days)).alias("target_date")
-    incoming = spark.range(60_000).select(F.col("id").alias("request_id"), date, F.col("id").cast("int").alias("context_days"))
+    incoming = spark.range(60_000).select(F.expr("id AS request_id"), date, F.expr("int(id) AS context_days"))
     parsed = requests.parse_requests(incoming.selectExpr("*", "'A' AS item_id", "'N_1' AS store_id"))
     with settings(spark, AS_IF_LARGE):
         questions = requests.question_rows(parsed, data.series, data.calendar)
@@ -217,7 +218,8 @@ def test_the_assortment_takes_the_first_method_that_applies(spark, tiny):
             if key in modelled:
                 expected[*key, "model"] = modelled[key]
             elif series in listed:
-                expected[*key, "new_listing"] = listed[series]["daily_forecast"] * (key[3] >= listed[series]["launch_date"])
+                is_launched = key[3] >= listed[series]["launch_date"]
+                expected[*key, "new_listing"] = listed[series]["daily_forecast"] * is_launched
             elif series in on_sale:
                 expected[*key, "smoothed"] = smoothed[series]
             else:
@@ -238,7 +240,8 @@ def test_factors_match_a_walk_along_each_path_and_multiply_to_the_forecast(spark
         if not node["feature"]:
             return node["leaf_value"]
         children = [(key[0], node[side]) for side in ("left_node", "right_node")]
-        return np.average(list(map(value, children)), weights=[reached[child] or not reached[key] for child in children])
+        weights = [reached[child] for child in children] if reached[key] else None
+        return np.average(list(map(value, children)), weights=weights)
 
     for row in test:
         key = tuple(row[name] for name in SERIES_DATE)
@@ -247,7 +250,8 @@ def test_factors_match_a_walk_along_each_path_and_multiply_to_the_forecast(spark
             expected[*key, run["nodes"][parent]["feature"]] *= math.exp(value(child) - value(parent))
     found = frame(explain_forecasts(spark, tiny.folder))
     assert found.set_index([*SERIES_DATE, "feature"]).factor.to_dict() == pytest.approx(expected)
-    products = found.groupby([*SERIES_DATE, "base_forecast"]).factor.prod().reset_index().merge(tiny.frame("score_panel"))
+    products = found.groupby([*SERIES_DATE, "base_forecast"]).factor.prod().reset_index()
+    products = products.merge(tiny.frame("score_panel"))
     np.testing.assert_allclose(products.base_forecast * products.factor, products.predicted_sales)
 
 

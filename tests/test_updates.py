@@ -64,13 +64,14 @@ def test_a_small_refresh_writes_only_what_changed(spark, data, tiny, warehouse):
 
 def test_a_series_is_in_the_table_only_while_its_mean_price_is_not_zero(spark, data, tiny, warehouse, tmp_path):
     free = data.prices.withColumn("sell_price", F.expr("IF(item_id = 'late', 0 * sell_price, sell_price)"))
-    for name, rows in {"sell_prices": free, "sales_wide": data.export, "retail_calendar": data.table("retail_calendar")}.items():
+    inputs = {"sell_prices": free, "sales_wide": data.export, "retail_calendar": data.table("retail_calendar")}
+    for name, rows in inputs.items():
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
     build_feature_table(spark, str(tmp_path), warehouse.features.folder)
 
     def refresh(prices, repriced):
-        stale = days_of_prices(repriced, data.calendar)
-        return refresh_feature_table(warehouse.features, data.export, data.calendar, prices, data.current_reports.limit(0), stale)
+        no_reports, stale = data.current_reports.limit(0), days_of_prices(repriced, data.calendar)
+        return refresh_feature_table(warehouse.features, data.export, data.calendar, prices, no_reports, stale)
 
     own = data.prices.where("item_id = 'late'")
     assert_same_rows(refresh(data.prices, own.orderBy("wm_yr_wk").limit(1)), tiny.table("feature_table"))
@@ -93,7 +94,11 @@ def test_a_day_of_reports_for_all_series_writes_only_that_day(spark, sample, war
     last, n_series = last_export_day(data.export), data.export.count()
     for d in (last + 1, last + 2):
         feed = data.export.selectExpr(
-            f"xxhash64(id, {d}) AS report_id", "timestamp_ntz'2024-04-01' AS reported_at", *SERIES, f"'d_{d}' AS d", "3 AS sales"
+            f"xxhash64(id, {d}) AS report_id",
+            "timestamp_ntz'2024-04-01' AS reported_at",
+            *SERIES,
+            f"'d_{d}' AS d",
+            "3 AS sales",
         )
         scores = updates.daily_update(warehouse, data, feed, data.table("price_lines").limit(0), data.forecaster)
     for table in (warehouse.sales, warehouse.features.rows, warehouse.scores):

@@ -67,7 +67,8 @@ class CallLog:
             calls = stage(calls.repartitionByRange("task").sortWithinPartitions("task"))
         for first in range(0, tasks, backend.tasks_per_job):
             count = min(backend.tasks_per_job, tasks - first)
-            wave = calls.where(F.col("task").between(first, first + count - 1)).repartitionById(count, F.col("task") - first)
+            place = F.col("task") - first
+            wave = calls.where(F.col("task").between(first, first + count - 1)).repartitionById(count, place)
             writer = backend.answer(wave.drop("task")).write.mode("append")
             writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(self._progress_folder())
             self.recover()

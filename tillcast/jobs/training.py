@@ -66,11 +66,12 @@ class TrainingSet(NamedTuple):
         """Packed series are encoded before their days are unpacked, so no size of catalogue shuffles daily rows."""
         if labels is None:
             raise ValueError("Training needs the table of item archetypes")
-        is_packed = isinstance(features, PackedFeatures)
-        rows = features.rows() if is_packed else features
-        encoder = FeatureEncoder.fit(rows.where(cutoffs.is_train), labels)
-        with_items = features._replace(series=encoder.attach(features.series)).rows() if is_packed else encoder.attach(rows)
-        return cls(rows, cutoffs, encoder, cyclical_features(with_items))
+        if isinstance(features, PackedFeatures):
+            encoder = FeatureEncoder.fit(features.rows().where(cutoffs.is_train), labels)
+            encoded = PackedFeatures(encoder.attach(features.series), features.calendar)
+            return cls(features.rows(), cutoffs, encoder, cyclical_features(encoded.rows()))
+        encoder = FeatureEncoder.fit(features.where(cutoffs.is_train), labels)
+        return cls(features, cutoffs, encoder, encoder.transform(features))
 
     @property
     def validation(self) -> DataFrame:

@@ -36,7 +36,7 @@ def _path_contributions(tree: Tree, rows: np.ndarray, features: Sequence[str]) -
     for number in top_down:
         if tree[number].feature is not None:
             top_down += [tree[number].left_node, tree[number].right_node]
-    splits = [(number, [tree[number].left_node, tree[number].right_node]) for number in top_down if tree[number].feature]
+    splits = [(n, [tree[n].left_node, tree[n].right_node]) for n in top_down if tree[n].feature is not None]
 
     values, rows = np.array([node.leaf_value or 0.0 for node in tree]), rows.copy()
     for number, children in reversed(splits):
@@ -57,7 +57,8 @@ def explain_forecasts(model: TreeEnsemble, train: DataFrame, encoded: DataFrame)
     times all of a row's factors is its forecast. It takes one pass over each table and shuffles no rows.
     """
     features = list(model.features)
-    trees = [_path_contributions(*tree, features) for tree in zip(model.trees, _rows_per_leaf(model, train), strict=True)]
+    reached = _rows_per_leaf(model, train)
+    trees = [_path_contributions(tree, rows, features) for tree, rows in zip(model.trees, reached, strict=True)]
     names = ["date", *model.inputs]
 
     @F.arrow_udf("array<double>")

@@ -56,9 +56,10 @@ def recursive_paths(
     days = [{name: day[name] for name in (*CYCLICAL_FEATURES, "year")} for day in span[1:]]
     price, *listed = (f"prices[{day['wm_yr_wk']}]" for day in span)
 
+    runs_on = f"first_d + size(units) - 1 > {origin}"
     starts = series.where(f"mean_price != 0 AND array_contains(feature_days, {origin})").selectExpr(
         *SERIES,
-        f"IF(first_d + size(units) - 1 > {origin}, raise_error('A series runs past the origin'), mean_price) AS mean_price",
+        f"IF({runs_on}, raise_error('A series runs past the origin'), mean_price) AS mean_price",
         f"{price} AS sell_price",
         f"array({', '.join(listed)}) AS listed_prices",
         f"slice(units, {origin + 2 - LOOKBACK_DAYS} - first_d, {LOOKBACK_DAYS}) AS recent_units",

@@ -69,7 +69,11 @@ class ModelRegistry:
         return f"{self.folder}/{name}"
 
     def save(
-        self, forecaster: Forecaster, kind: str = SERVING_KIND, trained_on: str | None = None, trial: Trial | None = None
+        self,
+        forecaster: Forecaster,
+        kind: str = SERVING_KIND,
+        trained_on: str | None = None,
+        trial: Trial | None = None,
     ) -> str:
         """Save a bundle and return its folder. It is registered last, so a half-saved one is never found.
 

@@ -66,11 +66,12 @@ def _needed_rows(parsed: DataFrame, features: DataFrame, calendar: DataFrame, wi
         return features
     needed = "array_intersect(feature_days, targets.d)"
     if with_history:
-        placed = "transform(targets, t -> (int(array_position(feature_days, t.d)) AS place, array_max(t.asked) AS rows))"
+        place = "int(array_position(feature_days, t.d))"
+        placed = f"transform(targets, t -> ({place} AS place, array_max(t.asked) AS rows))"
         run = "slice(feature_days, greatest(t.place - t.rows, 1), least(t.place - 1, t.rows) + 1)"
         needed = f"array_distinct(flatten(transform({placed}, t -> {run})))"
-    narrowed = features.join(_targets(parsed, calendar).hint("merge"), SERIES).withColumn("feature_days", F.expr(needed))
-    return feature_rows(narrowed.drop("targets"), calendar)
+    narrowed = features.join(_targets(parsed, calendar).hint("merge"), SERIES)
+    return feature_rows(narrowed.withColumn("feature_days", F.expr(needed)).drop("targets"), calendar)
 
 
 def validate_requests(parsed: DataFrame, features: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ def forecast_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first daily forecast for each listed series from a saved model, with new items labelled after its training."""
     data = Workspace(spark, data_dir)
     run = training.train_forecaster(data.packed, data.labels, data.warehouse.model_folder, settings=QUICK_FIT)
-    backend = LiveBackend.of(stand_ins.label_by_listing)
-    return assortment.forecast_new_listings(data.table("new_listings"), data.labels, run.bundle, backend, data.warehouse)
+    listings, backend = data.table("new_listings"), LiveBackend.of(stand_ins.label_by_listing)
+    return assortment.forecast_new_listings(listings, data.labels, run.bundle, backend, data.warehouse)
 
 
 def assortment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

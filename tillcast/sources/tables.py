@@ -128,7 +128,7 @@ class StoredTable:
         """
         later = list(takewhile(lambda version: version.number > number, self._finished()))
         if len(later) == self.newest().number - number:
-            parts = [(version, period) for version in later if version.kind != "merged" for period in self._periods[version]]
+            parts = [(v, period) for v in later if v.kind != "merged" for period in self._periods[v]]
         else:
             parts = [(version, period) for period, own in self._layers().items() for version in own if version in later]
         return self._scan(parts).drop("_version")
@@ -174,7 +174,8 @@ class StoredTable:
         for name in reversed(files.list_names(self.spark, self.folder)):
             if match := _VERSION_NAME.fullmatch(name):
                 number, kind, since, tag = match.groups()
-                yield Version(int(number), kind, 0 if kind == "snapshot" else int(since or number), tag, f"{self.folder}/{name}")
+                since = 0 if kind == "snapshot" else int(since or number)
+                yield Version(int(number), kind, since, tag, f"{self.folder}/{name}")
 
     def _finished(self) -> Iterator[Version]:
         for version in self._started():
@@ -214,8 +215,10 @@ class StoredTable:
         scans = []
         for version in dict(parts):
             periods = [period for own, period in parts if own == version]
-            rows = self.spark.read.schema(self._schema).parquet(version.path).withColumn("_version", F.lit(version.number))
-            scans.append(rows if periods == [None] else rows.where(F.col("period").isin(periods)).drop("period"))
+            rows = self.spark.read.schema(self._schema).parquet(version.path)
+            if periods != [None]:
+                rows = rows.where(F.col("period").isin(periods)).drop("period")
+            scans.append(rows.withColumn("_version", F.lit(version.number)))
         if scans:
             return reduce(DataFrame.unionByName, scans)
         nothing = self.spark.range(0).limit(0).select(F.lit(None).cast(self._schema).alias("row"))

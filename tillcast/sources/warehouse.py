@@ -35,4 +35,5 @@ class Warehouse:
 
     def table(self, name: str, key: Sequence[str] = (), along: str | None = None) -> StoredTable:
         """A table that is sorted ``along`` a column and, if that tells time, partitioned by period."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", key, [along] if along else [], PERIOD_LENGTHS.get(along))
+        cluster_by = [along] if along else []
+        return StoredTable(self.spark, f"{self.folder}/{name}", key, cluster_by, PERIOD_LENGTHS.get(along))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.functions.replies import reply_outcome, reply_units
 from tillcast.operators.feeds import REPORT_ORDER, accepted_reports
-from tillcast.operators.keyed import narrow
 from tillcast.session import staged
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import LiveTable, resummarize, start, store_newer, with_stored

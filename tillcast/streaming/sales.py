@@ -36,7 +36,8 @@ def follow_daily_sales(
         table.upsert(current.select(*SERIES_DATE, "last.sales", "last.report_id", "reports", "last.reported_at"), tag)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        side_by_side(warehouse.spark, [lambda: count(batch, tag), lambda: quarantine_reports(batch, calendar, warehouse)])
+        steps = [lambda: count(batch, tag), lambda: quarantine_reports(batch, calendar, warehouse)]
+        side_by_side(warehouse.spark, steps)
 
     return start(feed, table, handle, interval)
 
@@ -50,7 +51,8 @@ def _revised_features(changes: DataFrame, reports: StoredTable, export: DataFram
     reach = [F.min("d").alias("since"), (F.max("d") + LOOKBACK_DAYS).alias("until")]
     since, until = changes.agg(*reach).fillna(0).first()
     keys = changes.select(SERIES).distinct()
-    nearby = narrow(reports.read_near(changes.sparkSession.range(since - LOOKBACK_DAYS, until + 1, 1, 1).toDF("d")), keys)
+    within_reach = changes.sparkSession.range(since - LOOKBACK_DAYS, until + 1, numPartitions=1).toDF("d")
+    nearby = narrow(reports.read_near(within_reach), keys)
     exported = narrow(pack_sales(export, since - LOOKBACK_DAYS), keys)
     touched = pack_reports(nearby).hint("merge").join(changes.groupBy(SERIES).agg(*reach), SERIES)
     series = apply_reports(touched.join(exported.hint("merge"), SERIES, "left"))
