@@ -30,7 +30,8 @@ def strong_spans(text):
 
 def test_strong_spans_of_random_and_awkward_texts(spark):
     chance = random.Random(0)
-    bits = ["token=", "API_KEY' : \"", "secret", " ", "\n\n", "😀é", "AKIA", "ABCD2345", "deadbeef", "0123", "=", "paſſword="]
+    bits = ["token=", "API_KEY' : \"", "secret", "paſſword=", "=", " ", "\n\n", "😀é"]
+    bits += ["AKIA", "ABCD2345", "deadbeef", "0123"]
     random_texts = [(100 + nth, "".join(chance.choices(bits, k=40))) for nth in range(300)]
     rows = [*AWKWARD, *random_texts, *random_texts[:5], (None, ACCESS), (100, f"😀 {'0123456789abcdef ' * 5_000}")]
     found = find_secrets(with_clashes(documents(spark, rows))).collect()
@@ -76,7 +77,8 @@ def test_partners_are_the_nearest_by_a_comparison_of_all_parts(spark):
 
 
 def test_the_query_counts_and_hashes_the_strong_spans(spark, corpus):
-    scan, spans = queries.secret_scan(spark, corpus), {row["doc_id"]: strong_spans(row["text"]) for row in stored(corpus)}
+    scan = queries.secret_scan(spark, corpus)
+    spans = {row["doc_id"]: strong_spans(row["text"]) for row in stored(corpus)}
     rows = scan.collect()
     assert len(rows) == len(spans) and any(spans.values()) and "Python" not in plan_of(scan)
     for row in rows:

@@ -32,9 +32,10 @@ def test_containment_is_the_share_of_bytes_in_shared_chunks(spark):
         "other_text": F.lit(prose(1, 300)),
     }
     names = [name.removesuffix("_text") for name in versions]
-    compared = compare_versions(with_clashes(documents(spark, [*AWKWARD, (20, "ab" * 700)])).withColumns(versions), names)
-    again = compared.withColumns({"own": fingerprint("text"), "stored": containment("fingerprint", "halved_fingerprint")})
-    rows = again.collect()
+    docs = with_clashes(documents(spark, [*AWKWARD, (20, "ab" * 700)]))
+    compared = compare_versions(docs.withColumns(versions), names)
+    from_stored = containment("fingerprint", "halved_fingerprint")
+    rows = compared.withColumns({"own": fingerprint("text"), "stored": from_stored}).collect()
     assert len(rows) == len(AWKWARD) + 1
     assert len({row.fingerprint for row in rows}) == len({row.text or "" for row in rows})
     for row in rows:

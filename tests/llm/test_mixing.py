@@ -14,7 +14,8 @@ def reshared_targets(sizes):
     order = sorted(sizes, key=lambda source: (source is None, source))
     weights, full = {source: (5, 2, 1)[nth % 3] for nth, source in enumerate(order)}, {}
     while True:
-        left, others = 1.5 * sum(sizes.values()) - sum(full.values()), [source for source in order if source not in full]
+        left = 1.5 * sum(sizes.values()) - sum(full.values())
+        others = [source for source in order if source not in full]
         shares = {source: left * weights[source] / sum(map(weights.get, others)) for source in others}
         above = {source: 2.0 * sizes[source] for source in others if shares[source] > 2 * sizes[source]}
         if not above:
@@ -40,13 +41,15 @@ def test_the_query_meets_reshared_targets(spark, corpus):
 
 def test_the_extra_copy_comes_with_the_rates_fraction_however_rows_are_spread(spark):
     source = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, "unwanted")
-    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"), source.alias("source"))
+    docs = spark.range(30_000).withColumn("source", source).selectExpr("id AS doc_id", "'two words' AS text", "source")
 
     def mixed(rows, seed=0):
-        return mix_sources(rows, {"hot": 9, None: 1}, volume=1.0, max_epochs=4, seed=seed).select("source", "copy", "doc_id")
+        copies = mix_sources(rows, {"hot": 9, None: 1}, volume=1.0, max_epochs=4, seed=seed)
+        return copies.select("source", "copy", "doc_id")
 
     counts = Counter(row[:2] for row in tuples(mixed(docs)))
-    assert counts == pytest.approx({("hot", 0): 10_000, ("hot", 1): 10_000, ("hot", 2): 7_000, (None, 0): 3_000}, abs=200)
+    expected = {("hot", 0): 10_000, ("hot", 1): 10_000, ("hot", 2): 7_000, (None, 0): 3_000}
+    assert counts == pytest.approx(expected, abs=200)
     assert tuples(mixed(docs)) == tuples(mixed(docs.repartition(5))) != tuples(mixed(docs, seed=1))
 
 

@@ -105,7 +105,8 @@ def test_signatures_within_the_radius_always_share_a_key(index):
 def test_signature_distances_at_the_threshold_are_binomial():
     index, texts = MultiIndex(), [[f"{seed}w{nth}" for nth in range(84)] for seed in range(3_000)]
     left, right = (
-        index.unpack(index.sign(*shingle_sets(pa.array([" ".join(text[:end]) for text in texts]), 5))) for end in (84, 64)
+        index.unpack(index.sign(*shingle_sets(pa.array([" ".join(text[:end]) for text in texts]), 5)))
+        for end in (84, 64)
     )
     distances = (left != right).sum(axis=1)
     assert (distances.mean(), distances.var()) == (pytest.approx(40, rel=0.02), pytest.approx(30, rel=0.15))
@@ -119,7 +120,8 @@ def test_components_of_long_paths_and_large_stars(spark):
     with scratch_tables() as keep:
         table = local_table(spark, [{"high": max(link), "low": min(link)} for link in links * 2], "high long, low long")
         found = tuples(connected_components(table, keep))
-    assert found == sorted(((node, low) for node, low in smallest_reached(nodes, links).items() if node != low), key=repr)
+    expected = [(node, low) for node, low in smallest_reached(nodes, links).items() if node != low]
+    assert found == sorted(expected, key=repr)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

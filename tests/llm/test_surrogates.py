@@ -15,7 +15,10 @@ EXAMPLES = {
     "😀 +1 (988) 555-2485, or 988.555.2485": [("phone", "(988) 555-2485"), ("phone", "988.555.2485")],
     "+33 1 99 00 12 34 and +4930123456": [("phone", "1 99 00 12 34"), ("phone", "30123456")],
     "4111 1111 1111 1111 from 192.0.2.15.": [("card", "4111 1111 1111 1111"), ("ip_address", "192.0.2.15")],
-    "GB82 WEST 1234 5698 7654 32, 900-12-3456": [("iban", "GB82 WEST 1234 5698 7654 32"), ("national_id", "900-12-3456")],
+    "GB82 WEST 1234 5698 7654 32, 900-12-3456": [
+        ("iban", "GB82 WEST 1234 5698 7654 32"),
+        ("national_id", "900-12-3456"),
+    ],
     "Dr. Anna Weber. Ask Weber": [("given_name", "Anna"), ("surname", "Weber"), ("surname", "Weber")],
     "Frau Müller-Lang": [("surname", "Müller-Lang")],
     "Version 1.2.3.4.5 of 2024-01-05 cost 1234567890123 in Annapolis, said The Times": [],
@@ -54,7 +57,8 @@ def test_names_keep_gender_script_and_who_is_who(spark):
     assert her in set(GIVEN_NAMES["latin", "female"].split()) - {"Anna"}
     assert him in set(GIVEN_NAMES["latin", "male"].split()) - {"Klaus"}
     assert surname == again != "Weber" and second == f"Ms. {surname} , or {her}"
-    assert given in GIVEN_NAMES["cyrillic", "female"] and re.fullmatch("[А-Я][а-я]{3}ова", family) and family != "Петрова"
+    assert given in GIVEN_NAMES["cyrillic", "female"].split()
+    assert re.fullmatch("[А-Я][а-я]{3}ова", family) and family != "Петрова"
 
 
 def test_a_crowded_value_space_still_gets_distinct_new_values(spark):

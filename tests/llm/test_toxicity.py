@@ -47,10 +47,10 @@ def test_labelled_categories_and_awkward_rows(spark):
     remarks = ["", "", "", " You “NITWIT”!", " I will wallop you."]
     training = [(100 + nth, prose(nth, 30) + remarks[nth % 5]) for nth in range(300)]
     labels = [
-        {"doc_id": doc_id, "insult": int("NITWIT" in text), "threat": int("wallop" in text), "toxic": int(doc_id % 5 > 2)}
-        for doc_id, text in training
+        {"doc_id": key, "insult": int("NITWIT" in text), "threat": int("wallop" in text), "toxic": int(key % 5 > 2)}
+        for key, text in training
     ]
-    labels += [labels[3], dict(labels[3], doc_id=None), dict(labels[3], doc_id=1), dict(labels[3], doc_id=6, toxic=None)]
+    labels += [labels[3] | odd for odd in ({}, {"doc_id": None}, {"doc_id": 1}, {"doc_id": 6, "toxic": None})]
     planted = [(20, f"{AWKWARD[-1][1]} you nitwit"), (21, "i will WALLOP you")]
     docs = with_clashes(documents(spark, [*AWKWARD, *planted, *training]))
     model = fit_toxicity_model(docs, local_table(spark, labels, LABELS), ("insult", "threat", "toxic"), seeds={})

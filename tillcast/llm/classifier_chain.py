@@ -82,7 +82,9 @@ def _coordinate_descent(
     return intercept, weights
 
 
-def _fit_link(presence: Presence, usable: np.ndarray, earlier: np.ndarray, labels: np.ndarray, train: np.ndarray) -> Link:
+def _fit_link(
+    presence: Presence, usable: np.ndarray, earlier: np.ndarray, labels: np.ndarray, train: np.ndarray
+) -> Link:
     wanted = train[presence.rows] & usable[presence.terms]
     dense_rows, dense_columns = np.indices(earlier[train].shape).reshape(2, -1)
     intercept, weights = _coordinate_descent(

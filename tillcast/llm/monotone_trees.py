@@ -75,7 +75,8 @@ class _Grower:
             self.nodes[node][:3] = feature, (values[goes_left].max() + values[~goes_left].min()) / 2, left
             direction = self._directions[feature]
             bounds = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
-            pending += [(left, rows[goes_left], depth - 1, *bounds[0]), (right, rows[~goes_left], depth - 1, *bounds[1])]
+            pending.append((left, rows[goes_left], depth - 1, *bounds[0]))
+            pending.append((right, rows[~goes_left], depth - 1, *bounds[1]))
         return root
 
     def _new_leaf(self) -> int:
@@ -95,7 +96,8 @@ class _Grower:
         sums = [[np.bincount(own, weights, bins) for own in codes] for weights in (gradient, hessian, None)]
         left = np.cumsum(sums, axis=2)
         right = left[:, :, -1:] - left
-        (left_value, left_gain), (right_value, right_gain) = (self._optimum(*side[:2], low, high) for side in (left, right))
+        left_value, left_gain = self._optimum(*left[:2], low, high)
+        right_value, right_gain = self._optimum(*right[:2], low, high)
 
         allowed = np.minimum(left[2], right[2]) >= self._settings.min_leaf_rows
         allowed &= self._directions[:, None] * (right_value - left_value) >= 0
@@ -122,4 +124,6 @@ def fit_forest(
             roots.append(grower.grow(probability - labels, probability * (1 - probability), margin))
         nodes = grower.nodes
     feature, threshold, left, value = np.array(nodes, float).reshape(-1, 4).T
-    return FlatForest(np.array(roots, int), feature.astype(int), threshold, left.astype(int), value, settings.depth, base)
+    return FlatForest(
+        np.array(roots, int), feature.astype(int), threshold, left.astype(int), value, settings.depth, base
+    )

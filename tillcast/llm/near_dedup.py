@@ -85,7 +85,8 @@ class _FullSets:
         sets = self._texts_of(ids).select("doc_id", per_text("text", shingle_lists, "array<long>").alias("set"))
         # A first entry per text carries its size through the same aggregation that finds the lone shingles.
         entries = sets.selectExpr("doc_id", "size(set) AS size", "posexplode(array_prepend(set, xxhash64(doc_id)))")
-        totals = entries.groupBy("col").agg(F.max("doc_id").alias("doc_id"), F.expr("sum(IF(pos = 0, size, -1)) AS total"))
+        total = F.expr("sum(IF(pos = 0, size, -1)) AS total")
+        totals = entries.groupBy("col").agg(F.max("doc_id").alias("doc_id"), total)
         return totals.where("total >= -1").groupBy("doc_id").agg(F.sum("total").alias("shareable"))
 
     def confirm(self, candidates: DataFrame) -> DataFrame:
@@ -160,6 +161,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width:
     kept = rows.join(sized(crowded.select("doc_id"), n_crowded), "doc_id", "left_anti")
     if n_repeated:
         repeated = rows.join(sized(crowded.where("kept").select("doc_id"), n_repeated), "doc_id", "left_semi")
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"), F.to_json("row")))
+        lowest_first = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"), F.to_json("row"))
+        place = F.row_number().over(lowest_first)
         kept = kept.unionByName(repeated.withColumn("place", place).where("place = 1").drop("place"))
     return kept.select("row.*")

@@ -59,7 +59,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the default mix takes from every document, beside its source's size and target."""
-    docs = read_documents(spark, folder).select("doc_id", "text", "source", F.monotonically_increasing_id().alias("nth"))
+    row_number = F.monotonically_increasing_id().alias("nth")
+    docs = read_documents(spark, folder).select("doc_id", "text", "source", row_number)
     copies = mix_sources(docs, keep_unused=True).groupBy("nth", "doc_id", "size", "source_size", "target", "source")
     counted = copies.agg(F.count("copy").alias("copies")).withColumn("taken", F.col("size") * F.col("copies"))
     return counted.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -110,6 +110,6 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     edits = F.col("replacements")
     rewritten = let(F.make_valid_utf8("text").cast("binary"), lambda data: _rewritten(data, edits))
     reported = F.transform(edits, lambda edit: edit.dropFields("start_byte", "end_byte"))
-    return attach(docs, planned, "replacements").withColumns(
-        {"text": F.when(edits.isNull(), F.col("text")).otherwise(rewritten), "replacements": F.coalesce(reported, F.array())}
-    )
+    text = F.when(edits.isNull(), F.col("text")).otherwise(rewritten)
+    edited = attach(docs, planned, "replacements")
+    return edited.withColumns({"text": text, "replacements": F.coalesce(reported, F.array())})

@@ -83,9 +83,10 @@ def _presence(column: pa.Array, terms: np.ndarray) -> Presence:
 def _evidence(positive: Column, negative: Column, all_positive: int, all_negative: int) -> Column:
     """The G statistic of a term's documents against the overall share of positives; 0 unless it leans positive."""
     share = (all_positive + 1) / (all_positive + all_negative + 2)
-    sides = [(positive, share), (negative, 1 - share)]
-    terms = [F.when(seen > 0, seen * F.log(seen / ((positive + negative) * prior))).otherwise(0) for seen, prior in sides]
-    return F.when(positive > (positive + negative) * share, 2 * sum(terms)).otherwise(0.0)
+    expected = (positive + negative) * share
+    sides = [(positive, expected), (negative, positive + negative - expected)]
+    terms = [F.when(seen > 0, seen * F.log(seen / by_chance)).otherwise(0) for seen, by_chance in sides]
+    return F.when(positive > expected, 2 * sum(terms)).otherwise(0.0)
 
 
 def _select_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
