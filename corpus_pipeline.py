@@ -29,7 +29,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Delete later copies of line runs. A shortened text gets a new ``n_chars``, or goes if no word is left."""
     untouched = F.size("removed_runs") == 0
     cleaned = remove_repeated_lines(docs.select(COLUMNS)).where(untouched | F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))).select(COLUMNS)
+    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
+    return cleaned.withColumn("n_chars", n_chars).select(COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
