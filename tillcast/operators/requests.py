@@ -94,23 +94,20 @@ def question_rows(parsed: DataFrame, features: DataFrame, calendar: DataFrame) -
     days = F.sort_array(F.collect_list(F.struct("d", *rows.drop("d", *SERIES).columns)))
     series = rows.groupBy(SERIES).agg(days.alias("days")).join(_targets(parsed, calendar).hint("merge"), SERIES)
     longest = "least(earlier, array_max(asked))"
+    start = f"earlier - {longest} + 1"
     line = "day -> (day.date AS date, day.sales AS sales, day.event_name AS event_name)"
     targets = (
-        series.selectExpr(*SERIES, "days", "days.d AS numbers", "targets")
+        series.selectExpr(*SERIES, "days", "days.d AS numbers", f"transform(days, {line}) AS lines", "targets")
         .selectExpr("*", "inline_outer(targets)")
         .selectExpr("*", "int(array_position(numbers, d)) - 1 AS earlier")
         .where("earlier >= 0")
-        .selectExpr(
-            *SERIES,
-            "days[earlier] AS target",
-            "asked",
-            f"transform(slice(days, earlier - {longest} + 1, {longest}), {line}) AS history",
-        )
+        .selectExpr(*SERIES, "days[earlier] AS target", "asked", f"slice(lines, {start}, {longest}) AS history")
     )
-    lengths = "explode_outer(array_distinct(transform(asked, wish -> least(wish, size(history))))) AS length"
+    lengths = "array_distinct(transform(asked, wish -> least(wish, size(history)))) AS lengths"
     return (
         targets.repartition(*SERIES, "target.d")
         .selectExpr("*", lengths)
+        .selectExpr("*", "explode_outer(lengths) AS length")
         .selectExpr(
             *SERIES,
             "target.*",
