@@ -38,7 +38,7 @@ _POOL_OF = {name.lower(): pool for pool in _NAME_POOLS for name in pool}
 _GIVEN = "|".join(name for pool in _NAME_POOLS for name in pool)
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _SURNAME = r"(?P<surname>\p{Lu}[\p{Ll}\p{M}]++(?:-?\p{Lu}[\p{Ll}\p{M}]++)?)"
-_FULL_NAME = rf"(?:{_TITLE})*+(?P<given_name>{_GIVEN})\b(?: {_SURNAME})?"
+_FULL_NAME = rf"(?:{_TITLE}){{0,3}}+(?P<given_name>{_GIVEN})\b(?: {_SURNAME})?"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 # Where matches overlap, the kind listed first wins. A pattern is tried only on texts that have its sign.
@@ -57,7 +57,7 @@ _PATTERNS = [
             r"|\+(?:[17]|[0-9]{3}(?=[ .-])|[0-9]{2})[ .-]?(?P<phone>\(?[0-9](?:\)?[ .-]?[0-9]){6,11})"
             r")(?!\w)",
         ),
-        (r"\p{Lu}", rf"\b(?=\p{{Lu}})(?:{_FULL_NAME}|(?:{_TITLE})++{_SURNAME})\b"),
+        (r"\p{Lu}", rf"\b(?=\p{{Lu}})(?:{_FULL_NAME}|(?:{_TITLE}){{1,3}}+{_SURNAME})\b"),
     )
 ]
 _BARE_SURNAME = regex.compile(rf"\b{_SURNAME}\b")
