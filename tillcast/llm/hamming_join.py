@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import with_component
@@ -38,6 +38,12 @@ def shard_count(rows: DataFrame, needed: float) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, int(needed) + 1)
 
 
+def by_shard(rows: DataFrame, column: str, shards: int) -> GroupedData:
+    """Group by the remainder of ``column``, with one task per shard. Hashing would give some tasks several."""
+    numbered = rows.withColumn("shard", F.pmod(column, F.lit(shards)).cast("int"))
+    return numbered.repartitionById(shards, "shard").groupBy("shard")
+
+
 def _deal_keys(batch: pa.RecordBatch, index: MultiIndex, shards: int) -> pa.RecordBatch:
     """Pack a batch's (key, id) entries by shard.
 
@@ -127,7 +133,7 @@ class HammingJoin:
 
         # Nearly all keys belong to one document. They are weeded out in packed form, at 16 bytes each.
         dealt = signed.select("doc_id", "signature").mapInArrow(deal, "shard long, entries binary")
-        self._entries = keep(dealt.groupBy("shard").applyInArrow(_shared_entries, "key long, doc_id long"))
+        self._entries = keep(by_shard(dealt, "shard", shards).applyInArrow(_shared_entries, "key long, doc_id long"))
 
     def anchor_pairs(self) -> DataFrame:
         """Each document with those of its buckets' smallest ids that lie within the radius."""
@@ -179,8 +185,5 @@ class HammingJoin:
         tiles = tiles.join(self._signed, "doc_id").withColumn("group", F.xxhash64("key", "row", "column"))
         tiles = tiles.withColumn("shareable", F.least("shareable", "n_shingles"))
         shards = shard_count(tiled, tiled.count() / SIGNATURES_PER_SHARD)
-        return (
-            tiles.withColumn("shard", F.pmod("group", F.lit(shards)))
-            .groupBy("shard")
-            .applyInArrow(lambda shard: _close_pairs(shard, index, similarity), CANDIDATES)
-        )
+        grouped = by_shard(tiles, "group", shards)
+        return grouped.applyInArrow(lambda shard: _close_pairs(shard, index, similarity), CANDIDATES)

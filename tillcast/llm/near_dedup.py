@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components, with_component
 from tillcast.llm.frames import Store, scratch_tables
-from tillcast.llm.hamming_join import HammingJoin, group_share, shard_count
+from tillcast.llm.hamming_join import HammingJoin, by_shard, group_share, shard_count
 from tillcast.llm.minhash import MultiIndex, shingle_sets
 from tillcast.llm.texts import as_struct, blocks, per_text
 from tillcast.operators.keyed import sized
@@ -101,14 +101,9 @@ class _FullSets:
         )
         needed = self._keep(groups.select("group", "share", F.inline(F.concat("asking", asked))))
         load = needed.agg(F.sum("share")).first()[0] or 0
-        shard = F.pmod("group", F.lit(shard_count(needed, load / GROUPS_PER_SHARD)))
-        return (
-            self._texts_of(needed)
-            .distinct()
-            .join(needed.select("doc_id", "partners", shard.alias("shard")).hint("shuffle_hash"), "doc_id")
-            .groupBy("shard")
-            .applyInArrow(lambda documents: _confirm_shard(documents, width, similarity), "high long, low long")
-        )
+        texts = self._texts_of(needed).distinct().join(needed.drop("share").hint("shuffle_hash"), "doc_id")
+        grouped = by_shard(texts, "group", shard_count(needed, load / GROUPS_PER_SHARD))
+        return grouped.applyInArrow(lambda shard: _confirm_shard(shard, width, similarity), "high long, low long")
 
 
 def near_duplicate_groups(
@@ -141,7 +136,7 @@ def near_duplicate_groups(
         join = HammingJoin(classes.drop("digest"), index, similarity, keep)
         sets = _FullSets(texts, width, similarity, keep)
         anchored = connected_components(sets.confirm(join.anchor_pairs()), keep)
-        remaining = sets.confirm(join.remaining_pairs(anchored, sets.count_shareable))
+        remaining = keep(sets.confirm(join.remaining_pairs(anchored, sets.count_shareable)))
         components = connected_components(anchored.unionByName(remaining).unionByName(copies), keep)
 
         grouped = with_component(summaries.select("doc_id", "n_shingles"), components)
