@@ -4,6 +4,7 @@ A user name, a host or a short password alone is too common to report. Next to a
 it is a usable credential. So weak candidates are reported only where an interval join finds such a part.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -74,8 +75,21 @@ def _of_rule(field: str) -> Column:
 
 
 def candidate_parts(docs: DataFrame) -> DataFrame:
-    """Every match of a rule, with its place in code points and the number of its scope."""
-    matches = docs.select(*document_key(), F.concat(*map(_matches, range(len(RULES)), RULES)).alias("matches"))
+    """Every match of a rule that could be reported, with its place in code points and the number of its scope.
+
+    Every link has a secret at one end. So in a text without one, only the strong rules need to run.
+    """
+
+    def matching(wanted: Callable[[Rule], bool]) -> list[Column]:
+        return [_matches(number, rule) for number, rule in enumerate(RULES) if wanted(rule)]
+
+    def with_others(secrets: Column) -> Column:
+        strong = matching(lambda rule: rule.role != SECRET and rule.kind in STRONG_KINDS)
+        linking = matching(lambda rule: rule.role != SECRET and rule.kind not in STRONG_KINDS)
+        return F.concat(*strong, F.when(F.size(secrets) > 0, F.concat(secrets, *linking)).otherwise(secrets))
+
+    all_matches = let(F.concat(*matching(lambda rule: rule.role == SECRET)), with_others)
+    matches = docs.select(*document_key(), all_matches.alias("matches"))
     found = matches.select(*DOCUMENT, F.inline_outer("matches")).where(F.col("length").isNotNull())
     once = found.distinct().repartition(*DOCUMENT)
     ended = once.withColumn("end", F.sum("advance").over(Window.partitionBy(*DOCUMENT, "rule").orderBy("nth")))
