@@ -39,9 +39,10 @@ def shard_count(rows: DataFrame, needed: float) -> int:
 
 
 def by_shard(rows: DataFrame, column: str, shards: int) -> GroupedData:
-    """Group by the remainder of ``column``, with one task per shard. Hashing would give some tasks several."""
+    """Group by the remainder of ``column``, dealing the shards to tasks in turn. Hashing would deal them unevenly."""
+    tasks = min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     numbered = rows.withColumn("shard", F.pmod(column, F.lit(shards)).cast("int"))
-    return numbered.repartitionById(shards, "shard").groupBy("shard")
+    return numbered.repartitionById(tasks, "shard").groupBy("shard")
 
 
 def _deal_keys(batch: pa.RecordBatch, index: MultiIndex, shards: int) -> pa.RecordBatch:
