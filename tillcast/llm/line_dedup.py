@@ -92,8 +92,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
+    # Only lone lines may be left out beforehand: the suffix array needs its sequences whole.
+    shortest = min(min_lines, 2)
     with scratch_tables() as keep:
-        symbols = _repeated_stretches(docs, min_chars, keep).where((F.col("length") >= min_lines) | F.col("long"))
+        symbols = _repeated_stretches(docs, min_chars, keep).where((F.col("length") >= shortest) | F.col("long"))
         suffixes = suffix_array(keep(symbols), DOCUMENT, keep)
         removed = stage(_merged(_later_copies(suffixes, min_lines, keep)))
 
