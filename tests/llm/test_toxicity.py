@@ -43,6 +43,17 @@ def test_held_out_accuracy(spark, data_root):
     assert rows.kept[rows.toxic == 1].mean() < 0.1 and rows.kept[rows.toxic == 0].mean() > 0.99
 
 
+def test_dwelling_on_a_word_is_told_from_meeting_it_in_a_long_text(spark):
+    def text(seed, toxic):
+        return f"{prose(seed, 40 if toxic else 1_500)} rats and rats"
+
+    training = [(nth, text(nth, nth % 3 == 0)) for nth in range(120)]
+    labels = [{"doc_id": nth, "toxic": int(nth % 3 == 0)} for nth in range(120)]
+    model = fit_toxicity_model(documents(spark, training), local_table(spark, labels, LABELS), seeds={})
+    unseen = documents(spark, [text(500, True), text(501, False), f"{prose(502, 40)} rats"])
+    assert [row.kept for row in score_toxicity(unseen, model).orderBy("doc_id").collect()] == [False, True, True]
+
+
 def test_labelled_categories_and_awkward_rows(spark):
     remarks = ["", "", "", " You “NITWIT”!", " I will wallop you."]
     training = [(100 + nth, prose(nth, 30) + remarks[nth % 5]) for nth in range(300)]

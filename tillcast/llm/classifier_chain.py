@@ -49,7 +49,7 @@ def _coordinate_descent(
 ) -> tuple[float, np.ndarray]:
     """Elastic-net logistic regression with non-negative weights, on a sparse matrix in coordinate form.
 
-    Weights cannot be negative, so no amount of harmless text outweighs an insult. Each sweep visits the
+    Weights cannot be negative, so harmless words never count against an insult. Each sweep visits the
     steepest coordinates first, which lets the telling terms explain a document before its other words can.
     """
     order = np.argsort(columns, kind="stable")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.classifier_chain import Link, Presence, fit_chain, predict_chain
 from tillcast.llm.frames import labelled_sample
-from tillcast.llm.texts import GOLDEN, Texts, as_struct, offsets_of, owners, per_text, with_fields
+from tillcast.llm.texts import GOLDEN, Texts, as_struct, offsets_of, owners, per_text, places, with_fields
 from tillcast.session import staged
 
 MAX_TRAINING_ROWS = 20_000
@@ -21,6 +21,9 @@ MAX_TERMS = 20_000
 FOLDS = 3
 STEM_BYTES = (4, 5, 6)
 
+# A term recurs in a text that has it more than once, and at least once per this many bytes.
+RECURRENCE_BYTES = 1_000
+
 # The G statistic that a term exceeds by chance once in a thousand times.
 MIN_EVIDENCE = 10.83
 
@@ -44,7 +47,7 @@ class ToxicityModel:
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every lower-cased word and word beginning. Beginnings carry over to inflected forms."""
+    """The row and even hash of every lower-cased word and word beginning. Beginnings carry over to inflected forms."""
     texts = Texts.of(pc.utf8_lower(column))
     inside = np.append(texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 0x80), False)
     # These lead bytes begin the two- and three-byte characters that are punctuation, spaces and symbols.
@@ -58,26 +61,40 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(words.ends - words.starts >= size)
         rows.append(owner[longer])
         hashes.append(texts.hashes(words.starts[longer], words.starts[longer] + size) + GOLDEN)
-    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64) & ~1
+
+
+def _tally(column: pa.Array, rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of row and term, by row, and how often each occurs.
+
+    A term that recurs is listed again under the next, odd hash. With that, a model can tell a text that dwells
+    on a word from a long one that has it by chance.
+    """
+    order = np.lexsort((hashes, rows))
+    rows, hashes = rows[order], hashes[order]
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(hashes, prepend=0))
+    rows, hashes, times = rows[firsts], hashes[firsts], np.diff(firsts, append=len(order))
+    recurs = (times > 1) & (times * RECURRENCE_BYTES >= np.diff(Texts.of(column).offsets)[rows])
+    listings = offsets_of(1 + recurs)
+    pair = owners(listings)
+    return rows[pair], hashes[pair] + places(listings), times[pair]
 
 
 def _term_lists(column: pa.Array) -> pa.Array:
-    rows, hashes = _terms(column)
-    hashes = hashes[np.argsort(rows, kind="stable")]
-    bounds = pairwise(offsets_of(np.bincount(rows, minlength=len(column))).tolist())
-    ordered = (np.sort(hashes[low:high]) for low, high in bounds)
-    return pa.array([own[np.append(True, own[1:] != own[:-1])[: len(own)]] for own in ordered], pa.list_(pa.int64()))
+    rows, hashes, _ = _tally(column, *_terms(column))
+    return pa.ListArray.from_arrays(pa.array(offsets_of(np.bincount(rows, minlength=len(column))), pa.int32()), hashes)
 
 
 def _presence(column: pa.Array, terms: np.ndarray) -> Presence:
     """Which of the sorted ``terms`` each text has. Repeats count less and less, up to three times in all."""
     rows, hashes = _terms(column)
     sieve = np.zeros(1 << 18, bool)
-    sieve[terms & (len(sieve) - 1)] = True
-    likely = np.flatnonzero(sieve[hashes & (len(sieve) - 1)])
-    found = np.minimum(terms.searchsorted(hashes[likely]), len(terms) - 1)
-    pairs, times = np.unique((rows[likely] << 32 | found)[terms[found] == hashes[likely]], return_counts=True)
-    return Presence(pairs >> 32, pairs & 0xFFFFFFFF, 3 * times / (times + 2), len(column))
+    sieve[terms >> 1 & (len(sieve) - 1)] = True
+    likely = np.flatnonzero(sieve[hashes >> 1 & (len(sieve) - 1)])
+    rows, hashes, times = _tally(column, rows[likely], hashes[likely])
+    found = np.minimum(terms.searchsorted(hashes), len(terms) - 1)
+    known = terms[found] == hashes
+    return Presence(rows[known], found[known], (3 * times / (times + 2))[known], len(column))
 
 
 def _evidence(positive: Column, negative: Column, all_positive: int, all_negative: int) -> Column:
@@ -167,8 +184,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add ``p_<category>`` for each whole text, and ``kept``: whether the last of them is under ``threshold``.
 
     A tie with the threshold is rejected. It is one pass without a shuffle. Null and empty texts get the
-    model's lowest probabilities, and a term counts as much in a very long text. Columns with the added
-    names are replaced, and no others are read. Repeated rows each get their verdict; an empty table stays empty.
+    model's lowest probabilities. In a very long text a term counts as much, but takes more repeats to recur.
+    Columns with the added names are replaced, and no others are read. Repeated rows each get their verdict,
+    and an empty table stays empty.
     """
     names = [f"p_{category}" for category in model.categories]
     schema = ", ".join([*(f"{name} double" for name in names), "kept boolean"])
