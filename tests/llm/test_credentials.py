@@ -18,9 +18,9 @@ STRONG = (
 )
 
 
-def strong_spans(text):
+def strong_spans(text, whole_matches=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, pattern, group, length) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -37,8 +37,10 @@ def test_strong_spans_of_random_and_awkward_texts(spark):
     found = find_secrets(with_clashes(documents(spark, rows))).collect()
     assert len(found) == len(rows) and {(row.start, row["a.b"]) for row in found} == {("mine", "mine")}
     for row in found:
-        spans = [(part.kind, part.start, part.end) for part in row.secrets if part.kind in ("assign", "access", "hex")]
-        assert spans == strong_spans(row.text)
+        strong = [part for part in row.secrets if part.kind in ("assign", "access", "hex")]
+        assert [(part.kind, part.start, part.end) for part in strong] == strong_spans(row.text)
+        matches = {(part.kind, part.match_start, part.end) for part in strong}
+        assert matches == set(strong_spans(row.text, whole_matches=True))
 
 
 def test_weak_parts_are_reported_only_beside_their_complement(spark):
@@ -78,7 +80,7 @@ def test_partners_are_the_nearest_by_a_comparison_of_all_parts(spark):
 
 def test_the_query_counts_and_hashes_the_strong_spans(spark, corpus):
     scan = queries.secret_scan(spark, corpus)
-    spans = {row["doc_id"]: strong_spans(row["text"]) for row in stored(corpus)}
+    spans = {row["doc_id"]: strong_spans(row["text"], whole_matches=True) for row in stored(corpus)}
     rows = scan.collect()
     assert len(rows) == len(spans) and any(spans.values()) and "Python" not in plan_of(scan)
     for row in rows:

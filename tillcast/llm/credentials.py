@@ -52,7 +52,7 @@ STRONG_KINDS = [rule.kind for rule in RULES if not rule.weak and rule.role != BO
 
 
 def _matches(number: int, rule: Rule) -> Column:
-    """Per match: its length plus that of the text since the previous one, and the length of its part."""
+    """Per match: how far it ends after the previous one, its ``whole`` length and the ``length`` of its part."""
 
     def measure(found: Column) -> Column:
         gaps, parts = F.split("text", rule.pattern), F.regexp_extract_all("text", F.lit(rule.pattern), 1)
@@ -62,6 +62,7 @@ def _matches(number: int, rule: Rule) -> Column:
                 F.lit(number).alias("rule"),
                 nth.alias("nth"),
                 (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
+                F.length(piece["match"]).alias("whole"),
                 F.length(piece["part"]).alias("length"),
             ),
         )
@@ -94,7 +95,12 @@ def candidate_parts(docs: DataFrame) -> DataFrame:
     once = found.distinct().repartition(*DOCUMENT)
     ended = once.withColumn("end", F.sum("advance").over(Window.partitionBy(*DOCUMENT, "rule").orderBy("nth")))
     parts = ended.where(F.col("length").between(_of_rule("min_length"), _of_rule("max_length"))).select(
-        *DOCUMENT, "rule", (F.col("end") - F.col("length")).alias("start"), "end", _of_rule("role")
+        *DOCUMENT,
+        "rule",
+        (F.col("end") - F.col("whole")).alias("match_start"),
+        (F.col("end") - F.col("length")).alias("start"),
+        "end",
+        _of_rule("role"),
     )
     scope = F.count_if(F.col("role") == BOUNDARY).over(Window.partitionBy(*DOCUMENT).orderBy("start"))
     return parts.withColumn("scope", scope).where(F.col("role") != BOUNDARY)
@@ -124,7 +130,8 @@ def link_parts(parts: DataFrame, reach: int) -> DataFrame:
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Add ``secrets``: the credential parts in each whole text, by start and then in the order of ``RULES``.
 
-    Each has a ``kind``, a ``role``, ``start`` and exclusive ``end`` in code points, and ``partner``: the
+    Each has a ``kind``, a ``role``, and the ``start`` and exclusive ``end`` of its value in code points.
+    ``match_start`` takes in what announces the value, such as ``password=``. ``partner`` is the
     start of the nearest part that completes it. A secret completes an identifier or an endpoint and the
     other way round, if they do not overlap, are at most ``reach`` characters apart and share a scope.
     Blank lines and ``[section]`` lines end a scope. Strong parts are always reported, weak ones only with
@@ -136,7 +143,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """
     linked = link_parts(stage(candidate_parts(docs)), reach)
     reported = linked.where(~_of_rule("weak") | F.col("partner").isNotNull())
-    part = F.struct(_of_rule("kind"), "role", "start", "end", "partner").alias("part")
+    part = F.struct(_of_rule("kind"), "role", "match_start", "start", "end", "partner").alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", part)))["part"]
     found = attach(docs, reported.groupBy(*DOCUMENT).agg(in_order.alias("secrets")), "secrets")
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))

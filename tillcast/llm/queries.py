@@ -5,7 +5,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.credentials import STRONG_KINDS, find_secrets
+from tillcast.llm.credentials import RULES, STRONG_KINDS, find_secrets
 from tillcast.llm.line_dedup import remove_repeated_lines
 from tillcast.llm.mixing import mix_sources
 from tillcast.llm.near_dedup import near_duplicate_groups
@@ -67,19 +67,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its strong findings counted by kind and hashed, and all spans, weak linked ones included."""
+    """Per document: its strong findings counted by kind and hashed, and all spans, weak linked ones included.
+
+    A strong finding spans its whole match, so an assignment includes its keyword. A weak one spans its value.
+    """
+
+    def as_span(part: Column) -> Column:
+        start = F.when(part.kind.isin(STRONG_KINDS), part.match_start).otherwise(part.start)
+        order = F.array_position(F.lit([rule.kind for rule in RULES]), part.kind)
+        return F.struct(start.alias("start"), order.alias("order"), part.kind.alias("kind"), part.end.alias("end"))
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda part: part["kind"].isin(*kinds))
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
-    def listed(parts: Column) -> Column:
-        return F.array_join(F.transform(parts, lambda part: F.concat_ws(":", part.kind, part.start, part.end)), ",")
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(read_documents(spark, folder)).select(
+    found = find_secrets(read_documents(spark, folder))
+    return found.withColumn("spans", F.sort_array(F.transform("secrets", as_span))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
         F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        listed(F.col("spans")).alias("spans"),
         F.size(F.array_compact("secrets.partner")).cast("long").alias("n_linked"),
     )
 
