@@ -1,5 +1,6 @@
 import pytest
 
+from tillcast.llm import frames
 from tillcast.llm.vocabulary import load_vocabulary
 
 
@@ -12,3 +13,9 @@ def vocabulary():
 def corpus(data_root):
     """A folder with about a thousand documents, some of them labelled."""
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture
+def all_keys_hot(monkeypatch):
+    """Makes joins split every key with more than a few rows, as they split the hot keys of a large corpus."""
+    monkeypatch.setattr(frames, "ROWS_PER_SALT", 3)

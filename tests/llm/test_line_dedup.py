@@ -36,6 +36,7 @@ def results(cleaned):
     return [(row.text, list(map(tuple, row.removed_runs))) for row in cleaned.orderBy("doc_id").collect()]
 
 
+@pytest.mark.usefixtures("all_keys_hot")
 def test_suffixes_are_sorted_with_their_common_prefixes(spark):
     chance = random.Random(0)
     long = chance.choices(range(3), k=70)
@@ -56,6 +57,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark):
 
 
 @pytest.mark.parametrize("min_lines", [2, 4])
+@pytest.mark.usefixtures("all_keys_hot")
 def test_random_texts_lose_exactly_their_later_runs(spark, min_lines):
     chance = random.Random(min_lines)
     pool = ["", " \t", "é" * 99, "é" * 100, prose(0, 60), *(f"line {nth}" for nth in range(24 // min_lines))]

@@ -44,6 +44,7 @@ def edited(text, edits, seed):
     return " ".join(own)
 
 
+@pytest.mark.usefixtures("all_keys_hot")
 def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(hamming_join, "GROUP_DOCUMENTS", 16)
     chain, tie, passage = prose(1, 700).split(), [f"w{nth}" for nth in range(45)], prose(2, 90)
@@ -114,6 +115,7 @@ def test_signature_distances_at_the_threshold_are_binomial():
     assert index.miss_probability(0.75) < 2.5e-5 and index.miss_probability(0.8) < 6e-9
 
 
+@pytest.mark.usefixtures("all_keys_hot")
 def test_components_of_long_paths_and_large_stars(spark):
     nodes = random.Random(2).sample(range(5_000), 400)
     links = [*zip(nodes[:99], nodes[1:100]), *((nodes[100], node) for node in nodes[101:300]), (nodes[300], nodes[301])]

@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import AWKWARD, documents, prose, with_clashes
+from tillcast import session
 from tillcast.llm.segmentation import decode
 from tillcast.session import local_table, stage
 
@@ -15,6 +18,22 @@ def write_folder(spark, folder, rows, toxic):
     return str(folder)
 
 
+@pytest.fixture
+def forgetful_executors(spark, monkeypatch):
+    """Loses all shuffled and cached data whenever a table has been stored."""
+    environment, write_and_read = spark._jvm.org.apache.spark.SparkEnv.get(), session._write_and_read
+
+    def write_and_forget(rows, path):
+        stored = write_and_read(rows, path)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        return stored
+
+    monkeypatch.setattr(session, "_write_and_read", write_and_forget)
+
+
+@pytest.mark.usefixtures("forgetful_executors")
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, vocabulary):
     labelled = [(nth, prose(5_000 + nth, 40) + " you idiot" * (nth % 4 == 0), "forum") for nth in range(100, 220)]
     passage, original = prose(20, 60), prose(21, 200)

@@ -68,6 +68,7 @@ def test_a_crowded_value_space_still_gets_distinct_new_values(spark):
     assert len(set(results)) == len(surnames) and not {result[4:] for result in results} & set(surnames)
 
 
+@pytest.mark.usefixtures("all_keys_hot")
 def test_awkward_rows(spark):
     private = [(50, "é a@b.example"), (50, "é a@b.example"), (50, "a@b.example!"), (None, "😀 a@b.example " * 5_000)]
     result = replace_personal_data(with_clashes(documents(spark, [*AWKWARD, *private])), "key")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import Store
+from tillcast.llm.frames import Store, salted_join
 
 
 def connected_components(links: DataFrame, keep: Store) -> DataFrame:
@@ -11,20 +11,27 @@ def connected_components(links: DataFrame, keep: Store) -> DataFrame:
 
     In each pass a node adopts its smallest neighbour as parent, links to parents skip to grandparents,
     and all other links move up to the parents of their ends (Liu and Tarjan 2019). The passes grow with the
-    logarithm of a component's size. Minima are pre-aggregated and the joins' hot keys can be split, so a
+    logarithm of a component's size. Minima are pre-aggregated and nodes with many links are salted, so a
     component may hold any share of the nodes.
     """
     while True:
         links = keep(links)
-        parents = keep(links.groupBy("high").agg(F.min("low").alias("parent"), F.max("low").alias("last")))
-        grandparents = parents.selectExpr("high AS low", "parent AS above")
-        stars = parents.selectExpr("high", "parent AS low")
-        if not parents.where("parent < last").count() and not stars.join(grandparents, "low").count():
-            return stars
-
-        joined = links.join(parents, "high").join(grandparents, "low", "left")
-        ends = F.expr("IF(low = parent, high, parent)"), F.coalesce("above", "low")
-        links = joined.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low").distinct()
+        ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
+        nodes = keep(
+            ends.groupBy("node").agg(
+                F.min("smaller").alias("parent"),
+                F.expr("min(smaller) < max(smaller) OR count(smaller) BETWEEN 1 AND count(*) - 1").alias("unsettled"),
+                F.count("*").alias("count"),
+            )
+        )
+        if not nodes.where("unsettled").count():
+            return nodes.where("parent IS NOT NULL").selectExpr("node AS high", "parent AS low")
+
+        joined = salted_join(links, nodes.selectExpr("node AS high", "parent", "count"), ["high"]).drop("count")
+        joined = salted_join(joined, nodes.selectExpr("node AS low", "parent AS above", "count"), ["low"])
+        moved = F.expr("IF(low = parent, high, parent)"), F.coalesce("above", "low")
+        links = joined.select(F.greatest(*moved).alias("high"), F.least(*moved).alias("low"))
+        links = links.where("high > low").distinct()
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str = "doc_id") -> DataFrame:

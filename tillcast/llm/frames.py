@@ -13,18 +13,36 @@ Store = Callable[[DataFrame], DataFrame]
 DOCUMENT = ["position", "version"]
 _AFTER_ALL_IDS = 2**63 - 1
 
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 250_000
+
 
 @contextmanager
 def scratch_tables() -> Iterator[Store]:
     """A function that writes a DataFrame to the shared folder and reads it back, until the block ends.
 
-    Such tables survive the loss of an executor. Storing an aggregate before joining it back also lets
-    Spark split the join's hot keys, which it does only when both sides come straight from a shuffle.
+    Such tables survive the loss of an executor, and tell the planner their true size.
     """
     with ExitStack() as tables:
         yield lambda rows: tables.enter_context(staged(rows))
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a stored ``lookup`` with one row per ``key``, whose ``count`` says how many rows have that key.
+
+    The rows of the ``HOT_KEYS`` most frequent keys are dealt into parts of about ``ROWS_PER_SALT``, and each part
+    meets its own copy of the lookup row. Only that list of keys is broadcast. Every other key is small, or has
+    less than one in ``HOT_KEYS`` of the rows. A wrong count can unbalance the join but not change its result.
+    ``how`` may be any join that does not keep unmatched rows of ``lookup``.
+    """
+    salts = F.greatest(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(1))
+    hot = lookup.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *key).limit(HOT_KEYS)
+    marked = rows.join(F.broadcast(hot.select(*key, salts.alias("salts"))), list(key), "left")
+    dealt = marked.withColumn("salt", F.coalesce(F.pmod(F.xxhash64(*rows.columns), "salts"), F.lit(0))).drop("salts")
+    copies = lookup.withColumn("salt", F.explode_outer(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, [*key, "salt"], how).drop("salt")
+
+
 def document_key() -> list[Column]:
     """The columns ``DOCUMENT``, which identify and order documents even if ids are null or used twice."""
     position = F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS))

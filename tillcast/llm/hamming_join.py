@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import with_component
-from tillcast.llm.frames import Store
+from tillcast.llm.frames import Store, salted_join
 from tillcast.llm.minhash import MultiIndex
 from tillcast.llm.texts import mix, offsets_of, owners, places
 
@@ -113,8 +113,9 @@ def _close_pairs(shard: pa.Table, index: MultiIndex, similarity: float) -> pa.Ta
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
     """The buckets with several components, and how many blocks the ``largest`` and all the others need."""
-    shares = members.groupBy("key", "component_id").agg(F.sum(group_share()).alias("share"))
+    shares = members.groupBy("key", "component_id").agg(F.sum(group_share()).alias("share"), F.count("*").alias("n"))
     buckets = shares.groupBy("key").agg(
+        F.sum("n").alias("count"),
         F.max_by("component_id", "share").alias("largest"),
         F.ceil(F.max("share")).alias("inner_blocks"),
         F.ceil(F.sum("share") - F.max("share")).alias("outer_blocks"),
@@ -138,17 +139,18 @@ class HammingJoin:
 
     def anchor_pairs(self) -> DataFrame:
         """Each document with those of its buckets' smallest ids that lie within the radius."""
-        index = self._index
+        index, keep = self._index, self._keep
 
         @F.arrow_udf("boolean")
         def within_radius(own: pa.Array, other: pa.Array) -> pa.Array:
             return pa.array((index.unpack(own) != index.unpack(other)).sum(axis=1) <= index.radius)
 
-        buckets = self._entries.groupBy("key").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("members"))
-        anchored = self._entries.join(self._keep(buckets), "key").where("doc_id > anchor")
-        pairs = anchored.groupBy("doc_id", "anchor").agg(F.max("members").alias("members"))
-        anchors = self._signed.select(F.col("doc_id").alias("anchor"), F.col("signature").alias("anchor_signature"))
-        signed_pairs = pairs.join(self._signed, "doc_id").join(anchors, "anchor")
+        buckets = keep(self._entries.groupBy("key").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("count")))
+        anchored = salted_join(self._entries, buckets, ["key"]).where("doc_id > anchor")
+        pairs = anchored.groupBy("doc_id", "anchor").agg(F.max("count").alias("members"))
+        signatures = self._signed.selectExpr("doc_id AS anchor", "signature AS anchor_signature")
+        anchors = keep(buckets.groupBy("anchor").agg(F.max("count").alias("count")).join(signatures, "anchor"))
+        signed_pairs = salted_join(pairs.join(self._signed, "doc_id"), anchors, ["anchor"])
         close = signed_pairs.where(within_radius("signature", "anchor_signature"))
 
         salts = F.min_by(F.ceil(F.col("members") * group_share()), "anchor")
@@ -169,11 +171,12 @@ class HammingJoin:
         """
         index, similarity, keep = self._index, self._similarity, self._keep
         members = keep(self._entries.join(with_component(self._signed.drop("signature"), components), "doc_id"))
-        undecided = members.groupBy("key").agg((F.min("component_id") < F.max("component_id")).alias("is_mixed"))
-        suspects = keep(members.join(keep(undecided.where("is_mixed")), "key", "left_semi"))
+        is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
+        undecided = members.groupBy("key").agg(is_mixed, F.count("*").alias("count")).where("is_mixed")
+        suspects = keep(salted_join(members, keep(undecided), ["key"], "left_semi"))
         bounds = count_shareable(keep(suspects.select("doc_id").distinct()))
         hopeful = keep(suspects.join(bounds, "doc_id").where(F.col("shareable") / F.col("n_shingles") >= similarity))
-        mixed = hopeful.join(keep(_mixed_buckets(hopeful)), "key")
+        mixed = salted_join(hopeful, keep(_mixed_buckets(hopeful)), ["key"])
 
         outer, inner, spread = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("doc_id")
         is_inner = F.col("component_id") == F.col("largest")

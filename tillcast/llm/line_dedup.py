@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import DOCUMENT, Store, attach, document_key, let, scratch_tables
+from tillcast.llm.frames import DOCUMENT, Store, attach, document_key, let, salted_join, scratch_tables
 from tillcast.llm.suffix_array import lcp_intervals, name_in_order, suffix_array
 from tillcast.session import stage
 
@@ -31,8 +31,8 @@ def _repeated_stretches(docs: DataFrame, min_chars: int, keep: Store) -> DataFra
     lines = keep(lines.where(F.col("offset").isNotNull()).select(*DOCUMENT, "offset", "line.*"))
 
     content = ["hash", "check"]
-    line_ids = keep(name_in_order(lines.groupBy(content).count().where("count > 1").drop("count"), content))
-    repeated = lines.join(line_ids, content).drop(*content).distinct()
+    line_ids = keep(name_in_order(lines.groupBy(content).count().where("count > 1"), content))
+    repeated = salted_join(lines, line_ids, content).drop(*content, "count").distinct()
 
     stretch = F.col("offset") - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("offset"))
     together = Window.partitionBy(*DOCUMENT, "stretch")
@@ -50,9 +50,9 @@ def _later_copies(suffixes: DataFrame, min_lines: int, keep: Store) -> DataFrame
     intervals = lcp_intervals(suffixes, sorted({1, min_lines})).where((F.col("depth") == min_lines) | F.col("long"))
     length = F.greatest("depth", F.when((F.col("previous") < here) & (F.col("common") >= min_lines), F.col("common")))
     members = keep(intervals.select("depth", "interval", *DOCUMENT, "offset", (F.col("offset") + length).alias("end")))
-    originals = members.groupBy("depth", "interval").agg(F.min(here).alias("original"), F.count("*").alias("copies"))
-    later = members.join(keep(originals.where("copies > 1")), ["depth", "interval"]).where(here > F.col("original"))
-    return later.select(*DOCUMENT, "offset", "end")
+    originals = members.groupBy("depth", "interval").agg(F.min(here).alias("original"), F.count("*").alias("count"))
+    copies = salted_join(members, keep(originals.where("count > 1")), ["depth", "interval"])
+    return copies.where(here > F.col("original")).select(*DOCUMENT, "offset", "end")
 
 
 def _merged(runs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components, with_component
-from tillcast.llm.frames import Store, scratch_tables
+from tillcast.llm.frames import Store, salted_join, scratch_tables
 from tillcast.llm.hamming_join import HammingJoin, by_shard, group_share, shard_count
 from tillcast.llm.minhash import MultiIndex, shingle_sets
 from tillcast.llm.texts import as_struct, blocks, per_text
@@ -127,13 +127,13 @@ def near_duplicate_groups(
     with scratch_tables() as keep:
         summaries = keep(_sign(texts, width, index))
         linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        classes = keep(
-            linkable.groupBy("digest").agg(*(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature")))
-        )
-        firsts = classes.selectExpr("digest", "doc_id AS low")
-        copies = linkable.join(firsts, "digest").where("doc_id > low").selectExpr("doc_id AS high", "low")
+        smallest = [F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature")]
+        classes = keep(linkable.groupBy("digest").agg(*smallest, F.count("*").alias("count")))
+        firsts = classes.where("count > 1").selectExpr("digest", "doc_id AS low", "count")
+        members = salted_join(linkable.selectExpr("digest", "doc_id AS high"), firsts, ["digest"])
+        copies = members.where("high > low").select("high", "low")
 
-        join = HammingJoin(classes.drop("digest"), index, similarity, keep)
+        join = HammingJoin(classes.drop("digest", "count"), index, similarity, keep)
         sets = _FullSets(texts, width, similarity, keep)
         anchored = connected_components(sets.confirm(join.anchor_pairs()), keep)
         remaining = keep(sets.confirm(join.remaining_pairs(anchored, sets.count_shareable)))

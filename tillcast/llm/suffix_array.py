@@ -3,7 +3,7 @@
 A *name* is a number that orders and identifies a prefix of some length. The names of neighbouring prefixes,
 side by side, order a prefix twice as long (Manber and Myers 1993). Every sort here doubles twice, by taking
 four names, which halves the shuffles (Dementiev and others 2008). Sequences that have been read to their
-end take no part in later sorts. Every sort splits equal keys or reduces them first, so no key is hot.
+end take no part in later sorts. Every sort splits equal keys or reduces them first, and joins salt frequent names.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import Store
+from tillcast.llm.frames import Store, salted_join
 
 PARTS = 4
 PAST_END = -1
@@ -41,9 +41,9 @@ def _double_prefixes(symbols: DataFrame, owner: Sequence[str], keep: Store) -> t
             for nth, part in enumerate(parts)
         }
         extended = keep(suffixes.where(F.col("length") > named).withColumns(ahead).drop("name"))
-        levels.append(keep(name_in_order(extended.select(parts).distinct(), parts)))
+        levels.append(keep(name_in_order(extended.groupBy(parts).count(), parts)))
         names = F.when(F.col("left") > named, F.array_append("names", F.col("name"))).otherwise(F.col("names"))
-        suffixes = extended.join(levels[-1], parts).withColumn("names", names).select(columns)
+        suffixes = salted_join(extended, levels[-1], parts).withColumn("names", names).select(columns)
 
 
 def _equal_start(left: Column, right: Column) -> Column:
@@ -59,10 +59,13 @@ def _common_prefixes(pairs: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """
     pending = pairs.where(F.lit(False))
     for level, names in reversed(list(enumerate(levels, 1))):
-        parts = F.array(*names.drop("name").columns)
+        parts = F.array(*names.drop("name", "count").columns)
         opened = pending.unionByName(pairs.where(F.col("level") == level))
         for side in ("own", "other"):
-            opened = opened.join(names.select(F.col("name").alias(side), parts.alias(f"{side}_parts")), side, "left")
+            # The end of a sequence matches no name, so each gets a key of its own rather than all sharing one.
+            opened = opened.withColumn(side, F.expr(f"IF({side} >= 0, {side}, {PAST_END} - place)"))
+            lookup = names.select(F.col("name").alias(side), parts.alias(f"{side}_parts"), "count")
+            opened = salted_join(opened, lookup, [side], "left").drop("count")
         equal = _equal_start(F.col("own_parts"), F.col("other_parts"))
         step = {side: F.get(f"{side}_parts", equal) for side in ("own", "other")}
         step["common"] = F.col("common") + F.coalesce(equal, F.lit(0)) * PARTS ** (level - 1)

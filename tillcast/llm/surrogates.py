@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.entities import SIGN, find_mentions, invent, write_like
-from tillcast.llm.frames import DOCUMENT, Store, attach, document_key, let, scratch_tables
+from tillcast.llm.frames import DOCUMENT, Store, attach, document_key, let, salted_join, scratch_tables
 from tillcast.llm.texts import blocks
 from tillcast.session import stage
 
@@ -47,7 +47,7 @@ def detect_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def assign_surrogates(mentions: DataFrame, key: bytes, keep: Store) -> DataFrame:
-    """A ``surrogate`` for each distinct ``kind`` and ``value``, different from every other surrogate.
+    """Per distinct ``kind`` and ``value``: its ``count`` of mentions, and a ``surrogate`` that no other has.
 
     A proposal that is a real value of the corpus, or already taken, is refused. Of entities that propose the
     same, the lowest wins. The others try again, and are fewer each time. Given names only trade places.
@@ -58,17 +58,18 @@ def assign_surrogates(mentions: DataFrame, key: bytes, keep: Store) -> DataFrame
         entities = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
         return pa.array([invent(*entity, key) for entity in entities], pa.string())
 
-    pending = keep(mentions.select("kind", "value").distinct())
+    pending = keep(mentions.groupBy("kind", "value").count())
     taken = pending.where("kind != 'given_name'").select("kind", F.col("value").alias("surrogate"))
     settled = []
     for attempt in count():
         proposals = pending.withColumn("surrogate", propose("kind", "value", F.lit(attempt)))
         free = proposals.join(taken, ["kind", "surrogate"], "left_anti")
-        settled.append(keep(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))))
+        winner = F.min("value").alias("value"), F.min_by("count", "value").alias("count")
+        settled.append(keep(free.groupBy("kind", "surrogate").agg(*winner)))
         if settled[-1].count() == pending.count():
             return reduce(DataFrame.unionByName, settled)
         pending = keep(pending.join(settled[-1], ["kind", "value"], "left_anti"))
-        taken = taken.unionByName(settled[-1].drop("value"))
+        taken = taken.unionByName(settled[-1].select("kind", "surrogate"))
 
 
 def _rewritten(data: Column, edits: Column) -> Column:
@@ -84,8 +85,8 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
 
     An entity gets the same surrogate wherever and however it is written, in the format of each mention, and
     two entities never share one. Names keep their gender and script. Without ``key``, surrogates cannot be
-    recomputed from guessed originals. Only distinct entities are given surrogates, so one that a third of
-    the corpus mentions is no hot key. The tables that hold originals are removed before this returns.
+    recomputed from guessed originals. Only distinct entities are given surrogates, and the mentions of a
+    frequent one are spread over tasks. The tables that hold originals are removed before this returns.
 
     Adds ``replacements``, in place of any such column: ``kind``, ``surrogate``, and ``start`` and exclusive
     ``end`` in code points of the original text. Texts without personal data, null and empty ones included,
@@ -102,7 +103,7 @@ def replace_personal_data(docs: DataFrame, key: str | bytes) -> DataFrame:
     with scratch_tables() as keep:
         mentions = keep(detect_personal_data(docs).distinct())
         surrogates = assign_surrogates(mentions, key.encode() if isinstance(key, str) else key, keep)
-        replaced = mentions.join(surrogates, ["kind", "value"])
+        replaced = salted_join(mentions, surrogates, ["kind", "value"])
         replaced = replaced.withColumn("surrogate", formatted("kind", "surrogate", "written"))
         in_order = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate", "start_byte", "end_byte")))
         planned = stage(replaced.groupBy(*DOCUMENT).agg(in_order.alias("replacements")))
