@@ -13,7 +13,6 @@ from tillcast.jobs import promotion, training
 from tillcast.models import registry, reports
 from tillcast.models.linear import LINEAR_FEATURES, LOGGED_FEATURES
 from tillcast.models.settings import QUICK_FIT
-from tillcast.operators.features import buffered_rows
 from tillcast.plans.training import queries
 from tillcast.session import local_table
 
@@ -55,6 +54,16 @@ def test_packed_training_rows_are_not_shuffled_when_items_are_too_many_to_broadc
     assert "SortMergeJoin" in before and "Exchange" not in after_unpacking
 
 
+def test_the_direct_model_encodes_items_before_it_unpacks_days(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.keyed.BROADCAST_ROWS", 0)
+    direct = training.train_direct_forecaster(data.training_set, data.packed, str(tmp_path), TWO_TREES).data
+    with settings(spark, AS_IF_LARGE):
+        after_unpacking, before = plan_of(direct.encoded).split("Generate")
+    assert "SortMergeJoin" in before and "Exchange" not in after_unpacking
+    inputs = ["item_id", "date", *training.DIRECT_FEATURES]
+    assert_same_rows(direct.encoded.select(inputs), data.encoder.transform(direct.rows).select(inputs))
+
+
 def test_items_as_categories_also_serve_rare_items(spark, sample, splits, mean):
     rows, counts = frame(queries.item_identity_model(spark, sample.folder)), splits["train"].item_id.value_counts()
     assert_beats_the_mean(rows, splits["validation"], mean, 0.75)
@@ -197,8 +206,7 @@ def test_the_registry_keeps_runs_and_ignores_half_saved_ones(spark, data, run, t
 def test_a_model_of_another_kind_never_serves(spark, data, run, tmp_path):
     models = registry.ModelRegistry(spark, str(tmp_path))
     models.save(run.forecaster)
-    buffered = buffered_rows(data.series, data.calendar)
-    direct = training.train_direct_forecaster(data.training_set, buffered, models.folder, TWO_TREES)
+    direct = training.train_direct_forecaster(data.training_set, data.packed, models.folder, TWO_TREES)
     assert models.load_newest().model == run.forecaster.model
     assert models.load_newest("direct").model == direct.forecaster.model
 

@@ -20,7 +20,7 @@ from tillcast.models.settings import FULL_FIT, TWEEDIE_POWER, BoostingSettings
 from tillcast.operators.accuracy import forecast_errors
 from tillcast.operators.calendar import cyclical_features
 from tillcast.operators.encoding import FeatureEncoder
-from tillcast.operators.features import BUFFERED_FEATURES, PackedFeatures
+from tillcast.operators.features import BUFFERED_FEATURES, PackedFeatures, buffered_rows
 from tillcast.operators.splits import TEST_DAYS, VALIDATION_DAYS, Cutoffs, split_cutoffs
 from tillcast.sources.tables import StoredTable
 
@@ -133,10 +133,14 @@ def train_forecaster(
 
 
 def train_direct_forecaster(
-    data: TrainingSet, buffered: DataFrame, model_folder: str, settings: BoostingSettings = FULL_FIT
+    data: TrainingSet, packed: PackedFeatures, model_folder: str, settings: BoostingSettings = FULL_FIT
 ) -> TrainingRun:
-    """Train on ``buffered`` feature rows, for forecasts four weeks ahead that need no recursion."""
-    data = data._replace(rows=buffered, encoded=data.encoder.transform(buffered))
+    """Train on lags that are known four weeks ahead, for forecasts that need no recursion.
+
+    Items are encoded on the ``packed`` series, so no size of catalogue shuffles daily rows.
+    """
+    encoded = cyclical_features(buffered_rows(data.encoder.attach(packed.series), packed.calendar))
+    data = data._replace(rows=buffered_rows(packed.series, packed.calendar), encoded=encoded)
     return _train_trees(data, model_folder, replace(settings, features=DIRECT_FEATURES), kind="direct")
 
 

@@ -10,7 +10,6 @@ from tillcast.models.per_store import predict_by_store
 from tillcast.models.registry import load_forecaster, newest_run
 from tillcast.models.settings import QUICK_FIT
 from tillcast.operators import cold_start
-from tillcast.operators.features import buffered_rows
 from tillcast.operators.keyed import sized
 from tillcast.plans.workspace import Workspace
 from tillcast.session import side_by_side, stage
@@ -51,8 +50,7 @@ def tweedie_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-day forecasts of a model that uses only what is known four weeks ahead."""
     data = Workspace(spark, data_dir)
-    buffered = buffered_rows(data.series, data.calendar)
-    run = training.train_direct_forecaster(data.training_set, buffered, data.output("models"), QUICK_FIT)
+    run = training.train_direct_forecaster(data.training_set, data.packed, data.output("models"), QUICK_FIT)
     return run.forecaster.predict(run.data.test).select(_FORECAST)
 
 
