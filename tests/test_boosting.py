@@ -144,6 +144,23 @@ def test_the_linear_fit_agrees_with_mllib(rows):
     assert ours.base_score + ours.coefficients[2] == pytest.approx(theirs.intercept, rel=1e-6)
 
 
+def test_the_linear_fit_keeps_compact_rows_outside_memory(spark, rows, monkeypatch):
+    def cached():
+        return {info.id(): (info.memSize(), info.diskSize()) for info in spark._jsc.sc().getRDDStorageInfo()}
+
+    earlier, sizes, add_up = cached(), [], blocks.Blocks.sum
+
+    def note_the_cache(self, measure):
+        sums = add_up(self, measure)
+        sizes.extend(size for number, size in cached().items() if number not in earlier)
+        return sums
+
+    monkeypatch.setattr(blocks.Blocks, "sum", note_the_cache)
+    LinearModel.fit(rows.coalesce(1), ["level", "weekend", "constant"])
+    in_memory, on_disk = np.max(sizes, axis=0)
+    assert in_memory == 0 and 0 < on_disk < 12 * rows.count()
+
+
 def test_stores_get_their_own_model_or_the_chain_mean(spark):
     features = ["1D AS rmean_28", "1D AS rmean_7", "1D AS price_rel_mean", "1 AS wday", "1 AS month"]
     store = "CASE WHEN id < 99 THEN 'small' WHEN id < 300 THEN 'idle' WHEN id < 400 THEN 'slow' ELSE 'busy' END"

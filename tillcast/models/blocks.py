@@ -10,12 +10,15 @@ from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillcast.session import materialize
 
 BLOCK_ROWS = 50_000
+# However large Spark's batches are, 16 bits can number the distinct values in a block.
+MAX_BLOCK_ROWS = 1 << 16
 BLOCK_BATCH_BYTES = 512 << 10
 MERGE_FAN_IN = 32
 
@@ -89,14 +92,22 @@ class Blocks:
     Blocks on a lost executor are rebuilt from ``rows``, or from their one checkpoint and the updates since.
     """
 
-    def __init__(self, rows: DataFrame, layout: Layout, pack: Callable[[pa.RecordBatch], Block]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        pack: Callable[[pa.RecordBatch], Block],
+        storage: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
+    ):
         def pack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_to_arrow(pack(batch), layout) for batch in large_batches(batches))
+            for batch in large_batches(batches):
+                for first in range(0, batch.num_rows, MAX_BLOCK_ROWS):
+                    yield _to_arrow(pack(batch.slice(first, MAX_BLOCK_ROWS)), layout)
 
         self.updates = 0
         self._layout = layout
         self._original = None
-        self._frame = rows.mapInArrow(pack_all, _schema(layout)).persist()
+        self._frame = rows.mapInArrow(pack_all, _schema(layout)).persist(storage)
         with narrow_rows(rows.sparkSession):
             self._frame.count()
         self._partitions = self._frame.rdd.getNumPartitions()

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,17 +76,29 @@ class LinearModel:
     def fit(
         cls, train: DataFrame, features: Sequence[str] = LINEAR_FEATURES, power: float = TWEEDIE_POWER
     ) -> "LinearModel":
-        """Minimise the unpenalised deviance over all encoded ``train`` rows, with one Spark job per step."""
-        names = ["intercept", *features]
-        terms = train.select(F.lit(1.0).alias("intercept"), *(_term(f).alias(f) for f in features), "sales")
+        """Minimise the unpenalised deviance over all encoded ``train`` rows, with one Spark job per step.
+
+        The steps are few, so they stream the rows from the executors' disks and keep none in memory.
+        A block lists each term's distinct values once, and its rows refer to them by position.
+        """
+        terms = train.select(*(_term(f).alias(f) for f in features), "sales")
+        layout = dict.fromkeys(features, float) | {"codes": np.uint16, "sales": np.int32}
 
         def pack(batch: pa.RecordBatch) -> Block:
-            return {"terms": np.stack([batch[name] for name in names]), "sales": np.asarray(batch["sales"])}
+            coded = {name: batch[name].dictionary_encode(null_encoding="encode") for name in features}
+            codes = np.stack([column.indices for column in coded.values()])
+            return {name: coded[name].dictionary for name in features} | {"codes": codes, "sales": batch["sales"]}
+
+        def design(block: Block) -> np.ndarray:
+            columns = np.ones((1 + len(features), len(block["sales"])))
+            for column, name, codes in zip(columns[1:], features, block["codes"].reshape(len(features), -1)):
+                block[name].take(codes, out=column, mode="clip")
+            return columns.T
 
         def measure(weights: np.ndarray) -> Callable[[Block], np.ndarray]:
-            return lambda b: loss_sums(b["terms"].reshape(len(names), -1).T, b["sales"], 1, weights, power)
+            return lambda block: loss_sums(design(block), block["sales"], 1, weights, power)
 
-        with Blocks(terms, {"terms": float, "sales": np.int32}, pack) as blocks:
+        with Blocks(terms, layout, pack, StorageLevel.DISK_ONLY) as blocks:
             weights = minimize_loss(lambda at: blocks.sum(measure(at)), mean_sales(blocks), len(features))
         return cls(list(features), float(weights[0]), weights[1:].tolist())
 
