@@ -98,6 +98,15 @@ def test_training_stops_when_validation_stops_improving(rows):
     assert (len(model.trees), len(curve)) == (1, 4)
 
 
+def test_one_fit_gives_both_the_stopped_model_and_one_of_fixed_length(rows):
+    contrary = rows.withColumn("sales", F.expr("IF(held_out, int(2 / rate), sales)")).coalesce(1)
+    hasty = replace(SMALL, trees=100, leaves=2, patience=1)
+    stopped, fixed = boosting.boost(contrary, F.col("held_out"), [hasty], fixed_rounds=3)
+    (refitted,) = fit(contrary.where("NOT held_out"), replace(hasty, trees=3))
+    assert [stopped] == fit(contrary, hasty) and len(stopped.curve) == 2
+    assert fixed.model == refitted.model
+
+
 def test_leaves_keep_their_minimum_size(rows):
     ((model, _),) = fit(rows, replace(SMALL, trees=1, leaves=63, min_leaf_rows=700))
     sizes = frame(rows.where("NOT held_out").groupBy(model.prediction()).count())["count"]
