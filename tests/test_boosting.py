@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 from tillcast.models import blocks, boosting
 from tillcast.models.binning import Bins
+from tillcast.models.bundles import BinnedRows, bundle_features
 from tillcast.models.linear import LinearModel
 from tillcast.models.per_store import fit_store_models, predict_by_store
 from tillcast.models.settings import BoostingSettings
@@ -107,6 +108,17 @@ def test_one_fit_gives_both_the_stopped_model_and_one_of_fixed_length(rows):
     assert fixed.model == refitted.model
 
 
+def test_features_that_vary_together_are_bundled_without_loss():
+    dice, count = np.random.default_rng(2), 20_000
+    series, noise = dice.integers(0, 200, (2, count))
+    binned = {"store": series % 7, "noise": noise, "price": series // 2, "row": np.arange(count), "item": series}
+    block = bundle_features(binned) | {"sales": np.zeros(count)}
+    assert len(block["codes"]) == 3 * count
+    for chosen in (slice(None), np.flatnonzero(noise < 9)):
+        unpacked = BinnedRows(block, list(binned), chosen)
+        assert all(np.array_equal(unpacked[name], bins[chosen]) for name, bins in binned.items())
+
+
 def test_leaves_keep_their_minimum_size(rows):
     ((model, _),) = fit(rows, replace(SMALL, trees=1, leaves=63, min_leaf_rows=700))
     sizes = frame(rows.where("NOT held_out").groupBy(model.prediction()).count())["count"]
