@@ -157,6 +157,22 @@ def test_the_level_of_every_category_is_recovered(spark, feature, count):
     assert rows.agg(F.max(F.abs(F.col("sales") - model.prediction()))).first()[0] < 1e-3
 
 
+def test_a_batch_is_encoded_without_walking_through_the_catalogue():
+    looked_at = []
+
+    class Catalogue:
+        def __len__(self):
+            return 100_000
+
+        def __getitem__(self, place):
+            looked_at.append(place)
+            return f"{range(len(self))[place]:06d}"
+
+    items = pa.array(["000007", None, "099999", "0000075", "later"] * 100)
+    assert list(Bins({}, {"item_id": Catalogue()}).encode("item_id", items)) == [7, 10**5, 99_999, 10**5, 10**5] * 100
+    assert len(looked_at) < 100
+
+
 def test_the_linear_fit_agrees_with_mllib(rows):
     assembled = VectorAssembler(inputCols=["level", "weekend"], outputCol="features").transform(rows)
     regression = GeneralizedLinearRegression(labelCol="sales", family="tweedie", variancePower=1.1, linkPower=0)
