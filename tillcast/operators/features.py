@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import FEATURE_TABLE_COLUMNS, SERIES, SERIES_DATE
 from tillcast.operators.calendar import calendar_features, join_calendar
+from tillcast.operators.keyed import spread_rows
 from tillcast.operators.series import PACKED_COLUMNS, pack_prices, pack_sales, pack_weekly_units, unpivot_sales
 
 LAGS = (7, 28)
@@ -131,9 +132,11 @@ def past_relative_price(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per feature row of priced series, the price over the mean of the prices so far.
 
     ``price_rel_mean`` averages the whole series and so knows future prices; ``price_rel_past`` does not.
-    The running mean uses the partitions that the series already have.
+    The series are dealt to tasks by their number of days, so the running mean sorts few rows at a time.
     """
+    day_count = series.count() * calendar.count()
     series = pack_feature_days(series).selectExpr("*", "array_except(priced_days, feature_days) AS dropped")
+    series = spread_rows(series, SERIES, day_count)
     is_kept = "mean_price != 0 AND NOT array_contains(dropped, d) AS is_kept"
     days = relative_price(_unpack_days(series, calendar, "priced_days")).selectExpr("*", is_kept)
     priced = _finish_days(days, calendar).select(*SERIES_DATE, "sell_price", "price_rel_mean", "is_kept")

@@ -1,5 +1,6 @@
 """Work by key that stays balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 SALTS = 1024
 BROADCAST_ROWS = 1_000_000
 LISTED_VALUES = 200
+# So many narrow rows can be sorted or grouped in a few hundred megabytes.
+TASK_ROWS = 1_000_000
 
 
 def sized(lookup: DataFrame, row_count: int) -> DataFrame:
@@ -27,6 +30,16 @@ def spread_small(scan: DataFrame, key: Sequence[str]) -> DataFrame:
     return scan if scan.select(*key).rdd.getNumPartitions() > cores // 2 else scan.repartition(cores, *key)
 
 
+def spread_rows(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Partition by ``key`` into tasks of about ``TASK_ROWS``, given that ``rows`` come to ``row_count`` narrow rows.
+
+    Spark sizes tasks by compressed bytes, of which sorted or packed rows have very few. Here more input
+    makes more tasks instead of larger ones, and a later sort or grouping within ``key`` needs no shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / TASK_ROWS)), *key)
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that sorts last by ``order``.
 
