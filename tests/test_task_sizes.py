@@ -26,3 +26,11 @@ def test_past_prices_are_averaged_in_tasks_sized_by_days(spark, tiny, data, fill
     assert shuffles(rows)[0] == (["item_id", "store_id"], 7)
     assert "Exchange" not in plan_of(rows).split("Generate")[0]
     assert_same_rows(rows, tiny.table("as_of_relative_price"))
+
+
+def test_past_sales_are_summed_in_tasks_of_whole_items(spark, tiny, data, fill_seven_tasks):
+    fill_seven_tasks(data.export.count() * data.calendar.count())
+    rows = catalog.queries()["as_of_target_encoding"](spark, tiny.folder)
+    assert shuffles(rows)[0] == (["item_id"], 7)
+    assert "Exchange" not in plan_of(rows).split("Generate")[0]
+    assert_same_rows(rows, tiny.table("as_of_target_encoding"))

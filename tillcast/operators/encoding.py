@@ -11,7 +11,7 @@ from tillcast.functions.numbers import smoothed_mean
 from tillcast.operators.calendar import cyclical_features
 from tillcast.operators.keyed import sized
 from tillcast.operators.ordering import number_rows
-from tillcast.session import materialize, stage
+from tillcast.session import stage
 
 
 def attach_archetype(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -76,11 +76,11 @@ def past_target_encoding(features: DataFrame) -> DataFrame:
     """Per item and date, the target encoding from strictly earlier dates, so no row sees its own sales.
 
     Both running totals are taken over daily sums, so a window holds at most one row per calendar day.
+    If ``features`` are partitioned by item, the items' sums and windows stay in those partitions.
     """
-    daily = features.groupBy("item_id", "date").agg(F.count("*").alias("rows"), F.sum("sales").alias("units"))
-    daily = materialize(daily)
+    totals = F.count("*").alias("rows"), F.sum("sales").alias("units")
+    daily, chain = features.groupBy("item_id", "date").agg(*totals), features.groupBy("date").agg(*totals)
     earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    chain = daily.groupBy("date").agg(F.sum("rows").alias("rows"), F.sum("units").alias("units"))
     prior = chain.select("date", (F.sum("units").over(earlier) / F.sum("rows").over(earlier)).alias("prior"))
 
     def item_total(column: str) -> Column:

@@ -120,6 +120,11 @@ class PackedFeatures(NamedTuple):
     def rows(self, last: int | None = None) -> DataFrame:
         return feature_rows(self.series, self.calendar, last)
 
+    def rows_by_item(self) -> DataFrame:
+        """All rows, each item's in one task of bounded size. Only the packed series are shuffled."""
+        day_count = self.series.count() * self.calendar.count()
+        return feature_rows(spread_rows(self.series, ["item_id"], day_count), self.calendar)
+
 
 def buffered_rows(series: DataFrame, calendar: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """From priced series, the complete rows of lags and means that are all known ``horizon`` days ahead."""

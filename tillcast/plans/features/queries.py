@@ -99,7 +99,7 @@ def as_of_relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_of_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's encoding on each date, from earlier dates only."""
-    return encoding.past_target_encoding(Workspace(spark, data_dir).features)
+    return encoding.past_target_encoding(Workspace(spark, data_dir).packed.rows_by_item())
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
