@@ -34,3 +34,11 @@ def test_past_sales_are_summed_in_tasks_of_whole_items(spark, tiny, data, fill_s
     assert shuffles(rows)[0] == (["item_id"], 7)
     assert "Exchange" not in plan_of(rows).split("Generate")[0]
     assert_same_rows(rows, tiny.table("as_of_target_encoding"))
+
+
+def test_requested_histories_are_cut_and_numbered_in_tasks_sized_by_rows(spark, tiny, fill_seven_tasks, monkeypatch):
+    fill_seven_tasks(tiny.table("feature_table").num_rows)
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    rows = catalog.queries()["series_slice"](spark, tiny.folder)
+    assert shuffles(rows) == [(["item_id", "store_id"], 7)] * 2
+    assert_same_rows(rows, tiny.table("series_slice"))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import SERIES, SERIES_DATE
 from tillcast.functions.dates import strict_date
+from tillcast.operators import keyed
 from tillcast.operators.calendar import join_events
 from tillcast.operators.features import feature_rows
-from tillcast.operators.keyed import among, narrow, salted_lookup
+from tillcast.operators.keyed import among, narrow, salted_lookup, spread_rows
+from tillcast.session import stage
 
 CONTEXT_DAYS = 7
 QUESTION = [*SERIES_DATE, "context_rows"]
@@ -152,10 +154,15 @@ def _numbered_history(rows: DataFrame) -> DataFrame:
 
 
 def requested_histories(requests: DataFrame, features: DataFrame) -> DataFrame:
-    """The history of every requested series, up to the latest date that any request names for it."""
-    cutoffs = requests.groupBy(SERIES).agg(F.max(strict_date(F.col("target_date")))).toDF("item", "store", "until")
-    is_wanted = F.expr("item_id = item AND store_id = store AND date <= until")
-    return _numbered_history(features.join(cutoffs, is_wanted, "left_semi"))
+    """The history of every requested series, up to the latest date that any request names for it.
+
+    Rows are shuffled once, into tasks of bounded size that both cut and number them.
+    """
+    cutoffs = stage(requests.groupBy(SERIES).agg(F.max(strict_date(F.col("target_date"))).alias("until")).dropna())
+    if cutoffs.count() <= keyed.BROADCAST_ROWS:
+        features = narrow(features, cutoffs.select(SERIES))
+    rows = spread_rows(features, SERIES, features.count()).join(cutoffs.hint("merge"), SERIES)
+    return _numbered_history(rows.where("date <= until"))
 
 
 def series_history(features: DataFrame, item_id: str, store_id: str, until: date | None = None) -> DataFrame:
