@@ -1,12 +1,15 @@
 """Work that holds its rows in memory gets more tasks from more input, not larger ones."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import assert_same_rows, plan_of
+from tillcast.jobs import updates
 from tillcast.operators import keyed
 from tillcast.plans import catalog
+from tillcast.sources.schemas import day_columns
 
 
 def shuffles(rows) -> list[tuple[list[str], int]]:
@@ -42,3 +45,12 @@ def test_requested_histories_are_cut_and_numbered_in_tasks_sized_by_rows(spark,
     rows = catalog.queries()["series_slice"](spark, tiny.folder)
     assert shuffles(rows) == [(["item_id", "store_id"], 7)] * 2
     assert_same_rows(rows, tiny.table("series_slice"))
+
+
+def test_the_sales_history_is_seeded_in_tasks_sized_by_days(data, warehouse, fill_seven_tasks):
+    fill_seven_tasks(data.export.count() * len(day_columns(data.export.columns)))
+    warehouse.sales.replace = write = Mock()
+    updates.seed_sales(warehouse, data.export)
+    (rows,) = write.call_args.args
+    assert shuffles(rows) == [(["item_id", "store_id"], 7)]
+    assert "Exchange" not in plan_of(rows).split("Generate")[0]

@@ -9,23 +9,28 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import PRICE_KEY, SERIES_DATE, SERIES_DAY
+from tillcast.columns import PRICE_KEY, SERIES, SERIES_DATE, SERIES_DAY
 from tillcast.jobs.features import build_feature_table, days_after_sales, days_of_prices, refresh_feature_table
 from tillcast.jobs.ingest import quarantine_lines, quarantine_reports
 from tillcast.models.forecaster import Forecaster
 from tillcast.operators import feeds
-from tillcast.operators.keyed import narrow, newer_rows
-from tillcast.operators.series import last_export_day, normalize_prices, spread_sales, unpivot_sales
+from tillcast.operators.keyed import narrow, newer_rows, spread_rows
+from tillcast.operators.series import last_export_day, normalize_prices, pack_sales, unpivot_sales
 from tillcast.session import side_by_side, staged
 from tillcast.sources.inputs import InputFolder
+from tillcast.sources.schemas import day_columns
 from tillcast.sources.warehouse import Warehouse
 
 
 def seed_sales(warehouse: Warehouse, export: DataFrame) -> None:
-    """Start the long sales history from the export, unless there is one already."""
+    """Start the long sales history from the export, unless there is one already.
+
+    Each task sorts its days before it writes them, so it gets no more series than it can sort in memory.
+    """
     if not warehouse.sales.exists():
         source = ["'export' AS origin", "NULL::timestamp_ntz AS reported_at", "NULL::bigint AS report_id"]
-        warehouse.sales.replace(unpivot_sales(spread_sales(export)).selectExpr(*SERIES_DAY, "sales", *source))
+        series = spread_rows(pack_sales(export), SERIES, export.count() * len(day_columns(export.columns)))
+        warehouse.sales.replace(unpivot_sales(series).selectExpr(*SERIES_DAY, "sales", *source))
 
 
 def seed_prices(warehouse: Warehouse, prices: DataFrame) -> None:
