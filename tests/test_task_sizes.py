@@ -54,3 +54,10 @@ def test_the_sales_history_is_seeded_in_tasks_sized_by_days(data, warehouse, fil
     (rows,) = write.call_args.args
     assert shuffles(rows) == [(["item_id", "store_id"], 7)]
     assert "Exchange" not in plan_of(rows).split("Generate")[0]
+
+
+def test_the_price_list_is_seeded_in_tasks_sized_by_rows(data, warehouse, fill_seven_tasks):
+    fill_seven_tasks(data.prices.count())
+    warehouse.prices.replace = write = Mock()
+    updates.seed_prices(warehouse, data.prices)
+    assert shuffles(*write.call_args.args) == [(["item_id", "store_id"], 7)]

@@ -37,7 +37,8 @@ def seed_prices(warehouse: Warehouse, prices: DataFrame) -> None:
     """Start the stored price list from ``prices``, unless there is one already."""
     if not warehouse.prices.exists():
         source = ["'unchanged' AS outcome", "NULL::timestamp_ntz AS received_at", "NULL::bigint AS line_id"]
-        warehouse.prices.replace(normalize_prices(prices).selectExpr("*", "sell_price AS seeded_price", *source))
+        distinct = normalize_prices(spread_rows(prices, SERIES, prices.count()))
+        warehouse.prices.replace(distinct.selectExpr("*", "sell_price AS seeded_price", *source))
 
 
 def merge_sales_feed(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame) -> DataFrame:
