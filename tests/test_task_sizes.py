@@ -5,9 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import assert_same_rows, plan_of
+from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, settings
 from tillcast.jobs import updates
-from tillcast.operators import keyed
+from tillcast.operators import holdout, keyed
 from tillcast.plans import catalog
 from tillcast.sources.schemas import day_columns
 
@@ -61,3 +61,11 @@ def test_the_price_list_is_seeded_in_tasks_sized_by_rows(data, warehouse, fill_s
     warehouse.prices.replace = write = Mock()
     updates.seed_prices(warehouse, data.prices)
     assert shuffles(*write.call_args.args) == [(["item_id", "store_id"], 7)]
+
+
+def test_holdout_prompts_meet_their_replies_without_being_shuffled(spark, data):
+    forecaster = data.forecaster
+    with settings(spark, AS_IF_LARGE):
+        prompts = holdout.holdout_prompts(data.recent(holdout.BACKTEST_ROWS), data.calendar, forecaster)
+        after_prompts, _ = plan_of(data.recorded_replies.answer(prompts)).split("AS prompt#")
+    assert "SortMergeJoin" in after_prompts and "Exchange" not in after_prompts

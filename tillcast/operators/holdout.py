@@ -9,11 +9,14 @@ from tillcast.models.forecaster import Forecaster
 from tillcast.operators.adjustment import final_forecasts, forecast_prompts
 from tillcast.operators.calendar import join_events
 from tillcast.operators.encoding import attach_archetype
+from tillcast.operators.keyed import spread_rows
 from tillcast.operators.requests import CONTEXT_DAYS
 from tillcast.operators.splits import HOLDOUT_ROWS, series_tail
 
 BACKTEST_ROWS = HOLDOUT_ROWS + CONTEXT_DAYS
 REPORT_ROWS = 90
+# A row with its prompt takes about as much memory as this many rows of ids and numbers.
+PROMPT_WEIGHT = 6
 
 
 def trailing_context(rows: DataFrame, calendar: DataFrame, context_rows: int = CONTEXT_DAYS) -> DataFrame:
@@ -39,8 +42,14 @@ def holdout_prompts(
     rows: int = HOLDOUT_ROWS,
     context_rows: int = CONTEXT_DAYS,
 ) -> DataFrame:
-    """Per holdout row, the model's forecast and the prompt that asks a language model to adjust it."""
+    """Per holdout row, the model's forecast and the prompt that asks a language model to adjust it.
+
+    Rows are dealt to tasks by series and date before they get their prompts. Matching those with replies
+    then shuffles no text, and a task can sort its share in memory.
+    """
+    series_count = features.agg(F.approx_count_distinct(F.xxhash64(*SERIES))).first()[0]
     scored = forecaster.predict(series_holdout(features, calendar, rows, context_rows))
+    scored = spread_rows(scored, SERIES_DATE, series_count * rows * PROMPT_WEIGHT)
     history_units = "array_join(CAST(history.sales AS array<string>), ',') AS history_units"
     return forecast_prompts(scored, with_rolling_means=False).selectExpr(
         *SERIES_DATE, "step_no", "sales", history_units, "predicted_sales", "prompt"
