@@ -7,6 +7,7 @@ Nulls, empty and very long texts, ties, repeated rows and empty tables are treat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.frames import send_small_batches
 from tillcast.llm.line_dedup import remove_repeated_lines
 from tillcast.llm.mixing import mix_sources
 from tillcast.llm.near_dedup import drop_near_duplicates
@@ -21,6 +22,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a chain fitted to the folder's labelled documents rejects. Null and empty texts stay."""
+    send_small_batches(spark)
     model = fit_toxicity_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
     return score_toxicity(docs.select(COLUMNS), model).where("kept").select(COLUMNS)
 
@@ -35,6 +37,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Documents without words or id all stay."""
+    send_small_batches(spark)
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
@@ -45,6 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample distinct encodings of every row of the mix; each value of ``sample`` makes one epoch."""
+    send_small_batches(spark)
     return sample_segmentations(docs, load_vocabulary())
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.session import staged
@@ -15,6 +15,15 @@ _AFTER_ALL_IDS = 2**63 - 1
 
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 250_000
+TEXT_BATCH_BYTES = 4 << 20
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes of Arrow batches in this thread's later jobs, unless the session sets a limit.
+
+    Ten thousand texts come to tens of megabytes, of which the JVM and the Python worker each hold copies.
+    """
+    spark.sparkContext.setLocalProperty("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BATCH_BYTES))
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import with_component
 from tillcast.llm.frames import Store, salted_join
 from tillcast.llm.minhash import MultiIndex
-from tillcast.llm.texts import mix, offsets_of, owners, places
+from tillcast.llm.texts import mix, offsets_of, owners, places, release_memory
 
 CANDIDATES = "group long, doc_id long, n_shingles long, partners array<long>"
 
@@ -131,7 +131,10 @@ class HammingJoin:
         shards = shard_count(signed, signed.count() * len(index.slots) / KEYS_PER_SHARD)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_deal_keys(batch, index, shards) for batch in batches)
+            for batch in batches:
+                release_memory()
+                yield _deal_keys(batch, index, shards)
+            release_memory()
 
         # Nearly all keys belong to one document. They are weeded out in packed form, at 16 bytes each.
         dealt = signed.select("doc_id", "signature").mapInArrow(deal, "shard long, entries binary")

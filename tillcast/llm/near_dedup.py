@@ -13,7 +13,7 @@ from tillcast.llm.components import connected_components, with_component
 from tillcast.llm.frames import Store, salted_join, scratch_tables
 from tillcast.llm.hamming_join import HammingJoin, by_shard, group_share, shard_count
 from tillcast.llm.minhash import MultiIndex, shingle_sets
-from tillcast.llm.texts import as_struct, blocks, per_text
+from tillcast.llm.texts import as_struct, blocks, per_text, release_memory
 from tillcast.operators.keyed import sized
 from tillcast.session import stage
 
@@ -44,7 +44,9 @@ def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
 def _confirm_shard(shard: pa.Table, width: int, similarity: float) -> pa.Table:
     """Test candidates on their full sets, skipping those that confirmed links already connect."""
     sets, parent = defaultdict(list), {}
+    release_memory()
     for batch in shard.group_by(["doc_id", "text"], use_threads=False).aggregate([]).to_batches():
+        release_memory()
         for block in blocks(batch["text"]):
             hashes, offsets = shingle_sets(batch["text"][block], width)
             for doc_id, (low, high) in zip(batch["doc_id"][block].to_pylist(), pairwise(offsets.tolist())):

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.lattice import ROOT, Lattice, LatticeBuilder
-from tillcast.llm.texts import GOLDEN, blocks, mix, offsets_of, places, random_constants
+from tillcast.llm.texts import GOLDEN, blocks, mix, offsets_of, places, random_constants, release_memory
 from tillcast.llm.vocabulary import Vocabulary
 
-LATTICE_BYTES = 2 << 20
+# A lattice with its walks takes about sixty times the bytes of its texts.
+LATTICE_BYTES = 512 << 10
 SAMPLES = (
     "doc_id long, sample int, token_ids array<int>, n_tokens long, "
     "log_probability double, perturbed_score double, log_inclusion double, round_trip boolean"
@@ -215,6 +216,7 @@ def sample_segmentations(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         builder = LatticeBuilder(vocabulary)
         for batch in batches:
+            release_memory()
             for block in blocks(batch["text"], LATTICE_BYTES):
                 yield _sample_block(batch[block], builder, vocabulary, samples, alpha)
 

@@ -1,5 +1,7 @@
 """Whole texts as flat byte arrays, for vectorised work inside Python tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -132,6 +134,17 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(column)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they have freed, and a Python worker outlives its task. It would otherwise
+    hold on to the peaks of both throughout all later steps.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def per_text(
     text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
@@ -142,6 +155,7 @@ def per_text(
         for column in columns:
             for block in blocks(column, block_bytes):
                 yield function(column[block])
+            release_memory()
 
     return over_blocks(text)
 
