@@ -1,7 +1,11 @@
 """Training and updating compute, compare and sort no more rows than they have to."""
 
+from unittest.mock import Mock
+
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows, plan_of
+from tillcast.jobs import features
 from tillcast.models import boosting
 from tillcast.models.settings import BoostingSettings
 
@@ -18,3 +22,21 @@ def test_a_fit_computes_its_rows_once(spark):
     stump = BoostingSettings(("level",), trees=1, leaves=2)
     (fit,) = boosting.boost(rows.mapInArrow(count, rows.schema), F.col("late"), [stump])
     assert computed.value == 1000 and list(fit.model.inputs) == ["level"]
+
+
+def test_new_days_are_stored_without_being_compared_or_sorted(spark, data, tiny, warehouse):
+    table = warehouse.features
+    features.build_feature_table(spark, data.folder, table.folder)
+    table.rows.upsert = write = Mock(wraps=table.rows.upsert)
+    rows = features.refresh_feature_table(table, data.export, data.calendar, data.prices, data.current_reports)
+    after_unpacking = plan_of(write.call_args.args[0]).split("Generate")[0]
+    assert "Sort" not in after_unpacking and "Exchange" not in after_unpacking
+    assert_same_rows(rows, tiny.table("refresh_feature_table"))
+
+
+def test_merged_spans_cover_the_same_days(spark):
+    given = [(d, d + 28) for d in range(100, 160)] + [(d, d + 6) for d in (0, 6, 14, 22, 29, 300)] + [(40, 40)]
+    spans = spark.createDataFrame(given, "since int, until int").selectExpr("*", "'A' AS item_id", "'S' AS store_id")
+    merged = features._spans_by_series(spans).first()["spans"]
+    found, wanted = ({d for since, until in side for d in range(since, until + 1)} for side in (merged, given))
+    assert found == wanted and len(merged) < 10
