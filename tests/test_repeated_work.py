@@ -1,5 +1,6 @@
 """Training and updating compute, compare and sort no more rows than they have to."""
 
+import re
 from unittest.mock import Mock
 
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from tests.support import assert_same_rows, plan_of
 from tillcast.jobs import features
 from tillcast.models import boosting
 from tillcast.models.settings import BoostingSettings
+from tillcast.operators import keyed
+from tillcast.sources.tables import StoredTable
 
 
 def test_a_fit_computes_its_rows_once(spark):
@@ -40,3 +43,14 @@ def test_merged_spans_cover_the_same_days(spark):
     merged = features._spans_by_series(spans).first()["spans"]
     found, wanted = ({d for since, until in side for d in range(since, until + 1)} for side in (merged, given))
     assert found == wanted and len(merged) < 10
+
+
+def test_appended_keys_are_not_shuffled_when_a_table_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(100).selectExpr("id", "false AS is_new"))
+    table.upsert(spark.range(100, 200).selectExpr("id", "true AS is_new"))
+    assert "Exchange" not in plan_of(table.read()) and table.read().count() == 200
+    table.upsert(spark.range(90, 300).selectExpr("id", "true AS is_new"))
+    assert re.search(r"id#\d+L <= 99", plan_of(table.read()))
+    assert_same_rows(table.read(), spark.range(300).selectExpr("id", "id >= 90 AS is_new"))
