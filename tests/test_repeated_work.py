@@ -3,12 +3,15 @@
 import re
 from unittest.mock import Mock
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of
 from tillcast.jobs import features
 from tillcast.models import boosting
+from tillcast.models.bundles import BinnedRows, bundle_features
 from tillcast.models.settings import BoostingSettings
+from tillcast.models.trees import Node
 from tillcast.operators import keyed
 from tillcast.sources.tables import StoredTable
 
@@ -54,3 +57,17 @@ def test_appended_keys_are_not_shuffled_when_a_table_is_read(spark, tmp_path, mo
     table.upsert(spark.range(90, 300).selectExpr("id", "true AS is_new"))
     assert re.search(r"id#\d+L <= 99", plan_of(table.read()))
     assert_same_rows(table.read(), spark.range(300).selectExpr("id", "id >= 90 AS is_new"))
+
+
+def test_the_leaves_of_a_level_share_one_walk_of_the_new_trees(monkeypatch):
+    level = np.arange(40) % 4
+    block = bundle_features({"level": level}) | {"sales": level, "scores": np.empty(0)}
+    stump = [Node("level", threshold=1, left_node=1, right_node=2), Node(leaf_value=0.0), Node(leaf_value=0.0)]
+    probe, rows = boosting._Probe(0, 1.5, 0.0, [stump], stump, [1, 2], {"level": 4}), BinnedRows(block, ["level"])
+    monkeypatch.setattr(boosting, "tree_values", walk := Mock(wraps=boosting.tree_values))
+    sums = np.zeros(26)
+    for places, values in probe.measure(rows, rows, 0):
+        np.add.at(sums, places, values)
+    whole = np.array([[0, 10, 20, 30], [10] * 4, [10] * 4])
+    np.testing.assert_array_equal(sums[2:].reshape(probe.shape), [whole * [1, 1, 0, 0], whole * [0, 0, 1, 1]])
+    assert walk.call_count == 1
