@@ -13,6 +13,7 @@ from tillcast.models.bundles import BinnedRows, bundle_features
 from tillcast.models.settings import BoostingSettings
 from tillcast.models.trees import Node
 from tillcast.operators import keyed
+from tillcast.operators.features import buffered_rows
 from tillcast.sources.tables import StoredTable
 
 
@@ -71,3 +72,8 @@ def test_the_leaves_of_a_level_share_one_walk_of_the_new_trees(monkeypatch):
     whole = np.array([[0, 10, 20, 30], [10] * 4, [10] * 4])
     np.testing.assert_array_equal(sums[2:].reshape(probe.shape), [whole * [1, 1, 0, 0], whole * [0, 0, 1, 1]])
     assert walk.call_count == 1
+
+
+def test_rolling_means_need_no_interpreted_weekly_totals(data):
+    for rows in (data.features, buffered_rows(data.series, data.calendar)):
+        assert "weekly_units" not in plan_of(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import FEATURE_TABLE_COLUMNS, SERIES, SERIES_DATE
 from tillcast.operators.calendar import calendar_features, join_calendar
 from tillcast.operators.keyed import spread_rows
-from tillcast.operators.series import PACKED_COLUMNS, pack_prices, pack_sales, pack_weekly_units, unpivot_sales
+from tillcast.operators.series import PACKED_COLUMNS, pack_prices, pack_sales, unpivot_sales
 
 LAGS = (7, 28)
 ROLLING_DAYS = (7, 28)
@@ -70,12 +70,16 @@ def sales_lags(days: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
 def rolling_means(
     days: DataFrame, sizes: Sequence[int] = ROLLING_DAYS, shift: int = 1, prefix: str = "rmean"
 ) -> DataFrame:
-    """Add ``<prefix>_<k>``: mean sales of the k days ending ``shift`` days back, null unless all are known."""
+    """Add ``<prefix>_<k>``: mean sales of the k days ending ``shift`` days back, null unless all are known.
+
+    Whole weeks come from ``weekly_units`` if the series have them. Over a few weeks, looking up each day in
+    generated code is faster than packing those totals, which Spark interprets element by element.
+    """
     if shift < 1:
         raise ValueError("A rolling mean must end before the day that it describes")
 
     def mean(size: int) -> str:
-        weeks, spare_days = divmod(size, 7)
+        weeks, spare_days = divmod(size, 7) if "weekly_units" in days.columns else (0, size)
         terms = [f"get(weekly_units, position - {shift - 1 + 7 * week})" for week in range(weeks)]
         terms += [f"double(get(units, position - {shift + 7 * weeks + day}))" for day in range(spare_days)]
         return f"({' + '.join(terms)}) / {size} AS {prefix}_{size}"
@@ -104,7 +108,7 @@ def feature_rows(series: DataFrame, calendar: DataFrame, last: int | None = None
     Days that are left out still feed later lags. With ``last``, only that many rows at the end of each
     series are unpacked. Columns that the caller added to the series are carried along.
     """
-    needed = pack_weekly_units(_trim_history(series.where("mean_price != 0"), last))
+    needed = _trim_history(series.where("mean_price != 0"), last)
     days = _unpack_days(needed, calendar, "feature_days")
     carried = [name for name in series.columns if name not in (*FEATURE_TABLE_COLUMNS, *PACKED_COLUMNS)]
     featured = rolling_means(sales_lags(relative_price(days)))
@@ -128,7 +132,7 @@ class PackedFeatures(NamedTuple):
 
 def buffered_rows(series: DataFrame, calendar: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """From priced series, the complete rows of lags and means that are all known ``horizon`` days ahead."""
-    days = _unpack_days(pack_weekly_units(pack_feature_days(series, shift=horizon)), calendar, "feature_days")
+    days = _unpack_days(pack_feature_days(series, shift=horizon), calendar, "feature_days")
     featured = rolling_means(sales_lags(days, (horizon, horizon + 7)), shift=horizon, prefix="safe_rmean")
     return _finish_days(featured, calendar)
 
