@@ -12,8 +12,9 @@ from tillcast.models import boosting
 from tillcast.models.bundles import BinnedRows, bundle_features
 from tillcast.models.settings import BoostingSettings
 from tillcast.models.trees import Node
-from tillcast.operators import keyed
+from tillcast.operators import keyed, splits
 from tillcast.operators.features import buffered_rows
+from tillcast.plans.training import queries
 from tillcast.sources.tables import StoredTable
 
 
@@ -77,3 +78,9 @@ def test_the_leaves_of_a_level_share_one_walk_of_the_new_trees(monkeypatch):
 def test_rolling_means_need_no_interpreted_weekly_totals(data):
     for rows in (data.features, buffered_rows(data.series, data.calendar)):
         assert "weekly_units" not in plan_of(rows)
+
+
+def test_the_roundtrip_splits_its_dates_once(spark, tiny, monkeypatch):
+    monkeypatch.setattr(splits, "latest_dates", search := Mock(wraps=splits.latest_dates))
+    assert queries.model_roundtrip(spark, tiny.folder).count() == tiny.table("model_input", "split = 'test'").num_rows
+    assert search.call_count == 1

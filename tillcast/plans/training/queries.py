@@ -11,6 +11,7 @@ from tillcast.models.registry import load_forecaster, newest_run
 from tillcast.models.settings import QUICK_FIT
 from tillcast.operators import cold_start
 from tillcast.operators.keyed import sized
+from tillcast.operators.splits import TEST_DAYS
 from tillcast.plans.workspace import Workspace
 from tillcast.session import side_by_side, stage
 
@@ -33,9 +34,10 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-day forecasts of a new model, before it is saved and after it is loaded back."""
     data = Workspace(spark, data_dir)
-    forecaster, _, bundle = _train(data)
-    before = forecaster.predict(data.test).withColumnRenamed("predicted_sales", "predicted_before")
-    after = load_forecaster(spark, bundle).predict(before.select(*data.test.columns, "predicted_before"))
+    forecaster, training_set, bundle = _train(data)
+    test = data.recent(TEST_DAYS).where(training_set.cutoffs.is_test)
+    before = forecaster.predict(test).withColumnRenamed("predicted_sales", "predicted_before")
+    after = load_forecaster(spark, bundle).predict(before.select(*test.columns, "predicted_before"))
     kept = [*SERIES_DATE, "sales", "item_target_enc", "llm_archetype", "predicted_before"]
     return after.selectExpr(*kept, "predicted_sales AS predicted_after")
 
