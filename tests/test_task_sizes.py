@@ -69,3 +69,20 @@ def test_holdout_prompts_meet_their_replies_without_being_shuffled(spark, data):
         prompts = holdout.holdout_prompts(data.recent(holdout.BACKTEST_ROWS), data.calendar, forecaster)
         after_prompts, _ = plan_of(data.recorded_replies.answer(prompts)).split("AS prompt#")
     assert "SortMergeJoin" in after_prompts and "Exchange" not in after_prompts
+
+
+def test_many_price_lines_meet_the_list_in_tasks_sized_by_rows(data, tiny, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    updates.seed_prices(warehouse, data.prices)
+    warehouse.prices.upsert = write = Mock(wraps=warehouse.prices.upsert)
+    merged, expected = updates.upsert_prices(warehouse, data.table("price_lines")), tiny.table("stream_price_upsert")
+    plan = plan_of(*write.call_args.args)
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange") == 2 and plan.count("SortMergeJoin") == 1
+    assert_same_rows(merged.select(expected.column_names), expected)
+
+
+def test_both_sides_of_a_merge_count_towards_its_tasks(spark, fill_seven_tasks, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    fill_seven_tasks(1000)
+    for side in keyed.paired_sides(spark.range(300), spark.range(700), ["id"]):
+        assert shuffles(side) == [(["id"], 7)]

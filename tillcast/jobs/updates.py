@@ -14,7 +14,7 @@ from tillcast.jobs.features import build_feature_table, days_after_sales, days_o
 from tillcast.jobs.ingest import quarantine_lines, quarantine_reports
 from tillcast.models.forecaster import Forecaster
 from tillcast.operators import feeds
-from tillcast.operators.keyed import narrow, newer_rows, spread_rows
+from tillcast.operators.keyed import narrow, newer_rows, paired_sides, spread_rows
 from tillcast.operators.series import last_export_day, normalize_prices, pack_sales, unpivot_sales
 from tillcast.session import side_by_side, staged
 from tillcast.sources.inputs import InputFolder
@@ -63,7 +63,7 @@ def upsert_prices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     quarantine_lines(lines, warehouse)
     with staged(feeds.current_prices(lines)) as current:
-        stored = narrow(warehouse.prices.read_near(current), current.select(PRICE_KEY))
+        current, stored = paired_sides(current, warehouse.prices.read_near(current), PRICE_KEY)
         outcome = (
             F.when(F.col("stored").isNull() | (F.col("stored.outcome") == "inserted"), "inserted")
             .when(F.col("sell_price") == F.col("stored.seeded_price"), "unchanged")

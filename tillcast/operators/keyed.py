@@ -79,6 +79,18 @@ def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(sized(keys, keys.count()), keys.columns, "left_semi").select(rows.columns)
 
 
+def paired_sides(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Cheap ``incoming`` rows and at least their ``stored`` matches, ready to be joined by ``key`` in bounded tasks.
+
+    Few incoming keys pick out their matches first. Otherwise both sides are dealt to the same tasks, by rows.
+    """
+    count = incoming.count()
+    if count <= BROADCAST_ROWS:
+        return incoming, stored.join(F.broadcast(incoming.select(*key)), list(key), "left_semi").select(stored.columns)
+    count += stored.count()
+    return spread_rows(incoming, key, count), spread_rows(stored, key, count)
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``lookup`` (one row per key) with each key of ``rows`` spread over many tasks.
 
