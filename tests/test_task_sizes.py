@@ -86,3 +86,11 @@ def test_both_sides_of_a_merge_count_towards_its_tasks(spark, fill_seven_tasks,
     fill_seven_tasks(1000)
     for side in keyed.paired_sides(spark.range(300), spark.range(700), ["id"]):
         assert shuffles(side) == [(["id"], 7)]
+
+
+def test_many_reports_meet_the_history_in_one_join(data, tiny, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    warehouse.sales.upsert = write = Mock(wraps=warehouse.sales.upsert)
+    scores = updates.daily_update(warehouse, data, data.table("sales_feed"), data.table("price_lines"), data.forecaster)
+    assert plan_of(*write.call_args.args).count("SortMergeJoin") == 1
+    assert_same_rows(scores, tiny.table("daily_update"))

@@ -14,7 +14,7 @@ from tillcast.jobs.features import build_feature_table, days_after_sales, days_o
 from tillcast.jobs.ingest import quarantine_lines, quarantine_reports
 from tillcast.models.forecaster import Forecaster
 from tillcast.operators import feeds
-from tillcast.operators.keyed import narrow, newer_rows, paired_sides, spread_rows
+from tillcast.operators.keyed import newer_rows, paired_sides, spread_rows
 from tillcast.operators.series import last_export_day, normalize_prices, pack_sales, unpivot_sales
 from tillcast.session import side_by_side, staged
 from tillcast.sources.inputs import InputFolder
@@ -49,7 +49,7 @@ def merge_sales_feed(warehouse: Warehouse, feed: DataFrame, calendar: DataFrame)
     """
     quarantine_reports(feed, calendar, warehouse)
     with staged(feeds.current_reports(feed, calendar)) as current:
-        stored = narrow(warehouse.sales.read_near(current), current.select(SERIES_DAY))
+        current, stored = paired_sides(current, warehouse.sales.read_near(current), SERIES_DAY)
         origin = F.when(F.col("stored.origin") != "added", "replaced").otherwise("added")
         changes = newer_rows(current, stored, SERIES_DAY, feeds.REPORT_ORDER).withColumn("origin", origin)
         warehouse.sales.upsert(changes.select(stored.columns))
