@@ -94,3 +94,10 @@ def test_many_reports_meet_the_history_in_one_join(data, tiny, warehouse, monkey
     scores = updates.daily_update(warehouse, data, data.table("sales_feed"), data.table("price_lines"), data.forecaster)
     assert plan_of(*write.call_args.args).count("SortMergeJoin") == 1
     assert_same_rows(scores, tiny.table("daily_update"))
+
+
+def test_holdout_rows_are_shuffled_once_and_without_their_histories(spark, data):
+    forecaster = data.forecaster
+    with settings(spark, AS_IF_LARGE):
+        prompts = holdout.holdout_prompts(data.recent(holdout.BACKTEST_ROWS), data.calendar, forecaster)
+        assert [key for key, _ in shuffles(prompts)] == [["item_id", "store_id"]]

@@ -84,8 +84,11 @@ class RecordedBackend:
 
     @cached_property
     def newest(self) -> DataFrame:
-        """One reply per series and date, worked out once however many batches ask."""
-        return stage(newest_forecast_replies(self.replies).selectExpr(*SERIES, "target_date AS date", "reply"))
+        """Per series, a map from date to reply, worked out once however many batches ask."""
+        dated = newest_forecast_replies(self.replies).dropna(subset=[*SERIES, "target_date"])
+        by_date = F.map_from_entries(F.collect_list(F.struct("target_date", "reply")))
+        return stage(dated.groupBy(SERIES).agg(by_date.alias("recorded")))
 
     def answer(self, calls: DataFrame) -> DataFrame:
-        return calls.join(self.newest, SERIES_DATE, "left")
+        matched = calls.join(self.newest.hint("merge"), SERIES, "left")
+        return matched.selectExpr(*SERIES_DATE, *calls.drop(*SERIES_DATE).columns, "recorded[date] AS reply")

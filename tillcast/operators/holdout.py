@@ -44,12 +44,14 @@ def holdout_prompts(
 ) -> DataFrame:
     """Per holdout row, the model's forecast and the prompt that asks a language model to adjust it.
 
-    Rows are dealt to tasks by series and date before they get their prompts. Matching those with replies
-    then shuffles no text, and a task can sort its share in memory.
+    Scored rows are dealt to tasks by series before they get their histories and prompts. Matching those with
+    replies then shuffles neither, and a task can sort its share in memory. Long series are first cut to their tails.
     """
-    series_count = features.agg(F.approx_count_distinct(F.xxhash64(*SERIES))).first()[0]
-    scored = forecaster.predict(series_holdout(features, calendar, rows, context_rows))
-    scored = spread_rows(scored, SERIES_DATE, series_count * rows * PROMPT_WEIGHT)
+    row_count, series_count = features.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*SERIES))).first()
+    if row_count > 2 * series_count * (rows + context_rows):
+        features = series_tail(features, rows + context_rows).select(features.columns)
+    dealt = spread_rows(forecaster.predict(features), SERIES, series_count * rows * PROMPT_WEIGHT)
+    scored = series_holdout(dealt, calendar, rows, context_rows)
     history_units = "array_join(CAST(history.sales AS array<string>), ',') AS history_units"
     return forecast_prompts(scored, with_rolling_means=False).selectExpr(
         *SERIES_DATE, "step_no", "sales", history_units, "predicted_sales", "prompt"
