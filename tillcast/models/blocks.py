@@ -132,12 +132,15 @@ def coded_rows(rows: DataFrame, columns: Sequence[str]) -> Iterator[CodedRows]:
             yield _to_arrow({"batch": np.frombuffer(sink.getvalue(), np.uint8)}, _CODED)
 
     spark, batches = rows.sparkSession, rows.mapInArrow(code_all, _schema(_CODED))
+    batches = batches.withColumns({"source": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
     with ExitStack() as scratch:
         with narrow_rows(spark):
             stored = scratch.enter_context(staged(batches, maxRecordsPerFile=BLOCKS_PER_FILE, compression="none"))
         count, cores = max(stored.count(), 1), spark.sparkContext.defaultParallelism
         tasks = min(count, cores * math.ceil(count / (cores * BLOCKS_PER_TASK)))
-        yield CodedRows(stored.repartition(tasks).sortWithinPartitions(F.xxhash64("batch")), rows.dtypes)
+        # The low 33 bits of a batch's number count within its source partition.
+        task = F.pmod(F.col("source") + F.col("number") % (1 << 33), F.lit(tasks)).cast("int")
+        yield CodedRows(stored.repartitionById(tasks, task).sortWithinPartitions("number").select("batch"), rows.dtypes)
 
 
 def map_batches(rows: Rows, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType) -> DataFrame:
